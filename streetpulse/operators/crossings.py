@@ -8,8 +8,8 @@ from streetpulse.operators.unions import union_all
 from streetpulse.settings import POINTS_PER_CELL
 from streetpulse.workspace import write_table
 
-# Edges this close touch. It absorbs floating-point error and is far below the data's precision.
-_TOUCH_M = 1e-4
+# Edges this close touch. Positions count in whole millimetres, as they do in a lane's id.
+_TOUCH_M = 0.0005
 
 _SQUARE_SIZES_M = (256, 64, 16, 4)
 _SQUARE = ["size", "square_x", "square_y"]

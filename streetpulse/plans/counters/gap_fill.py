@@ -1,6 +1,7 @@
 """Estimates for the hours in which a counter was silent."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streetpulse.feeds import INTENSITY
@@ -22,67 +23,67 @@ _IS_WITHHELD = "pmod(hour_no, 31) < 5"
 # A counter whose level falls in fewer than this share of its steps sends running totals.
 _RARELY_FALLS = 0.1
 
-# A level counts as at most this many times its counter's usual one, which disarms spikes.
-_MAX_RATIO = 5
+# A level against its counter's median, on a log scale. The limits disarm spikes and dropouts.
+_LOG_RATIO = "least(greatest(log1p(greatest(level, 0)) - log1p(greatest(usual, 0)), -3), 2)"
 
 
 def counter_gap_fill(spark: SparkSession, data_dir: str, *, zone: str = LOCAL_ZONE) -> DataFrame:
     """Estimate each missing hourly level between a counter's first and last known one.
 
-    The estimate is the counter's usual level times the network's rhythm for that local hour and
-    kind of day. Running totals are interpolated instead. Some hours are withheld and filled as
-    well: their ``actual`` shows how the estimate does against ``baseline``, the last known level.
+    A level is taken to be the network's daily rhythm times the counter's scale. The scale in a gap
+    is the median of three: the counter's usual one and those on either side, so that one spike
+    cannot carry it. Running totals are interpolated instead.
+
+    Some hours are withheld and filled as well. Their ``actual`` shows how the estimate does
+    against ``baseline``, the last known level.
     """
     first, last = (period_no(end, HOUR) for end in publish_span(spark, data_dir, INTENSITY))
     levels = materialise(
         hourly_levels(spark, data_dir).where(F.col("hour_no").between(first, last)).drop("point")
     )
-    known = materialise(_with_counter_context(levels.where(f"NOT {_IS_WITHHELD}")))
-    gaps = known.where("next_hour_no > hour_no + 1").selectExpr(
-        "* EXCEPT (hour_no)",
-        "hour_no AS last_hour_no",
-        "explode(sequence(hour_no + 1, next_hour_no - 1)) AS hour_no",
+    counter = Window.partitionBy("entity_id")
+    in_order = counter.orderBy("hour_no")
+    known = (
+        levels.where(f"NOT {_IS_WITHHELD}")
+        .withColumn("falls", (F.lead("level").over(in_order) < F.col("level")).cast("double"))
+        .withColumn("is_total", F.avg("falls").over(counter) < _RARELY_FALLS)
+        .withColumn("usual", F.median("level").over(counter))
     )
-    rhythm = (
-        _with_calendar(known.where("usual > 0 AND NOT is_total"), zone)
-        .groupBy("weekend", "local_hour")
-        .agg(F.expr(f"avg(least(greatest(level / usual, 0), {_MAX_RATIO})) AS factor"))
+    rhythm = _rhythm(known.where("NOT is_total"), zone)
+    gaps = (
+        known.withColumn("scale", F.col("level") / rhythm)
+        .withColumn("usual_scale", F.median("scale").over(counter))
+        .withColumn("before", F.struct("hour_no", "level", "scale"))
+        .withColumn("after", F.lead("before").over(in_order))
+        .where("after.hour_no > before.hour_no + 1")
+        .withColumn("hour_no", F.expr("explode(sequence(before.hour_no + 1, after.hour_no - 1))"))
     )
-    progress = "(hour_no - last_hour_no) / (next_hour_no - last_hour_no)"
-    interpolated = f"level * (1 - {progress}) + next_level * {progress}"
+
+    progress = "(hour_no - before.hour_no) / (after.hour_no - before.hour_no)"
+    interpolated = F.expr(f"before.level * (1 - {progress}) + after.level * ({progress})")
+    scaled = rhythm * F.expr("sort_array(array(before.scale, usual_scale, after.scale))[1]")
+    estimate = F.when(F.col("is_total"), interpolated).otherwise(scaled)
     withheld = levels.where(_IS_WITHHELD).withColumnRenamed("level", "actual")
-    return (
-        _with_calendar(gaps, zone)
-        # The rhythm has 48 rows at most.
-        .join(F.broadcast(rhythm), ["weekend", "local_hour"], "left")
-        .join(withheld, ["entity_id", "hour_no"], "left")
-        .selectExpr(
-            "entity_id AS punto_medida",
-            "hour_start",
-            "actual",
-            "level AS baseline",
-            f"greatest(if(is_total, {interpolated}, usual * coalesce(factor, 1)), 0) AS estimate",
-        )
+    return gaps.join(withheld, ["entity_id", "hour_no"], "left").select(
+        F.col("entity_id").alias("punto_medida"),
+        start_of_period(F.col("hour_no"), HOUR).alias("hour_start"),
+        "actual",
+        F.col("before.level").alias("baseline"),
+        F.greatest(estimate, F.lit(0.0)).alias("estimate"),
     )
 
 
-def _with_counter_context(known: DataFrame) -> DataFrame:
-    counter = Window.partitionBy("entity_id")
-    in_order = counter.orderBy("hour_no")
-    stepped = known.withColumns(
-        {
-            "next_hour_no": F.lead("hour_no").over(in_order),
-            "next_level": F.lead("level").over(in_order),
-        }
-    )
-    falls = F.avg(F.expr("double(next_level < level)")).over(counter)
-    return stepped.withColumns(
-        {"usual": F.median("level").over(counter), "is_total": falls < _RARELY_FALLS}
-    )
-
+def _rhythm(known: DataFrame, zone: str) -> Column:
+    """The network's factor for an ``hour_no``: one for the local hour times one for the kind of day.
 
-def _with_calendar(hours: DataFrame, zone: str) -> DataFrame:
+    Keeping the two apart lets a few days of history cover all 48 combinations.
+    """
     start = start_of_period(F.col("hour_no"), HOUR)
-    return hours.withColumns(
-        {"hour_start": start, "weekend": is_weekend(start, zone), "local_hour": local_hour(start, zone)}
-    )
+    slot = is_weekend(start, zone).cast("int") * 24 + local_hour(start, zone)
+    sums, counts = np.zeros((2, 2, 24))
+    for place, total, count in known.groupBy(slot).agg(F.sum(F.expr(_LOG_RATIO)), F.count("*")).take(48):
+        sums.flat[place], counts.flat[place] = total, count
+    by_hour = sums.sum(axis=0) / counts.sum(axis=0).clip(min=1)
+    by_day = (sums - counts * by_hour).sum(axis=1) / counts.sum(axis=1).clip(min=1)
+    factors = np.exp(np.add.outer(by_day, by_hour)).round(6)
+    return F.get(F.lit(factors.ravel()), slot)
