@@ -15,7 +15,7 @@ from streetpulse.session import create_session
 from streetpulse.sinks.console import ConsoleTap
 from streetpulse.sinks.indexes import search_index
 from streetpulse.sinks.transports import HttpTransport
-from streetpulse.sources.subscriptions import Subscription
+from streetpulse.sources.subscriptions import Subscription, combined
 from streetpulse.sources.tables import AREA_SCHEMA, SNAPSHOT_SCHEMA
 from streetpulse.streaming.alerts import CongestionAlerts
 from streetpulse.streaming.area_congestion import AreaCongestion
@@ -26,20 +26,24 @@ from streetpulse.streaming.ingestion import LiveMap, SnapshotSplitter
 from streetpulse.streaming.job import StreamJob, run_together
 from streetpulse.streaming.sessions import EmptySessions
 from streetpulse.streaming.station_board import LiveGrid, StationBoard
+from streetpulse.streaming.throughput import FeedThroughput
 from streetpulse.streaming.windows import CounterWindows, SlidingAvailability
 
 _JOBS = {name: getattr(group, name) for group in (plans, streaming) for name in group.__all__}
 _FEEDS = {feed.name: feed for feed in (*FEEDS, DOCKS)}
 
-# The live tables that follow a single feed and need nothing else.
-_LIVE_TABLES = {
-    job.name: (job, feed)
-    for feed, jobs in {
-        STATIONS: (StationBoard, LiveGrid, SlidingAvailability, EmptySessions),
-        TRAFFIC: (ReportDeduplicator, CongestionAlerts),
-        INTENSITY: (CounterWindows,),
-    }.items()
-    for job in jobs
+# The jobs behind the live tables, and the feeds that each of them reads.
+_LIVE_INPUTS = {
+    StationBoard: [STATIONS],
+    LiveGrid: [STATIONS],
+    SlidingAvailability: [STATIONS],
+    EmptySessions: [STATIONS],
+    ReportDeduplicator: [TRAFFIC],
+    CongestionAlerts: [TRAFFIC],
+    AreaCongestion: [TRAFFIC],
+    CounterWindows: [INTENSITY],
+    EmptyNearCongestion: [STATIONS, TRAFFIC],
+    FeedThroughput: FEEDS,
 }
 
 
@@ -84,20 +88,17 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
-    def messages(feed: Feed) -> DataFrame:
-        return _subscription(options, feed).messages(spark)
-
-    def job_and_stream(name: str) -> tuple[StreamJob, DataFrame]:
-        if name == AreaCongestion.name:
-            areas = spark.read.schema(AREA_SCHEMA).parquet(options.areas)
-            return AreaCongestion(spark, areas, options.output), messages(TRAFFIC)
-        if name == EmptyNearCongestion.name:
-            both = EmptyNearCongestion.combine(messages(STATIONS), messages(TRAFFIC))
-            return EmptyNearCongestion(spark, options.output), both
-        job, feed = _LIVE_TABLES[name]
-        return job(spark, options.output), messages(feed)
-
-    _follow(dict(map(job_and_stream, options.tables)), options)
+    streams = {}
+    for kind, feeds in _LIVE_INPUTS.items():
+        if kind.name not in options.tables:
+            continue
+        if kind is AreaCongestion:
+            job = kind(spark, spark.read.schema(AREA_SCHEMA).parquet(options.areas), options.output)
+        else:
+            job = kind(spark, options.output)
+        inputs = {feed: _subscription(options, feed).messages(spark) for feed in feeds}
+        streams[job] = combined(inputs)
+    _follow(streams, options)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,7 +109,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _feed_job(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> FeedJob:
     taps = [ConsoleTap(shown=options.show)] if options.show else []
     if options.search_url:
-        taps.append(search_index(spark, options.output, feed, HttpTransport(options.search_url)))
+        cluster = HttpTransport(options.search_url, ids_from_content=options.ids_from_content)
+        taps.append(search_index(spark, options.output, feed, cluster))
     return FeedJob(spark, feed, options.output, taps)
 
 
@@ -150,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     taps = argparse.ArgumentParser(add_help=False)
     taps.add_argument("--show", type=int, default=5, help="documents to print from each batch")
     taps.add_argument("--search-url", help="also send the documents to this search cluster")
+    taps.add_argument("--ids-from-content", action="store_true", help="store each there only once")
 
     per_feed = argparse.ArgumentParser(add_help=False)
     per_feed.add_argument(
@@ -182,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--live-map", action="store_true", help="go on to the indexes and the map")
 
     live = command("live", _live, "keep live tables up to date", stream, per_feed)
-    tables = sorted([*_LIVE_TABLES, AreaCongestion.name, EmptyNearCongestion.name])
+    tables = sorted(kind.name for kind in _LIVE_INPUTS)
     live.add_argument("tables", nargs="+", choices=tables, metavar="TABLE", help=", ".join(tables))
     live.add_argument("--areas", help="the table of areas drawn on the map")
 

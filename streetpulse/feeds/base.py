@@ -23,11 +23,12 @@ REJECT_SCHEMA = "feed string, message_id bigint, payload string, reason string"
 
 
 class Conversion(NamedTuple):
-    """A typed column computed from ``body``. Where it is null, the message has that ``fault``."""
+    """A column computed from ``body``. Unless it ``is_sound``, the message has that ``fault``."""
 
     name: str
     value: Column
     fault: str
+    is_sound: Callable[[Column], Column] = F.isnotnull
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -85,7 +86,7 @@ class Feed:
         conversions = self.conversions()
         reason = F.coalesce(
             object_fault(text, F.col("body"), schema),
-            *(F.when(F.isnull(c.name), c.fault) for c in conversions),
+            *(F.when(c.is_sound(F.col(c.name)), None).otherwise(c.fault) for c in conversions),
         )
         return parse_object(text, schema), {c.name: c.value for c in conversions}, reason
 

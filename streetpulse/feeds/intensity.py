@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.feeds.base import BAD_GEOMETRY, BAD_NUMBER, Conversion, MapFeed
-from streetpulse.functions.evaluation import let
-from streetpulse.functions.numbers import decimal
+from streetpulse.functions.numbers import decimal, is_finite
 from streetpulse.functions.points import geo_point
 from streetpulse.functions.times import instant
 from streetpulse.functions.utm import is_grid_point, with_degrees
@@ -19,10 +18,10 @@ from streetpulse.functions.utm import is_grid_point, with_degrees
 
 def _conversions() -> list[Conversion]:
     # The source names its axes the other way about: ycoord is the easting.
-    sent = F.array(decimal(F.col("body.ycoord")), decimal(F.col("body.xcoord")))
+    point = F.array(decimal(F.col("body.ycoord")), decimal(F.col("body.xcoord")))
     return [
-        Conversion("point", let(sent, lambda p: F.when(is_grid_point(p), p)), BAD_GEOMETRY),
-        Conversion("intensidad", decimal(F.col("body.intensidad")), BAD_NUMBER),
+        Conversion("point", point, BAD_GEOMETRY, is_grid_point),
+        Conversion("intensidad", decimal(F.col("body.intensidad")), BAD_NUMBER, is_finite),
     ]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.feeds.base import BAD_GEOMETRY, BAD_STATUS, Conversion, MapFeed
-from streetpulse.functions.lines import grid_line, line_fingerprint, linestring
+from streetpulse.functions.lines import is_grid_line, line_fingerprint, linestring
 from streetpulse.functions.numbers import status_number
 from streetpulse.functions.times import utc_text
 from streetpulse.functions.utm import line_in_degrees, with_degrees
@@ -18,7 +18,7 @@ from streetpulse.functions.utm import line_in_degrees, with_degrees
 
 def _conversions() -> list[Conversion]:
     return [
-        Conversion("line", grid_line(F.col("body.geometry.coordinates")), BAD_GEOMETRY),
+        Conversion("line", F.col("body.geometry.coordinates"), BAD_GEOMETRY, is_grid_line),
         Conversion("estado", status_number(F.col("body.properties.estado")), BAD_STATUS),
     ]
 

@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.feeds.base import BAD_GEOMETRY, BAD_NUMBER, Conversion, MapFeed
-from streetpulse.functions.numbers import decimal
+from streetpulse.functions.numbers import decimal, is_finite
 from streetpulse.functions.points import geo_point
 from streetpulse.functions.utm import is_grid_point, with_degrees
 
 
 def _conversions() -> list[Conversion]:
-    point = F.col("body.geometry.coordinates")
     return [
-        Conversion("point", F.when(is_grid_point(point), point), BAD_GEOMETRY),
-        Conversion("plazas", decimal(F.col("body.properties.plazas")), BAD_NUMBER),
+        Conversion("point", F.col("body.geometry.coordinates"), BAD_GEOMETRY, is_grid_point),
+        Conversion("plazas", decimal(F.col("body.properties.plazas")), BAD_NUMBER, is_finite),
     ]
 
 

@@ -1,12 +1,13 @@
 """Road congestion: the state of one road segment per message."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.feeds.base import BAD_GEOMETRY, BAD_STATUS, Conversion, MapFeed
-from streetpulse.functions.lines import linestring, parse_polyline
+from streetpulse.functions.lines import is_polyline, linestring, parse_polyline
 from streetpulse.functions.numbers import status_number
 from streetpulse.functions.times import instant
 from streetpulse.functions.utm import line_in_degrees, with_degrees
@@ -24,15 +25,25 @@ def status_label(code: Column) -> Column:
     return F.try_element_at(F.create_map(*entries).cast("map<bigint,string>"), code)
 
 
+def with_line(records: DataFrame) -> DataFrame:
+    """Turn the text ``coordinates`` into the vertices ``line``, best after reducing the rows."""
+    return records.withColumn("line", _line()).drop("coordinates")
+
+
+@cache
+def _line() -> Column:
+    return parse_polyline(F.col("coordinates"))
+
+
 def _conversions() -> list[Conversion]:
     return [
-        Conversion("line", parse_polyline(F.col("body.coordinates")), BAD_GEOMETRY),
+        Conversion("coordinates", F.col("body.coordinates"), BAD_GEOMETRY, is_polyline),
         Conversion("estado", status_number(F.col("body.estado")), BAD_STATUS),
     ]
 
 
 def _documents(valid: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return valid.select(
+    return with_line(valid).select(
         *keep,
         "body.idtramo",
         "body.denominacion",
@@ -67,5 +78,5 @@ TRAFFIC = MapFeed(
     timed=True,
     metric="estado",
     fields=_fields,
-    locate=lambda records: with_degrees(records, F.get("line", 0)),
+    locate=lambda records: with_degrees(with_line(records), F.get("line", 0)),
 )

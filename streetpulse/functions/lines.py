@@ -11,18 +11,29 @@ from streetpulse.functions.utm import is_grid_point
 
 LINE_TYPE = ArrayType(ArrayType(DoubleType()))
 
+# A polyline in its usual spelling. The number of digits alone puts each ordinate on the grid.
+_PLAIN_VERTEX = r"\[[1-9]\d{5}(?:\.\d++)?+,[1-9]\d{6}(?:\.\d++)?+\]"
+_PLAIN_POLYLINE = rf"\A\[{_PLAIN_VERTEX}(?:,{_PLAIN_VERTEX})*+\]\z"
 
-def grid_line(vertices: Column) -> Column:
-    """``vertices`` if every one of them is a grid point, else null. An empty list passes."""
-    return F.when(F.forall(vertices, is_grid_point), vertices)
+
+def is_grid_line(vertices: Column) -> Column:
+    """Whether every one of ``vertices`` is a grid point. An empty list passes."""
+    return F.forall(vertices, is_grid_point)
+
+
+def is_polyline(text: Column) -> Column:
+    """Whether ``text`` spells a non-empty grid line, as in ``[[e,n],[e,n]]``.
+
+    Most reports never look at the line, so a text in the usual spelling passes without a parse.
+    """
+    vertices = number_list(text, LINE_TYPE)
+    is_parsed = let(vertices, lambda line: (F.array_size(line) > 0) & is_grid_line(line))
+    return text.rlike(_PLAIN_POLYLINE) | is_parsed
 
 
 def parse_polyline(text: Column) -> Column:
-    """The non-empty grid line written in ``text`` as ``[[e,n],[e,n]]``, else null."""
-    return let(
-        number_list(text, LINE_TYPE),
-        lambda vertices: F.when(F.array_size(vertices) > 0, grid_line(vertices)),
-    )
+    """The vertices in a text that ``is_polyline``."""
+    return F.coalesce(F.from_json(text, LINE_TYPE), number_list(text, LINE_TYPE))
 
 
 def linestring(vertices: Column) -> Column:

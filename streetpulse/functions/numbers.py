@@ -16,9 +16,8 @@ def is_finite(number: Column) -> Column:
 
 
 def decimal(text: Column) -> Column:
-    """The finite number that ``text`` spells in decimal notation, else null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    """The number that ``text`` spells in decimal notation, else null. A huge one is infinite."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def is_digits(text: Column) -> Column:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 MAP_CELL_DEGREES = 0.005
 
-# The standard geohash alphabet.
-_BASE32 = "0123456789bcdefghjkmnpqrstuvwxyz"
+# Base 32 as Spark writes it, and the standard geohash alphabet.
+_PLAIN_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_GEOHASH_DIGITS = "0123456789bcdefghjkmnpqrstuvwxyz"
 
 
 def geo_point(lat: Column, lon: Column) -> Column:
@@ -33,17 +34,20 @@ def geohash_cell(lat: Column, lon: Column, length: int) -> tuple[Column, Column]
 def geohash_text(row: str, column: str, length: int) -> Column:
     """The geohash of the cell whose ``geohash_cell`` numbers stand in those two columns."""
     lat_bits, lon_bits = _bits(length)
-    bits = [
-        f"getbit({row}, {lat_bits - 1 - place // 2})"
-        if place % 2
-        else f"getbit({column}, {lon_bits - 1 - place // 2})"
-        for place in range(5 * length)
-    ]
-    digits = (
-        " + ".join(f"{16 >> i} * {bit}" for i, bit in enumerate(bits[start : start + 5]))
-        for start in range(0, len(bits), 5)
+    # A geohash starts with a bit of the longitude, so its length decides which axis ends it.
+    last, other = (column, row) if lon_bits > lat_bits else (row, column)
+    digits = F.lpad(F.conv(z_order(last, other, lon_bits), 10, 32), length, "0")
+    return F.translate(digits, _PLAIN_DIGITS, _GEOHASH_DIGITS)
+
+
+def z_order(low: str, high: str, bits: int) -> Column:
+    """The bits of two whole numbers, given as SQL, interleaved: nearby cells get nearby values."""
+    places = (
+        f"shiftleft(bigint(getbit({number}, {bit})), {2 * bit + offset})"
+        for bit in range(bits)
+        for offset, number in enumerate((low, high))
     )
-    return F.expr(" || ".join(f"substr('{_BASE32}', 1 + {digit}, 1)" for digit in digits))
+    return F.expr(" | ".join(places))
 
 
 def _bits(length: int) -> tuple[int, int]:

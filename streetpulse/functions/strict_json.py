@@ -88,8 +88,7 @@ def whole_value(text: Column, kind: DataType) -> Column:
 
 def number_list(text: Column, kind: ArrayType) -> Column:
     """A text that holds a JSON list of numbers, or of such lists, read in the forgiving way."""
-    forgiving = _decimals(whole_value(text, _items_as_text(kind)), kind)
-    return F.coalesce(whole_value(text, kind), forgiving)
+    return _decimals(whole_value(text, _items_as_text(kind)), kind)
 
 
 def nested_type(path: KeyPath, kind: DataType) -> DataType:

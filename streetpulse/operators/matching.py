@@ -41,9 +41,9 @@ def match_balances(sites: DataFrame, metres: float, same: Sequence[str] = ()) ->
         outcome = write_table(_match_in_tiles(waiting, reach, same, pass_no))
         moves.append(outcome.where("to_id IS NOT NULL"))
         waiting = outcome.where("to_id IS NULL AND NOT saw_all").select(*columns)
-        if pass_no + 1 >= _SHIFTS and not waiting.isEmpty():
+        if pass_no + 1 >= _SHIFTS and _has_both_signs(waiting):
             waiting = write_table(_having_a_partner(waiting, Within(metres, GLOBE, same)))
-        if waiting.isEmpty():
+        if not _has_both_signs(waiting):
             break
     return union_all(moves).select(
         *same,
@@ -72,6 +72,10 @@ def _match_in_tiles(sites: DataFrame, reach: float, same: Sequence[str], pass_no
     return blocks.groupBy(*same, "tile", "shard").applyInArrow(match, schema)
 
 
+def _has_both_signs(sites: DataFrame) -> bool:
+    return bool(sites.selectExpr("min(balance) < 0 AND max(balance) > 0").first()[0])
+
+
 def _having_a_partner(sites: DataFrame, search: Within) -> DataFrame:
     others = sites.selectExpr(*search.same, "at AS to", "balance > 0 AS gives")
     return search.kinds(sites, others, "gives").where("gives <> (balance > 0)").drop("gives")

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetpulse.operators.skew import spread
 from streetpulse.workspace import write_table
 
 # A cell on grid ``level`` is 4 ** level degrees wide; the finest is about 100 m.
@@ -45,7 +46,7 @@ class AreaGrid:
     @classmethod
     def of(cls, areas: DataFrame) -> "AreaGrid":
         """Lay out areas with ``area_id`` and ``outline``. An outline closes itself."""
-        boxed = usable_areas(areas).selectExpr(
+        boxed = usable_areas(spread(areas)).selectExpr(
             "area_id",
             f"{_EDGES} AS edges",
             "array_min(outline.lon) AS west",

@@ -15,16 +15,21 @@ def time_window(width: timedelta, slide: timedelta | None = None) -> Column:
 
 
 def window_summary(
-    rows: DataFrame, keys: Sequence[str], width: timedelta, lateness: timedelta | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    width: timedelta,
+    lateness: timedelta | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Count, minimum, maximum, sum and mean of ``value`` per key and window of ``event_time``.
 
-    Null values are left out. On a stream, give ``lateness`` to bound the state: rows further
-    behind the newest instant are dropped, a repeated key and instant counts once, and append
-    mode emits a window when it can no longer change.
+    Null values are left out, and with ``drop_repeats`` a key and instant counts once. On a
+    stream, give ``lateness`` to bound the state: rows further behind the newest instant are
+    dropped, and append mode emits a window when it can no longer change.
     """
     if lateness is not None:
         rows = rows.withWatermark("event_time", _interval(lateness))
+    if drop_repeats:
         rows = rows.dropDuplicates([*keys, "event_time"])
     summary = (
         rows.where("value IS NOT NULL")

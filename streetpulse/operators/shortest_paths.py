@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetpulse.operators.components import number_nodes
-from streetpulse.operators.skew import Groups
+from streetpulse.settings import ROWS_PER_KEY
 from streetpulse.workspace import write_table
 
 
@@ -15,17 +15,18 @@ def distances_to_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """``node`` and ``distance`` for every node, null where no source can be reached.
 
     ``links`` (materialised) has ``src``, ``dst``, a ``length`` that holds both ways, and a
-    ``tile`` that groups nearby links. ``sources`` has distinct values of ``node``.
+    ``locality`` that sorts nearby links together. ``sources`` has distinct values of ``node``.
 
-    Tiles, divided where they are crowded, are blocks of bounded size. Each pass runs Dijkstra's
-    algorithm inside the blocks that have news, then shares the distances of the nodes that
-    blocks have in common. The number of passes follows the blocks on a route, not its links.
+    The links are cut into blocks of about equal, bounded size, which are small where the network
+    is dense. Each pass runs Dijkstra's algorithm inside the blocks that have news, then shares
+    the distances of the nodes that blocks have in common. The number of passes follows the blocks
+    on a route, not its links.
     """
     node_type = links.schema["src"].dataType.simpleString()
-    sharded = Groups(links, ["tile"]).with_shard(links)
+    block_count = links.count() // ROWS_PER_KEY.of(links.sparkSession) + 1
     blocks = write_table(
-        sharded.groupBy(F.xxhash64("tile", "shard").alias("block"), "src", "dst").agg(
-            F.min("length").alias("length")
+        links.repartitionByRange(block_count, "locality", "src", "dst", "length").select(
+            F.spark_partition_id().cast("bigint").alias("block"), "src", "dst", "length"
         )
     )
     members = blocks.selectExpr("block", "explode(array(src, dst)) AS node").distinct()

@@ -1,11 +1,20 @@
 """Stacking DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from streetpulse.parallel import Item, side_by_side
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, matched by column name."""
     return reduce(lambda first, second: first.unionByName(second), parts)
+
+
+def union_over(
+    spark: SparkSession, items: Iterable[Item], part: Callable[[Item], DataFrame]
+) -> DataFrame:
+    """The rows of ``part(item)`` for each of a few items. The parts are prepared side by side."""
+    return union_all(side_by_side(spark, part, items))

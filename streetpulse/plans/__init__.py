@@ -36,7 +36,12 @@ from streetpulse.plans.lanes.inventory import (
 )
 from streetpulse.plans.lanes.network import lane_distance_to_station, lane_network_components
 from streetpulse.plans.parking.racks import rack_capacity_totals, rack_hotspots
-from streetpulse.plans.quality.delivery import delivery_health, reporting_gaps, snapshot_reconcile
+from streetpulse.plans.quality.delivery import (
+    correction_audit,
+    delivery_health,
+    reporting_gaps,
+    snapshot_reconcile,
+)
 from streetpulse.plans.quality.entities import approx_chatty_entities, approx_reporting_entities
 from streetpulse.plans.quality.payloads import schema_drift, status_coercion_audit
 from streetpulse.plans.records.documents import (
@@ -92,6 +97,7 @@ __all__ = [
     "congestion_episodes",
     "congestion_forecast",
     "congestion_weekly_profile",
+    "correction_audit",
     "counter_daily_peaks",
     "counter_gap_fill",
     "counter_lane_match",

@@ -1,5 +1,7 @@
 """Estimates for the hours in which a counter was silent."""
 
+import sys
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,19 +71,20 @@ def counter_gap_fill(spark: SparkSession, data_dir: str, *, zone: str = LOCAL_ZO
         start_of_period(F.col("hour_no"), HOUR).alias("hour_start"),
         "actual",
         F.col("before.level").alias("baseline"),
-        F.greatest(estimate, F.lit(0.0)).alias("estimate"),
+        F.least(F.greatest(estimate, F.lit(0.0)), F.lit(sys.float_info.max)).alias("estimate"),
     )
 
 
 def _rhythm(known: DataFrame, zone: str) -> Column:
-    """The network's factor for an ``hour_no``: one for the local hour times one for the kind of day.
+    """The network's factor for an ``hour_no``: one for the local hour times one for the day's kind.
 
     Keeping the two apart lets a few days of history cover all 48 combinations.
     """
     start = start_of_period(F.col("hour_no"), HOUR)
     slot = is_weekend(start, zone).cast("int") * 24 + local_hour(start, zone)
-    sums, counts = np.zeros((2, 2, 24))
-    for place, total, count in known.groupBy(slot).agg(F.sum(F.expr(_LOG_RATIO)), F.count("*")).take(48):
+    per_slot = known.groupBy(slot).agg(F.sum(F.expr(_LOG_RATIO)), F.count("*"))
+    sums, counts = np.zeros((2, 24)), np.zeros((2, 24))
+    for place, total, count in per_slot.collect():
         sums.flat[place], counts.flat[place] = total, count
     by_hour = sums.sum(axis=0) / counts.sum(axis=0).clip(min=1)
     by_day = (sums - counts * by_hour).sum(axis=1) / counts.sum(axis=1).clip(min=1)

@@ -45,7 +45,7 @@ def intensity_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_daily_peaks(spark: SparkSession, data_dir: str, *, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Each counter's highest reading of the local day, its time, and its ratio to the day's mean."""
+    """Each counter's highest reading of the local day, its time, and its ratio to the mean."""
     days = observations(spark, data_dir, INTENSITY).groupBy(
         F.col("entity_id").alias("punto_medida"), local_day("event_time", zone).alias("local_day")
     )

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetpulse.feeds import FEEDS, PARKING, STATIONS
+from streetpulse.feeds import PARKING, STATIONS
 from streetpulse.functions.points import MAP_CELL_DEGREES, geohash_cell, geohash_text, map_cell
 from streetpulse.operators.polygons import AreaGrid, usable_areas
 from streetpulse.operators.ranking import top_per_group
-from streetpulse.operators.unions import union_all
 from streetpulse.sources.history import current, map_records
 from streetpulse.sources.tables import read_map_areas
 from streetpulse.workspace import materialise, write_table
@@ -21,22 +20,13 @@ def grid_rollup(
     A status is a category, so it divides a cell's rows. Places and bikes add up. Counter readings
     have no known unit and are only averaged.
     """
-    entities = union_all(
-        feed.locate(current(spark, data_dir, feed)).selectExpr(
-            "feed",
-            "lat",
-            "lon",
-            "estado" if feed.metric == "estado" else "bigint(NULL) AS estado",
-            f"if({feed in (PARKING, STATIONS)}, value, NULL) AS amount",
-            "if(metric = 'estado', NULL, value) AS measure",
-        )
-        for feed in FEEDS
-    )
-    placed = entities.where("lat IS NOT NULL").withColumns(map_cell(cell_degrees))
-    return placed.groupBy("feed", "cell_y", "cell_x", "estado").agg(
+    placed = map_records(spark, data_dir, current).where("lat IS NOT NULL")
+    cells = placed.withColumns(map_cell(cell_degrees)).groupBy("feed", "cell_y", "cell_x", "estado")
+    adds_up = F.col("feed").isin(PARKING.name, STATIONS.name)
+    return cells.agg(
         F.count("*").alias("entities"),
-        F.sum("amount").alias("total_value"),
-        F.avg("measure").alias("mean_value"),
+        F.sum(F.when(adds_up, F.col("value"))).alias("total_value"),
+        F.avg(F.when(F.isnull("estado"), F.col("value"))).alias("mean_value"),
     )
 
 

@@ -5,27 +5,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetpulse.feeds import FEEDS, INTENSITY, LANES, STATIONS, TRAFFIC
-from streetpulse.feeds.traffic import status_label
+from streetpulse.feeds import INTENSITY, LANES, STATIONS, TRAFFIC
+from streetpulse.feeds.traffic import status_label, with_line
 from streetpulse.functions.times import HOUR
 from streetpulse.operators.rollups import window_summary
 from streetpulse.operators.simplify import kept_vertices
 from streetpulse.operators.unions import union_all
-from streetpulse.sources.history import MAP_COLUMNS, current, map_records, observations, records
+from streetpulse.sources.history import current, map_records, observations, records
 from streetpulse.workspace import write_table
 
 
 def map_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the valid deliveries of all five feeds as one table of located measurements."""
-    return write_table(map_records(spark, data_dir), output_dir)
+    return write_table(map_records(spark, data_dir).drop("estado"), output_dir)
 
 
 def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest measurement of every segment, rack, counter, lane and station."""
-    newest = union_all(
-        feed.locate(current(spark, data_dir, feed)).selectExpr(*MAP_COLUMNS) for feed in FEEDS
+    return map_records(spark, data_dir, current).select(
+        "feed", "entity_id", "message_id", "event_time", "lat", "lon", "metric", "value"
     )
-    return newest.selectExpr("feed", "entity_id", "* EXCEPT (feed, entity_id)")
 
 
 def status_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +49,8 @@ def time_rollup(spark: SparkSession, data_dir: str, *, width: timedelta = HOUR)
 
 def simplify_lines(spark: SparkSession, data_dir: str, *, tolerance_m: float = 5.0) -> DataFrame:
     """The fewest vertices that draw each current road and lane to within ``tolerance_m``."""
-    lines = union_all(
-        current(spark, data_dir, feed).select("feed", "entity_id", "line")
-        for feed in (TRAFFIC, LANES)
-    )
+    feeds = (with_line(current(spark, data_dir, TRAFFIC)), current(spark, data_dir, LANES))
+    lines = union_all(rows.select("feed", "entity_id", "line") for rows in feeds)
     return lines.select(
         "feed",
         "entity_id",

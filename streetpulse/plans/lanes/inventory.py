@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from streetpulse.feeds import LANES, TRAFFIC
 from streetpulse.feeds.base import PUBLISH_ORDER
-from streetpulse.feeds.traffic import IS_CONGESTED
+from streetpulse.feeds.traffic import IS_CONGESTED, with_line
 from streetpulse.functions.lines import line_length
 from streetpulse.operators.crossings import crossing_pairs
 from streetpulse.operators.edges import explode_edges, length_in_square, with_squares
@@ -25,11 +25,12 @@ def lane_inventory(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.array_size("line").alias("vertices"),
         line_length("line").alias("length_m"),
     )
+    details = F.struct("estado", "vertices", "length_m")
     lanes = (
         messages.distinct()
         .groupBy("lane_id")
         .agg(
-            F.max_by(F.struct("estado", "vertices", "length_m"), F.struct(*PUBLISH_ORDER)).alias("now"),
+            F.max_by(details, F.struct(*PUBLISH_ORDER)).alias("now"),
             F.count("*").alias("messages"),
             F.min("publish_time").alias("first_published"),
             F.max("publish_time").alias("last_published"),
@@ -38,7 +39,9 @@ def lane_inventory(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(lanes.selectExpr("lane_id", "now.*", "* EXCEPT (lane_id, now)"), output_dir)
 
 
-def lane_length_by_cell(spark: SparkSession, data_dir: str, *, square_m: float = 500.0) -> DataFrame:
+def lane_length_by_cell(
+    spark: SparkSession, data_dir: str, *, square_m: float = 500.0
+) -> DataFrame:
     """The metres of current lane that lie in each map square, by status."""
     edges = explode_edges(current(spark, data_dir, LANES).select("estado", "line"))
     return (
@@ -55,18 +58,20 @@ def lane_road_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
         observations(spark, data_dir, TRAFFIC)
         .groupBy(F.col("entity_id").alias("id"))
         .agg(
-            F.expr("max_by(struct(estado, line), event_time) AS now"),
+            F.expr("max_by(struct(estado, coordinates), event_time) AS now"),
             F.expr(f"avg(double({IS_CONGESTED})) AS congested_share"),
         )
     )
     lanes, roads = materialise_all(
         current(spark, data_dir, LANES).selectExpr("entity_id AS id", "estado", "line"),
-        segments.select("id", "now.*", "congested_share"),
+        with_line(segments.select("id", "now.*", "congested_share")),
     )
+    lane_facts = lanes.selectExpr("id AS lane_id", "estado AS lane_estado")
+    road_facts = roads.selectExpr("id AS idtramo", "estado AS road_estado", "congested_share")
     return (
         crossing_pairs(lanes, roads)
         .toDF("lane_id", "idtramo")
-        .join(lanes.selectExpr("id AS lane_id", "estado AS lane_estado"), "lane_id")
-        .join(roads.selectExpr("id AS idtramo", "estado AS road_estado", "congested_share"), "idtramo")
+        .join(lane_facts, "lane_id")
+        .join(road_facts, "idtramo")
         .select("lane_id", "idtramo", "lane_estado", "road_estado", "congested_share")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from streetpulse.feeds import LANES
 from streetpulse.functions.lines import end_keys, line_length
+from streetpulse.functions.points import z_order
 from streetpulse.functions.utm import with_degrees
 from streetpulse.operators.components import with_networks
 from streetpulse.operators.proximity import Within
@@ -14,9 +15,6 @@ from streetpulse.plans.stations.surroundings import placed_stations
 from streetpulse.sources.history import current
 from streetpulse.workspace import materialise, materialise_all
 
-# Routes are searched within squares of this size before distances pass between squares.
-_TILE_M = 20_000
-
 _JUNCTION_MM = (
     "bigint(split_part(node, ',', 1)) AS easting_mm",
     "bigint(split_part(node, ',', 2)) AS northing_mm",
@@ -24,8 +22,8 @@ _JUNCTION_MM = (
 
 
 def lane_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lane with the connected piece of the network that it belongs to, and that piece's size."""
-    return with_networks(_links(spark, data_dir).drop("tile")).selectExpr(
+    """Each lane with the connected piece of the network that it is in, and that piece's size."""
+    return with_networks(_links(spark, data_dir).drop("locality")).selectExpr(
         "id AS lane_id", "network_id", "network_lines AS lanes", "network_length_m AS length_m"
     )
 
@@ -35,13 +33,12 @@ def lane_distance_to_station(
 ) -> DataFrame:
     """Each junction's riding distance to the nearest junction by a station; null if cut off."""
     links, stations = materialise_all(
-        _links(spark, data_dir).selectExpr("src", "dst", "length_m AS length", "tile"),
+        _links(spark, data_dir).selectExpr("src", "dst", "length_m AS length", "locality"),
         placed_stations(spark, data_dir).selectExpr("at AS to", "true AS is_served"),
     )
     junctions = links.selectExpr("explode(array(src, dst)) AS node").distinct()
-    located = with_degrees(
-        junctions.selectExpr("node", *_JUNCTION_MM), F.expr("array(easting_mm / 1e3, northing_mm / 1e3)")
-    )
+    point = F.expr("array(easting_mm / 1e3, northing_mm / 1e3)")
+    located = with_degrees(junctions.selectExpr("node", *_JUNCTION_MM), point)
     placed = materialise(on_globe(located, "at").select("node", "at"))
     served = Within(served_within_m, GLOBE).kinds(placed, stations, "is_served")
     return distances_to_sources(links, served).selectExpr(*_JUNCTION_MM, "distance AS distance_m")
@@ -55,5 +52,5 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
         first.alias("src"),
         last.alias("dst"),
         line_length("line").alias("length_m"),
-        F.expr(f"xxhash64(floor(line[0][0] / {_TILE_M}), floor(line[0][1] / {_TILE_M})) AS tile"),
+        z_order("floor(line[0][0])", "floor(line[0][1])", bits=24).alias("locality"),
     )

@@ -49,9 +49,11 @@ def rack_hotspots(
             "entity_id AS id", "slice(point, 1, 2) AS at", "plazas"
         )
     )
-    members = materialise(racks.drop("at").join(density_clusters(racks, max_distance_m, min_racks), "id"))
+    clusters = density_clusters(racks, max_distance_m, min_racks)
+    members = materialise(racks.drop("at").join(clusters, "id"))
     totalled = Groups(members, ["cluster_id"]).with_totals(members, {"total": F.sum("plazas")})
-    return racks.select("id").join(totalled, "id", "left").selectExpr(
+    all_racks = racks.select("id").join(totalled, "id", "left")
+    return all_racks.selectExpr(
         "id",
         "CASE is_core WHEN true THEN 'core' WHEN false THEN 'border' ELSE 'noise' END AS role",
         "cluster_id AS hotspot_id",

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streetpulse.feeds import TIMED_FEEDS, MapFeed
-from streetpulse.functions.times import HOUR, micros, micros_between, period_no, truncated
+from streetpulse.feeds.base import PUBLISH_ORDER
+from streetpulse.functions.times import HOUR, micros, micros_between, period_no, truncated, utc_day
 from streetpulse.operators.skew import Groups, spread
-from streetpulse.operators.unions import union_all
+from streetpulse.operators.unions import union_over
 from streetpulse.sources.history import decoded, keyed_records
 from streetpulse.sources.snapshots import open_snapshots, snapshot_messages
 from streetpulse.sources.tables import publish_span, read_snapshots
@@ -23,11 +24,11 @@ def delivery_health(
     """Per feed and hour of publication: how much came twice, broken or late, and the median lag."""
     hour = ["feed", "hour_start"]
     is_valid = F.isnull("reason")
-    deliveries = union_all(
-        feed.with_fields(decoded(spark, data_dir, feed)).select(
-            "feed", "message_id", "publish_time", "event_time", "reason"
-        )
-        for feed in TIMED_FEEDS
+    columns = ["feed", "message_id", "publish_time", "event_time", "reason"]
+    deliveries = union_over(
+        spark,
+        TIMED_FEEDS,
+        lambda feed: feed.with_fields(decoded(spark, data_dir, feed)).select(columns),
     )
     messages = materialise(
         deliveries.groupBy(
@@ -78,26 +79,51 @@ def reporting_gaps(
     in_order = Window.partitionBy("feed", "entity_id").orderBy("period")
     silence = micros_between("gap_start", F.coalesce("gap_end", "present"))
     return (
-        union_all(map(heard_periods, TIMED_FEEDS))
+        union_over(spark, TIMED_FEEDS, heard_periods)
         .withColumn("gap_end", F.lead("first_heard").over(in_order))
         .where(silence > micros(longer_than))
         .select("feed", "entity_id", "gap_start", "gap_end", (silence / 1e6).alias("gap_seconds"))
     )
 
 
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, the observations sent again, those whose value changed, and how late.
+
+    The slowest correction tells how long a figure on the dashboard may still change.
+    """
+    reports = union_over(
+        spark,
+        TIMED_FEEDS,
+        lambda feed: keyed_records(spark, data_dir, feed).select(
+            *_OBSERVATION, F.struct(*PUBLISH_ORDER, "value").alias("message")
+        ),
+    )
+    observed = reports.groupBy(*_OBSERVATION).agg(
+        F.min("message").alias("original"), F.max("message").alias("final")
+    )
+    is_corrected = F.expr("NOT original.value <=> final.value")
+    delay_s = micros_between("original.publish_time", "final.publish_time") / 1e6
+    return observed.groupBy("feed", utc_day("event_time").alias("event_day")).agg(
+        F.count("*").alias("observations"),
+        F.count_if(F.expr("original.message_id <> final.message_id")).alias("sent_again"),
+        F.count_if(is_corrected).alias("corrected"),
+        F.max(F.when(is_corrected, delay_s)).alias("slowest_correction_s"),
+    )
+
+
 def snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that stand in landed responses but never arrived as valid messages."""
     elements = snapshot_messages(open_snapshots(spread(read_snapshots(spark, data_dir))))
-    landed = union_all(
-        feed.keyed_records(feed.decode(elements.where(F.col("feed") == feed.name))).select(
-            *_OBSERVATION, "snapshot_id", "element_no", "value"
-        )
-        for feed in TIMED_FEEDS
-    )
-    arrived = union_all(
-        keyed_records(spark, data_dir, feed).select(_OBSERVATION) for feed in TIMED_FEEDS
+
+    def landed(feed: MapFeed) -> DataFrame:
+        records = feed.keyed_records(feed.decode(elements.where(F.col("feed") == feed.name)))
+        return records.select(*_OBSERVATION, "snapshot_id", "element_no", "value")
+
+    arrived = union_over(
+        spark, TIMED_FEEDS, lambda feed: keyed_records(spark, data_dir, feed).select(_OBSERVATION)
     )
-    offered = landed.groupBy(*_OBSERVATION).agg(
+    in_responses = union_over(spark, TIMED_FEEDS, landed)
+    offered = in_responses.groupBy(*_OBSERVATION).agg(
         F.count_distinct("snapshot_id").alias("snapshots"),
         F.min(F.struct("snapshot_id", "element_no", "value")).alias("first"),
     )

@@ -1,12 +1,14 @@
 """How many entities report, and which report too much."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streetpulse.feeds import FEEDS, TIMED_FEEDS
+from streetpulse.feeds import FEEDS, TIMED_FEEDS, MapFeed
 from streetpulse.functions.times import utc_day
 from streetpulse.operators.ranking import top_per_group
-from streetpulse.operators.unions import union_all
+from streetpulse.operators.unions import union_over
 from streetpulse.sources.history import records
 
 # A HyperLogLog sketch with 2 ** 14 registers has a standard error of 0.8 percent.
@@ -18,9 +20,7 @@ def approx_reporting_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only one small sketch per feed and day is shuffled, and a week is the union of its days.
     """
-    named = union_all(
-        records(spark, data_dir, feed).select("feed", "entity_id", "publish_time") for feed in FEEDS
-    ).where("entity_id IS NOT NULL")
+    named = _named_deliveries(spark, data_dir, FEEDS)
     # The sketch ignores empty texts, so it is given a hash of the id.
     days = named.groupBy("feed", utc_day("publish_time").alias("publish_day")).agg(
         F.hll_sketch_agg(F.xxhash64("entity_id"), _SKETCH_BITS).alias("sketch")
@@ -42,9 +42,7 @@ def approx_chatty_entities(
     Counting per entity before the shuffle costs no more than a sketch, so the counts are exact.
     Only ``1 / min_share`` entities can qualify, so only the top of each feed meets its total.
     """
-    named = union_all(
-        records(spark, data_dir, feed).select("feed", "entity_id") for feed in TIMED_FEEDS
-    ).where("entity_id IS NOT NULL")
+    named = _named_deliveries(spark, data_dir, TIMED_FEEDS)
     counts = named.groupingSets([["feed", "entity_id"], ["feed"]], "feed", "entity_id").agg(
         F.count("*").alias("deliveries")
     )
@@ -54,3 +52,9 @@ def approx_chatty_entities(
         .where(f"entity_id IS NOT NULL AND deliveries / feed_rows >= {min_share!r}D")
         .drop("place")
     )
+
+
+def _named_deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[MapFeed]) -> DataFrame:
+    columns = ["feed", "entity_id", "publish_time"]
+    valid = union_over(spark, feeds, lambda feed: records(spark, data_dir, feed).select(columns))
+    return valid.where("entity_id IS NOT NULL")

@@ -57,7 +57,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each status text as sent, with its number, to show how many zeros stand for junk or blanks."""
+    """Each status text as sent, with its number, to show how many zeros are junk or blanks."""
     status = ["feed", "raw_estado", "estado"]
     messages = union_all(
         records(spark, data_dir, feed).select(*status, "entity_id", "message_id")
@@ -65,7 +65,7 @@ def status_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
     texts = materialise(
         messages.groupBy(*status).agg(
-            is_digits(F.col("raw_estado")).eqNullSafe(False).alias("defaulted"),
+            (~is_digits(F.col("raw_estado"))).alias("defaulted"),
             F.count("*").alias("messages"),
             F.count_distinct("entity_id").alias("entities"),
         )
@@ -82,8 +82,8 @@ def _key_paths(samples: DataFrame) -> DataFrame:
     top_level = samples.selectExpr(
         "* EXCEPT (payload)", f"explode({members.format('try_parse_json(payload)')}) AS (key, held)"
     )
-    children = f"""transform(map_entries({members.format("held")}),
-                             child -> struct(key || '.' || child.key AS path, child.value AS value))"""
+    named = "child -> struct(key || '.' || child.key AS path, child.value AS value)"
+    children = f"transform(map_entries({members.format('held')}), {named})"
     return top_level.selectExpr(
         "* EXCEPT (key, held)",
         f"inline(array(struct(key AS path, held AS value)) || coalesce({children}, array()))",

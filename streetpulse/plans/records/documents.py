@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.feeds import FEEDS, INTENSITY, LANES, PARKING, STATIONS, TRAFFIC, MapFeed
-from streetpulse.operators.unions import union_all
-from streetpulse.parallel import side_by_side
+from streetpulse.operators.unions import union_over
 from streetpulse.sinks.folders import Folder
 from streetpulse.sinks.indexes import search_index
 from streetpulse.sinks.transports import FolderTransport
@@ -45,8 +44,9 @@ def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None
     One pass writes both, under ``outcome=valid`` and ``outcome=rejected`` and then by feed. The
     valid messages keep their envelope, so their folder can serve as a subscription.
     """
-    judged = union_all(
-        decoded(spark, data_dir, feed).selectExpr(
+
+    def judged(feed: MapFeed) -> DataFrame:
+        return decoded(spark, data_dir, feed).selectExpr(
             f"'{feed.name}' AS feed",
             "message_id",
             "publish_time",
@@ -55,9 +55,8 @@ def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None
             "reason",
             "if(reason IS NULL, 'valid', 'rejected') AS outcome",
         )
-        for feed in FEEDS
-    )
-    stored = write_table(judged, output_dir, "outcome", "feed")
+
+    stored = write_table(union_over(spark, FEEDS, judged), output_dir, "outcome", "feed")
     return stored.where("outcome = 'rejected'").select("feed", "message_id", "payload", "reason")
 
 
@@ -70,14 +69,27 @@ def document_sink(spark: SparkSession, data_dir: str, output_dir: str | None = N
         output.make(f"documents/{feed.index}")
         sink = search_index(spark, output.path, feed, transport)
         sink.append(feed.documents(decoded(spark, data_dir, feed)), "history")
-        return spark.read.text(output / f"documents/{feed.index}").selectExpr(
-            f"'{feed.name}' AS feed",
-            "posexplode_outer(from_json(value, 'map<string, string>')) AS (place, field, text)",
-        )
+        stored = spark.read.text(output / f"documents/{feed.index}")
+        return stored.withColumn("feed", F.lit(feed.name))
 
-    fields = union_all(side_by_side(spark, load, FEEDS))
-    return fields.groupBy("feed", "field").agg(
-        F.expr("min(place) + 1 AS field_no"),
-        F.expr("count(*) AS documents"),
-        F.expr("count_if(text IS NULL) AS null_values"),
+    return _field_profile(union_over(spark, FEEDS, load))
+
+
+def _field_profile(documents: DataFrame) -> DataFrame:
+    """Count documents per layout first. Values are only parsed where the text has a null in it."""
+    nulls = "map_keys(map_filter(from_json(value, 'map<string, string>'), (k, v) -> v IS NULL))"
+    layouts = documents.selectExpr(
+        "feed",
+        "json_object_keys(value) AS fields",
+        f"if(contains(value, 'null'), {nulls}, array()) AS null_fields",
+    )
+    counted = layouts.groupBy(*layouts.columns).count()
+    return (
+        counted.selectExpr("*", "posexplode_outer(fields) AS (place, field)")
+        .groupBy("feed", "field")
+        .agg(
+            F.expr("min(place) + 1 AS field_no"),
+            F.expr("sum(count) AS documents"),
+            F.expr("sum(if(array_contains(null_fields, field), count, 0)) AS null_values"),
+        )
     )

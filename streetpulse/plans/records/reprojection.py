@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.feeds import INTENSITY, LANES, PARKING, TRAFFIC
+from streetpulse.feeds.traffic import with_line
 from streetpulse.functions.utm import FEED_ZONE, UtmZone, with_degrees
 from streetpulse.operators.unions import union_all
 from streetpulse.sources.history import records
@@ -36,10 +37,9 @@ def reproject_points(
 
 def reproject_lines(spark: SparkSession, data_dir: str, *, zone: UtmZone = FEED_ZONE) -> DataFrame:
     """Every vertex of every road and lane message in degrees, numbered from 0 along its line."""
-    lines = union_all(
-        records(spark, data_dir, feed).select("feed", "message_id", "line")
-        for feed in (TRAFFIC, LANES)
-    ).dropDuplicates(["message_id", "feed"])
+    feeds = (with_line(records(spark, data_dir, TRAFFIC)), records(spark, data_dir, LANES))
+    delivered = union_all(rows.select("feed", "message_id", "line") for rows in feeds)
+    lines = delivered.dropDuplicates(["message_id", "feed"])
     vertices = lines.selectExpr("feed", "message_id", "posexplode(line) AS (vertex_no, vertex)")
     return with_degrees(vertices, F.col("vertex"), zone).select(
         "feed", "message_id", "vertex_no", "lon", "lat"

@@ -11,7 +11,9 @@ from streetpulse.sources.history import observations
 from streetpulse.sources.tables import publish_span
 from streetpulse.workspace import materialise
 
-# No station is this large. Hours with such counts are forecast, but the model does not learn them.
+_FEATURES = ("level_then", "usual_then", "usual", "usual_around")
+
+# No station is this large. Hours with such counts are forecast, but no forecast builds on them.
 _IMPLAUSIBLE_BIKES = 1_000
 
 
@@ -36,12 +38,11 @@ def station_bikes_forecast(
     is_past = F.col("hour_start") < test_day
     hours = materialise(_with_features(levels, is_past, hours_ahead, zone))
 
-    features = [F.col(name) for name in ("baseline", "usual_then", "usual", "usual_around")]
-    credible = F.greatest("actual", *features) < _IMPLAUSIBLE_BIKES
-    model = fit_linear(hours.where(is_past & credible & F.col("has_record")), F.col("actual"), features)
-    predicted = F.when(F.col("has_record"), F.coalesce(model, "usual")).otherwise(F.col("baseline"))
+    examples = hours.dropna(subset=["known", *_FEATURES])
+    model = fit_linear(examples, F.col("known"), [F.col(name) for name in _FEATURES])
+    predicted = F.greatest(F.coalesce(model, "usual", "level_then"), F.lit(0.0))
     return hours.where(~is_past).select(
-        "id", "hour_start", "actual", "baseline", F.greatest(predicted, F.lit(0.0)).alias("predicted")
+        "id", "hour_start", "actual", "baseline", predicted.alias("predicted")
     )
 
 
@@ -51,10 +52,10 @@ def _with_features(levels: DataFrame, is_past: Column, hours_ahead: int, zone: s
     Leaving the own day out makes training rows look like forecast rows, which cannot see their
     day either. A station has one row per hour here, so these windows stay small.
     """
-    known = F.when(is_past & (F.col("actual") < _IMPLAUSIBLE_BIKES), F.col("actual"))
+    credible = F.when(F.col("actual") < _IMPLAUSIBLE_BIKES, F.col("actual"))
     hours = levels.withColumns(
         {
-            "known": known,
+            "known": F.when(is_past, credible),
             "hour_no": period_no("hour_start", HOUR),
             "day_no": period_no("hour_start", DAY),
             "clock": local_hour("hour_start", zone),
@@ -72,8 +73,9 @@ def _with_features(levels: DataFrame, is_past: Column, hours_ahead: int, zone: s
     then = Window.partitionBy("id").orderBy("hour_no").rangeBetween(-hours_ahead, -hours_ahead)
     return (
         hours.withColumns({"usual": usual_within(0), "usual_around": usual_within(2)})
-        .withColumns({"baseline": F.max("actual").over(then), "usual_then": F.max("usual").over(then)})
+        .withColumn("baseline", F.max("actual").over(then))
+        .withColumn("level_then", F.max(credible).over(then))
+        .withColumn("usual_then", F.max("usual").over(then))
         .where("baseline IS NOT NULL")
-        .withColumn("has_record", F.isnotnull("usual") & F.isnotnull("usual_then"))
-        .drop("known", "hour_no", "day_no", "clock")
+        .drop("hour_no", "day_no", "clock")
     )

@@ -41,14 +41,15 @@ def station_usage_clusters(
     spark: SparkSession, data_dir: str, *, kinds: int = 4, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Sort the stations that were heard at every hour into ``kinds`` by their mean hourly fill."""
-    means = _fills(spark, data_dir, zone).groupBy("id", "local_hour").agg(F.avg("fill").alias("fill"))
+    fills = _fills(spark, data_dir, zone)
+    means = fills.groupBy("id", "local_hour").agg(F.avg("fill").alias("fill"))
     profiles = materialise(
         means.groupBy("id")
         .agg(F.expr("sort_array(collect_list(struct(local_hour, fill))).fill AS profile"))
         .where("size(profile) = 24")
     )
-    stations = profiles.count()
-    if stations == 0:
+    stations, any_differ = profiles.selectExpr("count(*)", "min(profile) < max(profile)").first()
+    if not any_differ:
         return profiles.withColumn("cluster_no", F.lit(0))
 
     # The seeding draws by partition and position, so both are fixed to make the result repeatable.
@@ -60,7 +61,8 @@ def station_usage_clusters(
         search = KMeans(k=kinds, seed=seed, initSteps=4, maxIter=100, predictionCol="cluster_no")
         return search.fit(arranged)
 
-    best = min(side_by_side(spark, fit, _SEEDS), key=lambda model: round(model.summary.trainingCost, 6))
+    models = side_by_side(spark, fit, _SEEDS)
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     return best.transform(arranged).drop("features")
 
 

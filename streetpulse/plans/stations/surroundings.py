@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streetpulse.feeds import PARKING, STATIONS, TRAFFIC
 from streetpulse.feeds.stations import IS_OPEN
+from streetpulse.feeds.traffic import with_line
 from streetpulse.functions.times import HOUR
 from streetpulse.functions.utm import with_degrees
 from streetpulse.operators.asof import asof_join
@@ -19,7 +20,7 @@ from streetpulse.workspace import materialise, materialise_all
 
 
 def placed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current stations that have a position, with ``id`` and their place ``at`` on the globe."""
+    """The current stations that have a position, with ``id`` and a place ``at`` on the globe."""
     located = STATIONS.locate(current(spark, data_dir, STATIONS)).where("lat IS NOT NULL")
     return on_globe(located, "at").selectExpr(
         "entity_id AS id", "at", "status", "free_bikes", "empty_slots"
@@ -80,18 +81,22 @@ def station_traffic_asof(
         STATIONS.locate(observations(spark, data_dir, STATIONS)).select(
             "entity_id", "event_time", "free_bikes", "lat", "lon"
         ),
-        observations(spark, data_dir, TRAFFIC).select("entity_id", "event_time", "estado", "line"),
+        observations(spark, data_dir, TRAFFIC).select(
+            "entity_id", "event_time", "estado", "coordinates"
+        ),
     )
-    road_vertices = with_degrees(newest(traffic).selectExpr("*", "explode(line) AS v"), F.col("v"))
+    on_grid = with_line(newest(traffic)).selectExpr("entity_id", "explode_outer(line) AS vertex")
+    road_vertices = with_degrees(on_grid, F.col("vertex"))
     stations, vertices = materialise_all(
         on_globe(newest(readings), "at").selectExpr("entity_id AS id", "at"),
         on_globe(road_vertices, "to").selectExpr("entity_id AS target_id", "to"),
     )
-    roads = Within(max_distance_m, GLOBE).nearest(stations, vertices, resolution_m=0.01)
+    nearest = Within(max_distance_m, GLOBE).nearest(stations, vertices, resolution_m=0.01)
+    roads = nearest.selectExpr("id", "target_id AS idtramo")
 
     readings = readings.selectExpr("entity_id AS id", "event_time", "free_bikes")
-    on_roads = Groups(readings, ["id"]).join(readings, roads.selectExpr("id", "target_id AS idtramo"))
+    on_roads = Groups(readings, ["id"]).join(readings, roads)
     states = traffic.selectExpr("entity_id AS idtramo", "event_time", "estado")
     return asof_join(on_roads, states, "idtramo", max_age).selectExpr(
-        "id", "event_time", "free_bikes", "idtramo", "state.event_time AS traffic_time", "state.estado"
+        "* EXCEPT (state)", "state.event_time AS traffic_time", "state.estado"
     )

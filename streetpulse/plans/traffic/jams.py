@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.feeds import TRAFFIC
-from streetpulse.feeds.traffic import IS_CONGESTED
+from streetpulse.feeds.traffic import IS_CONGESTED, with_line
 from streetpulse.functions.lines import end_keys, line_length
 from streetpulse.functions.times import HOUR, period_no, truncated
 from streetpulse.operators.components import with_networks
@@ -20,7 +20,7 @@ def congestion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     congested = observations(spark, data_dir, TRAFFIC).where(IS_CONGESTED)
     hourly = congested.withColumn("hour_start", truncated("event_time", HOUR))
     first, last = (F.concat_ws(",", period_no("hour_start", HOUR), end) for end in end_keys("line"))
-    lines = latest(hourly, ["entity_id", "hour_start"], ["event_time"]).select(
+    lines = with_line(latest(hourly, ["entity_id", "hour_start"], ["event_time"])).select(
         "hour_start",
         F.col("entity_id").alias("id"),
         first.alias("src"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streetpulse.feeds import TRAFFIC
-from streetpulse.feeds.traffic import CLOSED, CONGESTED, IS_CONGESTED, STATUS_LABELS
+from streetpulse.feeds.traffic import CLOSED, CONGESTED, IS_CONGESTED, STATUS_LABELS, with_line
 from streetpulse.functions.lines import line_length
 from streetpulse.functions.times import (
     HOUR,
@@ -31,11 +31,12 @@ def congested_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_status_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, the segments in each state at their last report, and the congested share of road."""
-    reports = keyed_records(spark, data_dir, TRAFFIC).withColumns(
+    """Per hour, the segments in each state at their last report, and the share congested."""
+    reports = with_line(keyed_records(spark, data_dir, TRAFFIC)).withColumns(
         {"hour_start": truncated("event_time", HOUR), "metres": line_length("line")}
     )
     known = list(STATUS_LABELS)
+    congested_metres = F.expr(f"sum(if({IS_CONGESTED}, metres, 0))")
     return (
         latest(reports, ["entity_id", "hour_start"], TRAFFIC.recency)
         .groupBy("hour_start")
@@ -43,7 +44,7 @@ def traffic_status_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
             *(F.count_if(F.col("estado") == code).alias(STATUS_LABELS[code]) for code in known),
             F.count_if(~F.col("estado").isin(known)).alias("other_codes"),
             F.sum("metres").alias("length_m"),
-            F.expr(f"try_divide(sum(if({IS_CONGESTED}, metres, 0)), sum(metres)) AS congested_share"),
+            F.try_divide(congested_metres, F.sum("metres")).alias("congested_share"),
         )
     )
 

@@ -33,7 +33,8 @@ class DocumentHistory:
         with cached(without_valid_payloads(self.feed.decode(messages))) as decoded:
             self.rejects.replace(days, self.feed.rejects(decoded, ["publish_day"]))
             keep = ["message_id", "publish_day", "entity_id"]
-            self.documents.replace(days, self.feed.documents(self.feed.with_fields(decoded), keep))
+            documents = self.feed.documents(self.feed.with_fields(decoded), keep)
+            self.documents.replace(days, documents, regroup=False)
 
     def daily_counts(self) -> DataFrame:
         """The stored documents, rejects and distinct entities of each day."""

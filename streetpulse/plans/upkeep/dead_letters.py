@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.feeds import FEEDS, MapFeed
-from streetpulse.operators.unions import union_all
-from streetpulse.parallel import side_by_side
+from streetpulse.operators.unions import union_all, union_over
 from streetpulse.sinks.append_table import AppendTable
 from streetpulse.sinks.indexes import index_table
 from streetpulse.sources.tables import read_dead_letters, read_messages
@@ -47,7 +46,7 @@ def dead_letter_replay(
             *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in _OUTCOME_COLUMNS[3:]),
         )
 
-    replayed = union_all(side_by_side(spark, replay, FEEDS))
+    replayed = union_over(spark, FEEDS, replay)
     skipped = letters.where("outcome IS NOT NULL")
     outcomes = materialise(replayed.unionByName(skipped, allowMissingColumns=True))
 

@@ -46,7 +46,8 @@ class RackInventory:
         """Merge rows of ``listings``. An older or repeated day leaves newer data in place."""
         both = self.table.read().drop("listed").unionByName(listing.drop("listing_day"))
         day = utc_day("last_published")
-        merged = _combine_racks(both, "id").withColumn("listed", day == both.agg(F.max(day)).scalar())
+        latest_day = both.agg(F.max(day)).scalar()
+        merged = _combine_racks(both, "id").withColumn("listed", day == latest_day)
         self.table.replace(self.table.partitions, merged)
 
     def read(self) -> DataFrame:

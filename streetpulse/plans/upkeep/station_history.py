@@ -8,7 +8,7 @@ from streetpulse.feeds.base import PUBLISH_ORDER, without_valid_payloads
 from streetpulse.functions.times import micros_between, utc_day
 from streetpulse.operators.ranking import latest
 from streetpulse.operators.skew import spread
-from streetpulse.sinks.indexes import quarantine_table
+from streetpulse.sinks.indexes import dated_quarantine
 from streetpulse.sinks.versioned_table import VersionedTable
 from streetpulse.sources.tables import publish_span, read_messages
 from streetpulse.workspace import cached, new_folder
@@ -30,19 +30,22 @@ class StationHistory:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         path = f"{output_dir}/station_history"
         self.table = VersionedTable(spark, path, _SCHEMA, utc_day("event_time"))
-        self.quarantine = quarantine_table(spark, path, STATIONS)
+        self.quarantine = dated_quarantine(spark, path, STATIONS)
 
-    def upsert(self, messages: DataFrame, load: str) -> None:
+    def upsert(self, messages: DataFrame) -> None:
         """Apply a load of messages, setting aside those that are invalid or lack id or instant."""
-        fields = STATIONS.with_fields(STATIONS.decode(messages)).withColumnRenamed("entity_id", "id")
-        reason = f"coalesce(reason, if(id IS NULL OR event_time IS NULL, '{NO_KEY}', NULL))"
-        judged = without_valid_payloads(fields.withColumn("reason", F.expr(reason)))
-        with cached(judged.select(*self.table.schema.names, "payload", "reason")) as judged:
-            self.quarantine.append(STATIONS.rejects(judged), load)
-            self.table.merge(
-                judged.where("reason IS NULL"),
-                lambda rows: latest(rows, ["id", "event_time"], PUBLISH_ORDER),
-            )
+        lacks_key = "entity_id IS NULL OR event_time IS NULL"
+        judged = STATIONS.with_fields(STATIONS.decode(messages)).withColumns(
+            {
+                "id": F.col("entity_id"),
+                "publish_day": utc_day("publish_time"),
+                "reason": F.expr(f"coalesce(reason, if({lacks_key}, '{NO_KEY}', NULL))"),
+            }
+        )
+        needed = [*self.table.schema.names, "publish_day", "payload", "reason"]
+        with cached(without_valid_payloads(judged).select(needed)) as load:
+            self.quarantine.merge(STATIONS.rejects(load, ["publish_day"]), _each_once)
+            self.table.merge(load.where("reason IS NULL"), _last_published)
 
 
 def observation_upsert(
@@ -55,5 +58,13 @@ def observation_upsert(
     stretch = F.least(F.floor(progress * loads), F.lit(loads - 1))
     messages = spread(read_messages(spark, data_dir, STATIONS))
     for number in range(loads):
-        history.upsert(messages.where(stretch == number), f"stretch-{number + 1}-of-{loads}")
+        history.upsert(messages.where(stretch == number))
     return history.table.read()
+
+
+def _each_once(rejects: DataFrame) -> DataFrame:
+    return rejects.distinct()
+
+
+def _last_published(rows: DataFrame) -> DataFrame:
+    return latest(rows, ["id", "event_time"], PUBLISH_ORDER)

@@ -11,7 +11,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keeps the generated code of one micro-batch for the next when several jobs share a session.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

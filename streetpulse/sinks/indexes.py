@@ -34,7 +34,9 @@ def dated_quarantine(spark: SparkSession, output_dir: str, feed: Feed) -> Versio
     return VersionedTable(spark, path, schema, F.col("publish_day"))
 
 
-def search_index(spark: SparkSession, output_dir: str, feed: Feed, transport: Transport) -> BulkSink:
+def search_index(
+    spark: SparkSession, output_dir: str, feed: Feed, transport: Transport
+) -> BulkSink:
     """A feed's index behind ``transport``. What it refuses is kept in the output folder."""
     refusals = AppendTable(spark, f"{output_dir}/refused/{feed.index}", REFUSAL_SCHEMA)
     return BulkSink(feed.index, transport, refusals)

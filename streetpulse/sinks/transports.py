@@ -1,5 +1,6 @@
 """Ways for a task to hand bulk requests to a document index."""
 
+import hashlib
 import json
 import urllib.error
 import urllib.request
@@ -62,19 +63,26 @@ class FolderTransport:
 class HttpTransport:
     """A search cluster at ``url`` that speaks the newline-delimited ``_bulk`` protocol.
 
-    The cluster assigns the document ids, so a repeated task delivers its documents again.
+    By default the cluster assigns the document ids, so a repeated task delivers its documents
+    again. With ``ids_from_content`` a document's id is its hash, and the index keeps it once.
     """
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict)
     timeout_seconds: float = 60.0
+    ids_from_content: bool = False
 
     @contextmanager
     def connect(self, index: str, sender: str) -> Iterator[Send]:
         yield partial(self._send, f"{self.url.rstrip('/')}/{quote(index)}/_bulk")
 
+    def _action(self, document: bytes) -> bytes:
+        if not self.ids_from_content:
+            return b'{"index":{}}'
+        return b'{"index":{"_id":"%s"}}' % hashlib.sha256(document).hexdigest().encode()
+
     def _send(self, address: str, documents: list[bytes]) -> list[Outcome]:
-        body = b"".join(b'{"index":{}}\n' + document + b"\n" for document in documents)
+        body = b"".join(b"%s\n%s\n" % (self._action(document), document) for document in documents)
         headers = {"Content-Type": "application/x-ndjson", **self.headers}
         request = urllib.request.Request(address, body, headers)
         try:

@@ -59,7 +59,7 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that ``rows`` belong to."""
-        return set(rows.agg(F.collect_set(self._partition)).first()[0])
+        return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later changes do not affect it."""
@@ -67,13 +67,24 @@ class VersionedTable:
         chosen = stored if partitions is None else sorted(stored.keys() & set(partitions))
         return self._read_folders([folder for name in chosen for folder in stored[name]])
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, load: str | None = None) -> None:
-        """In one step, empty ``partitions`` and add ``rows`` to whichever they belong to."""
+    def replace(
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        load: str | None = None,
+        regroup: bool = True,
+    ) -> None:
+        """In one step, empty ``partitions`` and add ``rows`` to whichever they belong to.
+
+        ``regroup`` shuffles the rows into files of even size, several for a large partition. Turn
+        it off for rows that are read partition by partition anyway.
+        """
         before = self._manifest
         if self._is_repeat(load):
             return
         draft = f"data/{uuid.uuid4().hex}"
-        divided = rows.select(*self.schema.names, self._partition).hint("rebalance", _PART)
+        named = rows.select(*self.schema.names, self._partition)
+        divided = named.hint("rebalance", _PART) if regroup else named
         divided.write.partitionBy(_PART).parquet(self.folder / draft)
 
         after = {name: old for name, old in before.partitions.items() if name not in partitions}
@@ -93,7 +104,11 @@ class VersionedTable:
 
         Only the partitions of the updates are read and rewritten. Returns their names.
         """
-        with cached(updates.select(self.schema.names)) as updates:
+        updates = updates.select(self.schema.names)
+        if not self.partitions:
+            self.replace((), combine(updates), load)
+            return self.partitions
+        with cached(updates):
             touched = self.partitions_of(updates)
             if touched:
                 self.replace(touched, combine(self.read(touched).union(updates)), load)

@@ -4,16 +4,20 @@ Each has all the columns of the feed's records; Catalyst prunes those that a rep
 before anything is shuffled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streetpulse.feeds import FEEDS, MapFeed
 from streetpulse.feeds.base import PUBLISH_ORDER
 from streetpulse.operators.ranking import latest
 from streetpulse.operators.skew import spread
-from streetpulse.operators.unions import union_all
+from streetpulse.operators.unions import union_over
 from streetpulse.sources.tables import read_messages
 
-MAP_COLUMNS = ("feed", "message_id", "entity_id", "event_time", "lat", "lon", "metric", "value")
+View = Callable[[SparkSession, str, MapFeed], DataFrame]
+
+_MAP_COLUMNS = ("feed", "message_id", "entity_id", "event_time", "lat", "lon", "metric", "value")
 
 
 def decoded(spark: SparkSession, data_dir: str, feed: MapFeed) -> DataFrame:
@@ -41,11 +45,14 @@ def current(spark: SparkSession, data_dir: str, feed: MapFeed) -> DataFrame:
     return latest(keyed_records(spark, data_dir, feed), ["entity_id"], feed.recency)
 
 
-def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid deliveries of all feeds as located measurements."""
-    return union_all(
-        feed.locate(records(spark, data_dir, feed)).selectExpr(*MAP_COLUMNS) for feed in FEEDS
-    )
+def map_records(spark: SparkSession, data_dir: str, view: View = records) -> DataFrame:
+    """One of the views above for all feeds, as located measurements and their ``estado``."""
+
+    def located(feed: MapFeed) -> DataFrame:
+        status = "estado" if feed.metric == "estado" else "bigint(NULL) AS estado"
+        return feed.locate(view(spark, data_dir, feed)).selectExpr(*_MAP_COLUMNS, status)
+
+    return union_over(spark, FEEDS, located)
 
 
 def last_published(keyed: DataFrame) -> DataFrame:

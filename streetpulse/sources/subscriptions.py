@@ -6,11 +6,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetpulse.feeds import MapFeed
+from streetpulse.feeds import Feed, MapFeed
+from streetpulse.operators.unions import union_all
 from streetpulse.sources.tables import MESSAGE_SCHEMA, SNAPSHOT_SCHEMA, SNAPSHOT_TABLE
 
 # A backlog of files is worked off in micro-batches of this many bytes for each core.
-_BATCH_BYTES_PER_CORE = 64 * 2**20
+_BATCH_BYTES_PER_CORE = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,11 @@ def broker_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def combined(streams: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Several feeds' messages as one stream, told apart by the column ``feed``."""
+    return union_all(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in streams.items())
+
+
 def message_stream(spark: SparkSession, data_dir: str, feed: MapFeed) -> DataFrame:
     """A feed's message table, read as a stream."""
     return _table(data_dir, feed.table).messages(spark)

@@ -21,6 +21,7 @@ from streetpulse.streaming.feed_jobs import (
 from streetpulse.streaming.ingestion import snapshot_to_live_map, split_snapshot
 from streetpulse.streaming.sessions import stream_empty_sessions
 from streetpulse.streaming.station_board import stream_current_state, stream_live_grid
+from streetpulse.streaming.throughput import stream_feed_throughput
 from streetpulse.streaming.windows import stream_sliding_availability, stream_time_rollup
 
 __all__ = [
@@ -37,6 +38,7 @@ __all__ = [
     "stream_deduplicate",
     "stream_empty_near_congestion",
     "stream_empty_sessions",
+    "stream_feed_throughput",
     "stream_live_grid",
     "stream_sliding_availability",
     "stream_time_rollup",

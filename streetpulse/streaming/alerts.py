@@ -67,7 +67,8 @@ class CongestionAlerts(StreamJob):
         undecided = {name for name in self.alerts.partitions if name >= day}
         open_then = self.alerts.read(undecided).where(utc_day("raised_at") < first_day)
         signals = _signals(reports).where(utc_day("event_time") >= first_day)
-        spells = runs(signals.union(open_then.selectExpr("idtramo", "raised_at", "true")), ["alarm"])
+        carried_over = open_then.selectExpr("idtramo", "raised_at", "true")
+        spells = runs(signals.union(carried_over), ["alarm"])
         alerts = spells.where("alarm").selectExpr(
             "entity_id AS idtramo", "first_time AS raised_at", "next_time AS cleared_at"
         )
@@ -86,7 +87,7 @@ def _last_two(reports: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _signals(reports: DataFrame) -> DataFrame:
-    """The reports that settle the ``alarm`` whatever it was before; the others leave it as it is."""
+    """The reports that settle the ``alarm`` whatever it was. The others leave it as it is."""
     doubled = with_previous(reports, "congested").selectExpr(
         "entity_id", "event_time", "congested", "congested = previous.congested AS is_second"
     )

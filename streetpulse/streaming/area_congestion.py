@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.feeds import TRAFFIC
-from streetpulse.feeds.traffic import CLOSED, CONGESTED
+from streetpulse.feeds.traffic import CLOSED, CONGESTED, with_line
 from streetpulse.functions.times import HOUR, truncated, utc_day
 from streetpulse.functions.utm import with_degrees
 from streetpulse.operators.polygons import AreaGrid
 from streetpulse.sources.subscriptions import message_stream
 from streetpulse.sources.tables import read_map_areas
 from streetpulse.streaming.job import StreamJob
+from streetpulse.workspace import cached
 
 _TOUCH_SCHEMA = "area_id bigint, hour_start timestamp, entity_id string, estado bigint"
 _COUNT_SCHEMA = """
@@ -27,7 +28,9 @@ class AreaCongestion(StreamJob):
 
     name = "stream_area_congestion"
 
-    def __init__(self, spark: SparkSession, areas: DataFrame, output_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, areas: DataFrame, output_dir: str | None = None
+    ) -> None:
         super().__init__(spark, output_dir)
         self.areas = AreaGrid.of(areas)
         self.touches = self.table("touches", _TOUCH_SCHEMA, utc_day("hour_start"))
@@ -35,16 +38,14 @@ class AreaCongestion(StreamJob):
 
     def process(self, batch: DataFrame, load: str) -> None:
         records = TRAFFIC.keyed_records(TRAFFIC.decode(batch))
-        vertices = records.where(F.col("estado").isin(CONGESTED, CLOSED)).select(
-            "entity_id",
-            "estado",
-            truncated("event_time", HOUR).alias("hour_start"),
-            F.explode("line").alias("vertex"),
+        affected = records.where(F.col("estado").isin(CONGESTED, CLOSED)).select(
+            "entity_id", "estado", "coordinates", truncated("event_time", HOUR).alias("hour_start")
         )
-        points = with_degrees(vertices.distinct(), F.col("vertex")).drop("vertex")
         columns = self.touches.schema.names
-        touches = self.areas.locate(points).select(columns).distinct()
-        additions = self.touches.add_new(touches, columns, load).selectExpr(
+        with cached(affected.distinct().withColumn("shape", F.md5("coordinates"))) as reports:
+            touches = reports.join(self._areas_by_shape(reports), "shape").select(columns)
+            new = self.touches.add_new(touches.distinct(), columns, load)
+        additions = new.selectExpr(
             "area_id",
             "hour_start",
             f"bigint(estado = {CONGESTED}) AS congested_segments",
@@ -55,6 +56,13 @@ class AreaCongestion(StreamJob):
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _areas_by_shape(self, reports: DataFrame) -> DataFrame:
+        """A road keeps its line from report to report, so each line is located only once."""
+        lines = with_line(reports.select("shape", "coordinates").distinct())
+        vertices = lines.select("shape", F.explode_outer("line").alias("vertex"))
+        points = with_degrees(vertices, F.col("vertex")).drop("vertex")
+        return self.areas.locate(points).select("shape", "area_id").distinct()
+
 
 def stream_area_congestion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

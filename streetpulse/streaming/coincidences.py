@@ -12,7 +12,7 @@ from streetpulse.functions.times import DAY, micros, micros_between, period_no,
 from streetpulse.operators.proximity import Within
 from streetpulse.operators.spaces import GLOBE, on_globe
 from streetpulse.sinks.append_table import AppendTable
-from streetpulse.sources.subscriptions import message_stream
+from streetpulse.sources.subscriptions import combined, message_stream
 from streetpulse.streaming.job import StreamJob
 
 _SIGHTING_SCHEMA = """
@@ -28,9 +28,10 @@ _PAIR_SCHEMA = """
 class EmptyNearCongestion(StreamJob):
     """Appends each pair of an empty-station and a congestion message once both have arrived.
 
-    Messages of either kind are remembered by day, so a pair is found however late its second
-    half comes. A batch pairs its new station messages with all congestion, and its new congestion
-    with the earlier station messages, which finds every pair exactly once.
+    It reads the two feeds as one ``combined`` stream. Messages of either kind are remembered by
+    day, so a pair is found however late its second half comes. A batch pairs its new station
+    messages with all congestion, and its new congestion with the earlier station messages, which
+    finds every pair exactly once.
     """
 
     name = "stream_empty_near_congestion"
@@ -50,13 +51,6 @@ class EmptyNearCongestion(StreamJob):
         self.sightings = self.table("sightings", _SIGHTING_SCHEMA, utc_day("event_time"))
         self.pairs = AppendTable(spark, f"{self.output_dir}/{self.name}/pairs", _PAIR_SCHEMA)
 
-    @staticmethod
-    def combine(stations: DataFrame, traffic: DataFrame) -> DataFrame:
-        """The two message streams as the one that this job reads."""
-        return stations.withColumn("feed", F.lit(STATIONS.name)).unionByName(
-            traffic.withColumn("feed", F.lit(TRAFFIC.name))
-        )
-
     def process(self, batch: DataFrame, load: str) -> None:
         arrived = _sightings(batch, STATIONS, IS_EMPTY).union(
             _sightings(batch, TRAFFIC, IS_CONGESTED)
@@ -102,9 +96,8 @@ def stream_empty_near_congestion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream stations and traffic into pairs of an empty station and congestion close by."""
-    job = EmptyNearCongestion(spark, output_dir)
-    streams = (message_stream(spark, data_dir, feed) for feed in (STATIONS, TRAFFIC))
-    return job.drain(job.combine(*streams))
+    streams = {feed: message_stream(spark, data_dir, feed) for feed in (STATIONS, TRAFFIC)}
+    return EmptyNearCongestion(spark, output_dir).drain(combined(streams))
 
 
 def _sightings(batch: DataFrame, feed: MapFeed, condition: str) -> DataFrame:

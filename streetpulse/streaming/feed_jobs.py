@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetpulse.feeds import DOCKS, FEEDS, INTENSITY, LANES, PARKING, STATIONS, TRAFFIC, Feed, MapFeed
-from streetpulse.feeds.base import without_valid_payloads
+from streetpulse.feeds import DOCKS, FEEDS, INTENSITY, LANES, PARKING, STATIONS, TRAFFIC
+from streetpulse.feeds.base import Feed, MapFeed, without_valid_payloads
 from streetpulse.operators.unions import union_all
 from streetpulse.sinks import Sink
 from streetpulse.sinks.console import ConsoleTap
@@ -106,17 +106,17 @@ def multi_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """
     output_dir = output_dir or new_folder(spark, "feeds")
     jobs = [FeedJob(spark, feed, output_dir) for feed in FEEDS]
-    run_together({job: message_stream(spark, data_dir, job.feed) for job in jobs}, until_drained=True)
-    counts = union_all(
-        rows.agg(F.lit(job.name).alias("feed"), F.lit(place).alias("place"), F.count("*").alias("n"))
-        for job in jobs
-        for place, rows in {
-            "received": read_messages(spark, data_dir, job.feed),
-            "indexed": job.index.read(),
-            "rejected": job.quarantine.read(),
-        }.items()
-    )
-    return counts.groupBy("feed").pivot("place", ["received", "indexed", "rejected"]).sum("n")
+    streams = {job: message_stream(spark, data_dir, job.feed) for job in jobs}
+    run_together(streams, until_drained=True)
+
+    places = ["received", "indexed", "rejected"]
+    counts = []
+    for job in jobs:
+        tables = (read_messages(spark, data_dir, job.feed), job.index.read(), job.quarantine.read())
+        for place, rows in zip(places, tables):
+            labels = {"feed": F.lit(job.name), "place": F.lit(place)}
+            counts.append(rows.groupBy().count().withColumns(labels))
+    return union_all(counts).groupBy("feed").pivot("place", places).sum("count")
 
 
 def _index_table_of(

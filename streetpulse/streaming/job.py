@@ -94,7 +94,10 @@ class StreamJob(ABC):
 
 
 def run_together(
-    streams: Mapping[StreamJob, DataFrame], *, interval: str = "0 seconds", until_drained: bool = False
+    streams: Mapping[StreamJob, DataFrame],
+    *,
+    interval: str = "0 seconds",
+    until_drained: bool = False,
 ) -> None:
     """Start each job on its stream and wait for all of them; an interrupt stops them all.
 

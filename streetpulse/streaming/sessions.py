@@ -44,7 +44,8 @@ class EmptySessions(StreamJob):
         new = self.reports.add_new(empty.select(columns).distinct(), columns, load)
         affected = self._sessions_near(new)
         alone = new.selectExpr("entity_id", "event_time", "event_time", "1L")
-        self.sessions.replace(affected, self._chain(self.sessions.read(affected).union(alone)), load)
+        chained = self._chain(self.sessions.read(affected).union(alone))
+        self.sessions.replace(affected, chained, load)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -16,11 +16,13 @@ _BOARD_SCHEMA = """
     id string, event_time timestamp, message_id bigint, name string, status string,
     free_bikes bigint, empty_slots bigint, publish_time timestamp, lat double, lon double
 """
-_CELL_SCHEMA = "cell_y bigint, cell_x bigint, stations bigint, free_bikes bigint, empty_slots bigint"
+_CELL_SCHEMA = """
+    cell_y bigint, cell_x bigint, stations bigint, free_bikes bigint, empty_slots bigint
+"""
 
 
 class StationBoard(StreamJob):
-    """Keeps one row per station. The streaming state has that size too, so it needs no watermark."""
+    """Keeps one row per station. So does the streaming state, which thus needs no watermark."""
 
     name = "stream_current_state"
 

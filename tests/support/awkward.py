@@ -121,11 +121,12 @@ def _more_stations(chance: random.Random) -> Iterator[Timed]:
 def _racks(chance: random.Random) -> Iterator[Callable[[], str]]:
     for entity in [*IDS, *map(str, range(100, 220))]:
         home = chance.choice([[_EAST, _NORTH], _point(chance, 18), _point(chance, 18)])
-        yield lambda entity=entity, home=home: rack(
+        places = [home] * 12 + [[*home, 3], list(map(str, home)), _point(chance)]
+        yield lambda entity=entity, places=places: rack(
             id=entity,
             plazas=chance.choice(["4"] * 8 + ["4.0", 6, ""]),
             tipo=chance.choice(["Arco"] * 8 + ["arco", "", None]),
-            coordinates=chance.choice([home] * 12 + [[*home, 3], list(map(str, home)), _point(chance)]),
+            coordinates=chance.choice(places),
         )
 
 
@@ -179,16 +180,19 @@ def _dead_letters(chance: random.Random, feeds: dict[str, list[tuple]]) -> list[
     letters = [(1, "Traffic", START, b"{}")]
     for feed, rows in feeds.items():
         for number, time, _, payload in chance.sample(sorted(set(rows)), 20):
-            letters.append((number + chance.choice([0, 10_000]), feed, time, (payload or "").encode()))
+            message_id = number + chance.choice([0, 10_000])
+            letters.append((message_id, feed, time, (payload or "").encode()))
         letters += [(-1, feed, START, None), (-2, feed, START, station().encode("latin-1"))]
     return letters + letters[::7]
 
 
 def _areas(chance: random.Random) -> list[tuple]:
     def corner(size: float) -> dict:
-        return {"lon": _LON + chance.uniform(-size, size), "lat": _LAT + chance.uniform(-size, size)}
+        east, north = chance.uniform(-size, size), chance.uniform(-size, size)
+        return {"lon": _LON + east, "lat": _LAT + north}
 
-    outlines = [[corner(size) for _ in range(chance.randint(3, 9))] for size in [0.001, 0.01, 45] * 6]
+    sizes = [0.001, 0.01, 45] * 6
+    outlines = [[corner(size) for _ in range(chance.randint(3, 9))] for size in sizes]
     outlines += [outlines[0][::-1], [*outlines[1], outlines[1][0]], [corner(1)] * 3]
     outlines += [None, [], outlines[0][:2], [*outlines[0], None], [*outlines[0], {"lon": 0.0}]]
     return [(number, chance.choice(["Centre", None]), ring) for number, ring in enumerate(outlines)]

@@ -1,7 +1,9 @@
 """Builders for payloads and input tables. All names and places are made up for the tests."""
 
 import json
-from collections.abc import Iterable
+import shutil
+from collections.abc import Callable, Iterable
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -15,7 +17,12 @@ ABSENT = object()
 
 _TIME = pa.timestamp("us", "UTC")
 _TEXT = pa.string()
-_MESSAGES = {"message_id": pa.int64(), "publish_time": _TIME, "message_key": _TEXT, "payload": _TEXT}
+_MESSAGES = {
+    "message_id": pa.int64(),
+    "publish_time": _TIME,
+    "message_key": _TEXT,
+    "payload": _TEXT,
+}
 _OUTLINE = pa.list_(pa.struct({"lon": pa.float64(), "lat": pa.float64()}))
 TABLE_COLUMNS = {
     "traffic_messages": _MESSAGES,
@@ -105,7 +112,7 @@ def station(**changes) -> str:
     return _payload(usual, changes)
 
 
-def messages(payloads: Iterable[str | None], time: datetime = NOON, first_id: int = 1) -> list[tuple]:
+def messages(payloads: Iterable, time: datetime = NOON, first_id: int = 1) -> list[tuple]:
     """Rows of a message table, numbered in order."""
     return [(number, time, None, payload) for number, payload in enumerate(payloads, first_id)]
 
@@ -124,6 +131,22 @@ def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def rewritten(
+    data_dir: str, folder: Path, table: str, change: Callable[[dict], None] = lambda body: None
+) -> str:
+    """A copy of a data folder with one table's rows reversed and its payloads edited in place."""
+    for name in TABLE_COLUMNS:
+        shutil.copyfile(f"{data_dir}/{name}.parquet", folder / f"{name}.parquet")
+    rows = pq.read_table(folder / f"{table}.parquet").to_pylist()[::-1]
+    for row in rows:
+        with suppress(ValueError, TypeError, KeyError):
+            body = json.loads(row["payload"])
+            change(body)
+            row["payload"] = json.dumps(body)
+    write_rows(folder / f"{table}.parquet", table, [tuple(row.values()) for row in rows])
+    return str(folder)
+
+
 def _payload(usual: dict, changes: dict) -> str:
     """Apply each change to the first key of that name, at the top or one level down."""
     for key, value in changes.items():

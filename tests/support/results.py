@@ -28,6 +28,11 @@ class SqlTables:
         found = self._database.sql(f"SELECT {select} FROM {name} WHERE {where}")
         return [dict(zip(found.columns, row)) for row in found.fetchall()]
 
+    def mapping(self, name: str, select: str, where: str = "true") -> dict:
+        """The last selected column by the one before it, or by a tuple of all before it."""
+        rows = [tuple(row.values()) for row in self.rows(name, select, where)]
+        return {row[:-1] if len(row) > 2 else row[0]: row[-1] for row in rows}
+
 
 def rows_of(frame: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times in UTC and without a zone."""

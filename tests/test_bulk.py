@@ -19,7 +19,8 @@ IMPATIENT = BulkPolicy(max_documents=3, max_bytes=40, attempts=3, first_pause_se
 def test_requests_are_bounded_by_count_and_bytes():
     sizes = [1, 1, 1, 1, 39, 1, 100, 1]
     requests = IMPATIENT.requests(b"x" * size for size in sizes)
-    assert [list(map(len, request)) for request in requests] == [[1, 1, 1], [1, 39], [1], [100], [1]]
+    grouped = [list(map(len, request)) for request in requests]
+    assert grouped == [[1, 1, 1], [1, 39], [1], [100], [1]]
 
 
 def test_only_passing_failures_are_sent_again():
@@ -83,6 +84,11 @@ def test_http_transport_speaks_the_bulk_protocol(monkeypatch):
     assert sent[0].full_url == "https://search.example/roads/_bulk"
     assert sent[0].data == b'{"index":{}}\n{"a":1}\n{"index":{}}\n{"a":2}\n'
 
+    with HttpTransport("https://search.example", ids_from_content=True).connect("r", "t") as send:
+        send([b'{"a":1}', b'{"a":2}', b'{"a":1}'])
+    ids = [json.loads(action)["index"]["_id"] for action in sent[1].data.splitlines()[::2]]
+    assert ids[0] == ids[2] != ids[1]
+
 
 @pytest.mark.parametrize(("status", "error"), [(503, OSError), (429, OSError), (403, RuntimeError)])
 def test_only_passing_http_errors_can_be_retried(monkeypatch, status, error):

@@ -47,7 +47,8 @@ def test_responses_flow_through_ingest_feeds_and_live_tables(spark, run, tmp_pat
     run(f"feeds --subscription {out}/messages/{{feed}} --output {out} --drain --show 0")
     run(f"live stream_current_state --subscription {out}/messages/{{feed}} --output {out} --drain")
     assert [spark.read.parquet(f"{out}/indexes/{feed.index}").count() for feed in FEEDS] == [1] * 5
-    assert tuples_of(StationBoard(spark, str(out)).result().select("id", "free_bikes")) == [("s5", 6)]
+    board = StationBoard(spark, str(out)).result()
+    assert tuples_of(board.select("id", "free_bikes")) == [("s5", 6)]
 
 
 def test_feed_and_backfill_read_json_files(spark, run, tmp_path):

@@ -14,9 +14,10 @@ from tests.support.results import rows_of, tuples_of
 
 E, N = 725736.492, 4372638.061
 
-NOT_OBJECTS = [None, "", " ", "null", "503", '"text"', "[]", "[{}]", "<html>", '{"a": 1', "{'a': 1}"]
-NOT_STRICT = ['{"a": 1,}', '{"a": 01}', '{"a": NaN}', '{a: 1}', '{"a": "\n"}', '{"a": "\\x"}']
-NOT_DECIMALS = [None, "", "1,5", "1d", "1f", "0x1p3", "1_000", "NaN", "inf", "1e999", "\t1", True, [1]]
+NOT_OBJECTS = [None, "", " ", "null", "503", '"text"', "[]", "[{}]", "<html>", '{"a": 1']
+NOT_STRICT = ["{'a': 1}", '{"a": 1,}', '{"a": 01}', '{"a": NaN}', "{a: 1}", '{"\n":1}', '{"\\x":1}']
+NOT_DECIMALS = [None, "", "1,5", "1d", "1f", "0x1p3", "1_000", "NaN", "inf", "1e999", "\t1"]
+NOT_DECIMALS += [True, [1]]
 
 VERDICTS = {
     TRAFFIC: {
@@ -28,7 +29,7 @@ VERDICTS = {
             traffic(coordinates="[[100000,0],[999999.999,10000000]]"),
             traffic().replace('"estado"', '"\\u0065stado"'),
         ],
-        "bad_json": [*NOT_OBJECTS, *NOT_STRICT, traffic()[:-1], "﻿" + traffic()],
+        "bad_json": [*NOT_OBJECTS, *NOT_STRICT, traffic()[:-1], "\N{BYTE ORDER MARK}" + traffic()],
         "missing_field": [
             "{}",
             traffic(uri=ABSENT),
@@ -46,6 +47,9 @@ VERDICTS = {
             traffic(coordinates=f"[[{E},{N}]"),
             traffic(coordinates=f"[[{E},{N}]]]"),
             traffic(coordinates=f"[[{E},{N}]],[[{E},{N}]]"),
+            traffic(coordinates="[[099999,4000000]]"),
+            traffic(coordinates="[[700000.,4000000]]"),
+            traffic(coordinates="[[700000,4000000],]"),
             traffic(coordinates="[[1000000,5]]", estado=None),
         ],
         "bad_status": [traffic(estado=None), traffic(estado=str(2**63))],
@@ -64,7 +68,10 @@ VERDICTS = {
     INTENSITY: {
         None: [counter(ycoord=E, xcoord=N, angulo=None)],
         "missing_field": [counter(angulo=ABSENT)],
-        "bad_geometry": [counter(ycoord=str(N), xcoord=str(E)), counter(xcoord=None, intensidad="")],
+        "bad_geometry": [
+            counter(ycoord=str(N), xcoord=str(E)),
+            counter(xcoord=None, intensidad=""),
+        ],
         "bad_number": [counter(intensidad=value) for value in NOT_DECIMALS],
     },
     LANES: {
@@ -239,7 +246,8 @@ def test_a_lane_is_named_by_its_vertices_in_millimetres(spark):
         [[700001, 4000002.5], [700000.001, 4000000]],
         [],
     ]
-    forth, back = "700000001,4000000000;700001000,4000002500", "700001000,4000002500;700000001,4000000000"
+    forth = "700000001,4000000000;700001000,4000002500"
+    back = "700001000,4000002500;700000001,4000000000"
     records = LANES.records(decode(spark, LANES, [lane(coordinates=line) for line in lines]))
     assert [row.entity_id for row in records.select("entity_id").collect()] == [
         hashlib.md5(text.encode()).hexdigest() for text in (forth, forth, back, "")

@@ -1,51 +1,18 @@
-"""Jobs that have no single right answer, held to their error bounds and laws."""
+"""Sketches, samples and plans: no single right answer, but error bounds and laws to keep."""
 
-import json
-import shutil
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import timedelta
 from itertools import pairwise
-from statistics import fmean, median
+from statistics import fmean
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
 from streetpulse import plans
+from streetpulse.functions.times import HOUR
 from tests.support.geometry import fewest_vertex_count, ground_distance, is_shortcut
-from tests.support.messages import NOON, counter, iso, messages, station, write_tables
-from tests.support.results import assert_same_rows, rows_of, tuples_of, without
-
-HOUR = timedelta(hours=1)
-TEST_DAY = datetime(2024, 10, 28)
-
-
-def rewritten(tables, folder, table, change=lambda body: None):
-    """A copy of a data folder with one table's rows reversed and its payloads edited in place."""
-    shutil.copytree(tables.data_dir, folder / "data", copy_function=shutil.copyfile)
-    (folder / "data").chmod(0o755)
-    path = folder / "data" / f"{table}.parquet"
-    original = pq.read_table(path)
-    rows = original.to_pylist()[::-1]
-    for row in rows:
-        try:
-            body = json.loads(row["payload"])
-            change(body)
-        except (ValueError, TypeError, KeyError):
-            continue
-        row["payload"] = json.dumps(body)
-    pq.write_table(pa.Table.from_pylist(rows, original.schema), path)
-    return str(folder / "data")
-
-
-def hour_no(time):
-    return (time - datetime(1970, 1, 1)) // HOUR
-
-
-def spelled_hour_no(text):
-    return int(datetime.fromisoformat(text).timestamp() // 3600)
+from tests.support.messages import NOON, counter, iso, messages, rewritten, station, write_tables
+from tests.support.results import tuples_of
 
 
 def test_entity_estimates_are_within_five_percent(spark, tables):
@@ -78,27 +45,29 @@ def test_percentiles_are_readings_of_nearly_the_right_rank(spark, tables):
             assert sum(v <= estimate for v in readings[hour]) >= (share - 0.005) * count - 1
 
 
-def test_point_sample_is_full_fair_and_repeatable(spark, sample, tmp_path):
-    cells = defaultdict(list)
+def test_point_sample_is_full_and_repeatable(spark, tables, tmp_path):
+    cells = defaultdict(set)
     columns = "feed, floor(lat / 0.005) y, floor(lon / 0.005) x, message_id"
-    for row in sample.rows("valid_messages", columns, "lat IS NOT NULL"):
-        cells[row["feed"], row["y"], row["x"]].append(row["message_id"])
-    drawn = tuples_of(plans.map_point_sample(spark, sample.data_dir))
+    for row in tables.rows("valid_messages", columns, "lat IS NOT NULL"):
+        cells[row["feed"], row["y"], row["x"]].add(row["message_id"])
+    drawn = tuples_of(plans.map_point_sample(spark, tables.data_dir))
 
     assert len({row[:2] for row in drawn}) == len(drawn)
     sizes = Counter((feed, y, x) for feed, _, y, x, *_ in drawn)
     assert sizes == {cell: min(len(ids), 20) for cell, ids in cells.items()}
-    is_early = []
     for feed, message_id, y, x, cell_records, _, _ in drawn:
-        ids = cells[feed, y, x]
-        assert message_id in ids and cell_records == len(ids)
-        if len(ids) > 100:
-            is_early.append(message_id < median(ids))
-    assert len(is_early) >= 400 and 0.4 <= fmean(is_early) <= 0.6
-    reordered = rewritten(sample, tmp_path, "station_messages")
+        assert message_id in cells[feed, y, x] and cell_records == len(cells[feed, y, x])
+    reordered = rewritten(tables.data_dir, tmp_path, "station_messages")
     assert tuples_of(plans.map_point_sample(spark, reordered)) == drawn
 
 
+def test_point_sample_favours_neither_early_nor_redelivered_messages(spark, tmp_path):
+    rows = messages(station(latitude=n % 30) for n in range(6000))
+    data = write_tables(tmp_path, station_messages=rows + rows[:3000] * 3)
+    drawn = tuples_of(plans.map_point_sample(spark, data))
+    assert len(drawn) == 600 and 0.4 <= fmean(row[1] <= 3000 for row in drawn) <= 0.6
+
+
 def test_simplified_lines_stay_close_with_the_fewest_vertices(spark, tables):
     current = tables.rows("current_records", "feed, entity_id, line", "metric = 'estado'")
     lines = {(r["feed"], r["entity_id"]): [(v["x"], v["y"]) for v in r["line"]] for r in current}
@@ -130,30 +99,37 @@ def test_rebalancing_plan_is_feasible_and_complete(spark, tables):
     assert all(ground_distance(at[a], at[b]) > 1000 for a, b in unmatched)
 
 
-def test_trip_flows_account_for_no_more_than_the_hourly_changes(spark, sample):
-    closing = {}
-    counted = "feed = 'stations' AND status = 'OPEN' AND free_bikes >= 0 ORDER BY event_time"
-    for row in sample.rows("observed_records", "entity_id, event_time, free_bikes", counted):
-        closing[row["entity_id"], hour_no(row["event_time"])] = row["free_bikes"]
-    gains = {(s, h): n - closing[s, h - 1] for (s, h), n in closing.items() if (s, h - 1) in closing}
-    bikes_taken = -sum(gain for gain in gains.values() if gain < 0)
+def test_trip_flows_account_for_no_more_than_the_hourly_changes(spark, tables):
+    columns = "entity_id, date_trunc('hour', event_time), arg_max(free_bikes, event_time)"
+    counted = "status = 'OPEN' AND free_bikes >= 0 GROUP BY ALL"
+    closing = tables.mapping("observed_records", columns, counted)
+    gains = {
+        (name, hour): bikes - closing[name, hour - HOUR]
+        for (name, hour), bikes in closing.items()
+        if (name, hour - HOUR) in closing
+    }
+    placed = "feed = 'stations' AND lat IS NOT NULL"
+    at = tables.mapping("current_records", "entity_id, [lat, lon]", placed)
 
-    flows = tuples_of(plans.station_trip_flows(spark, sample.data_dir))
-    for start, origin, destination, bikes, metres in flows:
-        hour = hour_no(start)
+    flows = tuples_of(plans.station_trip_flows(spark, tables.data_dir))
+    assert flows
+    for hour, origin, destination, bikes, metres in flows:
         assert 1 <= bikes <= min(-gains[origin, hour], gains[destination, hour]) and metres <= 3000
         gains[origin, hour] += bikes
         gains[destination, hour] -= bikes
-    assert sum(flow[3] for flow in flows) > bikes_taken / 2
+    for (origin, hour), gain in gains.items():
+        if gain < 0 and origin in at:
+            still_gaining = [name for name in at if gains.get((name, hour), 0) > 0]
+            assert all(ground_distance(at[origin], at[name]) > 3000 for name in still_gaining)
 
 
 @pytest.mark.parametrize(("reading", "destination"), [("10", "south"), ("40", "north")])
 def test_a_busy_counter_draws_trips_to_its_station(spark, tmp_path, reading, destination):
     changes = {"middle": (39.4710, -2), "north": (39.4803, 2), "south": (39.4630, 2)}
     stations = [
-        station(id=name, latitude=lat, longitude=-0.3738, free_bikes=5 + step * change, timestamp=time)
+        station(id=name, latitude=lat, longitude=-0.3738, free_bikes=bikes, timestamp=iso(time))
         for name, (lat, change) in changes.items()
-        for step, time in enumerate([iso(NOON - HOUR), iso(NOON)])
+        for time, bikes in [(NOON - HOUR, 5), (NOON, 5 + change)]
     ]
     counters = [
         counter(modified=iso(NOON - back * HOUR), intensidad=value)
@@ -164,101 +140,3 @@ def test_a_busy_counter_draws_trips_to_its_station(spark, tmp_path, reading, des
     )
     flows = plans.station_trip_flows(spark, data).drop("distance_m")
     assert tuples_of(flows) == [(NOON, "middle", destination, 2)]
-
-
-def test_bike_forecast_beats_the_last_level_without_peeking(spark, sample, tmp_path):
-    counted = "feed = 'stations' AND status = 'OPEN' AND free_bikes >= 0 GROUP BY ALL"
-    columns = "entity_id, date_trunc('hour', event_time) h, avg(free_bikes) n"
-    levels = {(r["entity_id"], r["h"]): r["n"] for r in sample.rows("observed_records", columns, counted)}
-    expected = [
-        {"id": s, "hour_start": h, "actual": level, "baseline": levels[s, h - 4 * HOUR]}
-        for (s, h), level in levels.items()
-        if h.date() == TEST_DAY.date() and (s, h - 4 * HOUR) in levels
-    ]
-    rows = rows_of(plans.station_bikes_forecast(spark, sample.data_dir))
-    assert_same_rows(without(rows, "predicted"), expected)
-    assert len(rows) >= 500 and all(row["predicted"] >= 0 for row in rows)
-    error = {c: fmean(abs(r[c] - r["actual"]) for r in rows) for c in ("predicted", "baseline")}
-    assert error["predicted"] <= 0.7 * error["baseline"]
-
-    def fill_up_from_noon(body):
-        if spelled_hour_no(body["timestamp"]) >= hour_no(TEST_DAY) + 12:
-            body["free_bikes"] += 30
-
-    def until_four(forecasts):
-        return without((row for row in forecasts if row["hour_start"].hour < 16), "actual")
-
-    changed = rewritten(sample, tmp_path, "station_messages", fill_up_from_noon)
-    assert_same_rows(until_four(rows_of(plans.station_bikes_forecast(spark, changed))), until_four(rows))
-
-
-def test_congestion_forecast_beats_the_base_rate_without_peeking(spark, sample, tmp_path):
-    truth = {(r["idtramo"], r["hour_start"]): r["congestion"] > 0 for r in sample.rows("segment_hours")}
-    rate = fmean(congested for (_, hour), congested in truth.items() if hour < TEST_DAY)
-    expected = [
-        {"idtramo": s, "hour_start": h, "congested": congested, "baseline": rate}
-        for (s, h), congested in truth.items()
-        if h.date() == TEST_DAY.date() and (s, h - HOUR) in truth
-    ]
-    rows = rows_of(plans.congestion_forecast(spark, sample.data_dir))
-    assert_same_rows(without(rows, "probability"), expected)
-    assert len(rows) >= 500 and all(0 <= row["probability"] <= 1 for row in rows)
-    error = {c: fmean((r[c] - r["congested"]) ** 2 for r in rows) for c in ("probability", "baseline")}
-    assert error["probability"] <= 0.75 * error["baseline"]
-
-    def jam_from_noon(body):
-        if spelled_hour_no(body["modified"]) >= hour_no(TEST_DAY) + 12 and body["estado"] == "0":
-            body["estado"] = "2"
-
-    def until_noon(forecasts):
-        return without((row for row in forecasts if row["hour_start"].hour <= 12), "congested")
-
-    changed = rewritten(sample, tmp_path, "traffic_messages", jam_from_noon)
-    assert_same_rows(until_noon(rows_of(plans.congestion_forecast(spark, changed))), until_noon(rows))
-
-
-def test_gap_fill_beats_the_last_level_without_the_withheld_hours(spark, sample, tmp_path):
-    levels = defaultdict(dict)
-    published = "hour_start >= '2024-10-25' AND hour_start < '2024-10-29'"
-    for row in sample.rows("counter_hours", where=published):
-        levels[row["punto_medida"]][row["hour_start"]] = row["level"]
-    expected = [
-        {"punto_medida": name, "hour_start": hour, "actual": known.get(hour), "baseline": known[a]}
-        for name, known in levels.items()
-        for a, b in pairwise(sorted(hour for hour in known if hour_no(hour) % 31 >= 5))
-        for hour in (a + n * HOUR for n in range(1, (b - a) // HOUR))
-    ]
-    rows = rows_of(plans.counter_gap_fill(spark, sample.data_dir))
-    assert_same_rows(without(rows, "estimate"), expected)
-    proven = [row for row in rows if row["actual"] is not None]
-    assert len(proven) >= 200 and all(row["estimate"] >= 0 for row in rows)
-    error = {c: median(abs(r[c] - r["actual"]) for r in proven) for c in ("estimate", "baseline")}
-    assert error["estimate"] <= 0.65 * error["baseline"]
-
-    def inflate_withheld(body):
-        if spelled_hour_no(body["modified"]) % 31 < 5 and str(body["intensidad"]).isdigit():
-            body["intensidad"] = "5000"
-
-    changed = rewritten(sample, tmp_path, "intensity_messages", inflate_withheld)
-    again = rows_of(plans.counter_gap_fill(spark, changed))
-    assert_same_rows(without(again, "actual"), without(rows, "actual"))
-
-
-def test_usage_clusters_are_tight_and_repeatable(spark, sample, tmp_path):
-    hourly = defaultdict(list)
-    for row in sample.rows("station_fills", "id, local_hour, avg(fill) f", "true GROUP BY ALL ORDER BY 2"):
-        hourly[row["id"]].append(row["f"])
-    found = tuples_of(plans.station_usage_clusters(spark, sample.data_dir))
-    assert {name: profile for name, profile, _ in found} == {
-        name: approx(profile) for name, profile in hourly.items() if len(profile) == 24
-    }
-
-    profiles, kinds = np.array([row[1] for row in found]), np.array([row[2] for row in found])
-    assert set(kinds) == {0, 1, 2, 3}
-    centres = np.array([profiles[kinds == kind].mean(axis=0) for kind in range(4)])
-    distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
-    assert (distances.argmin(axis=1) == kinds).mean() >= 0.95
-    assert ((profiles - centres[kinds]) ** 2).sum() <= 0.35 * profiles.var(axis=0).sum() * len(found)
-
-    reordered = rewritten(sample, tmp_path, "station_messages")
-    assert [row[2] for row in tuples_of(plans.station_usage_clusters(spark, reordered))] == list(kinds)

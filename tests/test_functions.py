@@ -70,7 +70,8 @@ def test_only_complete_possible_times_are_instants(spark):
         "2024-10-27T02:30:00.000001-00:30": datetime(2024, 10, 27, 3, 0, 0, 1),
         "1969-12-31T23:59:59.5Z": datetime(1969, 12, 31, 23, 59, 59, 500_000),
     }
-    incomplete = ["", "2024-10-27", "2024-10-27T02:30:00", "2024-10-27T02:30Z", "2024-10-27 02:30:00Z"]
+    incomplete = ["", "2024-10-27", "2024-10-27T02:30:00", "2024-10-27T02:30Z"]
+    incomplete += ["2024-10-27 02:30:00Z"]
     overlong = ["2024-10-27T02:30:00.1234567Z", "2024-10-27T02:30:00Z\n", " 2024-10-27T02:30:00Z"]
     impossible = ["2023-02-29T00:00:00Z", "2024-10-27T24:00:00Z", "0000-01-01T00:00:00Z"]
     expected |= dict.fromkeys(incomplete + overlong + impossible)
@@ -80,7 +81,8 @@ def test_only_complete_possible_times_are_instants(spark):
 
 def test_periods_and_local_clocks_ignore_the_session_zone(spark):
     starts = [datetime(2024, 3, 30, 22), datetime(2024, 10, 26, 21), datetime(1969, 12, 31, 21)]
-    instants = [(s + timedelta(minutes=25 * n)).replace(tzinfo=UTC) for s in starts for n in range(14)]
+    steps = [timedelta(minutes=25 * n) for n in range(14)]
+    instants = [start.replace(tzinfo=UTC) + step for start in starts for step in steps]
     found = spark.createDataFrame([(instant,) for instant in instants], "at timestamp").select(
         "at",
         times.truncated("at", times.HOUR).alias("hour"),

@@ -19,8 +19,9 @@ def test_components_of_a_scrambled_chain_a_star_and_loose_ends(spark, configure)
     chain = random.Random(1).sample(range(3000), 3000)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(5001, 6500))]
     links += [(7000, 7000), (7001, 7002), (7002, 7001)]
+    labels = connected_components(spark.createDataFrame(links, ["src", "dst"]))
     members = {}
-    for node, component in tuples_of(connected_components(spark.createDataFrame(links, ["src", "dst"]))):
+    for node, component in tuples_of(labels):
         members.setdefault(component, []).append(node)
     expected = [list(range(3000)), list(range(5000, 6500)), [7000], [7001, 7002]]
     assert list(members.values()) == expected
@@ -35,10 +36,11 @@ def test_routes_that_leave_and_reenter_blocks(spark, configure):
     sources = [0, 60, 120, 180]
     lengths = route_lengths([link[:3] for link in links], sources)
     found = distances_to_sources(
-        spark.createDataFrame(links, ["src", "dst", "length", "tile"]),
+        spark.createDataFrame(links, ["src", "dst", "length", "locality"]),
         spark.createDataFrame([(node,) for node in sources], ["node"]),
     )
-    assert tuples_of(found) == [(node, approx(lengths.get(node))) for node in [*range(201), 900, 901]]
+    nodes = [*range(201), 900, 901]
+    assert tuples_of(found) == [(node, approx(lengths.get(node))) for node in nodes]
 
 
 @pytest.mark.parametrize("block_size", [2_000, 40], ids=["roomy", "crowded"])
@@ -51,7 +53,8 @@ def test_matching_is_complete_across_tiles_and_blocks(spark, configure, block_si
     rows = [(n % 2, n, *place, left[n], 1.0) for n, place in enumerate(places)]
     sites = spark.createDataFrame(rows, ["day", "id", "lat", "lon", "balance", "appeal"])
 
-    for day, giver, taker, amount, metres in match_balances(on_globe(sites, "at"), 100, ["day"]).collect():
+    moves = match_balances(on_globe(sites, "at"), 100, ["day"])
+    for day, giver, taker, amount, metres in moves.collect():
         assert giver % 2 == taker % 2 == day
         assert metres == approx(ground_distance(places[giver], places[taker]), abs=1e-6)
         assert metres <= 100 and 1 <= amount <= min(left[giver], -left[taker])

@@ -31,8 +31,8 @@ def test_documents_need_no_shuffle_and_no_python(spark, sample, plan_of, feed):
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_filters_do_not_repeat_parsing_or_reprojection(spark, sample, plan_of, feed):
     unfiltered = feed.locate(feed.with_fields(decoded(spark, sample.data_dir, feed)))
-    filtered = feed.locate(keyed_records(spark, sample.data_dir, feed)).where("lat > 0 AND value > 0")
-    before, after = plan_of(unfiltered), plan_of(filtered)
+    keyed = feed.locate(keyed_records(spark, sample.data_dir, feed))
+    before, after = plan_of(unfiltered), plan_of(keyed.where("lat > 0 AND value > 0"))
     for costly in ("from_json(", "RLIKE(", "ASIN(", "md5("):
         assert after.count(costly) == before.count(costly)
 
@@ -52,7 +52,11 @@ def test_no_shuffle_gathers_an_entitys_whole_history(spark, sample, plan_of, job
 
 @pytest.mark.parametrize(
     ("master", "setting", "expected"),
-    [("yarn", "hdfs://shared", "hdfs://shared"), ("local[2]", None, "streetpulse-"), ("yarn", None, None)],
+    [
+        ("yarn", "hdfs://shared", "hdfs://shared"),
+        ("local[2]", None, "streetpulse-"),
+        ("yarn", None, None),
+    ],
 )
 def test_only_a_local_session_may_lack_a_shared_folder(master, setting, expected):
     folders = [None]

@@ -16,7 +16,7 @@ LOW_LIMITS = [
     *((ROWS_PER_KEY, 12, name) for name in ("delivery_health", "station_occupancy_profile")),
     *((ROWS_PER_KEY, 40, name) for name in ("counter_outliers", "station_traffic_asof")),
     *((ROWS_PER_KEY, 30, name) for name in ("congestion_clusters", "rack_hotspots")),
-    *((POINTS_PER_CELL, 12, name) for name in ("nearest_stations_with_bikes", "rack_hotspots")),
+    *((POINTS_PER_CELL, 3, name) for name in ("nearest_stations_with_bikes", "rack_hotspots")),
     (POINTS_PER_CELL, 2, "lane_road_crossings"),
     *((SLICE_SECONDS, 20_000, name) for name in ("station_attribute_history", "station_stockouts")),
 ]
@@ -74,7 +74,8 @@ def test_distances_to_stations_equal_a_search_of_the_whole_network(spark, tables
         for name, at in junctions.items()
         if any(ground_distance((at["lat"], at["lon"]), [*s.values()]) <= 100 for s in stations)
     ]
-    lengths = route_lengths([(lane["src"], lane["dst"], lane["length_m"]) for lane in lanes], served)
+    links = [(lane["src"], lane["dst"], lane["length_m"]) for lane in lanes]
+    lengths = route_lengths(links, served)
     assert len(served) < len(lengths) < len(junctions)
 
     found = plans.lane_distance_to_station(spark, tables.data_dir).collect()

@@ -7,7 +7,13 @@ from itertools import groupby
 import pytest
 
 from streetpulse.operators.asof import asof_join
-from streetpulse.operators.sequences import held_by_day, runs, with_next, with_ordinal, with_previous
+from streetpulse.operators.sequences import (
+    held_by_day,
+    runs,
+    with_next,
+    with_ordinal,
+    with_previous,
+)
 from streetpulse.settings import SLICE_SECONDS
 from tests.support.results import tuples_of
 
@@ -65,7 +71,8 @@ def test_runs_cross_slices(spark, rows, max_gap):
 
 
 def test_held_time_is_divided_at_midnight(spark):
-    rows = [("a", EPOCH - 60 * MINUTE, 1), ("b", EPOCH - 10 * MINUTE, 2), ("b", EPOCH + 5 * MINUTE, 3)]
+    reports = [("a", -60, 1), ("b", -10, 2), ("b", 5, 3)]
+    rows = [(entity, EPOCH + minutes * MINUTE, value) for entity, minutes, value in reports]
     held = held_by_day(frame(spark, rows), 60 * MINUTE)
     assert tuples_of(held.selectExpr("value", "string(event_day)", "held_micros / 6e7")) == [
         (1, "1969-12-31", 60),
@@ -79,7 +86,9 @@ def test_asof_join_takes_the_latest_fresh_state(spark):
     asking, states = [(None, EPOCH, 0), *history(1)], [(None, EPOCH, 1), *history(2)]
     expected = []
     for entity, time, _ in asking:
-        fresh = [t for e, t, _ in states if entity and e == entity and time - 20 * MINUTE <= t <= time]
+        own = [t for other, t, _ in states if entity and other == entity]
+        fresh = [t for t in own if time - 20 * MINUTE <= t <= time]
         expected.append((entity, time, max(fresh, default=None)))
     joined = asof_join(frame(spark, asking), frame(spark, states), "entity_id", 20 * MINUTE)
-    assert tuples_of(joined.selectExpr("entity_id", "event_time", "state.event_time AS t")) == expected
+    found = joined.selectExpr("entity_id", "event_time", "state.event_time AS state_time")
+    assert tuples_of(found) == expected

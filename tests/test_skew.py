@@ -29,7 +29,8 @@ def values():
 @pytest.fixture(scope="module")
 def rows(spark, values):
     pairs = [(key, value) for key, group in values.items() for value in group]
-    return spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], ["n", "key", "value"])
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    return spark.createDataFrame(numbered, ["n", "key", "value"])
 
 
 def test_hot_groups_are_cut_into_even_shards(rows):
@@ -41,7 +42,8 @@ def test_hot_groups_are_cut_into_even_shards(rows):
 @pytest.mark.parametrize("broadcast_limit", [0, 10])
 def test_salted_join_equals_a_left_join(spark, rows, monkeypatch, broadcast_limit):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_limit)
-    lookup = spark.createDataFrame([("even", 1), ("even", 2), ("cold", 3), ("x", 4)], ["key", "tag"])
+    tags = [("even", 1), ("even", 2), ("cold", 3), ("unused", 4)]
+    lookup = spark.createDataFrame(tags, ["key", "tag"])
     salted = Groups(rows, ["key"], LIMIT).join(rows, lookup)
     assert tuples_of(salted) == tuples_of(rows.join(lookup, "key", "left"))
 
@@ -60,7 +62,8 @@ def test_medians_are_exact_from_a_sliver_of_the_values(rows, values):
 
 def test_totals_are_the_same_with_and_without_hot_groups(rows):
     totals = {"size": F.count("*"), "top": F.max("value")}
-    hot, plain = (Groups(rows, ["key"], limit).with_totals(rows, totals) for limit in (LIMIT, 10**6))
+    hot = Groups(rows, ["key"], LIMIT).with_totals(rows, totals)
+    plain = Groups(rows, ["key"]).with_totals(rows, totals)
     assert tuples_of(hot.select(plain.columns)) == tuples_of(plain)
 
 

@@ -20,7 +20,16 @@ from streetpulse.streaming.sessions import EmptySessions
 from streetpulse.streaming.station_board import LiveGrid
 from streetpulse.streaming.windows import CounterWindows
 from tests.support.failures import fail_commits
-from tests.support.messages import NOON, counter, iso, messages, rack, station, traffic, write_rows, write_tables
+from tests.support.messages import (
+    NOON,
+    counter,
+    iso,
+    rack,
+    station,
+    traffic,
+    write_rows,
+    write_tables,
+)
 from tests.support.results import tuples_of
 
 MIDNIGHT = datetime(2024, 10, 26)
@@ -71,7 +80,8 @@ def test_console_and_index_agree_after_the_index_fails(spark, inbox, tmp_path, m
     tallies = AppendTable(spark, str(tmp_path / "tallies"), "count bigint")
     tap = TallyingTap(shown=1, summarise=lambda rows: rows.groupBy().count(), tallies=tallies)
     fail_commits(monkeypatch, 3)
-    indexed = FeedJob(spark, PARKING, taps=[tap]).drain(inbox.send(*[(NOON, rack())] * 4), restarts=1)
+    stream = inbox.send(*[(NOON, rack())] * 4)
+    indexed = FeedJob(spark, PARKING, taps=[tap]).drain(stream, restarts=1)
     assert tuples_of(tallies.read()) == [(indexed.count(),)] == [(4,)]
     assert capsys.readouterr().out.count("Arco") == 1
 
@@ -108,8 +118,9 @@ def test_a_feed_of_ones_own_reads_lines_of_text(spark, tmp_path):
 
 
 def test_broker_records_become_messages_with_distinct_ids(spark):
+    published = NOON.replace(tzinfo=UTC)
     records = spark.createDataFrame(
-        [(b"s5", station().encode(), partition, 7, NOON.replace(tzinfo=UTC)) for partition in (0, 1)],
+        [(b"s5", station().encode(), partition, 7, published) for partition in (0, 1)],
         "key binary, value binary, partition int, offset bigint, timestamp timestamp",
     )
     found = STATIONS.records(STATIONS.decode(broker_messages(records)))
@@ -121,7 +132,12 @@ def test_broker_records_become_messages_with_distinct_ids(spark):
 
 def test_split_responses_reach_the_feed_and_unusable_ones_are_kept(spark, tmp_path):
     body = json.dumps({"features": [None, json.loads(rack()), rack()]})
-    responses = [("parking", 200, body), ("parking", 503, body), ("lanes", 200, "{}"), ("?", 200, "[]")]
+    responses = [
+        ("parking", 200, body),
+        ("parking", 503, body),
+        ("lanes", 200, "{}"),
+        ("weather", 200, "[]"),
+    ]
     rows = [(n, feed, NOON, status, text) for n, (feed, status, text) in enumerate(responses)]
     splitter = SnapshotSplitter(spark)
     split = splitter.drain(snapshot_stream(spark, write_tables(tmp_path, api_snapshots=rows)))
@@ -139,7 +155,8 @@ def test_split_responses_reach_the_feed_and_unusable_ones_are_kept(spark, tmp_pa
 def test_alerts_span_days_and_silences_and_follow_corrections(spark, inbox, tmp_path):
     def report(*states):
         stream = inbox.send(*((at, traffic(modified=iso(at), estado=code)) for at, code in states))
-        return tuples_of(CongestionAlerts(spark, str(tmp_path / "out")).drain(stream).drop("idtramo"))
+        alerts = CongestionAlerts(spark, str(tmp_path / "out")).drain(stream)
+        return tuples_of(alerts.drop("idtramo"))
 
     days = [NOON + timedelta(days=2 * n) for n in range(5)]
     assert report((days[0], "2"), (days[1], "2")) == []
@@ -156,7 +173,10 @@ def test_a_late_report_joins_two_sessions_across_midnight(spark, inbox):
     def report(*minutes):
         empty = (station(timestamp=iso(MIDNIGHT + m * MINUTE), free_bikes=0) for m in minutes)
         sessions = job.drain(inbox.send(*((NOON, payload) for payload in empty)))
-        return [((a - MIDNIGHT) / MINUTE, (b - MIDNIGHT) / MINUTE, n) for _, a, b, n in tuples_of(sessions)]
+        return [
+            ((first - MIDNIGHT) / MINUTE, (last - MIDNIGHT) / MINUTE, reports)
+            for _, first, last, reports in tuples_of(sessions)
+        ]
 
     assert report(-60, -40, 50, 96) == [(-60, -40, 2), (50, 50, 1), (96, 96, 1)]
     assert report(5, 50) == [(-60, 50, 4), (96, 96, 1)]
@@ -178,14 +198,17 @@ def test_a_station_that_moves_leaves_its_cell(spark, inbox):
 def test_readings_that_are_not_on_time_go_to_a_side_table(spark, inbox):
     job = CounterWindows(spark)
     delays = {0: "1", 120: "2", 121: "3", -1: "4"}
-    sent = ((NOON + d * MINUTE, counter(modified=iso(NOON), intensidad=v)) for d, v in delays.items())
+    sent = [
+        (NOON + delay * MINUTE, counter(modified=iso(NOON), intensidad=reading))
+        for delay, reading in delays.items()
+    ]
     assert tuples_of(job.drain(inbox.send(*sent))) == [("4", NOON, 1, 2.0, 2.0, 2.0)]
     assert tuples_of(job.not_on_time.read().select("value")) == [(3.0,), (4.0,)]
 
 
 def test_a_watermarked_summary_drops_repeats_and_rows_beyond_its_lateness(spark, inbox):
     records = STATIONS.keyed_records(STATIONS.decode(inbox.stream))
-    summary = window_summary(records, ["entity_id"], 60 * MINUTE, lateness=5 * MINUTE)
+    summary = window_summary(records, ["entity_id"], 60 * MINUTE, 5 * MINUTE, drop_repeats=True)
     query = summary.writeStream.format("memory").queryName("closed_windows").start()
     try:
         for minutes in ([10, 10, 70], [130], [20, 125]):

@@ -27,6 +27,7 @@ LAST_COMMIT = {
     "stream_deduplicate": 1,
     "stream_empty_near_congestion": 2,
     "stream_empty_sessions": 2,
+    "stream_feed_throughput": 1,
     "stream_live_grid": 2,
     "stream_sliding_availability": 2,
     "stream_time_rollup": 3,
@@ -65,7 +66,8 @@ def deliver(tables, inbox: Path, part: int, parts: int) -> None:
             chosen = range(len(table) if part == 0 else 0)
         else:
             table = table.sort_by("fetched_at" if name == "api_snapshots" else "publish_time")
-            shares = [n * parts // len(table) if n % 5 else n // 5 % parts for n in range(len(table))]
+            size = len(table)
+            shares = [n * parts // size if n % 5 else n // 5 % parts for n in range(size)]
             chosen = [n for n, share in enumerate(shares) if share == part]
         if chosen:
             (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
@@ -78,7 +80,9 @@ def test_job_equals_its_statement(spark, sample, name):
 
 
 @pytest.mark.parametrize("name", LAST_COMMIT)
-def test_late_rows_restarts_and_a_failure_change_nothing(spark, awkward, tmp_path, monkeypatch, name):
+def test_late_rows_restarts_and_a_failure_change_nothing(
+    spark, awkward, tmp_path, monkeypatch, name
+):
     def run():
         return getattr(streaming, name)(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 

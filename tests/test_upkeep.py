@@ -22,28 +22,30 @@ from tests.support.failures import fail_commits
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 
 
-def test_station_loads_may_come_in_any_order_twice_or_interrupted(spark, awkward, tmp_path, monkeypatch):
+def test_station_loads_may_come_in_any_order_twice_or_interrupted(
+    spark, awkward, tmp_path, monkeypatch
+):
     messages = read_messages(spark, awkward.data_dir, STATIONS)
     odd, even = messages.where("message_id % 2 = 1"), messages.where("message_id % 2 = 0")
     history = StationHistory(spark, str(tmp_path))
-    history.upsert(odd, "odd")
+    history.upsert(odd)
     before = tuples_of(history.table.read())
 
     fail_commits(monkeypatch, 2)
     with pytest.raises(OSError):
-        history.upsert(even, "even")
+        history.upsert(even)
     assert tuples_of(history.table.read()) == before
 
-    history.upsert(even, "even")
-    history.upsert(odd, "odd")
+    history.upsert(even)
+    history.upsert(odd)
     assert_same_rows(rows_of(history.table.read()), awkward.rows("observation_upsert"))
     set_aside = awkward.rows(
         "judged_payloads",
-        "feed, message_id, payload, coalesce(reason, 'no_key') AS reason",
+        "DISTINCT feed, message_id, payload, coalesce(reason, 'no_key') AS reason",
         """origin = 'delivered' AND feed = 'stations'
            AND (reason IS NOT NULL OR entity_id IS NULL OR event_time IS NULL)""",
     )
-    assert_same_rows(rows_of(history.quarantine.read()), set_aside)
+    assert_same_rows(rows_of(history.quarantine.read().drop("publish_day")), set_aside)
 
 
 def test_rack_listings_may_be_merged_late_and_twice(spark, awkward, tmp_path):
@@ -90,7 +92,8 @@ def test_backfill_replaces_the_days_it_is_given_and_no_others(spark, awkward, tm
     first, middle, last = (date(2024, 10, day) for day in (26, 27, 28))
     history = DocumentHistory(spark, TRAFFIC, str(tmp_path))
     archive_messages(messages, str(tmp_path / "full"), TRAFFIC)
-    archive_messages(messages.where(utc_day("publish_time") != middle), str(tmp_path / "cut"), TRAFFIC)
+    without_middle = messages.where(utc_day("publish_time") != middle)
+    archive_messages(without_middle, str(tmp_path / "cut"), TRAFFIC)
 
     history.backfill(str(tmp_path / "full"), first, last)
     counts = tuples_of(history.daily_counts())
@@ -107,4 +110,5 @@ def test_quarantine_delivers_the_valid_rows_separately(spark, awkward, tmp_path)
     plans.quarantine(spark, awkward.data_dir, str(tmp_path / "sorted"))
     valid = spark.read.parquet(str(tmp_path / "sorted" / "outcome=valid"))
     columns = ["feed", "message_id", "publish_time", "payload"]
-    assert_same_rows(rows_of(valid.select(columns)), awkward.rows("valid_deliveries", ", ".join(columns)))
+    expected = awkward.rows("valid_deliveries", ", ".join(columns))
+    assert_same_rows(rows_of(valid.select(columns)), expected)
