@@ -1,44 +1,71 @@
-"""Which lines of one set meet which lines of another."""
+"""Which lines of one set meet which lines of another.
+
+An edge is described by its middle ``x, y`` and the step ``dx, dy`` from there to its end. Two
+shapes are apart if their shadows are apart on one of the axes or across one of the edges.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetpulse.operators.edges import distance_to_edge, explode_edges, with_squares
+from streetpulse.operators.edges import explode_edges, with_squares
 from streetpulse.operators.unions import union_all
-from streetpulse.settings import POINTS_PER_CELL
+from streetpulse.settings import PAIRS_PER_CELL
 from streetpulse.workspace import write_table
 
-# Edges this close touch. Positions count in whole millimetres, as they do in a lane's id.
+# Shadows this close touch. Positions count in whole millimetres, as they do in a lane's id.
 _TOUCH_M = 0.0005
 
 _SQUARE_SIZES_M = (256, 64, 16, 4)
 _SQUARE = ["size", "square_x", "square_y"]
 
+_SHAPE = {
+    "x": "(edge[2] + edge[0]) / 2",
+    "y": "(edge[3] + edge[1]) / 2",
+    "dx": "(edge[2] - edge[0]) / 2",
+    "dy": "(edge[3] - edge[1]) / 2",
+}
+_MEETS_EDGE = f"""
+    abs(x2 - x) <= abs(dx) + abs(dx2) + {_TOUCH_M}D
+    AND abs(y2 - y) <= abs(dy) + abs(dy2) + {_TOUCH_M}D
+    AND greatest(abs(dx * (y2 - y) - dy * (x2 - x)) - {_TOUCH_M}D * hypot(dx, dy),
+                 abs(dx2 * (y2 - y) - dy2 * (x2 - x)) - {_TOUCH_M}D * hypot(dx2, dy2))
+        <= abs(dx * dy2 - dy * dx2)
+"""
+_MEETS_SQUARE = """
+    abs(x2 - x) <= abs(dx) + reach AND abs(y2 - y) <= abs(dy) + reach
+    AND abs(dx * (y2 - y) - dy * (x2 - x)) <= (abs(dx) + abs(dy)) * reach
+"""
+
 
 def crossing_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """``left_id`` and ``right_id`` of the lines that cross, touch or overlap, each pair once.
 
     Both inputs have ``id`` and ``line``. Only edges that share a grid square are compared, and
-    a square that is crowded with edges of both sets is divided first.
+    a square that would give too many pairs is divided first.
     """
     lines = left.selectExpr("true AS is_left", "id", "line").union(
         right.selectExpr("false AS is_left", "id", "line")
     )
     placed = _place_edges(explode_edges(lines))
-    ours = placed.where("is_left").selectExpr(*_SQUARE, "id AS left_id", "edge AS a")
-    theirs = placed.where("NOT is_left").selectExpr(*_SQUARE, "id AS right_id", "edge AS b")
-    meeting = ours.join(theirs, _SQUARE).where(_edges_meet("a", "b"))
-    return meeting.select("left_id", "right_id").distinct()
+    ours = placed.where("is_left").selectExpr(*_SQUARE, "id AS left_id", *_SHAPE)
+    theirs = placed.where("NOT is_left").selectExpr(
+        *_SQUARE, "id AS right_id", *(f"{name} AS {name}2" for name in _SHAPE)
+    )
+    return ours.join(theirs, _SQUARE).where(_MEETS_EDGE).select("left_id", "right_id").distinct()
 
 
 def _place_edges(edges: DataFrame) -> DataFrame:
-    limit = POINTS_PER_CELL.of(edges.sparkSession)
+    limit = PAIRS_PER_CELL.of(edges.sparkSession)
     coarsest, *finer = _SQUARE_SIZES_M
-    squares = with_squares(edges, "edge", coarsest, _TOUCH_M).withColumn("size", F.lit(coarsest))
+    squares = with_squares(edges, "edge", coarsest, _TOUCH_M).selectExpr(
+        "* EXCEPT (edge)",
+        f"{coarsest} AS size",
+        *(f"{sql} AS {name}" for name, sql in _SHAPE.items()),
+    )
     placed, settled = write_table(squares), []
     for size in finer:
-        smaller_side = F.expr("least(count_if(is_left), count_if(NOT is_left)) AS edges")
-        crowded = placed.groupBy(*_SQUARE).agg(smaller_side).where(f"edges > {limit}")
+        pairs = F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS pairs")
+        crowded = placed.groupBy(*_SQUARE).agg(pairs).where(f"pairs > {limit}")
         if crowded.isEmpty():
             break
         crowded = write_table(crowded)
@@ -48,28 +75,16 @@ def _place_edges(edges: DataFrame) -> DataFrame:
 
 
 def _divide(placed: DataFrame, size: int) -> DataFrame:
-    """Move each edge from its square to those smaller squares in it that it may pass through."""
+    """Move each edge from its square to those smaller squares in it that it passes through."""
+    parts = placed
     for axis in ("square_x", "square_y"):
-        parts = f"sequence({axis} * (size DIV {size}), ({axis} + 1) * (size DIV {size}) - 1)"
-        placed = placed.withColumn(axis, F.explode(F.expr(parts)))
-    to_centre = distance_to_edge(f"(square_x + .5D) * {size}", f"(square_y + .5D) * {size}", "edge")
-    near = placed.where(f"{to_centre} <= {size / 2**0.5 + _TOUCH_M!r}D")
-    return near.withColumn("size", F.lit(size)).hint("rebalance")
-
-
-def _edges_meet(a: str, b: str) -> str:
-    def side(edge: str, other: str, end: int) -> str:
-        return f"""(({edge}[2] - {edge}[0]) * ({other}[{end + 1}] - {edge}[1])
-                  - ({edge}[3] - {edge}[1]) * ({other}[{end}] - {edge}[0]))"""
-
-    both_ways = ((a, b), (b, a))
-    boxes_meet = " AND ".join(
-        f"least({p}[{i}], {p}[{i + 2}]) <= greatest({q}[{i}], {q}[{i + 2}]) + {_TOUCH_M!r}D"
-        for p, q in both_ways
-        for i in (0, 1)
-    )
-    cross = " AND ".join(f"{side(p, q, 0)} * {side(p, q, 2)} < 0" for p, q in both_ways)
-    end_gaps = ", ".join(
-        distance_to_edge(f"{p}[{i}]", f"{p}[{i + 1}]", q) for p, q in both_ways for i in (0, 2)
+        numbers = f"sequence({axis} * (size DIV {size}), ({axis} + 1) * (size DIV {size}) - 1)"
+        parts = parts.withColumn(axis, F.explode(F.expr(numbers)))
+    centred = parts.selectExpr(
+        "* EXCEPT (size)",
+        f"{size} AS size",
+        f"(square_x + .5D) * {size} AS x2",
+        f"(square_y + .5D) * {size} AS y2",
+        f"{size / 2 + _TOUCH_M}D AS reach",
     )
-    return f"{boxes_meet} AND ({cross} OR least({end_gaps}) <= {_TOUCH_M!r}D)"
+    return centred.where(_MEETS_SQUARE).select(placed.columns).hint("rebalance")

@@ -41,15 +41,6 @@ def length_in_square(edge: str, size: float) -> str:
     return f"{share} * hypot({edge}[2] - {edge}[0], {edge}[3] - {edge}[1])"
 
 
-def distance_to_edge(x: str, y: str, edge: str) -> str:
-    """The distance from a point to the nearest point of an edge."""
-    dx, dy = f"({edge}[2] - {edge}[0])", f"({edge}[3] - {edge}[1])"
-    px, py = f"({x} - {edge}[0])", f"({y} - {edge}[1])"
-    along = f"try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})"
-    foot = f"least(greatest({along}, 0D), 1D)"
-    return f"hypot({px} - {foot} * {dx}, {py} - {foot} * {dy})"
-
-
 def _passage(edge: str, axis: int, low: str, high: str) -> tuple[str, str]:
     """The fractions of an edge at which it enters and leaves a band that it is known to meet."""
     start, change = f"{edge}[{axis}]", f"{edge}[{axis + 2}] - {edge}[{axis}]"

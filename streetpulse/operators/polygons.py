@@ -1,25 +1,28 @@
-"""Which drawn areas hold which points.
+"""Which drawn outlines hold which points.
 
-Areas range from a street corner to a whole town, so each is laid on a grid of its own scale on
+Outlines range from a street corner to a whole town, so each is laid on a grid of its own scale on
 which it covers at most 9 by 9 cells. A point looks up its cell on every grid in use, and is then
 tested only against the edges that cross its row of cells.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetpulse.operators.skew import spread
 from streetpulse.workspace import write_table
 
-# A cell on grid ``level`` is 4 ** level degrees wide; the finest is about 100 m.
-_FINEST_LEVEL = -5
+# A cell is a power of four degrees wide, so that few grids are in use. The finest is about 100 m.
+_CELL_SIZE = "pow(4, greatest(ceil(log(4, greatest(east - west, north - south) / 8)), -5))"
 
 _EDGES = """
-    transform(outline, (v, i) -> named_struct(
-        'x1', v.lon, 'y1', v.lat,
-        'x2', outline[(i + 1) % size(outline)].lon, 'y2', outline[(i + 1) % size(outline)].lat))
+    zip_with(outline, array_append(slice(outline, 2, size(outline)), outline[0]),
+             (a, b) -> struct(a.lon AS x1, a.lat AS y1, b.lon AS x2, b.lat AS y2))
+"""
+_EDGES_IN_ROW = """
+    filter(edges, e -> greatest(e.y1, e.y2) >= cell_y * size
+                       AND least(e.y1, e.y2) <= cell_y * size + size)
 """
 
 # The even-odd rule: a point is inside if a ray going east from it crosses an odd number of edges.
@@ -30,57 +33,56 @@ _INSIDE = """
 
 
 def usable_areas(areas: DataFrame) -> DataFrame:
-    """The areas whose ``outline`` has at least three vertices, all of them complete."""
+    """The areas whose ``outline`` has at least three vertices, all of them complete.
+
+    Adds ``outline_id``, which copies of an outline share so that they are tested only once.
+    """
     return areas.where(
         "size(outline) >= 3 AND forall(outline, v -> v.lon IS NOT NULL AND v.lat IS NOT NULL)"
-    )
+    ).withColumn("outline_id", F.md5(F.to_json("outline")))
 
 
 @dataclass(frozen=True)
-class AreaGrid:
-    """Areas laid on their grids, built once and joined with any number of point sets."""
+class OutlineGrid:
+    """Outlines laid on their grids, built once and joined with any number of point sets."""
 
     cells: DataFrame
-    levels: tuple[int, ...]
+    sizes: tuple[float, ...]
 
     @classmethod
-    def of(cls, areas: DataFrame) -> "AreaGrid":
-        """Lay out areas with ``area_id`` and ``outline``. An outline closes itself."""
-        boxed = usable_areas(spread(areas)).selectExpr(
-            "area_id",
+    def of(cls, areas: DataFrame) -> Self:
+        """Lay out the distinct outlines of ``usable_areas``. An outline closes itself."""
+        cores = areas.sparkSession.sparkContext.defaultParallelism
+        outlines = areas.select("outline_id", "outline").distinct().repartition(cores)
+        boxed = outlines.selectExpr(
+            "outline_id",
             f"{_EDGES} AS edges",
             "array_min(outline.lon) AS west",
             "array_max(outline.lon) AS east",
             "array_min(outline.lat) AS south",
             "array_max(outline.lat) AS north",
         )
-        extent = "greatest(east - west, north - south)"
-        scaled = boxed.where(f"{extent} < double('inf')").selectExpr(
-            "*", f"int(greatest(ceil(log(4, {extent} / 8)), {_FINEST_LEVEL})) AS level"
-        )
-        rows = scaled.selectExpr(
-            "*", f"explode(sequence({_cell('south')}, {_cell('north')})) AS cell_y"
-        )
-        in_row = f"cell_y BETWEEN {_cell('least(e.y1, e.y2)')} AND {_cell('greatest(e.y1, e.y2)')}"
         cells = write_table(
-            rows.withColumn("edges", F.expr(f"filter(edges, e -> {in_row})")).selectExpr(
-                "*", f"explode(sequence({_cell('west')}, {_cell('east')})) AS cell_x"
-            )
+            boxed.where("east - west + north - south < 1e300")
+            .withColumn("size", F.expr(_CELL_SIZE))
+            .selectExpr("*", f"{_cells_between('south', 'north')} AS cell_y")
+            .withColumn("edges", F.expr(_EDGES_IN_ROW))
+            .selectExpr("*", f"{_cells_between('west', 'east')} AS cell_x")
         )
-        # A level is an exponent of a double, so there are a few hundred at the very most.
-        return cls(cells, tuple(cells.agg(F.collect_set("level")).first()[0]))
+        # Doubles have only a few hundred powers of four.
+        return cls(cells, tuple(cells.agg(F.collect_set("size")).first()[0]))
 
     def locate(self, points: DataFrame) -> DataFrame:
-        """Repeat each row with ``lat`` and ``lon`` for every ``area_id`` that holds it."""
-        levels = F.lit(list(self.levels)).cast("array<int>")
-        placed = points.withColumn("level", F.explode(levels)).selectExpr(
-            "*", f"{_cell('lat')} AS cell_y", f"{_cell('lon')} AS cell_x"
+        """Repeat each row with ``lat`` and ``lon`` for every ``outline_id`` that holds it."""
+        sizes = F.lit(list(self.sizes)).cast("array<double>")
+        placed = points.withColumn("size", F.explode(sizes)).selectExpr(
+            "*", "floor(lat / size) AS cell_y", "floor(lon / size) AS cell_x"
         )
         # Repeated edges compress so well that the table's size says little about a broadcast.
-        candidates = placed.join(self.cells.hint("merge"), ["level", "cell_y", "cell_x"])
+        candidates = placed.join(self.cells.hint("merge"), ["size", "cell_y", "cell_x"])
         in_box = "lon BETWEEN west AND east AND lat BETWEEN south AND north"
-        return candidates.where(f"{in_box} AND {_INSIDE}").select("area_id", *points.columns)
+        return candidates.where(f"{in_box} AND {_INSIDE}").select("outline_id", *points.columns)
 
 
-def _cell(degrees: str) -> str:
-    return f"floor({degrees} / pow(4, level))"
+def _cells_between(low: str, high: str) -> str:
+    return f"explode(sequence(floor({low} / size), floor({high} / size)))"

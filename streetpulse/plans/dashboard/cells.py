@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from streetpulse.feeds import PARKING, STATIONS
 from streetpulse.functions.points import MAP_CELL_DEGREES, geohash_cell, geohash_text, map_cell
-from streetpulse.operators.polygons import AreaGrid, usable_areas
+from streetpulse.operators.polygons import OutlineGrid, usable_areas
 from streetpulse.operators.ranking import top_per_group
 from streetpulse.sources.history import current, map_records
 from streetpulse.sources.tables import read_map_areas
@@ -80,7 +80,7 @@ def map_point_sample(
 
 def area_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The racks, parking places, stations and free bikes inside each area drawn on the map."""
-    areas = read_map_areas(spark, data_dir)
+    areas = usable_areas(read_map_areas(spark, data_dir))
     racks = PARKING.locate(current(spark, data_dir, PARKING)).selectExpr(
         "lat", "lon", "1L AS racks", "plazas", "0L AS stations", "0L AS free_bikes"
     )
@@ -90,8 +90,9 @@ def area_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["racks", "plazas", "stations", "free_bikes"]
     sums = [F.try_sum(name).alias(name) for name in measures]
     spots = racks.union(stations).groupBy("lat", "lon").agg(*sums)
-    supply = AreaGrid.of(areas).locate(spots).groupBy("area_id").agg(*sums)
-    return usable_areas(areas).drop("outline").join(supply, "area_id", "left").fillna(0, measures)
+    supply = materialise(OutlineGrid.of(areas).locate(spots).groupBy("outline_id").agg(*sums))
+    supplied = areas.join(supply, "outline_id", "left").fillna(0, measures)
+    return supplied.select("area_id", "area_name", *measures)
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ ROWS_PER_KEY = Setting("spark.streetpulse.rowsPerKey", 250_000)
 # An entity's history is put in order within time slices of this length, one task per slice.
 SLICE_SECONDS = Setting("spark.streetpulse.sliceSeconds", 3_600)
 
-# A search cell with more points than this may be split before distances are computed in it.
-POINTS_PER_CELL = Setting("spark.streetpulse.pointsPerCell", 128)
+# A grid cell that would give more candidate pairs than this is subdivided first.
+PAIRS_PER_CELL = Setting("spark.streetpulse.pairsPerCell", 250_000)
 
 # The number of sites that are matched against each other in one block.
 SITES_PER_BLOCK = Setting("spark.streetpulse.sitesPerBlock", 2_000)

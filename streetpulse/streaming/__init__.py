@@ -9,6 +9,7 @@ from streetpulse.streaming.alerts import stream_congestion_alerts
 from streetpulse.streaming.area_congestion import stream_area_congestion
 from streetpulse.streaming.coincidences import stream_empty_near_congestion
 from streetpulse.streaming.deduplication import stream_deduplicate
+from streetpulse.streaming.drills import fan_out
 from streetpulse.streaming.feed_jobs import (
     bike_lanes_feed,
     bike_parking_feed,
@@ -29,6 +30,7 @@ __all__ = [
     "bike_parking_feed",
     "bike_stations_feed",
     "custom_feed",
+    "fan_out",
     "multi_feed",
     "snapshot_to_live_map",
     "split_snapshot",

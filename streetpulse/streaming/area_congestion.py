@@ -7,13 +7,13 @@ from streetpulse.feeds import TRAFFIC
 from streetpulse.feeds.traffic import CLOSED, CONGESTED, with_line
 from streetpulse.functions.times import HOUR, truncated, utc_day
 from streetpulse.functions.utm import with_degrees
-from streetpulse.operators.polygons import AreaGrid
+from streetpulse.operators.polygons import OutlineGrid, usable_areas
 from streetpulse.sources.subscriptions import message_stream
 from streetpulse.sources.tables import read_map_areas
 from streetpulse.streaming.job import StreamJob
-from streetpulse.workspace import cached
+from streetpulse.workspace import cached, write_table
 
-_TOUCH_SCHEMA = "area_id bigint, hour_start timestamp, entity_id string, estado bigint"
+_TOUCH_SCHEMA = "outline_id string, hour_start timestamp, entity_id string, estado bigint"
 _COUNT_SCHEMA = """
     area_id bigint, hour_start timestamp, congested_segments bigint, closed_segments bigint
 """
@@ -22,8 +22,8 @@ _COUNT_SCHEMA = """
 class AreaCongestion(StreamJob):
     """Counts, per area and hour, the segments with a vertex in it that were congested or closed.
 
-    The job remembers which segment it has counted where, and adds only the new ones. The areas
-    are those at the time the job was created.
+    The job remembers which segment it has counted in which outline, and adds only the new ones.
+    The areas are those at the time the job was created.
     """
 
     name = "stream_area_congestion"
@@ -32,7 +32,8 @@ class AreaCongestion(StreamJob):
         self, spark: SparkSession, areas: DataFrame, output_dir: str | None = None
     ) -> None:
         super().__init__(spark, output_dir)
-        self.areas = AreaGrid.of(areas)
+        self.areas = write_table(usable_areas(areas))
+        self.grid = OutlineGrid.of(self.areas)
         self.touches = self.table("touches", _TOUCH_SCHEMA, utc_day("hour_start"))
         self.counts = self.table("counts", _COUNT_SCHEMA, utc_day("hour_start"))
 
@@ -42,26 +43,24 @@ class AreaCongestion(StreamJob):
             "entity_id", "estado", "coordinates", truncated("event_time", HOUR).alias("hour_start")
         )
         columns = self.touches.schema.names
-        with cached(affected.distinct().withColumn("shape", F.md5("coordinates"))) as reports:
-            touches = reports.join(self._areas_by_shape(reports), "shape").select(columns)
+        with cached(affected.distinct().withColumn("line_id", F.md5("coordinates"))) as reports:
+            touches = reports.join(self._outlines_by_line(reports), "line_id").select(columns)
             new = self.touches.add_new(touches.distinct(), columns, load)
-        additions = new.selectExpr(
-            "area_id",
-            "hour_start",
-            f"bigint(estado = {CONGESTED}) AS congested_segments",
-            f"bigint(estado = {CLOSED}) AS closed_segments",
+        additions = new.groupBy("outline_id", "hour_start").agg(
+            F.count_if(F.col("estado") == CONGESTED).alias("congested_segments"),
+            F.count_if(F.col("estado") == CLOSED).alias("closed_segments"),
         )
-        self.counts.merge(additions, _add_counts, load)
+        self.counts.merge(additions.join(self.areas, "outline_id"), _add_counts, load)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def _areas_by_shape(self, reports: DataFrame) -> DataFrame:
+    def _outlines_by_line(self, reports: DataFrame) -> DataFrame:
         """A road keeps its line from report to report, so each line is located only once."""
-        lines = with_line(reports.select("shape", "coordinates").distinct())
-        vertices = lines.select("shape", F.explode_outer("line").alias("vertex"))
+        lines = with_line(reports.select("line_id", "coordinates").distinct())
+        vertices = lines.select("line_id", F.explode_outer("line").alias("vertex"))
         points = with_degrees(vertices, F.col("vertex")).drop("vertex")
-        return self.areas.locate(points).select("shape", "area_id").distinct()
+        return self.grid.locate(points).select("line_id", "outline_id").distinct()
 
 
 def stream_area_congestion(

@@ -78,13 +78,16 @@ class StreamJob(ABC):
     def drain(self, stream: DataFrame, restarts: int = 0) -> DataFrame:
         """Process what has arrived, restarting after that many failures, and give the result."""
         for restarts_left in range(restarts, -1, -1):
+            query = self.start(stream, until_drained=True)
             try:
-                self.start(stream, until_drained=True).awaitTermination()
+                query.awaitTermination()
                 break
             except StreamingQueryException:
                 if not restarts_left:
                     raise
                 log.warning("%s failed and is restarted from its checkpoint", self.name)
+            finally:
+                query.stop()
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

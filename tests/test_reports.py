@@ -4,7 +4,7 @@ import pytest
 from pytest import approx
 
 from streetpulse import plans
-from streetpulse.settings import POINTS_PER_CELL, ROWS_PER_KEY, SLICE_SECONDS
+from streetpulse.settings import PAIRS_PER_CELL, ROWS_PER_KEY, SLICE_SECONDS
 from streetpulse.statements import Statements
 from tests.support.geometry import ground_distance, route_lengths
 from tests.support.results import assert_same_rows, rows_of, without
@@ -16,8 +16,8 @@ LOW_LIMITS = [
     *((ROWS_PER_KEY, 12, name) for name in ("delivery_health", "station_occupancy_profile")),
     *((ROWS_PER_KEY, 40, name) for name in ("counter_outliers", "station_traffic_asof")),
     *((ROWS_PER_KEY, 30, name) for name in ("congestion_clusters", "rack_hotspots")),
-    *((POINTS_PER_CELL, 3, name) for name in ("nearest_stations_with_bikes", "rack_hotspots")),
-    (POINTS_PER_CELL, 2, "lane_road_crossings"),
+    *((PAIRS_PER_CELL, 144, name) for name in ("nearest_stations_with_bikes", "rack_hotspots")),
+    (PAIRS_PER_CELL, 4, "lane_road_crossings"),
     *((SLICE_SECONDS, 20_000, name) for name in ("station_attribute_history", "station_stockouts")),
 ]
 
