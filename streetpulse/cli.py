@@ -3,8 +3,10 @@
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Sequence
 from datetime import date
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,7 @@ from streetpulse.streaming.windows import CounterWindows, SlidingAvailability
 
 _JOBS = {name: getattr(group, name) for group in (plans, streaming) for name in group.__all__}
 _FEEDS = {feed.name: feed for feed in (*FEEDS, DOCKS)}
+_STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 
 # The jobs behind the live tables, and the feeds that each of them reads.
 _LIVE_INPUTS = {
@@ -120,7 +123,14 @@ def _subscription(options: argparse.Namespace, feed: Feed) -> Subscription:
 
 
 def _follow(streams: dict[StreamJob, DataFrame], options: argparse.Namespace) -> None:
-    run_together(streams, interval=options.interval, until_drained=options.drain)
+    """Run the jobs, and stop them in good order on an interrupt or a request to terminate."""
+    stop = Event()
+    usual = {number: signal.signal(number, lambda *_: stop.set()) for number in _STOP_SIGNALS}
+    try:
+        run_together(streams, interval=options.interval, until_drained=options.drain, stop=stop)
+    finally:
+        for number, handler in usual.items():
+            signal.signal(number, handler)
 
 
 def _key_and_value(text: str) -> tuple[str, str]:

@@ -8,15 +8,19 @@ WITH lines AS (
     SELECT p.*, if(is_on_grid, line, []) AS line,
            coalesce(is_on_grid, feed = 'stations'
                OR (feed = 'lanes' AND json_type(j, '$.geometry.coordinates') = 'ARRAY')) AS has_geometry,
-           CASE feed WHEN 'traffic' THEN j ->> '$.estado' WHEN 'lanes' THEN j ->> '$.properties.estado' END AS raw_estado,
-           CASE feed WHEN 'parking' THEN j ->> '$.properties.plazas' WHEN 'intensity' THEN j ->> '$.intensidad' END AS raw_measure,
+           CASE feed WHEN 'traffic' THEN j ->> '$.estado'
+                     WHEN 'lanes' THEN j ->> '$.properties.estado' END AS raw_estado,
+           CASE feed WHEN 'parking' THEN j ->> '$.properties.plazas'
+                     WHEN 'intensity' THEN j ->> '$.intensidad' END AS raw_measure,
            if(feed = 'stations', j ->> '$.timestamp', j ->> '$.modified') AS raw_time
     FROM parsed_payloads p LEFT JOIN lines USING (row_id)
 ), typed AS (
     SELECT *,
            CASE WHEN regexp_full_match(raw_estado, '[0-9]+') THEN try_cast(raw_estado AS BIGINT)
                 WHEN raw_estado IS NOT NULL THEN 0 END AS estado,
-           try_cast(regexp_extract(raw_measure, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE) AS measure,
+           try_cast(
+               regexp_extract(raw_measure, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE
+           ) AS measure,
            try_cast(j ->> '$.free_bikes' AS BIGINT) AS free_bikes,
            try_cast(j ->> '$.empty_slots' AS BIGINT) AS empty_slots,
            try_cast(j ->> '$.latitude' AS DOUBLE) AS latitude,

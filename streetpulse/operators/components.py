@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from streetpulse.operators.skew import Groups
 from streetpulse.settings import ROWS_PER_KEY
-from streetpulse.workspace import materialise, write_table
+from streetpulse.workspace import materialise, scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     passes = []
     for pass_no in count():
-        roots = write_table(_local_roots(links, pass_no))
+        roots = scratch_table(_local_roots(links, pass_no))
         passes.append(roots.select("node", "component"))
         links = roots.selectExpr("explode(others) AS src", "component AS dst").distinct()
         if roots.where("size(others) > 0").isEmpty():
@@ -37,7 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     for earlier in reversed(passes):
         merged = labels.selectExpr("node AS component", "component AS merged")
         joined = Groups(earlier, ["component"]).join(earlier, merged)
-        labels = write_table(joined.selectExpr("node", "coalesce(merged, component) AS component"))
+        relabelled = joined.selectExpr("node", "coalesce(merged, component) AS component")
+        labels = scratch_table(relabelled)
     return labels
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streetpulse.operators.edges import explode_edges, with_squares
 from streetpulse.operators.unions import union_all
 from streetpulse.settings import PAIRS_PER_CELL
-from streetpulse.workspace import write_table
+from streetpulse.workspace import scratch_table
 
 # Shadows this close touch. Positions count in whole millimetres, as they do in a lane's id.
 _TOUCH_M = 0.0005
@@ -62,15 +62,15 @@ def _place_edges(edges: DataFrame) -> DataFrame:
         f"{coarsest} AS size",
         *(f"{sql} AS {name}" for name, sql in _SHAPE.items()),
     )
-    placed, settled = write_table(squares), []
+    placed, settled = scratch_table(squares), []
     for size in finer:
         pairs = F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS pairs")
         crowded = placed.groupBy(*_SQUARE).agg(pairs).where(f"pairs > {limit}")
         if crowded.isEmpty():
             break
-        crowded = write_table(crowded)
+        crowded = scratch_table(crowded)
         settled.append(placed.join(crowded, _SQUARE, "left_anti"))
-        placed = write_table(_divide(placed.join(crowded, _SQUARE, "left_semi"), size))
+        placed = scratch_table(_divide(placed.join(crowded, _SQUARE, "left_semi"), size))
     return union_all([*settled, placed])
 
 

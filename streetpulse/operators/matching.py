@@ -13,7 +13,7 @@ from streetpulse.operators.skew import Groups
 from streetpulse.operators.spaces import GLOBE
 from streetpulse.operators.unions import union_all
 from streetpulse.settings import SITES_PER_BLOCK
-from streetpulse.workspace import write_table
+from streetpulse.workspace import scratch_table
 
 _TILE_IN_REACHES = 16
 
@@ -35,14 +35,14 @@ def match_balances(sites: DataFrame, metres: float, same: Sequence[str] = ()) ->
     """
     reach = GLOBE.gap_for(metres)
     columns = [*same, "id", "at", "balance", "appeal"]
-    waiting = write_table(sites.where("balance <> 0 AND at IS NOT NULL").select(*columns))
+    waiting = scratch_table(sites.where("balance <> 0 AND at IS NOT NULL").select(*columns))
     moves = []
     for pass_no in count():
-        outcome = write_table(_match_in_tiles(waiting, reach, same, pass_no))
+        outcome = scratch_table(_match_in_tiles(waiting, reach, same, pass_no))
         moves.append(outcome.where("to_id IS NOT NULL"))
         waiting = outcome.where("to_id IS NULL AND NOT saw_all").select(*columns)
         if pass_no + 1 >= _SHIFTS and _has_both_signs(waiting):
-            waiting = write_table(_having_a_partner(waiting, Within(metres, GLOBE, same)))
+            waiting = scratch_table(_having_a_partner(waiting, Within(metres, GLOBE, same)))
         if not _has_both_signs(waiting):
             break
     return union_all(moves).select(

@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetpulse.workspace import write_table
+from streetpulse.workspace import scratch_table
 
 # A cell is a power of four degrees wide, so that few grids are in use. The finest is about 100 m.
 _CELL_SIZE = "pow(4, greatest(ceil(log(4, greatest(east - west, north - south) / 8)), -5))"
@@ -62,7 +62,7 @@ class OutlineGrid:
             "array_min(outline.lat) AS south",
             "array_max(outline.lat) AS north",
         )
-        cells = write_table(
+        cells = scratch_table(
             boxed.where("east - west + north - south < 1e300")
             .withColumn("size", F.expr(_CELL_SIZE))
             .selectExpr("*", f"{_cells_between('south', 'north')} AS cell_y")

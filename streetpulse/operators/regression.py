@@ -15,15 +15,19 @@ from streetpulse.workspace import cached
 
 _RIDGE = 1e-3
 
+# Further digits would depend on the order in which tasks happen to add things up.
+_DECIMALS = 6
+
 
 def fit_linear(rows: DataFrame, target: Column, features: Sequence[Column]) -> Column:
     """The least-squares estimate of ``target``."""
-    return _linear_predictor(rows, target, features, "gaussian")
+    return F.round(_linear_predictor(rows, target, features, "gaussian"), _DECIMALS)
 
 
 def fit_logistic(rows: DataFrame, outcome: Column, features: Sequence[Column]) -> Column:
     """The estimated probability that ``outcome`` is true."""
-    return 1 / (1 + F.exp(-_linear_predictor(rows, outcome, features, "binomial")))
+    log_odds = _linear_predictor(rows, outcome, features, "binomial")
+    return F.round(1 / (1 + F.exp(-log_odds)), _DECIMALS)
 
 
 def _linear_predictor(

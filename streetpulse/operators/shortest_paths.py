@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streetpulse.operators.components import number_nodes
 from streetpulse.settings import ROWS_PER_KEY
-from streetpulse.workspace import write_table
+from streetpulse.workspace import scratch_table
 
 
 def distances_to_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
@@ -24,13 +24,13 @@ def distances_to_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     node_type = links.schema["src"].dataType.simpleString()
     block_count = links.count() // ROWS_PER_KEY.of(links.sparkSession) + 1
-    blocks = write_table(
+    blocks = scratch_table(
         links.repartitionByRange(block_count, "locality", "src", "dst", "length").select(
             F.spark_partition_id().cast("bigint").alias("block"), "src", "dst", "length"
         )
     )
     members = blocks.selectExpr("block", "explode(array(src, dst)) AS node").distinct()
-    state = write_table(
+    state = scratch_table(
         members.join(sources.selectExpr("node", "0D AS distance"), "node", "left").selectExpr(
             "block", "node", "distance", "distance IS NOT NULL AS is_news"
         )
@@ -45,7 +45,7 @@ def distances_to_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
             .applyInArrow(_relax_block, f"block bigint, node {node_type}, distance double")
         )
         resting = state.join(active, "block", "left_anti").drop("is_news")
-        state = write_table(
+        state = scratch_table(
             relaxed.unionByName(resting).withColumns(
                 {"distance": best, "is_news": ~best.eqNullSafe(F.col("distance"))}
             )

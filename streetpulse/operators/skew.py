@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetpulse.settings import ROWS_PER_KEY
-from streetpulse.workspace import write_table
+from streetpulse.workspace import scratch_table
 
 # A list of hot keys is broadcast up to this length and joined like any other table beyond it.
 MAX_BROADCAST_KEYS = 100_000
@@ -37,7 +37,7 @@ class Groups:
         shards = F.expr(f"ceil(count(*) / {self._limit}) AS _shards")
         hot = rows.groupBy(*keys).agg(shards).where("_shards > 1")
         self.hot_count = hot.count()
-        self._hot = self._per_hot_key(write_table(hot)) if self.hot_count else None
+        self._hot = self._per_hot_key(scratch_table(hot)) if self.hot_count else None
 
     def with_shard(self, rows: DataFrame, seed: int = 0) -> DataFrame:
         """Add ``shard``: 0 in an ordinary group; in a hot one 1 and up, by a hash of the row."""
@@ -70,7 +70,7 @@ class Groups:
         """Add the exact median of ``value`` in each row's group."""
         prepared = self.with_median_input(rows, value)
         added = self.with_totals(prepared, {name: F.median("median_input")}).drop("median_input")
-        return write_table(added) if self.hot_count else added
+        return scratch_table(added) if self.hot_count else added
 
     def with_median_input(self, rows: DataFrame, value: str) -> DataFrame:
         """Add ``median_input``, whose median per group is exactly that of ``value``.

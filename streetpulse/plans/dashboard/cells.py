@@ -7,9 +7,10 @@ from streetpulse.feeds import PARKING, STATIONS
 from streetpulse.functions.points import MAP_CELL_DEGREES, geohash_cell, geohash_text, map_cell
 from streetpulse.operators.polygons import OutlineGrid, usable_areas
 from streetpulse.operators.ranking import top_per_group
+from streetpulse.sinks.versioned_table import refresh_table
 from streetpulse.sources.history import current, map_records
 from streetpulse.sources.tables import read_map_areas
-from streetpulse.workspace import materialise, write_table
+from streetpulse.workspace import materialise
 
 
 def grid_rollup(
@@ -55,7 +56,7 @@ def geohash_pyramid(
         (F.sum("lat") / F.sum("records")).alias("centroid_lat"),
         (F.sum("lon") / F.sum("records")).alias("centroid_lon"),
     )
-    return write_table(cells, output_dir, "zoom")
+    return refresh_table(cells, output_dir, "geohash_pyramid", divided_by="zoom").read()
 
 
 def map_point_sample(

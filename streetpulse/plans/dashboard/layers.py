@@ -11,13 +11,14 @@ from streetpulse.functions.times import HOUR
 from streetpulse.operators.rollups import window_summary
 from streetpulse.operators.simplify import kept_vertices
 from streetpulse.operators.unions import union_all
+from streetpulse.sinks.versioned_table import refresh_table
 from streetpulse.sources.history import current, map_records, observations, records
-from streetpulse.workspace import write_table
 
 
 def map_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the valid deliveries of all five feeds as one table of located measurements."""
-    return write_table(map_records(spark, data_dir).drop("estado"), output_dir)
+    layer = map_records(spark, data_dir).drop("estado")
+    return refresh_table(layer, output_dir, "map_layer", divided_by="feed").read()
 
 
 def current_state(spark: SparkSession, data_dir: str) -> DataFrame:

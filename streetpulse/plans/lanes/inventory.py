@@ -9,8 +9,9 @@ from streetpulse.feeds.traffic import IS_CONGESTED, with_line
 from streetpulse.functions.lines import line_length
 from streetpulse.operators.crossings import crossing_pairs
 from streetpulse.operators.edges import explode_edges, length_in_square, with_squares
+from streetpulse.sinks.versioned_table import refresh_table
 from streetpulse.sources.history import current, observations, records
-from streetpulse.workspace import materialise_all, write_table
+from streetpulse.workspace import materialise_all
 
 # A square that a lane only grazes, by less than this, is left off the map.
 _SLIVER_M = 0.01
@@ -36,7 +37,8 @@ def lane_inventory(spark: SparkSession, data_dir: str, output_dir: str | None =
             F.max("publish_time").alias("last_published"),
         )
     )
-    return write_table(lanes.selectExpr("lane_id", "now.*", "* EXCEPT (lane_id, now)"), output_dir)
+    inventory = lanes.selectExpr("lane_id", "now.*", "* EXCEPT (lane_id, now)")
+    return refresh_table(inventory, output_dir, "lane_inventory").read()
 
 
 def lane_length_by_cell(

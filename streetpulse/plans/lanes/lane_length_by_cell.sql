@@ -1,8 +1,10 @@
 -- Each edge is cut where it crosses a grid line, and each piece goes to the square of its middle.
 WITH cuts AS (
     SELECT *, list_sort([0, 1]
-        || [(500 * k - a.x) / (b.x - a.x) FOR k IN range(floor(least(a.x, b.x) / 500)::BIGINT + 1, ceil(greatest(a.x, b.x) / 500)::BIGINT)]
-        || [(500 * k - a.y) / (b.y - a.y) FOR k IN range(floor(least(a.y, b.y) / 500)::BIGINT + 1, ceil(greatest(a.y, b.y) / 500)::BIGINT)]
+        || [(500 * k - a.x) / (b.x - a.x)
+            FOR k IN range(floor(least(a.x, b.x) / 500)::BIGINT + 1, ceil(greatest(a.x, b.x) / 500)::BIGINT)]
+        || [(500 * k - a.y) / (b.y - a.y)
+            FOR k IN range(floor(least(a.y, b.y) / 500)::BIGINT + 1, ceil(greatest(a.y, b.y) / 500)::BIGINT)]
     ) AS fractions
     FROM current_edges
     WHERE feed = 'lanes'

@@ -9,6 +9,7 @@ WITH RECURSIVE racks AS (
     UNION
     SELECT other, origin FROM reaches JOIN cores USING (id) JOIN near USING (id)
 )
-SELECT id, CASE WHEN id IN (SELECT id FROM cores) THEN 'core' WHEN hotspot_id IS NULL THEN 'noise' ELSE 'border' END AS role,
+SELECT id, CASE WHEN id IN (SELECT id FROM cores) THEN 'core'
+                WHEN hotspot_id IS NULL THEN 'noise' ELSE 'border' END AS role,
        hotspot_id, if(hotspot_id IS NULL, NULL, sum(value) OVER (PARTITION BY hotspot_id)) AS hotspot_plazas
 FROM racks LEFT JOIN (SELECT id, min(origin) AS hotspot_id FROM reaches GROUP BY id) USING (id)

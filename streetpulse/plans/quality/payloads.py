@@ -9,7 +9,7 @@ from streetpulse.operators.skew import spread
 from streetpulse.operators.unions import union_all
 from streetpulse.sources.history import records
 from streetpulse.sources.tables import read_messages
-from streetpulse.workspace import materialise, write_table
+from streetpulse.workspace import materialise, scratch_table
 
 _JSON_TYPE = """
     CASE substring_index(schema_of_variant(value), '<', 1)
@@ -30,7 +30,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         for feed in FEEDS
     )
     shape = F.xxhash64(F.schema_of_variant(F.try_parse_json("payload"))).alias("shape")
-    shapes = write_table(
+    shapes = scratch_table(
         messages.select("feed", "message_id", "publish_time", shape)
         .distinct()
         .groupBy("feed", "shape")
@@ -47,7 +47,9 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = shapes.join(payloads, ["feed", "message_id"]).dropDuplicates(["feed", "shape"])
     return (
         _key_paths(samples)
-        .groupBy("feed", "path", F.expr(_JSON_TYPE).alias("json_type"))
+        .selectExpr("* EXCEPT (value)", f"{_JSON_TYPE} AS json_type")
+        .distinct()
+        .groupBy("feed", "path", "json_type")
         .agg(
             F.sum("messages").alias("messages"),
             F.min("first_published").alias("first_published"),

@@ -1,9 +1,11 @@
 WITH documents AS (
     SELECT 'traffic' AS feed, to_json(d) AS document FROM (SELECT * EXCLUDE (message_id) FROM traffic_status) d
     UNION ALL
-    SELECT 'parking', to_json(d) FROM (SELECT * EXCLUDE (message_id, lat, lon), lat AS location FROM rack_documents) d
+    SELECT 'parking', to_json(d)
+    FROM (SELECT * EXCLUDE (message_id, lat, lon), lat AS location FROM rack_documents) d
     UNION ALL
-    SELECT 'intensity', to_json(d) FROM (SELECT * EXCLUDE (message_id, lat, lon), lat AS location FROM counter_documents) d
+    SELECT 'intensity', to_json(d)
+    FROM (SELECT * EXCLUDE (message_id, lat, lon), lat AS location FROM counter_documents) d
     UNION ALL
     SELECT 'lanes', to_json(d) FROM (SELECT * EXCLUDE (message_id) FROM bike_lanes) d
     UNION ALL

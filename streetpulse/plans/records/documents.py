@@ -8,8 +8,9 @@ from streetpulse.operators.unions import union_over
 from streetpulse.sinks.folders import Folder
 from streetpulse.sinks.indexes import search_index
 from streetpulse.sinks.transports import FolderTransport
+from streetpulse.sinks.versioned_table import refresh_table
 from streetpulse.sources.history import decoded
-from streetpulse.workspace import new_folder, write_table
+from streetpulse.workspace import new_folder
 
 
 def traffic_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,8 @@ def bike_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort all deliveries into valid and rejected, and return the rejects with their reason.
 
-    One pass writes both, under ``outcome=valid`` and ``outcome=rejected`` and then by feed. The
-    valid messages keep their envelope, so their folder can serve as a subscription.
+    One pass writes both, envelopes included, as the partitions ``valid`` and ``rejected`` of the
+    table ``sorted_deliveries``.
     """
 
     def judged(feed: MapFeed) -> DataFrame:
@@ -56,8 +57,9 @@ def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None
             "if(reason IS NULL, 'valid', 'rejected') AS outcome",
         )
 
-    stored = write_table(union_over(spark, FEEDS, judged), output_dir, "outcome", "feed")
-    return stored.where("outcome = 'rejected'").select("feed", "message_id", "payload", "reason")
+    deliveries = union_over(spark, FEEDS, judged)
+    table = refresh_table(deliveries, output_dir, "sorted_deliveries", divided_by="outcome")
+    return table.read({"rejected"}).select("feed", "message_id", "payload", "reason")
 
 
 def document_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetpulse.feeds import STATIONS
 from streetpulse.operators.sequences import runs, with_ordinal
+from streetpulse.sinks.versioned_table import refresh_table
 from streetpulse.sources.history import observations
-from streetpulse.workspace import write_table
 
 _ATTRIBUTES = ("name", "address", "banking", "bonus", "latitude", "longitude")
 
@@ -25,4 +25,4 @@ def station_attribute_history(
         "next_time AS valid_to",
         *_ATTRIBUTES,
     )
-    return write_table(numbered, output_dir)
+    return refresh_table(numbered, output_dir, "station_attribute_history").read()

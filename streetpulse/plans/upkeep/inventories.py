@@ -10,7 +10,7 @@ from streetpulse.operators.ranking import latest
 from streetpulse.sinks.indexes import dated_quarantine
 from streetpulse.sinks.versioned_table import VersionedTable
 from streetpulse.sources.history import decoded, keyed_records
-from streetpulse.workspace import cached, materialise, new_folder, write_table
+from streetpulse.workspace import cached, materialise, new_folder, scratch_table
 
 _RACK_SCHEMA = """
     id string, plazas double, tipo string, lat double, lon double,
@@ -65,7 +65,7 @@ def rack_inventory_merge(
         days = sorted(inventory.quarantine.partitions_of(dated))
         inventory.quarantine.replace(days, rejects)
         listings = inventory.listings(PARKING.keyed_records(messages))
-        listings = write_table(listings, None, "listing_day")
+        listings = scratch_table(listings, "listing_day")
     for day in days:
         inventory.merge(listings.where(F.col("listing_day") == day))
     return inventory.read()

@@ -30,7 +30,9 @@ class Folder:
         return self._files.exists(self._at(name))
 
     def names(self, name: str = "") -> list[str]:
-        """What the folder ``name`` holds, sorted."""
+        """What the folder ``name`` holds, sorted; nothing if it does not exist."""
+        if not self.has(name):
+            return []
         return sorted(item.getPath().getName() for item in self._files.listStatus(self._at(name)))
 
     def read_text(self, name: str) -> str:

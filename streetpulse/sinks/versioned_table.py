@@ -18,17 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streetpulse.sinks.folders import Folder
-from streetpulse.workspace import cached
+from streetpulse.workspace import cached, new_folder
 
 _PART = "part"
 
-# A partition that additions have spread over more folders than this is rewritten as one.
+# A partition that additions have spread over this many folders is rewritten as one.
 _MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
 class _Manifest:
+    """A version of a table: the folders of each partition, and those that ``load`` ``added``."""
+
     version: int = 0
+    schema: dict | None = None
     load: str | None = None
     partitions: dict[str, list[str]] = field(default_factory=dict)
     added: list[str] = field(default_factory=list)
@@ -47,10 +50,8 @@ class VersionedTable:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.folder = Folder(spark, path)
-        self.folder.make("manifests")
         self._partition = partition.cast("string").alias(_PART)
-        manifests = [name for name in self.folder.names("manifests") if name.endswith(".json")]
-        self._known = self._load_manifest(len(manifests) and int(manifests[-1][:-5]))
+        self._known = _last_manifest(self.folder)
 
     @property
     def partitions(self) -> set[str]:
@@ -77,7 +78,7 @@ class VersionedTable:
         """In one step, empty ``partitions`` and add ``rows`` to whichever they belong to.
 
         ``regroup`` shuffles the rows into files of even size, several for a large partition. Turn
-        it off for rows that are read partition by partition anyway.
+        it off where each task has rows for only a few partitions anyway.
         """
         before = self._manifest
         if self._is_repeat(load):
@@ -88,11 +89,11 @@ class VersionedTable:
         divided.write.partitionBy(_PART).parquet(self.folder / draft)
 
         after = {name: old for name, old in before.partitions.items() if name not in partitions}
-        added = [f"{draft}/{name}" for name in self.folder.names(draft) if name.startswith(_PART)]
+        added = self._partition_folders(draft)
         for folder in added:
             name = unquote(folder.partition("=")[2])
             after[name] = [*after.get(name, []), folder]
-        manifest = _Manifest(before.version + 1, load, after, added)
+        manifest = _Manifest(before.version + 1, self.schema.jsonValue(), load, after, added)
         self.folder.write_text(f"{draft}/_manifest", json.dumps(asdict(manifest)))
         self.folder.publish(f"{draft}/_manifest", _manifest_name(manifest.version))
         self._known = manifest
@@ -119,34 +120,27 @@ class VersionedTable:
 
         ``rows`` must be distinct in ``keys``, which are not null and determine the partition.
         """
-        if not self._is_repeat(load):
+        if not self.partitions:
+            self.replace((), rows, load)
+        elif not self._is_repeat(load):
             self._compact()
-            if not self.partitions:
-                self.replace((), rows, load)
-            else:
-                with cached(rows):
-                    known = self.read(self.partitions_of(rows))
-                    self.replace((), rows.join(known, list(keys), "left_anti"), load)
+            with cached(rows):
+                known = self.read(self.partitions_of(rows))
+                self.replace((), rows.join(known, list(keys), "left_anti"), load)
         return self._read_folders(self._manifest.added)
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer uses, for a storage clean-up between runs."""
         used = {folder for folders in self._manifest.partitions.values() for folder in folders}
-        changes = self.folder.names("data") if self.folder.has("data") else []
-        found = (f"data/{c}/{name}" for c in changes for name in self.folder.names(f"data/{c}"))
-        return [self.folder / name for name in found if f"/{_PART}=" in name and name not in used]
+        changes = [self._partition_folders(f"data/{name}") for name in self.folder.names("data")]
+        return [self.folder / name for change in changes for name in change if name not in used]
 
     @property
     def _manifest(self) -> _Manifest:
-        while self.folder.has(_manifest_name(self._known.version + 1)):
-            self._known = self._load_manifest(self._known.version + 1)
+        if self.folder.has(_manifest_name(self._known.version + 1)):
+            self._known = _last_manifest(self.folder)
         return self._known
 
-    def _load_manifest(self, version: int) -> _Manifest:
-        if version == 0:
-            return _Manifest()
-        return _Manifest(**json.loads(self.folder.read_text(_manifest_name(version))))
-
     def _is_repeat(self, load: str | None) -> bool:
         return load is not None and load == self._manifest.load
 
@@ -156,16 +150,49 @@ class VersionedTable:
         if scattered:
             self.replace(scattered, self.read(scattered))
 
+    def _partition_folders(self, change: str) -> list[str]:
+        return [f"{change}/{name}" for name in self.folder.names(change) if name.startswith(_PART)]
+
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         rows = reader.parquet(*(self.folder / folder for folder in folders))
         return rows if folders else rows.limit(0)
 
 
+def read_table(
+    spark: SparkSession, path: str, partitions: Collection[str] | None = None
+) -> DataFrame:
+    """The versioned table at ``path`` as it is now, for readers that know nothing else about it."""
+    manifest = _last_manifest(Folder(spark, path))
+    if manifest.schema is None:
+        raise FileNotFoundError(f"no table has been committed at {path}")
+    table = VersionedTable(spark, path, StructType.fromJson(manifest.schema), F.lit(None))
+    return table.read(partitions)
+
+
+def refresh_table(
+    rows: DataFrame, output_dir: str | None, name: str, divided_by: str | None = None
+) -> VersionedTable:
+    """Make ``rows`` the whole content of the table ``name``, which may or may not exist yet."""
+    spark = rows.sparkSession
+    path = f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
+    partition = F.col(divided_by) if divided_by else F.lit("all")
+    table = VersionedTable(spark, path, rows.schema, partition)
+    table.replace(table.partitions, rows, regroup=False)
+    return table
+
+
 def bucket_of(key: str, buckets: int) -> Column:
     """A partition expression for tables without a time: one of ``buckets`` by a hash of ``key``."""
     return F.pmod(F.xxhash64(key), buckets)
 
 
+def _last_manifest(folder: Folder) -> _Manifest:
+    names = [name for name in folder.names("manifests") if name.endswith(".json")]
+    if not names:
+        return _Manifest()
+    return _Manifest(**json.loads(folder.read_text(f"manifests/{names[-1]}")))
+
+
 def _manifest_name(version: int) -> str:
     return f"manifests/{version:012d}.json"

@@ -11,7 +11,7 @@ from streetpulse.operators.polygons import OutlineGrid, usable_areas
 from streetpulse.sources.subscriptions import message_stream
 from streetpulse.sources.tables import read_map_areas
 from streetpulse.streaming.job import StreamJob
-from streetpulse.workspace import cached, write_table
+from streetpulse.workspace import cached, scratch_table
 
 _TOUCH_SCHEMA = "outline_id string, hour_start timestamp, entity_id string, estado bigint"
 _COUNT_SCHEMA = """
@@ -32,7 +32,7 @@ class AreaCongestion(StreamJob):
         self, spark: SparkSession, areas: DataFrame, output_dir: str | None = None
     ) -> None:
         super().__init__(spark, output_dir)
-        self.areas = write_table(usable_areas(areas))
+        self.areas = scratch_table(usable_areas(areas))
         self.grid = OutlineGrid.of(self.areas)
         self.touches = self.table("touches", _TOUCH_SCHEMA, utc_day("hour_start"))
         self.counts = self.table("counts", _COUNT_SCHEMA, utc_day("hour_start"))

@@ -3,6 +3,7 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from threading import Event
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,25 +102,23 @@ def run_together(
     *,
     interval: str = "0 seconds",
     until_drained: bool = False,
+    stop: Event | None = None,
 ) -> None:
-    """Start each job on its stream and wait for all of them; an interrupt stops them all.
+    """Start each job on its stream, and wait until all have ended or ``stop`` is set.
 
-    A job that fails is logged at once and leaves the others running. When the last one has
-    ended, ``JobsFailed`` names those that failed.
+    A job that fails is logged at once and leaves the others running. At the end, ``JobsFailed``
+    names those that failed.
     """
+    stop = stop or Event()
     running, failures = {}, {}
     try:
         for job, stream in streams.items():
             running[job] = job.start(stream, interval=interval, until_drained=until_drained)
-        while running:
-            for job, query in list(running.items()):
-                try:
-                    if not query.awaitTermination(_POLL_SECONDS):
-                        continue
-                except StreamingQueryException as failure:
+        while running and not stop.wait(_POLL_SECONDS):
+            for job in [job for job, query in running.items() if not query.isActive]:
+                if (failure := running.pop(job).exception()) is not None:
                     log.error("%s failed: %s", job.name, failure)
                     failures[job.name] = failure
-                del running[job]
     finally:
         for query in running.values():
             query.stop()

@@ -46,15 +46,15 @@ def materialise_all(*inputs: DataFrame) -> list[DataFrame]:
     return side_by_side(spark, materialise, inputs)
 
 
-def write_table(rows: DataFrame, path: str | None = None, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table, by default in the shared folder, and read it back.
+def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder.
 
-    An existing table is never overwritten. Loops cut their lineage this way: a table knows its
-    true size, while a checkpoint inherits an estimate that compounds with every join.
+    Loops cut their lineage this way: a table knows its true size, while a checkpoint inherits an
+    estimate that compounds with every join.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "table")
-    rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    path = new_folder(spark, "scratch")
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -17,6 +17,7 @@ from tests.support.results import SqlTables
 def spark() -> SparkSession:
     # A zone with a half-hour offset and daylight saving shows up any reliance on the session's.
     config = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
@@ -37,7 +38,7 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> SqlTables:
     return SqlTables(write_awkward_tables(tmp_path_factory.mktemp("awkward")))
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def tables(request: pytest.FixtureRequest) -> SqlTables:
     return request.getfixturevalue(request.param)
 

@@ -1,6 +1,9 @@
 """The command line."""
 
 import json
+import signal
+import time
+from threading import Thread
 
 import pytest
 
@@ -65,6 +68,19 @@ def test_feed_and_backfill_read_json_files(spark, run, tmp_path):
     assert rows_of(rebuilt.select(streamed.columns)) == rows_of(streamed)
 
 
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_stops_a_running_feed_in_good_order(spark, run, tmp_path, number):
+    def signal_once_running():
+        while not spark.streams.active:
+            time.sleep(0.1)
+        signal.raise_signal(number)
+
+    (tmp_path / "in").mkdir()
+    Thread(target=signal_once_running, daemon=True).start()
+    run(f"feed stations --subscription {tmp_path}/in --output {tmp_path}/out")
+    assert not spark.streams.active
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -1,5 +1,7 @@
 """Every batch job whose result can be stated exactly, against that statement."""
 
+import json
+
 import pytest
 from pytest import approx
 
@@ -7,7 +9,9 @@ from streetpulse import plans
 from streetpulse.settings import PAIRS_PER_CELL, ROWS_PER_KEY, SLICE_SECONDS
 from streetpulse.statements import Statements
 from tests.support.geometry import ground_distance, route_lengths
-from tests.support.results import assert_same_rows, rows_of, without
+from tests.support.jobs import run_selected_jobs
+from tests.support.messages import messages, write_tables
+from tests.support.results import assert_same_rows, rows_of, tuples_of, without
 
 STATED = [name for name in plans.__all__ if name in Statements()]
 
@@ -22,11 +26,16 @@ LOW_LIMITS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, tables):
+    return run_selected_jobs(request, tables.data_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_statement(spark, tables, name):
+def test_job_equals_its_statement(results, tables, name):
     expected = tables.rows(name)
     assert expected, "these tables do not exercise the job"
-    assert_same_rows(rows_of(getattr(plans, name)(spark, tables.data_dir)), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize(("setting", "limit", "name"), LOW_LIMITS)
@@ -46,6 +55,20 @@ def test_point_documents_and_their_location_text(spark, tables, job, statement):
         assert [float(half) for half in row["location"].split(",")] == [row["lat"], row["lon"]]
 
 
+def test_schema_drift_tells_wide_and_oddly_named_payloads_apart(spark, tmp_path):
+    wide = {f"key{n:03}": n for n in range(200)}
+    bodies = [wide | {"z": 1}, wide | {"z": "1"}, {"a.b": None, "a": {"b": None, "B": [{"c": 1}]}}]
+    data = write_tables(tmp_path, lane_messages=messages(map(json.dumps, bodies)))
+    found = plans.schema_drift(spark, data).where("path NOT LIKE 'key%'")
+    assert tuples_of(found.select("path", "json_type", "messages")) == [
+        ("a", "object", 1),
+        ("a.B", "array", 1),
+        ("a.b", "null", 1),
+        ("z", "number", 1),
+        ("z", "string", 1),
+    ]
+
+
 def test_lane_networks_equal_a_search_from_each_lane(spark, tables):
     lanes = tables.rows("lane_links")
     links = [(lane["src"], lane["dst"], 1) for lane in lanes]

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from streetpulse import streaming
 from streetpulse.streaming.job import JobsFailed
 from tests.support.failures import fail_commits
+from tests.support.jobs import run_selected_jobs
 from tests.support.messages import TABLE_COLUMNS
 from tests.support.results import assert_same_rows, rows_of, without
 
@@ -74,9 +75,14 @@ def deliver(tables, inbox: Path, part: int, parts: int) -> None:
             pq.write_table(table.take(list(chosen)), inbox / f"{name}.parquet" / f"{part}.parquet")
 
 
+@pytest.fixture(scope="module")
+def results(request, sample):
+    return run_selected_jobs(request, sample.data_dir)
+
+
 @pytest.mark.parametrize("name", streaming.__all__)
-def test_job_equals_its_statement(spark, sample, name):
-    check(name, rows_of(getattr(streaming, name)(spark, sample.data_dir)), sample)
+def test_job_equals_its_statement(results, sample, name):
+    check(name, results[name].result(), sample)
 
 
 @pytest.mark.parametrize("name", LAST_COMMIT)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streetpulse.sinks import versioned_table
 from streetpulse.sinks.append_table import AppendTable
-from streetpulse.sinks.versioned_table import VersionedTable
+from streetpulse.sinks.versioned_table import VersionedTable, read_table, refresh_table
 from tests.support.failures import fail_commits
 from tests.support.results import tuples_of
 
@@ -92,3 +92,12 @@ def test_add_new_reports_the_same_rows_for_a_repeated_load(rows, open_table, mon
     stored = open_table().read()
     assert tuples_of(stored) == [("a", key, key) for key in range(4)]
     assert len(stored.inputFiles()) <= 2
+
+
+def test_a_refresh_replaces_everything_and_needs_only_a_path_to_read(spark, rows, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, f"{tmp_path}/totals")
+    refresh_table(rows(("a", 1, 1), ("b", 1, 1)), str(tmp_path), "totals", divided_by="day")
+    refresh_table(rows(("b", 2, 2), ("c", 3, 3)), str(tmp_path), "totals", divided_by="day")
+    assert tuples_of(read_table(spark, f"{tmp_path}/totals")) == [("b", 2, 2), ("c", 3, 3)]
+    assert tuples_of(read_table(spark, f"{tmp_path}/totals", {"c"})) == [("c", 3, 3)]

@@ -15,6 +15,7 @@ from streetpulse.plans.upkeep.inventories import RackInventory
 from streetpulse.plans.upkeep.retention import CounterHistory
 from streetpulse.plans.upkeep.station_history import StationHistory
 from streetpulse.sinks.indexes import index_table
+from streetpulse.sinks.versioned_table import read_table
 from streetpulse.sources.archive import archive_messages
 from streetpulse.sources.history import keyed_records
 from streetpulse.sources.tables import read_messages
@@ -107,8 +108,8 @@ def test_backfill_replaces_the_days_it_is_given_and_no_others(spark, awkward, tm
 
 
 def test_quarantine_delivers_the_valid_rows_separately(spark, awkward, tmp_path):
-    plans.quarantine(spark, awkward.data_dir, str(tmp_path / "sorted"))
-    valid = spark.read.parquet(str(tmp_path / "sorted" / "outcome=valid"))
+    plans.quarantine(spark, awkward.data_dir, str(tmp_path))
+    valid = read_table(spark, f"{tmp_path}/sorted_deliveries", {"valid"})
     columns = ["feed", "message_id", "publish_time", "payload"]
     expected = awkward.rows("valid_deliveries", ", ".join(columns))
     assert_same_rows(rows_of(valid.select(columns)), expected)
