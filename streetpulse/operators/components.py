@@ -17,7 +17,7 @@ from streetpulse.workspace import materialise, scratch_table
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node of the undirected links ``src`` to ``dst``.
 
-    A component is named by an arbitrary one of its nodes. In each pass, tasks contract bounded
+    A component is named by an arbitrary one of its nodes. In each pass, tasks collapse bounded
     chunks of the links to one root per piece. A node that got different roots in different chunks
     links those roots, and these links are the next, smaller graph. Roots are drawn by a fresh
     hash each time, so that even a long chain shrinks by a constant factor per pass. Node names
@@ -76,18 +76,18 @@ def _local_roots(links: DataFrame, pass_no: int) -> DataFrame:
             "*", f"xxhash64(src, {pass_no}) AS src_draw", f"xxhash64(dst, {pass_no}) AS dst_draw"
         )
     )
-    contracted = drawn.mapInArrow(
-        partial(_contract_chunks, chunk_rows=ROWS_PER_KEY.of(links.sparkSession)),
+    collapsed = drawn.mapInArrow(
+        partial(_collapse_chunks, chunk_rows=ROWS_PER_KEY.of(links.sparkSession)),
         f"node {node_type}, root {node_type}, draw bigint",
     )
     return (
-        contracted.groupBy("node")
+        collapsed.groupBy("node")
         .agg(F.min_by("root", "draw").alias("component"), F.collect_set("root").alias("others"))
         .withColumn("others", F.array_remove("others", F.col("component")))
     )
 
 
-def _contract_chunks(
+def _collapse_chunks(
     batches: Iterator[pa.RecordBatch], chunk_rows: int
 ) -> Iterator[pa.RecordBatch]:
     waiting = None
@@ -95,13 +95,13 @@ def _contract_chunks(
         arrived = pa.Table.from_batches([batch])
         waiting = arrived if waiting is None else pa.concat_tables([waiting, arrived])
         while len(waiting) >= chunk_rows:
-            yield _contract(waiting[:chunk_rows])
+            yield _collapse(waiting[:chunk_rows])
             waiting = waiting[chunk_rows:]
     if waiting:
-        yield _contract(waiting)
+        yield _collapse(waiting)
 
 
-def _contract(links: pa.Table) -> pa.RecordBatch:
+def _collapse(links: pa.Table) -> pa.RecordBatch:
     """Give every node of a chunk the node with the lowest draw in its piece as its root."""
     nodes, (src, dst) = number_nodes([links["src"], links["dst"]])
     draw = np.empty(len(nodes), dtype=np.int64)

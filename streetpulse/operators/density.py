@@ -8,6 +8,9 @@ from streetpulse.operators.proximity import Within
 from streetpulse.operators.spaces import GRID
 from streetpulse.workspace import materialise
 
+# A square's diagonal in sides, rounded up so that opposite corners are safely within reach.
+_DIAGONAL = 1.4143
+
 
 def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataFrame:
     """``id``, ``is_core`` and ``cluster_id`` of the points that belong to a cluster.
@@ -22,7 +25,7 @@ def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataF
     fixed number of links each, however many points they hold.
     """
     search = Within(metres, GRID)
-    side = metres / 1.4143
+    side = metres / _DIAGONAL
     points = points.selectExpr(
         "id", "at", f"concat(floor(at[0] / {side!r}D), ',', floor(at[1] / {side!r}D)) AS square"
     )

@@ -42,7 +42,13 @@ def observations(spark: SparkSession, data_dir: str, feed: MapFeed) -> DataFrame
 
 def current(spark: SparkSession, data_dir: str, feed: MapFeed) -> DataFrame:
     """The newest record of each entity. An old observation that arrives late does not win."""
-    return latest(keyed_records(spark, data_dir, feed), ["entity_id"], feed.recency)
+    if feed.timed:
+        return latest(keyed_records(spark, data_dir, feed), ["entity_id"], feed.recency)
+    # An inventory repeats most payloads every day, and only the last of each needs parsing.
+    # Payloads all start alike, so a hash goes first to keep the sort cheap.
+    hashed = read_messages(spark, data_dir, feed).selectExpr("*", "xxhash64(payload) AS _hash")
+    distinct = latest(hashed, ["_hash", "payload"], PUBLISH_ORDER).drop("_hash")
+    return latest(feed.keyed_records(feed.decode(distinct)), ["entity_id"], feed.recency)
 
 
 def map_records(spark: SparkSession, data_dir: str, view: View = records) -> DataFrame:
