@@ -69,9 +69,11 @@ def number_nodes(ends: Sequence[pa.ChunkedArray]) -> tuple[pa.Array, list[np.nda
 def _local_roots(links: DataFrame, pass_no: int) -> DataFrame:
     """Per node, the best root that any chunk gave it and the ``others``, one per chunk at most."""
     node_type = links.schema["src"].dataType.simpleString()
+    # Sorting fixes the chunks, so a task that is run again after a loss gives the same roots.
     drawn = (
         links.select("src", "dst")
         .repartitionByRange("dst", "src")
+        .sortWithinPartitions("dst", "src")
         .selectExpr(
             "*", f"xxhash64(src, {pass_no}) AS src_draw", f"xxhash64(dst, {pass_no}) AS dst_draw"
         )

@@ -11,6 +11,7 @@ from streetpulse.workspace import scratch_table
 # A list of hot keys is broadcast up to this length and joined like any other table beyond it.
 MAX_BROADCAST_KEYS = 100_000
 
+# The quantile sketch is off by at most one part in this many; its bracket allows ten times that.
 _SKETCH_ACCURACY = 100_000
 
 
@@ -81,7 +82,7 @@ class Groups:
         """
         if not self.hot_count:
             return rows.withColumn("median_input", F.col(value))
-        margin = min(2 / _SKETCH_ACCURACY + 2 / self._limit, 0.5)
+        margin = min(10 / _SKETCH_ACCURACY + 2 / self._limit, 0.5)
         ends = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
         brackets = (
             rows.join(self._hot, self.keys, "left_semi")

@@ -5,7 +5,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from threading import Event
 
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -111,14 +112,21 @@ def run_together(
     """
     stop = stop or Event()
     running, failures = {}, {}
+
+    def report(job: StreamJob, failure: Exception) -> None:
+        log.error("%s failed: %s", job.name, failure)
+        failures[job.name] = failure
+
     try:
         for job, stream in streams.items():
-            running[job] = job.start(stream, interval=interval, until_drained=until_drained)
+            try:
+                running[job] = job.start(stream, interval=interval, until_drained=until_drained)
+            except (PySparkException, Py4JJavaError) as refusal:
+                report(job, refusal)
         while running and not stop.wait(_POLL_SECONDS):
             for job in [job for job, query in running.items() if not query.isActive]:
                 if (failure := running.pop(job).exception()) is not None:
-                    log.error("%s failed: %s", job.name, failure)
-                    failures[job.name] = failure
+                    report(job, failure)
     finally:
         for query in running.values():
             query.stop()

@@ -86,16 +86,18 @@ def test_console_and_index_agree_after_the_index_fails(spark, inbox, tmp_path, m
     assert capsys.readouterr().out.count("Arco") == 1
 
 
-def test_a_failed_feed_is_reported_and_leaves_the_others_running(spark, inbox):
+def test_a_failed_feed_is_reported_and_leaves_the_others_running(spark, inbox, tmp_path):
     class Broken:
         def append(self, rows, load):
             raise OSError("failure made up for the test")
 
     stream = inbox.send((NOON, rack()), (NOON, traffic()))
     broken, healthy = FeedJob(spark, PARKING, taps=[Broken()]), FeedJob(spark, TRAFFIC)
+    blocked = FeedJob(spark, STATIONS, str(tmp_path))
+    (tmp_path / "checkpoints").write_text("a file where the folder belongs")
     with pytest.raises(JobsFailed) as raised:
-        run_together({broken: stream, healthy: stream}, until_drained=True)
-    assert list(raised.value.failures) == ["parking"]
+        run_together(dict.fromkeys([blocked, broken, healthy], stream), until_drained=True)
+    assert list(raised.value.failures) == ["stations", "parking"]
     assert (broken.result().count(), healthy.result().count()) == (0, 1)
     assert not spark.streams.active
 
