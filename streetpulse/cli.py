@@ -58,7 +58,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         parser.error(f"{AreaCongestion.name} needs --areas")
     if options.command is None:
         for name, job in sorted(_JOBS.items()):
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name}: {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
     else:
         logging.basicConfig()
         options.command(spark or create_session(), options)

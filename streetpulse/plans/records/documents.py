@@ -62,19 +62,24 @@ def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return table.read({"rejected"}).select("feed", "message_id", "payload", "reason")
 
 
-def document_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bulk-load every feed's documents into a folder index, and profile the fields found there."""
+def document_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, load: str = "history"
+) -> DataFrame:
+    """Bulk-load every feed's documents into a folder index, and profile the fields found there.
+
+    A feed whose ``load`` is complete is skipped, so give further data a name of its own.
+    """
     output = Folder(spark, output_dir or new_folder(spark, "documents"))
     transport = FolderTransport(f"{output.uri}/documents")
 
-    def load(feed: MapFeed) -> DataFrame:
+    def index(feed: MapFeed) -> DataFrame:
         output.make(f"documents/{feed.index}")
         sink = search_index(spark, output.path, feed, transport)
-        sink.append(feed.documents(decoded(spark, data_dir, feed)), "history")
+        sink.append(feed.documents(decoded(spark, data_dir, feed)), load)
         stored = spark.read.text(output / f"documents/{feed.index}")
         return stored.withColumn("feed", F.lit(feed.name))
 
-    return _field_profile(union_over(spark, FEEDS, load))
+    return _field_profile(union_over(spark, FEEDS, index))
 
 
 def _field_profile(documents: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streetpulse.feeds import MapFeed
 from streetpulse.feeds.base import without_valid_payloads
-from streetpulse.sinks.indexes import dated_quarantine, document_schema
+from streetpulse.sinks.indexes import dated_quarantine, document_fields
 from streetpulse.sinks.versioned_table import VersionedTable
 from streetpulse.sources.archive import read_archive
 from streetpulse.workspace import cached
@@ -19,7 +20,8 @@ class DocumentHistory:
     def __init__(self, spark: SparkSession, feed: MapFeed, output_dir: str) -> None:
         self.spark = spark
         self.feed = feed
-        schema = document_schema(spark, feed).add("publish_day", "date").add("entity_id", "string")
+        beside = StructType.fromDDL("publish_day date, entity_id string")
+        schema = StructType([*document_fields(spark, feed), *beside])
         path = f"{output_dir}/history"
         self.documents = VersionedTable(spark, f"{path}/{feed.index}", schema, F.col("publish_day"))
         self.rejects = dated_quarantine(spark, path, feed)

@@ -48,7 +48,7 @@ class RackInventory:
         day = utc_day("last_published")
         latest_day = both.agg(F.max(day)).scalar()
         merged = _combine_racks(both, "id").withColumn("listed", day == latest_day)
-        self.table.replace(self.table.partitions, merged)
+        self.table.replace(self.table.partitions, merged, regroup=False)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("message_id")

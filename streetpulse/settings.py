@@ -23,7 +23,7 @@ class Setting:
 ROWS_PER_KEY = Setting("spark.streetpulse.rowsPerKey", 250_000)
 
 # An entity's history is put in order within time slices of this length, one task per slice.
-SLICE_SECONDS = Setting("spark.streetpulse.sliceSeconds", 3_600)
+SLICE_SECONDS = Setting("spark.streetpulse.sliceSeconds", 300)
 
 # A grid cell that would give more candidate pairs than this is subdivided first.
 PAIRS_PER_CELL = Setting("spark.streetpulse.pairsPerCell", 250_000)

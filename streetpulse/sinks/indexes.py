@@ -1,8 +1,10 @@
 """Where an output folder keeps each feed's documents and rejects."""
 
+from functools import cache
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from streetpulse.feeds import Feed
 from streetpulse.feeds.base import REJECT_SCHEMA
@@ -13,14 +15,16 @@ from streetpulse.sinks.versioned_table import VersionedTable
 from streetpulse.sources.tables import MESSAGE_SCHEMA
 
 
-def document_schema(spark: SparkSession, feed: Feed) -> StructType:
+@cache
+def document_fields(spark: SparkSession, feed: Feed) -> tuple[StructField, ...]:
     """The columns of a feed's documents, worked out without reading anything."""
-    return feed.documents(feed.decode(spark.createDataFrame([], MESSAGE_SCHEMA))).schema
+    return tuple(feed.documents(feed.decode(spark.createDataFrame([], MESSAGE_SCHEMA))).schema)
 
 
 def index_table(spark: SparkSession, output_dir: str, feed: Feed) -> AppendTable:
     """A feed's documents, each after the id of its message."""
-    return AppendTable(spark, f"{output_dir}/indexes/{feed.index}", document_schema(spark, feed))
+    schema = StructType(list(document_fields(spark, feed)))
+    return AppendTable(spark, f"{output_dir}/indexes/{feed.index}", schema)
 
 
 def quarantine_table(spark: SparkSession, output_dir: str, feed: Feed) -> AppendTable:
