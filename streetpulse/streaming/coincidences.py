@@ -61,7 +61,10 @@ class EmptyNearCongestion(StreamJob):
         reach = new.select(F.explode(F.array(*self._time_limits())).alias("event_time"))
         known = self.sightings.read(self.sightings.partitions_of(reach))
         earlier = known.where(F.col("load") != load)
-        self.pairs.append(self._pair(new, known).union(self._pair(earlier, new)), load)
+        pairs = self._pair(new, known)
+        if not earlier.isEmpty():
+            pairs = pairs.union(self._pair(earlier, new))
+        self.pairs.append(pairs, load)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
