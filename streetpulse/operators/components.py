@@ -66,6 +66,17 @@ def number_nodes(ends: Sequence[pa.ChunkedArray]) -> tuple[pa.Array, list[np.nda
     return stacked.dictionary, np.split(stacked.indices.to_numpy(), cuts)
 
 
+def smallest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the numbers below ``nodes``, the smallest that links ``a`` to ``b`` lead to."""
+    parent = np.arange(nodes)
+    while (a != b).any():
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        a, b = parent[a], parent[b]
+    return parent
+
+
 def _local_roots(links: DataFrame, pass_no: int) -> DataFrame:
     """Per node, the best root that any chunk gave it and the ``others``, one per chunk at most."""
     node_type = links.schema["src"].dataType.simpleString()
@@ -110,13 +121,5 @@ def _collapse(links: pa.Table) -> pa.RecordBatch:
     draw[src], draw[dst] = links["src_draw"].to_numpy(), links["dst_draw"].to_numpy()
     by_draw = np.argsort(draw)
     rank = np.argsort(by_draw)
-
-    parent = np.arange(len(nodes))
-    a, b = rank[src], rank[dst]
-    while (a != b).any():
-        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-        a, b = parent[a], parent[b]
-    root = by_draw[parent[rank]]
+    root = by_draw[smallest_connected(len(nodes), rank[src], rank[dst])[rank]]
     return pa.record_batch({"node": nodes, "root": nodes.take(root), "draw": draw[root]})
