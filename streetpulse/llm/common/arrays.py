@@ -70,6 +70,16 @@ def positions_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return found.fill_null(len(keys)).to_numpy()
 
 
+def covered(firsts: np.ndarray, ends: np.ndarray, times: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The longest intervals that lie in at least ``times`` of the given half-open ones, in order."""
+    firsts = np.sort(firsts)[times - 1 :]
+    ends = np.sort(ends)[: len(firsts)]
+    firsts, ends = firsts[firsts < ends], ends[firsts < ends]
+    apart = np.ones(len(firsts) + 1, dtype=bool)
+    apart[1:-1] = firsts[1:] > ends[:-1]
+    return firsts[apart[:-1]], ends[apart[1:]]
+
+
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow column with one list per row."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -1,6 +1,7 @@
 """DataFrame steps on tables of documents that avoid moving their texts."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,21 +32,24 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 class IdSet:
-    """The distinct values of a one-column table, stored, to pick rows of large tables by."""
+    """The values of a one-column table, stored, to pick rows of large tables by."""
 
     def __init__(self, ids: DataFrame) -> None:
-        stored = scratch_table(ids.toDF("id").dropna().distinct())
-        self.size = stored.count()
-        small = self.size <= BROADCAST_IDS.of(ids.sparkSession)
+        stored = scratch_table(ids.toDF("id"))
+        small = stored.count() <= BROADCAST_IDS.of(ids.sparkSession)
         self._ids = F.broadcast(stored) if small else stored
 
-    def keep(self, rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    def keep(self, rows: DataFrame, key: str | Column = "doc_id") -> DataFrame:
         """The rows whose ``key`` is in the set."""
-        return rows.join(self._ids, rows[key] == self._ids["id"], "left_semi")
+        return self._join(rows, key, "left_semi")
 
-    def drop(self, rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    def drop(self, rows: DataFrame, key: str | Column = "doc_id") -> DataFrame:
         """The other rows, including those with a null ``key``."""
-        return rows.join(self._ids, rows[key] == self._ids["id"], "left_anti")
+        return self._join(rows, key, "left_anti")
+
+    def _join(self, rows: DataFrame, key: str | Column, how: str) -> DataFrame:
+        value = rows[key] if isinstance(key, str) else key
+        return rows.join(self._ids, value == self._ids["id"], how)
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -62,30 +66,40 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return repeated.drop(rows, key).union(chosen.select("row.*"))
 
 
+@dataclass(frozen=True)
 class KeySummary:
-    """Aggregates per key, stored, that can be joined back however many rows one key has.
+    """One row per key of a large table, which can be joined back however hot a key is.
 
-    ``table`` holds the key, the ``aggregates`` and ``key_rows``, for the keys that satisfy
-    ``having``. Tasks aggregate their own rows first, so a hot key is no burden here either.
+    ``table`` holds the key, its number of rows as ``key_rows``, and any further columns.
     """
 
-    def __init__(
-        self, rows: DataFrame, key: str, aggregates: Mapping[str, Column], having: str = "true"
-    ) -> None:
-        named = (column.alias(name) for name, column in aggregates.items())
-        summary = rows.groupBy(key).agg(F.count("*").alias("key_rows"), *named)
-        self.key, self.table = key, scratch_table(summary.where(having))
+    key: str
+    table: DataFrame
+    hot_keys: DataFrame | None
 
-    def join(self, rows: DataFrame, salt_by: str) -> DataFrame:
+    @classmethod
+    def of(
+        cls, rows: DataFrame, key: str, aggregates: Mapping[str, Column], having: str = "true"
+    ) -> "KeySummary":
+        """Store the ``aggregates`` of the keys that satisfy ``having``, and note the hot ones."""
+        named = (column.alias(name) for name, column in aggregates.items())
+        summary = rows.groupBy(key).agg(F.count("*").alias("key_rows"), *named).where(having)
+        salts = F.ceil(F.col("key_rows") / ROWS_PER_KEY.of(rows.sparkSession))
+        table = scratch_table(summary.withColumn("salts", salts))
+        hot = table.where("salts > 1").select(key, "salts")
+        if not (hot_count := hot.count()):
+            return cls(key, table, None)
+        return cls(key, table, F.broadcast(hot) if hot_count <= MAX_BROADCAST_KEYS else hot)
+
+    def extended(self, more: DataFrame, on: str, how: str = "inner") -> "KeySummary":
+        """The summary with the columns of ``more``, which has at most one row per key."""
+        return replace(self, table=self.table.join(more, on, how))
+
+    def join(self, rows: DataFrame, *salt_by: str) -> DataFrame:
         """Inner-join ``rows`` with the table, dealing each hot key's rows out by ``salt_by``."""
-        limit = ROWS_PER_KEY.of(rows.sparkSession)
-        salts = F.ceil(F.col("key_rows") / limit)
-        hot = self.table.where(F.col("key_rows") > limit).select(self.key, salts.alias("salts"))
-        hot_count = hot.count()
-        if not hot_count:
-            return rows.join(self.table, self.key)
-        hot = F.broadcast(hot) if hot_count <= MAX_BROADCAST_KEYS else hot
-        salt = F.pmod(F.xxhash64(salt_by), F.coalesce("salts", F.lit(1)))
-        salted = rows.join(hot, self.key, "left").withColumn("salt", salt)
-        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        if self.hot_keys is None:
+            return rows.join(self.table.drop("salts"), self.key)
+        salt = F.pmod(F.xxhash64(*salt_by), F.coalesce("salts", F.lit(1)))
+        salted = rows.join(self.hot_keys, self.key, "left").withColumn("salt", salt)
+        copies = self.table.selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
         return salted.join(copies, [self.key, "salt"]).drop("salt", "salts")

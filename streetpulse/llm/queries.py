@@ -7,6 +7,12 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetpulse.llm.contamination.leaks import contamination_report
+from streetpulse.llm.duplicates.jaccard_join import jaccard_join
+from streetpulse.llm.duplicates.passages import cut_repeated_passages
+from streetpulse.llm.language.identifier import LanguageIdentifier
+from streetpulse.llm.licenses.scan import scan_licenses
+from streetpulse.llm.modelling.scoring import LanguageModel
 from streetpulse.llm.quality.classifier import MIN_SCORE, QualityClassifier
 from streetpulse.llm.search import quantise, top_k_search
 from streetpulse.llm.tokens.encoding import TextEncoder
@@ -33,6 +39,11 @@ def held_out(folds: int) -> Column:
     return F.coalesce(fold == 2, F.lit(True)).alias("held_out")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and the number of documents it is similar to."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
+
+
 def fit_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
     """The classifier learned from the labels of three quarters of the documents."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out(4))
@@ -46,6 +57,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language, learned from three quarters of them, and its switches."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    labelled = LanguageIdentifier.fit(documents.where(~held_out(4))).label(documents)
+    spans = F.size("spans").alias("n_spans")
+    return labelled.select("doc_id", held_out(4), "lang_pred", "score", spans)
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that an earlier one holds, and what was cut."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("passages.n_words", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    cut = cut_repeated_passages(documents)
+    return cut.select("doc_id", "text", removed.alias("removed_words"), "passages")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models learned from six sevenths of them."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = LanguageModel.fit(documents.where(~held_out(7)))
+    trained = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", held_out(7), "n_tokens", "n_known", trained, "base_score", "score"
+    )
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest quantised inner product."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -75,3 +112,20 @@ def token_file_listing(
     write_token_files(documents, TextEncoder(tokenizer_file, END_ID), folder)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).drop("notices")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives benchmark items away, how many, and how much of the worst."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(*tables).selectExpr(
+        "doc_id",
+        "contaminated",
+        "size(array_distinct(leaks.item_id)) AS n_items",
+        "nvl(array_max(leaks.lcs_share), 0) AS score",
+        "leaks",
+    )
