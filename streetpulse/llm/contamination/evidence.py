@@ -15,14 +15,15 @@ class LeakRules:
     It does if it quotes ``quoted_words`` of the item in a row. It also does if the longest common
     subsequence covers ``share`` of the item's words, or ``share_with_answer`` of them and the
     answer is there too. So that common words alone prove nothing, such a paraphrase must hold
-    ``min_weight`` of the item's IDF weight and ``min_common`` of its words, or all if it has fewer.
+    ``min_common`` of the words (all if there are fewer), and ``weight_ratio`` times the required
+    share of the item's IDF weight.
     Items below ``min_item_words`` are too short to be recognised.
     """
 
     quoted_words: int = 13
     share: float = 0.7
     share_with_answer: float = 0.5
-    min_weight: float = 0.5
+    weight_ratio: float = 0.7
     min_common: int = 8
     min_item_words: int = 5
 
@@ -72,8 +73,8 @@ class Item:
 
         quoted = _share_a_run(text, self.words, rules.quoted_words)
         answered = _share_a_run(text, self.answer, len(self.answer))
-        needed = max((rules.share_with_answer if answered else rules.share) * length, fewest)
-        if quoted or common >= needed and weight >= rules.min_weight:
+        share = rules.share_with_answer if answered else rules.share
+        if quoted or (common >= max(share * length, fewest) and weight >= rules.weight_ratio * share):
             return Evidence(start + int(np.isin(best, self.words).argmax()), common / length, quoted, answered)
         return None
 

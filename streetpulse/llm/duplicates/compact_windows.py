@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from streetpulse.llm.common.arrays import covered, ranges
+from streetpulse.llm.common.arrays import covered, ranges, run_offsets
 
 # Equal hashes are ordered by a scattering of their positions, which keeps the tree of a
 # repetitive text shallow. The multiplier is 2^32 divided by the golden ratio.
@@ -104,28 +104,31 @@ class GroupedIntervals:
         return np.searchsorted(first, self._end) > np.searchsorted(end, self._first, "right")
 
 
-def verified_starts(
-    ngrams: np.ndarray, starts: np.ndarray, excerpt: np.ndarray, shift: int, match: PassageMatch
-) -> np.ndarray:
-    """Those ``starts`` whose passage is near the one ``shift`` n-grams further on in ``excerpt``.
+def verified_runs(
+    ngrams: np.ndarray, first: int, end: int, excerpt: np.ndarray, shift: int, match: PassageMatch
+) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of starts whose passages are near those ``shift`` n-grams on in ``excerpt``.
 
-    A passage must also begin and end with n-grams of the excerpt, so that words that merely stand
-    next to a repeat are not taken for part of it.
+    Each run is trimmed to begin and end with n-grams of the excerpt, so that words that merely
+    stand next to a repeat are not taken for part of it.
     """
-    if len(excerpt) < match.width:
-        return starts[:0]
+    last_ngram, own = match.width - 1, ngrams[first : end + match.width - 1]
     known = np.sort(excerpt)
-    for edge in (0, match.width - 1):
-        wanted = ngrams[starts + edge]
-        starts = starts[known.take(np.searchsorted(known, wanted), mode="clip") == wanted]
-    similar = np.zeros(len(starts), dtype=bool)
-    for at in range(0, len(starts), _PASSAGES_AT_ONCE):
-        some = starts[at : at + _PASSAGES_AT_ONCE]
-        facing = np.clip(some + shift, 0, len(excerpt) - match.width)
-        mine = sliding_window_view(ngrams, match.width)[some]
-        theirs = sliding_window_view(excerpt, match.width)[facing]
-        similar[at : at + len(some)] = _jaccard(mine, theirs) >= match.threshold - 1e-12
-    return starts[similar]
+    shared = first + np.flatnonzero(np.searchsorted(known, own) < np.searchsorted(known, own, "right"))
+    if len(excerpt) < match.width or not len(shared) or shared[-1] - shared[0] < last_ngram:
+        return shared[:0], shared[:0]
+
+    mine, theirs = (sliding_window_view(of, match.width) for of in (ngrams, excerpt))
+    similar = []
+    for at in range(first, end, _PASSAGES_AT_ONCE):
+        starts = np.arange(at, min(at + _PASSAGES_AT_ONCE, end))
+        facing = np.clip(starts + shift, 0, len(theirs) - 1)
+        similar.append(starts[_jaccard(mine[starts], theirs[facing]) >= match.threshold - 1e-12])
+    starts = np.concatenate(similar)
+    runs = run_offsets(starts - np.arange(len(starts)))
+    firsts = shared[np.searchsorted(shared, starts[runs[:-1]])]
+    ends = shared[np.searchsorted(shared, starts[runs[1:] - 1] + match.width) - 1] - last_ngram + 1
+    return firsts[firsts < ends], ends[firsts < ends]
 
 
 def _jaccard(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:

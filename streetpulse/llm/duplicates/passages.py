@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetpulse.llm.common.arrays import binary_array, odd_multipliers, run_offsets
+from streetpulse.llm.common.arrays import binary_array, odd_multipliers, ranges
 from streetpulse.llm.common.corpus import (
     IdSet,
     KeySummary,
@@ -36,7 +36,7 @@ from streetpulse.llm.duplicates.compact_windows import (
     compact_windows,
     pack_windows,
     unpack_windows,
-    verified_starts,
+    verified_runs,
 )
 from streetpulse.workspace import scratch_table
 
@@ -207,10 +207,9 @@ def _verify_document(word_bytes: bytes, candidates: list[dict], match: PassageMa
             runs.append(np.broadcast_arrays(starts, starts + 1, wholes[starts - first], 0))
             continue
         theirs = ngram_hashes(np.frombuffer(excerpt, _WORD), match.ngram_words)
-        if len(starts := verified_starts(ngrams, starts, theirs, shift, match)):
-            unverified[starts] = False
-            cuts = run_offsets(starts - np.arange(len(starts)))
-            runs.append(np.broadcast_arrays(starts[cuts[:-1]], starts[cuts[1:] - 1] + 1, source_id, 1))
+        firsts, ends = verified_runs(ngrams, first, end, theirs, shift, match)
+        unverified[ranges(firsts, ends - firsts)] = False
+        runs.append(np.broadcast_arrays(firsts, ends, source_id, 1))
     return np.concatenate(runs, axis=1)
 
 

@@ -27,6 +27,7 @@ from streetpulse.llm.common.corpus import ids_and_texts
 from streetpulse.llm.common.tasks import broadcast_model, small_batches
 from streetpulse.llm.tokens.encoding import BATCH_BYTES, TextEncoder
 from streetpulse.llm.tokens.frame_of_reference import PackedValues, encode
+from streetpulse.sinks.folders import Folder
 from streetpulse.workspace import scratch_table
 
 _MAGIC = b"PFORTOK1"
@@ -77,6 +78,8 @@ def write_token_files(
     Every row is written: null ids come first, and rows that share an id are ordered by text. A
     null or empty text is just the end id. An empty table gives an empty manifest.
     """
+    if Folder(documents.sparkSession, folder).has("manifest"):
+        raise FileExistsError(f"{folder} already holds a corpus")
     shared = broadcast_model(documents.sparkSession, encoder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
