@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +20,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     chunks of the links to one root per piece. A node that got different roots in different chunks
     links those roots, and these links are the next, smaller graph. Roots are drawn by a fresh
     hash each time, so that even a long chain shrinks by a constant factor per pass. Node names
-    that sort by location put neighbours in one chunk and make two or three passes enough.
+    that sort by location put neighbours in one chunk and make two or three passes enough. The last
+    pass is the one whose links fit a single chunk.
 
-    ``links`` is read twice, so it should be materialised.
+    ``links`` is read several times, so it should be materialised.
     """
-    passes = []
-    for pass_no in count():
-        roots = scratch_table(_local_roots(links, pass_no))
+    passes, chunk_rows = [], ROWS_PER_KEY.of(links.sparkSession)
+    while links.count() > chunk_rows:
+        roots = scratch_table(_best_roots(_collapsed(links.repartitionByRange("dst", "src"), len(passes))))
         passes.append(roots.select("node", "component"))
-        links = roots.selectExpr("explode(others) AS src", "component AS dst").distinct()
-        if roots.where("size(others) > 0").isEmpty():
-            break
+        links = scratch_table(roots.selectExpr("explode(others) AS src", "component AS dst").distinct())
+    last = _collapsed(links.coalesce(1), len(passes))
+    passes.append(scratch_table(last.selectExpr("node", "root AS component")))
 
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -77,22 +77,25 @@ def smallest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return parent
 
 
-def _local_roots(links: DataFrame, pass_no: int) -> DataFrame:
-    """Per node, the best root that any chunk gave it and the ``others``, one per chunk at most."""
+def _collapsed(links: DataFrame, pass_no: int) -> DataFrame:
+    """The ``root`` that each chunk gives each of its nodes, and that root's ``draw``."""
     node_type = links.schema["src"].dataType.simpleString()
     # Sorting fixes the chunks, so a task that is run again after a loss gives the same roots.
     drawn = (
         links.select("src", "dst")
-        .repartitionByRange("dst", "src")
         .sortWithinPartitions("dst", "src")
         .selectExpr(
             "*", f"xxhash64(src, {pass_no}) AS src_draw", f"xxhash64(dst, {pass_no}) AS dst_draw"
         )
     )
-    collapsed = drawn.mapInArrow(
+    return drawn.mapInArrow(
         partial(_collapse_chunks, chunk_rows=ROWS_PER_KEY.of(links.sparkSession)),
         f"node {node_type}, root {node_type}, draw bigint",
     )
+
+
+def _best_roots(collapsed: DataFrame) -> DataFrame:
+    """Per node, the best root that any chunk gave it and the ``others``, one per chunk at most."""
     return (
         collapsed.groupBy("node")
         .agg(F.min_by("root", "draw").alias("component"), F.collect_set("root").alias("others"))
