@@ -5,6 +5,7 @@ import inspect
 import logging
 import signal
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from threading import Event
 
@@ -15,7 +16,7 @@ from streetpulse.feeds import DOCKS, FEEDS, INTENSITY, STATIONS, TRAFFIC, Feed
 from streetpulse.plans.upkeep.backfill import DocumentHistory
 from streetpulse.session import create_session
 from streetpulse.sinks.console import ConsoleTap
-from streetpulse.sinks.indexes import search_index
+from streetpulse.sinks.indexes import copy_index, search_index
 from streetpulse.sinks.transports import HttpTransport
 from streetpulse.sources.subscriptions import Subscription, combined
 from streetpulse.sources.tables import AREA_SCHEMA, SNAPSHOT_SCHEMA
@@ -75,12 +76,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = _feed_job(spark, _FEEDS[options.feed], options)
+    feed = _FEEDS[options.feed]
+    job = _feed_job(spark, replace(feed, index=options.index or feed.index), options)
     _follow({job: _subscription(options, job.feed).messages(spark)}, options)
 
 
 def _feeds(spark: SparkSession, options: argparse.Namespace) -> None:
-    jobs = [_feed_job(spark, feed, options) for feed in FEEDS]
+    indexes = dict(options.index)
+    feeds = [replace(feed, index=indexes.get(feed.name, feed.index)) for feed in FEEDS]
+    jobs = [_feed_job(spark, feed, options) for feed in feeds]
     _follow({job: _subscription(options, job.feed).messages(spark) for job in jobs}, options)
 
 
@@ -109,6 +113,10 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     history.backfill(options.archive, options.first_day, options.last_day)
 
 
+def _copy_index(spark: SparkSession, options: argparse.Namespace) -> None:
+    copy_index(spark, options.output, _FEEDS[options.feed], options.source, options.target)
+
+
 def _feed_job(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> FeedJob:
     taps = [ConsoleTap(shown=options.show)] if options.show else []
     if options.search_url:
@@ -119,7 +127,8 @@ def _feed_job(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> F
 
 def _subscription(options: argparse.Namespace, feed: Feed) -> Subscription:
     location = options.subscription.replace("{feed}", feed.name)
-    return Subscription(location, options.format, dict(options.option))
+    source_options, columns = dict(options.option), dict(options.column)
+    return Subscription(location, options.format, source_options, columns, options.schema)
 
 
 def _follow(streams: dict[StreamJob, DataFrame], options: argparse.Namespace) -> None:
@@ -138,6 +147,13 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _feed_and_index(text: str) -> tuple[str, str]:
+    feed, index = _key_and_value(text)
+    if feed not in _FEEDS:
+        raise argparse.ArgumentTypeError(f"there is no feed {feed}")
+    return feed, index
+
+
 def _per_feed(location: str) -> str:
     if "{feed}" not in location:
         raise argparse.ArgumentTypeError("it must hold {feed}, which stands for each feed's name")
@@ -147,7 +163,7 @@ def _per_feed(location: str) -> str:
 def _parser() -> argparse.ArgumentParser:
     stream = argparse.ArgumentParser(add_help=False)
     stream.add_argument("--output", required=True, help="the folder for tables and checkpoints")
-    stream.add_argument("--format", default="parquet", help="parquet, json, text or kafka")
+    stream.add_argument("--format", default="parquet", help="any installed streaming source")
     stream.add_argument(
         "--option",
         action="append",
@@ -159,6 +175,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", default="30 seconds", help="the time between batches")
     stream.add_argument("--drain", action="store_true", help="stop when the input is used up")
 
+    layout = argparse.ArgumentParser(add_help=False)
+    layout.add_argument(
+        "--column",
+        action="append",
+        default=[],
+        type=_key_and_value,
+        metavar="NAME=SQL",
+        help="how a message column follows from the source's own; may be repeated",
+    )
+    layout.add_argument("--schema", help="the columns of files that have a layout of their own")
+
     taps = argparse.ArgumentParser(add_help=False)
     taps.add_argument("--show", type=int, default=5, help="documents to print from each batch")
     taps.add_argument("--search-url", help="also send the documents to this search cluster")
@@ -184,17 +211,32 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--output", help="where to store the result")
 
-    feed = command("feed", _feed, "index one feed", stream, taps)
+    feed = command("feed", _feed, "index one feed", stream, layout, taps)
     feed.add_argument("feed", choices=_FEEDS)
     feed.add_argument("--subscription", required=True, help="the folder or topic to read")
+    feed.add_argument("--index", help="the index to append to, instead of the feed's usual one")
+
+    feeds = command("feeds", _feeds, "index all five feeds", stream, layout, taps, per_feed)
+    feeds.add_argument(
+        "--index",
+        action="append",
+        default=[],
+        type=_feed_and_index,
+        metavar="FEED=INDEX",
+        help="the index that a feed appends to, instead of its usual one; may be repeated",
+    )
 
-    command("feeds", _feeds, "index all five feeds side by side", stream, taps, per_feed)
+    copy = command("copy-index", _copy_index, "carry a feed's documents over to another index")
+    copy.add_argument("feed", choices=_FEEDS)
+    copy.add_argument("source")
+    copy.add_argument("target")
+    copy.add_argument("--output", required=True, help="the folder that holds the indexes")
 
     ingest = command("ingest", _ingest, "split landed responses into messages", stream)
     ingest.add_argument("--landing", required=True, help="the folder where responses land")
     ingest.add_argument("--live-map", action="store_true", help="go on to the indexes and the map")
 
-    live = command("live", _live, "keep live tables up to date", stream, per_feed)
+    live = command("live", _live, "keep live tables up to date", stream, layout, per_feed)
     tables = sorted(kind.name for kind in _LIVE_INPUTS)
     live.add_argument("tables", nargs="+", choices=tables, metavar="TABLE", help=", ".join(tables))
     live.add_argument("--areas", help="the table of areas drawn on the map")

@@ -31,6 +31,21 @@ class AppendTable:
         rows.select(self.schema.names).write.parquet(self.folder / draft)
         self.folder.publish(draft, _LOAD_PREFIX + load)
 
+    def copy_from(self, other: "AppendTable") -> None:
+        """Take over the loads that only ``other`` holds, in one job and under their own names.
+
+        An interrupted copy can therefore be repeated, and a load that its feed offers again is
+        still recognised.
+        """
+        if not (missing := sorted(set(other.loads()) - set(self.loads()))):
+            return
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        rows = other.read(with_load=True)
+        rows.where(rows["load"].isin(missing)).write.partitionBy("load").parquet(self.folder / draft)
+        for name in (_LOAD_PREFIX + load for load in missing):
+            self.folder.make(f"{draft}/{name}")
+            self.folder.publish(f"{draft}/{name}", name)
+
     def holds(self, load: str) -> bool:
         """Whether a load of that name is complete."""
         return self.folder.has(_LOAD_PREFIX + load)

@@ -1,5 +1,6 @@
 """Where an output folder keeps each feed's documents and rejects."""
 
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ from streetpulse.feeds import Feed
 from streetpulse.feeds.base import REJECT_SCHEMA
 from streetpulse.sinks.append_table import AppendTable
 from streetpulse.sinks.bulk import REFUSAL_SCHEMA, BulkSink
+from streetpulse.sinks.folders import Folder
 from streetpulse.sinks.transports import Transport
 from streetpulse.sinks.versioned_table import VersionedTable
 from streetpulse.sources.tables import MESSAGE_SCHEMA
@@ -27,6 +29,18 @@ def index_table(spark: SparkSession, output_dir: str, feed: Feed) -> AppendTable
     return AppendTable(spark, f"{output_dir}/indexes/{feed.index}", schema)
 
 
+def copy_index(spark: SparkSession, output_dir: str, feed: Feed, source: str, target: str) -> None:
+    """Add to the index ``target`` the documents of ``source`` that it does not have yet.
+
+    A feed's progress belongs to the feed and not to its index, so a feed that is then given
+    ``target`` as its index goes on where it stopped.
+    """
+    if not Folder(spark, output_dir).has(f"indexes/{source}"):
+        raise FileNotFoundError(f"{output_dir} holds no index {source}")
+    old, new = (index_table(spark, output_dir, replace(feed, index=at)) for at in (source, target))
+    new.copy_from(old)
+
+
 def quarantine_table(spark: SparkSession, output_dir: str, feed: Feed) -> AppendTable:
     """A feed's invalid messages, with payload and reason."""
     return AppendTable(spark, f"{output_dir}/quarantine/{feed.name}", REJECT_SCHEMA)

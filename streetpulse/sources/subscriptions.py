@@ -1,8 +1,10 @@
 """Unbounded inputs: a feed's messages, and responses as they land."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,31 +15,51 @@ from streetpulse.sources.tables import MESSAGE_SCHEMA, SNAPSHOT_SCHEMA, SNAPSHOT
 # A backlog of files is worked off in micro-batches of this many bytes for each core.
 _BATCH_BYTES_PER_CORE = 32 * 2**20
 
+_FILE_FORMATS = frozenset({"avro", "csv", "json", "orc", "parquet", "xml"})
+
+# The message columns in terms of those of Spark's Kafka source.
+KAFKA_COLUMNS = {
+    "message_id": "shiftleft(bigint(partition), 48) + offset",
+    "publish_time": "timestamp",
+    "message_key": "key",
+    "payload": "value",
+}
+
 
 @dataclass(frozen=True)
 class Subscription:
     """Where a feed's messages arrive.
 
     Attributes:
-        location: A folder, or for ``kafka`` a topic.
-        format: ``parquet``, ``json`` or another file format whose rows have the message columns;
-            ``text`` for files with one payload per line; or ``kafka``, which needs Spark's
-            connector on the class path.
+        location: A folder, for ``kafka`` a topic, or whatever path another connector takes. It
+            may be empty if the ``options`` say it all.
+        format: The name of any installed streaming source. With ``text``, files hold one payload
+            per line, and a later line counts as published later.
         options: Options of the Spark source, such as ``maxFilesPerTrigger``.
+        columns: For a source with a layout of its own, SQL expressions for ``message_id``,
+            ``publish_time``, ``payload`` (text or bytes) and optionally ``message_key``.
+        schema: The columns of files, if they are not the message columns. Other sources bring
+            their own.
     """
 
     location: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
+    schema: str | None = None
 
     def messages(self, spark: SparkSession) -> DataFrame:
         """The stream of ``message_id``, ``publish_time``, ``message_key`` and ``payload``."""
         if self.format == "kafka":
             reader = spark.readStream.format("kafka").option("subscribe", self.location)
-            return broker_messages(reader.options(**self.options).load())
+            return broker_messages(reader.options(**self.options).load(), KAFKA_COLUMNS | dict(self.columns))
         if self.format == "text":
-            return _line_messages(self.files(spark, "value string"))
-        return self.files(spark, MESSAGE_SCHEMA)
+            records = _line_messages(self.files(spark, "value string"))
+        elif self.format in _FILE_FORMATS:
+            records = self.files(spark, self.schema or MESSAGE_SCHEMA)
+        else:
+            records = spark.readStream.load(self.location or None, self.format, self.schema, **self.options)
+        return broker_messages(records, self.columns) if self.columns else records
 
     def files(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of the files that appear in the folder or below it."""
@@ -48,13 +70,18 @@ class Subscription:
         return spark.readStream.load(self.location, self.format, schema, **options)
 
 
-def broker_messages(records: DataFrame) -> DataFrame:
-    """Messages from rows in the layout of Spark's Kafka source."""
-    return records.select(
-        (F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")).alias("message_id"),
-        F.col("timestamp").alias("publish_time"),
-        F.col("key").cast("string").alias("message_key"),
-        F.col("value").alias("payload"),
+def broker_messages(records: DataFrame, columns: Mapping[str, str] = KAFKA_COLUMNS) -> DataFrame:
+    """Messages from a connector's rows. Columns that are not mapped keep their own name."""
+    key = "message_key" if "message_key" in records.columns else "NULL"
+    usual = {"message_id": "message_id", "publish_time": "publish_time", "message_key": key, "payload": "payload"}
+    if unknown := columns.keys() - usual.keys():
+        raise ValueError(f"a message has no column {', '.join(sorted(unknown))}")
+    mapped = records.select(*(F.expr(sql).alias(name) for name, sql in {**usual, **columns}.items()))
+    return mapped.selectExpr(
+        "bigint(message_id) AS message_id",
+        "timestamp(publish_time) AS publish_time",
+        "string(message_key) AS message_key",
+        "payload",
     )
 
 
@@ -79,10 +106,25 @@ def _table(data_dir: str, table: str) -> Subscription:
 
 
 def _line_messages(lines: DataFrame) -> DataFrame:
-    """A line has no envelope: its id is a hash of file and text, and its time is the file's."""
-    return lines.select(
-        F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+    """A line has no envelope: its time is the file's, and its id rises with its place there."""
+    file_base = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2)
+    messages = lines.select(
+        (file_base + F.col("_metadata.file_block_start")).alias("message_id"),
         F.col("_metadata.file_modification_time").alias("publish_time"),
         F.lit(None).cast("string").alias("message_key"),
         F.col("value").cast("binary").alias("payload"),
     )
+    return messages.mapInArrow(_number_lines, messages.schema.toNullable())
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count up from the id of each block of a file. A block has fewer lines than bytes."""
+    counted: dict[int, int] = {}
+    for batch in batches:
+        blocks = batch["message_id"].to_numpy()
+        ids = blocks.copy()
+        for block, lines in zip(*np.unique(blocks, return_counts=True)):
+            before = counted.get(block, 0)
+            ids[blocks == block] += np.arange(before, before + lines)
+            counted[block] = before + lines
+        yield batch.set_column(0, "message_id", pa.array(ids))

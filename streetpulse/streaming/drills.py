@@ -4,14 +4,17 @@ They prove on a deployment's own storage what the feed jobs promise.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.feeds import INTENSITY, Feed
+from streetpulse.operators.unions import union_all
 from streetpulse.sinks.append_table import AppendTable
 from streetpulse.sinks.console import TallyingTap
 from streetpulse.sinks.folders import Folder
+from streetpulse.sinks.indexes import copy_index
 from streetpulse.sources.subscriptions import message_stream
 from streetpulse.streaming.feed_jobs import FeedJob
 from streetpulse.workspace import new_folder
@@ -74,6 +77,27 @@ def restart_drill(
     )
 
 
+def migration_drill(
+    feed: Feed,
+    stream: DataFrame,
+    source: str,
+    target: str,
+    while_stopped: Callable[[], None],
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Drain a feed into the index ``source``, copy that to ``target``, and go on feeding there.
+
+    Gives the documents that both indexes hold afterwards, each with its ``index_name``.
+    """
+    old = FeedJob(stream.sparkSession, replace(feed, index=source), output_dir)
+    old.drain(stream)
+    copy_index(old.spark, old.output_dir, feed, source, target)
+    while_stopped()
+    new = FeedJob(old.spark, replace(feed, index=target), old.output_dir)
+    new.drain(stream)
+    return union_all(job.result().withColumn("index_name", F.lit(job.feed.index)) for job in (old, new))
+
+
 def _drain_through_failure(job: FeedJob, stream: DataFrame) -> DataFrame:
     job.index.folder = _FailsOnce(job.spark, job.index.folder.path)
     return job.drain(stream, restarts=1)

@@ -68,6 +68,20 @@ def test_feed_and_backfill_read_json_files(spark, run, tmp_path):
     assert rows_of(rebuilt.select(streamed.columns)) == rows_of(streamed)
 
 
+def test_a_feed_reads_its_own_layout_into_an_index_of_ones_choice(spark, run, tmp_path):
+    (tmp_path / "in").mkdir()
+    layout = (
+        "--format json --schema struct<ref:string,data:string> --column message_id=ref "
+        "--column publish_time=now() --column payload=data"
+    )
+    for number, index in enumerate(["old", "new"]):
+        (tmp_path / "in" / index).write_text(json.dumps({"ref": str(number), "data": rack()}))
+        run(f"feed parking --subscription {tmp_path}/in {layout} --output {tmp_path} --index {index} --drain")
+        run(f"copy-index parking old new --output {tmp_path}")
+    stored = {index.name: spark.read.parquet(str(index)).count() for index in (tmp_path / "indexes").iterdir()}
+    assert stored == {"old": 1, "new": 2}
+
+
 @pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
 def test_a_signal_stops_a_running_feed_in_good_order(spark, run, tmp_path, number):
     def signal_once_running():
