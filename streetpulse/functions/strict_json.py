@@ -6,6 +6,7 @@ null, and a value that is no such list becomes null. Every other type must match
 """
 
 import operator
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -14,9 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     DoubleType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -35,6 +36,16 @@ _STRICT = {
     "columnNameOfCorruptRecord": _MALFORMED,
 }
 
+# The parser passes numbers through doubles, which can change one with an exponent or many digits.
+_FRAGILE_NUMBER = (
+    r"(?=-?(?:[\d.]{17}|[\d.]++[eE]))-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
+)
+_UP_TO_FRAGILE_NUMBER = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_FRAGILE_NUMBER})[\d-][\d.eE+-]*+)*+)'
+    rf"({_FRAGILE_NUMBER})"
+)
+_NUMBER_MARK = uuid.uuid4().hex
+
 KeyPath = tuple[str, ...]
 
 
@@ -76,14 +87,29 @@ def whole_value(text: Column, kind: DataType) -> Column:
     """``text`` as one JSON value of type ``kind``; null if it is not, or if anything follows it.
 
     ``from_json`` stops reading at the end of the first value. Placing the text inside an object
-    that has one more key after it makes the parser read to the end.
+    that has one more key after it makes the parser read to the end. That key is the text's hash
+    and must be the only other one, so the text can neither add keys nor close the object.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    schema = StructType([StructField("value", kind), StructField("complete", BooleanType())])
-    return let(
-        _from_json(wrapped, schema),
-        lambda found: F.when(_is_sound(found) & found["complete"], found["value"]),
-    )
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"wrapper":{"value":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+    schema = StructType([StructField("wrapper", MapType(StringType(), kind))])
+
+    def unwrap(found: Column) -> Column:
+        is_sealed = F.map_keys(found["wrapper"]) == F.array(F.lit("value"), seal)
+        return F.when(_is_sound(found) & is_sealed, found["wrapper"]["value"])
+
+    return let(_from_json(wrapped, schema), unwrap)
+
+
+def quote_fragile_numbers(text: Column) -> Column:
+    """Turn the numbers that parsing could change into marked strings. Validity stays the same."""
+    return F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def unquote_fragile_numbers(text: Column) -> Column:
+    """Undo ``quote_fragile_numbers`` in any part of its result."""
+    restored = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(text.contains(_NUMBER_MARK), restored).otherwise(text)
 
 
 def number_list(text: Column, kind: ArrayType) -> Column:

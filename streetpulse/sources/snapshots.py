@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, VariantType
 
 from streetpulse.feeds import FEEDS
-from streetpulse.functions.evaluation import evaluated_once
-from streetpulse.functions.strict_json import KeyPath, nested_type, value_at, whole_value
+from streetpulse.functions.evaluation import evaluated_once, let
+from streetpulse.functions.strict_json import (
+    KeyPath,
+    nested_type,
+    quote_fragile_numbers,
+    unquote_fragile_numbers,
+    value_at,
+    whole_value,
+)
 
 UNKNOWN_FEED = "unknown_feed"
 HTTP_ERROR = "http_error"
@@ -19,8 +26,13 @@ UNUSABLE_SCHEMA = (
     "reason string"
 )
 
-# A message's id is its response's id followed by this many bits for its place in the array.
-_ELEMENT_BITS = 24
+# A message's id is its response's id followed by 24 bits for its place in the array. Where that
+# does not fit, it is negative and counts up from a 62-bit hash of the response's id.
+_MESSAGE_ID = """
+    if(shiftright(snapshot_id, 39) = 0 AND shiftright(element_no, 24) = 0,
+       shiftleft(snapshot_id, 24),
+       shiftleft(1L, 63) + shiftrightunsigned(xxhash64(snapshot_id), 2)) + element_no
+"""
 
 # A JSON string that starts with a brace, plain or escaped.
 _QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
@@ -57,12 +69,8 @@ def snapshot_messages(opened: DataFrame) -> DataFrame:
     return (
         elements.where("payload IS NOT NULL")
         .withColumnRenamed("fetched_at", "publish_time")
-        .withColumns(
-            {
-                "message_id": F.expr(f"shiftleft(snapshot_id, {_ELEMENT_BITS}) | element_no"),
-                "message_key": _entity_id(),
-            }
-        )
+        .withColumn("payload", unquote_fragile_numbers(F.col("payload")))
+        .withColumns({"message_id": F.expr(_MESSAGE_ID), "message_key": _entity_id()})
     )
 
 
@@ -88,7 +96,8 @@ def _objects(path: KeyPath) -> Column:
 
 
 def _array(path: KeyPath, element_type: DataType) -> Column:
-    found = whole_value(F.col("body"), nested_type(path, ArrayType(element_type)))
+    kind = nested_type(path, ArrayType(element_type))
+    found = let(quote_fragile_numbers(F.col("body")), lambda body: whole_value(body, kind))
     for key in path:
         found = found[key]
     return found
