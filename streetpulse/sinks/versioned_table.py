@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,19 +22,15 @@ from streetpulse.workspace import cached, new_folder
 
 _PART = "part"
 
-# A partition that additions have spread over this many folders is rewritten as one.
-_MAX_FOLDERS = 16
-
 
 @dataclass(frozen=True)
 class _Manifest:
-    """A version of a table: the folders of each partition, and those that ``load`` ``added``."""
+    """A version of a table: the folders of each partition after the change named ``load``."""
 
     version: int = 0
     schema: dict | None = None
     load: str | None = None
     partitions: dict[str, list[str]] = field(default_factory=dict)
-    added: list[str] = field(default_factory=list)
 
 
 class VersionedTable:
@@ -58,6 +54,15 @@ class VersionedTable:
         """The names of the partitions that hold rows."""
         return set(self._manifest.partitions)
 
+    @property
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._manifest.version
+
+    def is_repeat(self, load: str | None) -> bool:
+        """Whether the most recent change carried this name."""
+        return load is not None and load == self._manifest.load
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that ``rows`` belong to."""
         return {name for (name,) in rows.select(self._partition).distinct().collect()}
@@ -81,22 +86,21 @@ class VersionedTable:
         it off where each task has rows for only a few partitions anyway.
         """
         before = self._manifest
-        if self._is_repeat(load):
+        if self.is_repeat(load):
             return
         draft = f"data/{uuid.uuid4().hex}"
         named = rows.select(*self.schema.names, self._partition)
         divided = named.hint("rebalance", _PART) if regroup else named
         divided.write.partitionBy(_PART).parquet(self.folder / draft)
+        self._commit(before, draft, partitions, load)
 
-        after = {name: old for name, old in before.partitions.items() if name not in partitions}
-        added = self._partition_folders(draft)
-        for folder in added:
-            name = unquote(folder.partition("=")[2])
-            after[name] = [*after.get(name, []), folder]
-        manifest = _Manifest(before.version + 1, self.schema.jsonValue(), load, after, added)
-        self.folder.write_text(f"{draft}/_manifest", json.dumps(asdict(manifest)))
-        self.folder.publish(f"{draft}/_manifest", _manifest_name(manifest.version))
-        self._known = manifest
+    def put(
+        self, name: str, writer: DataFrameWriter, replacing: Collection[str], load: str | None
+    ) -> None:
+        """In one step, drop the partitions ``replacing`` and let ``writer`` make one of that name."""
+        before, draft = self._manifest, f"data/{uuid.uuid4().hex}"
+        writer.parquet(self.folder / f"{draft}/{_PART}={name}")
+        self._commit(before, draft, replacing, load)
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str | None = None
@@ -115,20 +119,6 @@ class VersionedTable:
                 self.replace(touched, combine(self.read(touched).union(updates)), load)
         return touched
 
-    def add_new(self, rows: DataFrame, keys: Sequence[str], load: str) -> DataFrame:
-        """Insert the ``rows`` whose keys are not stored yet, and return what the load inserted.
-
-        ``rows`` must be distinct in ``keys``, which are not null and determine the partition.
-        """
-        if not self.partitions:
-            self.replace((), rows, load)
-        elif not self._is_repeat(load):
-            self._compact()
-            with cached(rows):
-                known = self.read(self.partitions_of(rows))
-                self.replace((), rows.join(known, list(keys), "left_anti"), load)
-        return self._read_folders(self._manifest.added)
-
     def superseded(self) -> list[str]:
         """The folders that the table no longer uses, for a storage clean-up between runs."""
         used = {folder for folders in self._manifest.partitions.values() for folder in folders}
@@ -141,14 +131,17 @@ class VersionedTable:
             self._known = _last_manifest(self.folder)
         return self._known
 
-    def _is_repeat(self, load: str | None) -> bool:
-        return load is not None and load == self._manifest.load
-
-    def _compact(self) -> None:
-        stored = self._manifest.partitions
-        scattered = {name for name, folders in stored.items() if len(folders) >= _MAX_FOLDERS}
-        if scattered:
-            self.replace(scattered, self.read(scattered))
+    def _commit(
+        self, before: _Manifest, draft: str, emptied: Collection[str], load: str | None
+    ) -> None:
+        after = {name: old for name, old in before.partitions.items() if name not in emptied}
+        for folder in self._partition_folders(draft):
+            name = unquote(folder.partition("=")[2])
+            after[name] = [*after.get(name, []), folder]
+        manifest = _Manifest(before.version + 1, self.schema.jsonValue(), load, after)
+        self.folder.write_text(f"{draft}/_manifest", json.dumps(asdict(manifest)))
+        self.folder.publish(f"{draft}/_manifest", _manifest_name(manifest.version))
+        self._known = manifest
 
     def _partition_folders(self, change: str) -> list[str]:
         return [f"{change}/{name}" for name in self.folder.names(change) if name.startswith(_PART)]
@@ -182,16 +175,12 @@ def refresh_table(
     return table
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """A partition expression for tables without a time: one of ``buckets`` by a hash of ``key``."""
-    return F.pmod(F.xxhash64(key), buckets)
-
-
 def _last_manifest(folder: Folder) -> _Manifest:
     names = [name for name in folder.names("manifests") if name.endswith(".json")]
     if not names:
         return _Manifest()
-    return _Manifest(**json.loads(folder.read_text(f"manifests/{names[-1]}")))
+    stored = json.loads(folder.read_text(f"manifests/{names[-1]}"))
+    return _Manifest(stored["version"], stored["schema"], stored["load"], stored["partitions"])
 
 
 def _manifest_name(version: int) -> str:

@@ -7,31 +7,35 @@ from pyspark.sql import functions as F
 
 from streetpulse.feeds import TRAFFIC
 from streetpulse.feeds.traffic import CONGESTED
-from streetpulse.functions.times import utc_day
-from streetpulse.operators.ranking import top_per_group
+from streetpulse.operators.ranking import latest
 from streetpulse.operators.sequences import runs, with_previous
+from streetpulse.sinks.change_table import key_place, net_rows
 from streetpulse.sources.history import last_published
 from streetpulse.sources.subscriptions import message_stream
 from streetpulse.streaming.job import StreamJob
 from streetpulse.streaming.lateness import MAX_DELAY, is_on_time
+from streetpulse.workspace import cached
 
+_REPORT = ["entity_id", "event_time", "publish_time", "message_id", "congested"]
+
+# ``is_second`` says that a report agrees with the one before it.
 _REPORT_SCHEMA = """
     entity_id string, event_time timestamp, publish_time timestamp, message_id bigint,
-    congested boolean
+    congested boolean, previous struct<event_time: timestamp, congested: boolean, is_second: boolean>
 """
-_ALERT_SCHEMA = "idtramo string, raised_at timestamp, cleared_at timestamp"
+_LATEST_SCHEMA = "entity_id string, event_time timestamp, congested boolean, is_second boolean"
+_ALERT_SCHEMA = "entity_id string, raised_at timestamp, cleared_at timestamp, weight bigint"
 
-# The partition of the alerts that are not cleared. As text it sorts after every date.
-_OPEN = "open"
+_END_OF_TIME = 1 << 60
 
 
 class CongestionAlerts(StreamJob):
     """Raises an alert at the third congested report in a row, clears it at the second other one.
 
-    A late report or a correction can move, split or withdraw alerts, so each batch works them
-    out again from the start of the earliest day that it touches. Earlier days are not read: all
-    that matters about them is which alerts were open and each segment's last two reports, and
-    those are kept per day in ``day_ends``.
+    A late report or a correction can move, split or withdraw alerts, so a batch works out each of
+    its segments again from the earliest report that it brings. One row carries over all that
+    matters about the time before: the segment's latest report or, if the batch is late, the
+    ``previous`` that is stored with the next report.
     """
 
     name = "stream_congestion_alerts"
@@ -41,38 +45,53 @@ class CongestionAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self.max_delay = max_delay
-        self.reports = self.table("reports", _REPORT_SCHEMA, utc_day("event_time"))
-        self.day_ends = self.table("day_ends", _REPORT_SCHEMA, utc_day("event_time"))
-        cleared_on = F.coalesce(utc_day("cleared_at").cast("string"), F.lit(_OPEN))
-        self.alerts = self.table("alerts", _ALERT_SCHEMA, cleared_on)
+        self.reports = self.table("reports", _REPORT_SCHEMA, F.unix_seconds("event_time"), _rewritten)
+        self.latest = self.table("latest", _LATEST_SCHEMA, key_place("entity_id"), _newest)
+        cleared = F.coalesce(F.unix_seconds("cleared_at"), F.lit(_END_OF_TIME))
+        self.alerts = self.table("alerts", _ALERT_SCHEMA, (F.unix_seconds("raised_at"), cleared), net_rows)
+        self._onwards = F.unix_seconds("since"), F.lit(_END_OF_TIME)
 
     def process(self, batch: DataFrame, load: str) -> None:
         records = TRAFFIC.keyed_records(TRAFFIC.decode(batch)).where(is_on_time(self.max_delay))
-        arrived = records.withColumn("congested", F.col("estado") == CONGESTED)
-        touched = self.reports.merge(arrived, last_published, load)
-        if touched:
-            dated = self.reports.read(touched).withColumn("day", utc_day("event_time"))
-            self.day_ends.replace(touched, _last_two(dated, ["entity_id", "day"]), load)
-            self._redo_alerts_from(min(touched), load)
+        judged = records.withColumn("congested", F.col("estado") == CONGESTED)
+        with (
+            cached(judged.select(_REPORT)) as arrived,
+            cached(arrived.groupBy("entity_id").agg(F.min("event_time").alias("since"))) as starts,
+            cached(self._replayed(arrived, starts)) as reports,
+        ):
+            # Alerts go first: once the reports are stored, replaying them again changes nothing.
+            self.alerts.append(self._alert_changes(reports, starts), load)
+            self.reports.append(reports, load)
+            self.latest.append(reports, load)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
-
-    def _redo_alerts_from(self, day: str, load: str) -> None:
-        earlier = {name for name in self.reports.partitions if name < day}
-        lead_in = _last_two(self.day_ends.read(earlier), ["entity_id"])
-        reports = lead_in.union(self.reports.read(self.reports.partitions - earlier))
-        first_day = F.lit(day).cast("date")
-
-        undecided = {name for name in self.alerts.partitions if name >= day}
-        open_then = self.alerts.read(undecided).where(utc_day("raised_at") < first_day)
-        signals = _signals(reports).where(utc_day("event_time") >= first_day)
-        carried_over = open_then.selectExpr("idtramo", "raised_at", "true")
-        spells = runs(signals.union(carried_over), ["alarm"])
-        alerts = spells.where("alarm").selectExpr(
-            "entity_id AS idtramo", "first_time AS raised_at", "next_time AS cleared_at"
-        )
-        self.alerts.replace(undecided, alerts, load)
+        return self.alerts.read().selectExpr("entity_id AS idtramo", "raised_at", "cleared_at")
+
+    def _replayed(self, arrived: DataFrame, starts: DataFrame) -> DataFrame:
+        """Each segment's reports ``since`` its start, with ``is_second`` and ``previous``."""
+        stored = self.reports.near(starts, self._onwards).join(starts, "entity_id")
+        stored = stored.where("event_time >= since")
+        carried = self.latest.near(starts).join(starts, "entity_id")
+        carried = carried.unionByName(stored.select("entity_id", "previous.*", "since"))
+        lead_in = carried.where("event_time < since").drop("since").distinct()
+
+        reports = last_published(arrived.union(stored.select(_REPORT)))
+        paired = with_previous(reports.unionByName(lead_in, allowMissingColumns=True), "congested")
+        is_second = F.expr("coalesce(is_second, congested = previous.congested, false)")
+        marked = paired.withColumn("is_second", is_second).drop("previous")
+        return with_previous(marked, "congested", "is_second").where("message_id IS NOT NULL")
+
+    def _alert_changes(self, reports: DataFrame, starts: DataFrame) -> DataFrame:
+        """Withdraw the alerts that were not over by each start, and add what they are now."""
+        stored = self.alerts.near(starts, self._onwards).join(starts, "entity_id")
+        undecided = stored.where("cleared_at IS NULL OR cleared_at >= since")
+        # These reports settle the alarm whatever it was. The others leave it as it is.
+        settling = reports.where("is_second AND (NOT congested OR previous.is_second)")
+        signals = settling.selectExpr("entity_id", "event_time", "congested AS alarm")
+        open_then = undecided.where("raised_at < since").selectExpr("entity_id", "raised_at", "true")
+        spells = runs(signals.union(open_then), ["alarm"]).where("alarm")
+        withdrawn = undecided.selectExpr("entity_id", "raised_at", "cleared_at", "-1L AS weight")
+        return withdrawn.union(spells.selectExpr("entity_id", "first_time", "next_time", "1L"))
 
 
 def stream_congestion_alerts(
@@ -82,16 +101,9 @@ def stream_congestion_alerts(
     return CongestionAlerts(spark, output_dir).drain(message_stream(spark, data_dir, TRAFFIC))
 
 
-def _last_two(reports: DataFrame, keys: list[str]) -> DataFrame:
-    return top_per_group(reports, keys, [F.desc("event_time")], 2).drop("place")
+def _rewritten(reports: DataFrame) -> DataFrame:
+    return latest(reports, ["entity_id", "event_time"], ["version"])
 
 
-def _signals(reports: DataFrame) -> DataFrame:
-    """The reports that settle the ``alarm`` whatever it was. The others leave it as it is."""
-    doubled = with_previous(reports, "congested").selectExpr(
-        "entity_id", "event_time", "congested", "congested = previous.congested AS is_second"
-    )
-    settling = with_previous(doubled, "is_second").where(
-        "is_second AND (NOT congested OR previous.is_second)"
-    )
-    return settling.selectExpr("entity_id", "event_time", "congested AS alarm")
+def _newest(reports: DataFrame) -> DataFrame:
+    return latest(reports, ["entity_id"], ["event_time", "version"])

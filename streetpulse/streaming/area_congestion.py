@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from streetpulse.feeds import TRAFFIC
 from streetpulse.feeds.traffic import CLOSED, CONGESTED, with_line
-from streetpulse.functions.times import HOUR, truncated, utc_day
+from streetpulse.functions.times import HOUR, period_no, truncated
 from streetpulse.functions.utm import with_degrees
 from streetpulse.operators.polygons import OutlineGrid, usable_areas
+from streetpulse.sinks.change_table import key_place, newest_version
 from streetpulse.sources.subscriptions import message_stream
 from streetpulse.sources.tables import read_map_areas
 from streetpulse.streaming.job import StreamJob
@@ -34,15 +35,17 @@ class AreaCongestion(StreamJob):
         super().__init__(spark, output_dir)
         self.areas = scratch_table(usable_areas(areas))
         self.grid = OutlineGrid.of(self.areas)
-        self.touches = self.table("touches", _TOUCH_SCHEMA, utc_day("hour_start"))
-        self.counts = self.table("counts", _COUNT_SCHEMA, utc_day("hour_start"))
+        hour = period_no("hour_start", HOUR)
+        hour_and_segment = F.shiftleft(hour, 32) + key_place("entity_id")
+        self.touches = self.table("touches", _TOUCH_SCHEMA, hour_and_segment)
+        self.counts = self.table("counts", _COUNT_SCHEMA, hour, _add_counts)
 
     def process(self, batch: DataFrame, load: str) -> None:
         records = TRAFFIC.keyed_records(TRAFFIC.decode(batch))
         affected = records.where(F.col("estado").isin(CONGESTED, CLOSED)).select(
             "entity_id", "estado", "coordinates", truncated("event_time", HOUR).alias("hour_start")
         )
-        columns = self.touches.schema.names
+        columns = self.touches.columns
         with cached(affected.distinct().withColumn("line_id", F.md5("coordinates"))) as reports:
             touches = reports.join(self._outlines_by_line(reports), "line_id").select(columns)
             new = self.touches.add_new(touches.distinct(), columns, load)
@@ -50,7 +53,7 @@ class AreaCongestion(StreamJob):
             F.count_if(F.col("estado") == CONGESTED).alias("congested_segments"),
             F.count_if(F.col("estado") == CLOSED).alias("closed_segments"),
         )
-        self.counts.merge(additions.join(self.areas, "outline_id"), _add_counts, load)
+        self.counts.append(additions.join(self.areas, "outline_id"), load)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -75,4 +78,5 @@ def _add_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("area_id", "hour_start").agg(
         F.sum("congested_segments").alias("congested_segments"),
         F.sum("closed_segments").alias("closed_segments"),
+        newest_version(),
     )

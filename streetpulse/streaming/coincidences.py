@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streetpulse.feeds import STATIONS, TRAFFIC, MapFeed
 from streetpulse.feeds.stations import IS_EMPTY
 from streetpulse.feeds.traffic import IS_CONGESTED
-from streetpulse.functions.times import DAY, micros, micros_between, period_no, shifted, utc_day
+from streetpulse.functions.times import micros, micros_between, period_no, shifted
 from streetpulse.operators.proximity import Within
 from streetpulse.operators.spaces import GLOBE, on_globe
 from streetpulse.sinks.append_table import AppendTable
@@ -29,7 +29,7 @@ class EmptyNearCongestion(StreamJob):
     """Appends each pair of an empty-station and a congestion message once both have arrived.
 
     It reads the two feeds as one ``combined`` stream. Messages of either kind are remembered by
-    day, so a pair is found however late its second half comes. A batch pairs its new station
+    time, so a pair is found however late its second half comes. A batch pairs its new station
     messages with all congestion, and its new congestion with the earlier station messages, which
     finds every pair exactly once.
     """
@@ -43,12 +43,10 @@ class EmptyNearCongestion(StreamJob):
         max_distance_m: float = 500.0,
         max_apart: timedelta = timedelta(minutes=15),
     ) -> None:
-        if max_apart > DAY / 2:
-            raise ValueError(f"messages can be paired up to 12 hours apart, not {max_apart}")
         super().__init__(spark, output_dir)
         self.search = Within(max_distance_m, GLOBE, same=["slot"])
         self.max_apart = max_apart
-        self.sightings = self.table("sightings", _SIGHTING_SCHEMA, utc_day("event_time"))
+        self.sightings = self.table("sightings", _SIGHTING_SCHEMA, F.unix_seconds("event_time"))
         self.pairs = AppendTable(spark, f"{self.output_dir}/{self.name}/pairs", _PAIR_SCHEMA)
 
     def process(self, batch: DataFrame, load: str) -> None:
@@ -58,8 +56,7 @@ class EmptyNearCongestion(StreamJob):
         keys = ["feed", "message_id", "event_time"]
         new = self.sightings.add_new(arrived.distinct().withColumn("load", F.lit(load)), keys, load)
 
-        reach = new.select(F.explode(F.array(*self._time_limits())).alias("event_time"))
-        known = self.sightings.read(self.sightings.partitions_of(reach))
+        known = self.sightings.near(new, tuple(map(F.unix_seconds, self._time_limits())))
         earlier = known.where(F.col("load") != load)
         pairs = self._pair(new, known)
         if not earlier.isEmpty():

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.feeds import TRAFFIC
-from streetpulse.functions.times import utc_day
 from streetpulse.sources.subscriptions import message_stream
 from streetpulse.streaming.job import StreamJob
 
@@ -15,15 +14,15 @@ _REPORT = ["idtramo", "event_time", "estado"]
 class ReportDeduplicator(StreamJob):
     """Appends the reports that it has not seen, however late a repeat or a first copy comes.
 
-    The output table is the memory. A report can only repeat one of its own day, so a batch is
-    checked against the days that it has messages for, and no state builds up on the executors.
+    The output table is the memory. A report can only repeat one of its own instant, so a batch
+    is checked against the instants that it brings, and no state builds up on the executors.
     """
 
     name = "stream_deduplicate"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        self.reports = self.table("reports", _SCHEMA, utc_day("event_time"))
+        self.reports = self.table("reports", _SCHEMA, F.unix_seconds("event_time"))
 
     def process(self, batch: DataFrame, load: str) -> None:
         records = TRAFFIC.keyed_records(TRAFFIC.decode(batch))

@@ -11,6 +11,7 @@ from streetpulse.operators.ranking import latest
 from streetpulse.operators.unions import union_all
 from streetpulse.parallel import side_by_side
 from streetpulse.sinks.append_table import AppendTable
+from streetpulse.sinks.change_table import key_place
 from streetpulse.sources.snapshots import (
     UNUSABLE_SCHEMA,
     open_snapshots,
@@ -77,7 +78,7 @@ class LiveMap(StreamJob):
         super().__init__(spark, output_dir)
         self.unusable = _unusable_table(self)
         self.feeds = {feed: FeedJob(spark, feed, self.output_dir, taps=()) for feed in FEEDS}
-        self.map = self.table("map", _MAP_SCHEMA, F.col("feed"))
+        self.map = self.table("map", _MAP_SCHEMA, key_place("feed", "entity_id"), _newest)
 
     def process(self, batch: DataFrame, load: str) -> None:
         with ExitStack() as caches:
@@ -88,9 +89,9 @@ class LiveMap(StreamJob):
             def index(feed: MapFeed) -> DataFrame:
                 decoded = without_valid_payloads(feed.decode(_of_feed(messages, feed)))
                 self.feeds[feed].store(caches.enter_context(cached(decoded)), load)
-                return feed.locate(feed.keyed_records(decoded)).select(self.map.schema.names)
+                return feed.locate(feed.keyed_records(decoded)).select(self.map.columns)
 
-            self.map.merge(union_all(side_by_side(self.spark, index, FEEDS)), _newest, load)
+            self.map.append(union_all(side_by_side(self.spark, index, FEEDS)), load)
 
     def result(self) -> DataFrame:
         return self.map.read().drop("publish_time", "element_no")

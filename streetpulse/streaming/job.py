@@ -2,17 +2,17 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from threading import Event
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streetpulse.operators.skew import spread
-from streetpulse.sinks.versioned_table import VersionedTable
+from streetpulse.sinks.change_table import ChangeTable, Span
 from streetpulse.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -44,14 +44,15 @@ class StreamJob(ABC):
         self.spark = spark
         self.output_dir = output_dir or new_folder(spark, self.name)
 
-    def table(self, name: str, schema: str, partition: Column) -> VersionedTable:
+    def table(
+        self,
+        name: str,
+        schema: str,
+        place: Span,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> ChangeTable:
         """Open one of the job's own tables."""
-        path = f"{self.output_dir}/{self.name}/{name}"
-        return VersionedTable(self.spark, path, schema, partition)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs as a streaming plan and may keep state."""
-        return stream
+        return ChangeTable(self.spark, f"{self.output_dir}/{self.name}/{name}", schema, place, combine)
 
     @abstractmethod
     def process(self, batch: DataFrame, load: str) -> None:
@@ -68,9 +69,7 @@ class StreamJob(ABC):
         clocked = stream.withColumn("ingested_at", F.current_timestamp())
         trigger = {"availableNow": True} if until_drained else {"processingTime": interval}
         return (
-            self.prepare(clocked)
-            .writeStream.queryName(f"{self.name} into {self.output_dir}")
-            .outputMode("update")
+            clocked.writeStream.queryName(f"{self.name} into {self.output_dir}")
             .option("checkpointLocation", f"{self.output_dir}/checkpoints/{self.name}")
             .trigger(**trigger)
             .foreachBatch(self._on_batch)

@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from streetpulse.feeds import STATIONS
 from streetpulse.feeds.stations import IS_EMPTY
-from streetpulse.functions.times import DAY, micros, micros_between, period_no, shifted, utc_day
+from streetpulse.functions.times import micros, micros_between, period_no, shifted
+from streetpulse.sinks.change_table import net_rows
 from streetpulse.sources.subscriptions import message_stream
 from streetpulse.streaming.job import StreamJob
 
 _REPORT_SCHEMA = "entity_id string, event_time timestamp"
-_SESSION_SCHEMA = "id string, first_time timestamp, last_time timestamp, reports bigint"
+_SESSION_SCHEMA = """
+    id string, first_time timestamp, last_time timestamp, reports bigint, weight bigint
+"""
 
 
 class EmptySessions(StreamJob):
     """Chains a station's empty reports that follow each other within ``max_gap``.
 
     Each new report is merged into the stored sessions as a session of its own, so a late one can
-    extend a session or join two. Sessions are filed under the numbers of the first and last day
-    on which a report could still attach to them, which tells a batch which ones to read.
+    extend a session or join two. A batch reads only the sessions that its reports could attach to,
+    withdraws them, and adds what they have become.
     """
 
     name = "stream_empty_sessions"
@@ -33,27 +36,22 @@ class EmptySessions(StreamJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self.max_gap = max_gap
-        self.reports = self.table("reports", _REPORT_SCHEMA, utc_day("event_time"))
-        reach = (shifted("first_time", -max_gap), shifted("last_time", max_gap))
-        days = F.concat_ws("_", *(period_no(end, DAY) for end in reach))
-        self.sessions = self.table("sessions", _SESSION_SCHEMA, days)
+        self.reports = self.table("reports", _REPORT_SCHEMA, F.unix_seconds("event_time"))
+        reach = shifted("first_time", -max_gap), shifted("last_time", max_gap)
+        self.sessions = self.table("sessions", _SESSION_SCHEMA, tuple(map(F.unix_seconds, reach)), net_rows)
 
     def process(self, batch: DataFrame, load: str) -> None:
-        columns = self.reports.schema.names
+        columns = self.reports.columns
         empty = STATIONS.keyed_records(STATIONS.decode(batch)).where(IS_EMPTY)
         new = self.reports.add_new(empty.select(columns).distinct(), columns, load)
-        affected = self._sessions_near(new)
-        alone = new.selectExpr("entity_id", "event_time", "event_time", "1L")
-        chained = self._chain(self.sessions.read(affected).union(alone))
-        self.sessions.replace(affected, chained, load)
+        alone = new.selectExpr("entity_id AS id", "event_time", "event_time", "1L")
+        in_reach = self.sessions.near(new, F.unix_seconds("event_time")).drop("weight")
+        affected = in_reach.join(alone.select("id").distinct(), "id", "left_semi")
+        chained = self._chain(affected.union(alone)).selectExpr(*affected.columns, "1L AS weight")
+        self.sessions.append(chained.union(affected.selectExpr("*", "-1L")), load)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
-
-    def _sessions_near(self, reports: DataFrame) -> set[str]:
-        days = reports.agg(F.collect_set(period_no("event_time", DAY))).first()[0]
-        spans = {name: [int(end) for end in name.split("_")] for name in self.sessions.partitions}
-        return {name for name, (a, b) in spans.items() if any(a <= day <= b for day in days)}
+        return self.sessions.read().drop("weight")
 
     def _chain(self, sessions: DataFrame) -> DataFrame:
         """Merge sessions that overlap or lie within the gap of each other.

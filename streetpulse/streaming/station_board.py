@@ -6,43 +6,47 @@ from pyspark.sql import functions as F
 from streetpulse.feeds import STATIONS
 from streetpulse.functions.points import MAP_CELL_DEGREES, map_cell
 from streetpulse.operators.ranking import latest
-from streetpulse.sinks.versioned_table import bucket_of
+from streetpulse.sinks.change_table import key_place, newest_version
 from streetpulse.sources.subscriptions import message_stream
 from streetpulse.streaming.job import StreamJob
-
-_BUCKETS = 4
+from streetpulse.workspace import cached
 
 _BOARD_SCHEMA = """
     id string, event_time timestamp, message_id bigint, name string, status string,
     free_bikes bigint, empty_slots bigint, publish_time timestamp, lat double, lon double
 """
+
+# Beside each sum stands the number of stations in it, which tells a sum of nothing from zero.
 _CELL_SCHEMA = """
-    cell_y bigint, cell_x bigint, stations bigint, free_bikes bigint, empty_slots bigint
+    cell_y bigint, cell_x bigint, stations bigint,
+    free_bikes decimal(38), free_bikes_known bigint, empty_slots decimal(38), empty_slots_known bigint
 """
+_MEASURES = ("free_bikes", "empty_slots")
 
 
 class StationBoard(StreamJob):
-    """Keeps one row per station. So does the streaming state, which thus needs no watermark."""
+    """Keeps each station's newest record. A batch appends its own newest, and reads nothing."""
 
     name = "stream_current_state"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        self.board = self.table("board", _BOARD_SCHEMA, bucket_of("id", _BUCKETS))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        records = STATIONS.locate(STATIONS.keyed_records(STATIONS.decode(stream)))
-        return _newest(records.withColumnRenamed("entity_id", "id").select(self.board.schema.names))
+        self.board = self.table("board", _BOARD_SCHEMA, key_place("id"), _newest)
 
     def process(self, batch: DataFrame, load: str) -> None:
-        self.board.merge(batch, _newest, load)
+        self.board.append(self.records(batch), load)
+
+    def records(self, batch: DataFrame) -> DataFrame:
+        """The batch's valid messages as rows of the board."""
+        records = STATIONS.locate(STATIONS.keyed_records(STATIONS.decode(batch)))
+        return records.withColumnRenamed("entity_id", "id").select(self.board.columns)
 
     def result(self) -> DataFrame:
         return self.board.read().drop("publish_time", "lat", "lon")
 
 
 class LiveGrid(StationBoard):
-    """Totals the board per map cell, so a station that moves takes its bikes along."""
+    """Totals the board per map cell. A station's old record leaves its cell as the new one enters."""
 
     name = "stream_live_grid"
 
@@ -54,20 +58,28 @@ class LiveGrid(StationBoard):
     ) -> None:
         super().__init__(spark, output_dir)
         self.cell = map_cell(cell_degrees)
-        self.cells = self.table("cells", _CELL_SCHEMA, bucket_of("cell_y", _BUCKETS))
+        self.cells = self.table("cells", _CELL_SCHEMA, F.col("cell_y"), _add_up)
 
     def process(self, batch: DataFrame, load: str) -> None:
-        super().process(batch, load)
-        placed = self.board.read().where("lat IS NOT NULL").withColumns(self.cell)
-        totals = placed.groupBy("cell_y", "cell_x").agg(
-            F.count("*").alias("stations"),
-            F.try_sum("free_bikes").alias("free_bikes"),
-            F.try_sum("empty_slots").alias("empty_slots"),
-        )
-        self.cells.replace(self.cells.partitions, totals, load)
+        with cached(_newest(self.records(batch))) as arrived:
+            before = self.board.near(arrived).join(arrived, "id", "left_semi")
+            after = _newest(before.union(arrived))
+            # Cells go first, since their changes follow from the board as it was.
+            self.cells.append(self._shares(before, -1).union(self._shares(after, 1)), load)
+            self.board.append(arrived, load)
 
     def result(self) -> DataFrame:
-        return self.cells.read()
+        sums = (f"if({name}_known > 0, try_cast({name} AS bigint), NULL) AS {name}" for name in _MEASURES)
+        return self.cells.read().selectExpr("cell_y", "cell_x", "stations", *sums)
+
+    def _shares(self, stations: DataFrame, sign: int) -> DataFrame:
+        return stations.where("lat IS NOT NULL").withColumns(self.cell).selectExpr(
+            "cell_y",
+            "cell_x",
+            f"{sign} AS stations",
+            *(f"{sign} * cast(nvl({name}, 0) AS decimal(20)) AS {name}" for name in _MEASURES),
+            *(f"nvl2({name}, {sign}, 0) AS {name}_known" for name in _MEASURES),
+        )
 
 
 def stream_current_state(
@@ -84,5 +96,13 @@ def stream_live_grid(
     return LiveGrid(spark, output_dir).drain(message_stream(spark, data_dir, STATIONS))
 
 
+def _add_up(shares: DataFrame) -> DataFrame:
+    """Sum the shares of each cell. A cell in which everything cancels out is gone."""
+    figures = shares.drop("cell_y", "cell_x", "version").columns
+    sums = (F.sum(name).alias(name) for name in figures)
+    totals = shares.groupBy("cell_y", "cell_x").agg(*sums, newest_version())
+    return totals.where(" OR ".join(f"{name} != 0" for name in figures))
+
+
 def _newest(records: DataFrame) -> DataFrame:
     return latest(records, ["id"], STATIONS.recency)

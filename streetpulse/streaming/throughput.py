@@ -3,11 +3,11 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streetpulse.feeds import FEEDS
-from streetpulse.functions.times import DAY, HOUR, utc_day
-from streetpulse.operators.ranking import latest
-from streetpulse.operators.rollups import window_summary
+from streetpulse.functions.times import HOUR, truncated
+from streetpulse.sinks.change_table import newest_version
 from streetpulse.sources.subscriptions import combined, message_stream
 from streetpulse.streaming.job import StreamJob
 
@@ -20,39 +20,29 @@ _SCHEMA = """
 class FeedThroughput(StreamJob):
     """Deliveries and bytes per feed and window of publish time, over a ``combined`` stream.
 
-    The broker's clock can be trusted, so a watermark bounds this job's state: a delivery more
-    than ``lateness`` behind the newest one of an earlier batch is not counted. A window is one
-    small row, so the default is generous enough for one feed's backlog to trail the others.
+    Each batch adds its own totals to the stored windows, once. There is no watermark, so every
+    delivery counts, however far one feed runs ahead of another.
     """
 
     name = "stream_feed_throughput"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str | None = None,
-        width: timedelta = HOUR / 4,
-        lateness: timedelta = 30 * DAY,
+        self, spark: SparkSession, output_dir: str | None = None, width: timedelta = HOUR / 4
     ) -> None:
         super().__init__(spark, output_dir)
         self.width = width
-        self.lateness = lateness
-        self.windows = self.table("windows", _SCHEMA, utc_day("window_start"))
+        self.windows = self.table("windows", _SCHEMA, F.unix_seconds("window_start"), _add_up)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        sizes = stream.selectExpr(
-            "feed", "publish_time AS event_time", "coalesce(octet_length(payload), 0L) AS value"
-        )
-        return window_summary(sizes, ["feed"], self.width, self.lateness).selectExpr(
+    def process(self, batch: DataFrame, load: str) -> None:
+        size = F.zeroifnull(F.octet_length("payload"))
+        deliveries = batch.select(
             "feed",
-            "window_start",
-            "observations AS deliveries",
-            "sum_value AS payload_bytes",
-            "max_value AS largest_payload",
+            truncated("publish_time", self.width).alias("window_start"),
+            F.lit(1).alias("deliveries"),
+            size.alias("payload_bytes"),
+            size.alias("largest_payload"),
         )
-
-    def process(self, batch: DataFrame, load: str) -> None:
-        self.windows.merge(batch, _fullest, load)
+        self.windows.append(deliveries, load)
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -66,6 +56,10 @@ def stream_feed_throughput(
     return FeedThroughput(spark, output_dir).drain(combined(streams))
 
 
-def _fullest(windows: DataFrame) -> DataFrame:
-    """Update mode sends a window's running totals, so its newest version is the largest."""
-    return latest(windows, ["feed", "window_start"], ["deliveries"])
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("feed", "window_start").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.sum("payload_bytes").alias("payload_bytes"),
+        F.max("largest_payload").alias("largest_payload"),
+        newest_version(),
+    )

@@ -1,19 +1,20 @@
 """Windowed summaries that stay exact under late, repeated and corrected messages.
 
 A watermark would drop what arrives behind it, and one clock that is wrong by a year would move it
-past everything. These jobs remember readings in tables divided by day instead, and a batch reads
-and writes only the days that it has messages for.
+past everything. These jobs remember readings in tables instead. A batch looks up only the
+instants that it brings, and appends what it adds to each window.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streetpulse.feeds import INTENSITY, STATIONS
-from streetpulse.functions.times import HOUR, truncated, utc_day
+from streetpulse.functions.times import HOUR, shifted, truncated
 from streetpulse.operators.rollups import time_window, window_summary
 from streetpulse.sinks.append_table import AppendTable
+from streetpulse.sinks.change_table import newest_version
 from streetpulse.sources.history import last_published
 from streetpulse.sources.subscriptions import message_stream
 from streetpulse.streaming.job import StreamJob
@@ -24,9 +25,10 @@ _COUNTER_READING_SCHEMA = """
     entity_id string, event_time timestamp, publish_time timestamp, message_id bigint, value double
 """
 _COUNTER_WINDOW_SCHEMA = """
-    punto_medida string, window_start timestamp, readings bigint,
-    min_value double, max_value double, mean_value double
+    entity_id string, window_start timestamp, observations bigint,
+    min_value double, max_value double, sum_value double, is_whole boolean
 """
+_READING, _WINDOW = ["entity_id", "event_time"], ["entity_id", "window_start"]
 _STATION_READING_SCHEMA = "entity_id string, event_time timestamp, free_bikes bigint"
 _STATION_WINDOW_SCHEMA = """
     id string, window_start timestamp, readings bigint,
@@ -37,8 +39,8 @@ _STATION_WINDOW_SCHEMA = """
 class CounterWindows(StreamJob):
     """Tumbling windows of the counter readings that were published on time.
 
-    A correction replaces its reading, which a running minimum could not undo, so the windows of
-    the days that a batch touches are computed again from the stored readings.
+    A first-seen reading is added to its window. A correction replaces a reading, which a running
+    minimum could not undo, so its window alone is computed again from the stored readings.
     """
 
     name = "stream_time_rollup"
@@ -53,9 +55,9 @@ class CounterWindows(StreamJob):
         super().__init__(spark, output_dir)
         self.width = width
         self.max_delay = max_delay
-        window_day = utc_day(truncated("event_time", width))
-        self.readings = self.table("readings", _COUNTER_READING_SCHEMA, window_day)
-        self.windows = self.table("windows", _COUNTER_WINDOW_SCHEMA, utc_day("window_start"))
+        instant, start = F.unix_seconds("event_time"), F.unix_seconds("window_start")
+        self.readings = self.table("readings", _COUNTER_READING_SCHEMA, instant, last_published)
+        self.windows = self.table("windows", _COUNTER_WINDOW_SCHEMA, start, _combine_counter_windows)
         self.not_on_time = AppendTable(
             spark, f"{self.output_dir}/{self.name}/not_on_time", _COUNTER_READING_SCHEMA
         )
@@ -63,15 +65,37 @@ class CounterWindows(StreamJob):
     def process(self, batch: DataFrame, load: str) -> None:
         records = INTENSITY.keyed_records(INTENSITY.decode(batch))
         on_time = is_on_time(self.max_delay)
-        with cached(records.select(self.readings.schema.names)) as readings:
+        with cached(records.select(self.readings.columns)) as readings:
             self.not_on_time.append(readings.where(~on_time), load)
-            days = self.readings.merge(readings.where(on_time), last_published, load)
-        windows = window_summary(self.readings.read(days), ["entity_id"], self.width)
-        names = {"entity_id": "punto_medida", "observations": "readings"}
-        self.windows.replace(days, windows.withColumnsRenamed(names), load)
+            # Windows go first, since their changes follow from the readings stored before.
+            if not self.windows.holds(load):
+                self._update_windows(last_published(readings.where(on_time)), load)
+            self.readings.append(readings.where(on_time), load)
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        return self.windows.read().selectExpr(
+            "entity_id AS punto_medida",
+            "window_start",
+            "observations AS readings",
+            "min_value",
+            "max_value",
+            "sum_value / observations AS mean_value",
+        )
+
+    def _update_windows(self, arrived: DataFrame, load: str) -> None:
+        start = truncated("event_time", self.width).alias("window_start")
+        known = self.readings.near(arrived).select(*_READING, F.col("value").alias("known"))
+        with cached(arrived.join(known, _READING, "left").select("*", start)) as compared:
+            corrected = compared.where("value != known").select(_WINDOW)
+            reach = tuple(map(F.unix_seconds, ("window_start", shifted("window_start", self.width))))
+            stored = self.readings.near(corrected, reach).select("*", start)
+            redone = stored.unionByName(compared.drop("known")).join(corrected, _WINDOW, "left_semi")
+            added = compared.where("known IS NULL").join(corrected, _WINDOW, "left_anti")
+            whole, part = (
+                window_summary(rows, ["entity_id"], self.width).withColumn("is_whole", F.lit(flag))
+                for rows, flag in ((last_published(redone), True), (added, False))
+            )
+            self.windows.append(whole.union(part), load)
 
 
 class SlidingAvailability(StreamJob):
@@ -88,11 +112,12 @@ class SlidingAvailability(StreamJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self.window = time_window(width, slide)
-        self.readings = self.table("readings", _STATION_READING_SCHEMA, utc_day("event_time"))
-        self.windows = self.table("windows", _STATION_WINDOW_SCHEMA, utc_day("window_start"))
+        instant, start = F.unix_seconds("event_time"), F.unix_seconds("window_start")
+        self.readings = self.table("readings", _STATION_READING_SCHEMA, instant)
+        self.windows = self.table("windows", _STATION_WINDOW_SCHEMA, start, _combine_station_windows)
 
     def process(self, batch: DataFrame, load: str) -> None:
-        columns = self.readings.schema.names
+        columns = self.readings.columns
         records = STATIONS.keyed_records(STATIONS.decode(batch)).where("free_bikes IS NOT NULL")
         new = self.readings.add_new(records.select(columns).distinct(), columns, load)
         parts = new.select("*", self.window).selectExpr(
@@ -103,7 +128,7 @@ class SlidingAvailability(StreamJob):
             "free_bikes AS max_bikes",
             "double(free_bikes) AS total_bikes",
         )
-        self.windows.merge(parts, _combine_windows, load)
+        self.windows.append(parts, load)
 
     def result(self) -> DataFrame:
         return self.windows.read().selectExpr(
@@ -125,10 +150,25 @@ def stream_sliding_availability(
     return SlidingAvailability(spark, output_dir).drain(message_stream(spark, data_dir, STATIONS))
 
 
-def _combine_windows(parts: DataFrame) -> DataFrame:
+def _combine_counter_windows(parts: DataFrame) -> DataFrame:
+    """Add up a window's parts, from the last one on that stands for the whole of it."""
+    whole = F.max(F.when(F.col("is_whole"), F.col("version"))).over(Window.partitionBy(_WINDOW))
+    in_force = parts.withColumn("since", F.zeroifnull(whole)).where("version >= since")
+    return in_force.groupBy(_WINDOW).agg(
+        F.sum("observations").alias("observations"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.sum("sum_value").alias("sum_value"),
+        F.bool_or("is_whole").alias("is_whole"),
+        newest_version(),
+    )
+
+
+def _combine_station_windows(parts: DataFrame) -> DataFrame:
     return parts.groupBy("id", "window_start").agg(
         F.sum("readings").alias("readings"),
         F.min("min_bikes").alias("min_bikes"),
         F.max("max_bikes").alias("max_bikes"),
         F.sum("total_bikes").alias("total_bikes"),
+        newest_version(),
     )

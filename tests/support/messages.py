@@ -1,4 +1,4 @@
-"""Builders for payloads and input tables. All names and places are made up for the tests."""
+"""Builders for payloads and input tables. Names are made up for the tests; positions are real."""
 
 import json
 import shutil

@@ -2,22 +2,31 @@
 
 import json
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from streetpulse.feeds import PARKING, STATIONS, TRAFFIC, Conversion, Feed
+from streetpulse.feeds import LANES, PARKING, STATIONS, TRAFFIC, Conversion, Feed
 from streetpulse.functions.numbers import decimal
 from streetpulse.operators.rollups import window_summary
 from streetpulse.sinks.append_table import AppendTable
 from streetpulse.sinks.console import TallyingTap
-from streetpulse.sources.subscriptions import Subscription, broker_messages, snapshot_stream
+from streetpulse.sources.subscriptions import (
+    Subscription,
+    broker_messages,
+    combined,
+    snapshot_stream,
+)
 from streetpulse.streaming.alerts import CongestionAlerts
+from streetpulse.streaming.connectors import run_from_connector
+from streetpulse.streaming.drills import migration_drill, restart_drill
 from streetpulse.streaming.feed_jobs import FeedJob
 from streetpulse.streaming.ingestion import SnapshotSplitter
 from streetpulse.streaming.job import JobsFailed, run_together
 from streetpulse.streaming.sessions import EmptySessions
-from streetpulse.streaming.station_board import LiveGrid
+from streetpulse.streaming.station_board import LiveGrid, StationBoard
+from streetpulse.streaming.throughput import FeedThroughput
 from streetpulse.streaming.windows import CounterWindows
 from tests.support.failures import fail_commits
 from tests.support.messages import (
@@ -154,6 +163,79 @@ def test_split_responses_reach_the_feed_and_unusable_ones_are_kept(spark, tmp_pa
     assert tuples_of(indexed.select("id", "plazas")) == [("31", 8.0)]
 
 
+def test_elements_keep_their_numbers_and_ids_and_forged_endings_are_set_aside(spark, tmp_path):
+    elements = [
+        '{"a": 1e999, "b": [0.1234567890123456789012, -2E-400 ,12345678901234567890123], "c": 1.5}',
+        '{"a": "1e999, \\" 1e5,", "1e5": {"b": 1e5}}',
+    ]
+    whole = f"[{', '.join(elements)}, 1e5]"
+    # These bodies are damaged on purpose.
+    forged = ['[{"a":1}],"k":1', '[{"a":1}],"k":[]', '[{"a":1}]}}', '[],"value":[{}]', "[{1e5: 1}]", '[{"a":01e5}]']
+    bodies = [(1, whole), (1 + 2**40, whole), (-1, whole), *enumerate(forged, 10)]
+    rows = [(number, "traffic", NOON, 200, body) for number, body in bodies]
+    splitter = SnapshotSplitter(spark)
+    split = splitter.drain(snapshot_stream(spark, write_tables(tmp_path, api_snapshots=rows)))
+
+    found = [payload for _, _, payload in tuples_of(split.select("snapshot_id", "element_no", "payload"))]
+    ours, theirs = ([json.loads(text, parse_float=Decimal) for text in of] for of in (found, elements * 3))
+    assert ours == theirs
+    assert splitter.messages[TRAFFIC].read().select("message_id").distinct().count() == 6
+    assert tuples_of(splitter.unusable.read().select("reason")) == [("bad_body",)] * len(forged)
+
+
+def test_a_line_with_a_forged_ending_is_bad_geometry(spark, inbox):
+    job = FeedJob(spark, TRAFFIC)
+    tails = [',"k":1', ',"k":[]', "}}"]
+    job.drain(inbox.send(*((NOON, traffic(coordinates=f"[[700000,4000000]]{tail}")) for tail in tails)))
+    assert tuples_of(job.quarantine.read().select("reason")) == [("bad_geometry",)] * 3
+
+
+def test_a_later_line_of_a_text_file_corrects_an_earlier_one(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 30_000)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    pairs = [station(id=f"near{n}", free_bikes=bikes) for n in range(100) for bikes in (1, 2)]
+    apart = [station(id=f"far{n}", free_bikes=bikes) for bikes in (1, 2) for n in range(100)]
+    (tmp_path / "lines").write_text("\n".join(pairs + apart))
+    board = StationBoard(spark).drain(Subscription(str(tmp_path), "text").messages(spark))
+    assert tuples_of(board.select("free_bikes")) == [(2,)] * 200
+
+
+def test_a_source_without_files_is_read_through_a_column_mapping(spark, tmp_path):
+    columns = {"message_id": "value", "publish_time": "timestamp", "payload": f"if(value % 3 = 0, '{rack()}', '')"}
+    connector = Subscription("", "rate-micro-batch", {"rowsPerBatch": "3"}, columns)
+    outcomes = run_from_connector(spark, PARKING, connector, str(tmp_path))
+    epoch = datetime(1970, 1, 1)
+    assert tuples_of(outcomes.select("message_id", "publish_time", "outcome", "id")) == [
+        (0, epoch, "indexed", "31"),
+        (1, epoch, "bad_json", None),
+        (2, epoch, "bad_json", None),
+    ]
+    with pytest.raises(ValueError, match="paylod"):
+        Subscription("", "rate", columns={"paylod": "value"}).messages(spark)
+
+
+def test_the_restart_drill_stores_each_delivery_once(spark, inbox):
+    stream = inbox.send((NOON, station()), (NOON, "junk"))
+    stored = restart_drill(STATIONS, stream, lambda: inbox.send((NOON, station()), (NOON, "junk")))
+    assert tuples_of(stored) == [(0, 1, 1, 0), (1, 1, 0, 1), (2, 2, 1, 0), (3, 2, 0, 1)]
+
+
+def test_a_migrated_feed_keeps_its_documents_and_its_progress(spark, inbox, tmp_path):
+    stream, output = inbox.send((NOON, station())), tmp_path / "out"
+    stored = migration_drill(STATIONS, stream, "old", "new", lambda: inbox.send((NOON, station())), str(output))
+    assert tuples_of(stored.select("index_name", "message_id")) == [("new", 0), ("new", 1), ("old", 0)]
+    assert not (output / "indexes" / STATIONS.index).exists()
+
+
+def test_throughput_counts_a_feed_that_trails_another_by_weeks(spark, inbox, tmp_path):
+    job, ahead = FeedThroughput(spark), Inbox(spark, tmp_path / "ahead")
+    stream = combined({STATIONS: inbox.stream, LANES: ahead.send((NOON + timedelta(days=40), "{}"))})
+    for _ in range(2):
+        job.drain(stream)
+        inbox.send(*[(NOON, "x")] * 50)
+    assert tuples_of(job.drain(stream).drop("window_start")) == [("lanes", 1, 2, 2), ("stations", 100, 100, 1)]
+
+
 def test_alerts_span_days_and_silences_and_follow_corrections(spark, inbox, tmp_path):
     def report(*states):
         stream = inbox.send(*((at, traffic(modified=iso(at), estado=code)) for at, code in states))

@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from streetpulse.sinks import versioned_table
 from streetpulse.sinks.append_table import AppendTable
 from streetpulse.sinks.versioned_table import VersionedTable, read_table, refresh_table
 from tests.support.failures import fail_commits
@@ -82,16 +81,18 @@ def test_an_interrupted_change_leaves_the_previous_table(rows, open_table, monke
     assert tuples_of(reader.read()) == [("a", 2, 2)]
 
 
-def test_add_new_reports_the_same_rows_for_a_repeated_load(rows, open_table, monkeypatch):
-    monkeypatch.setattr(versioned_table, "_MAX_FOLDERS", 2)
-    for last in range(4):
-        offered = rows(*(("a", key, last) for key in range(last + 1)))
-        for _ in range(2):
-            added = open_table().add_new(offered, ["day", "key"], f"load-{last}")
-            assert tuples_of(added) == [("a", last, last)]
-    stored = open_table().read()
-    assert tuples_of(stored) == [("a", key, key) for key in range(4)]
-    assert len(stored.inputFiles()) <= 2
+def test_an_interrupted_copy_can_be_repeated(spark, rows, tmp_path, monkeypatch):
+    old, new = (AppendTable(spark, str(tmp_path / name), SCHEMA) for name in ("old", "new"))
+    for load, keys in (("1", [1, 1]), ("empty", []), ("3", [3])):
+        old.append(rows(*(("a", key, None) for key in keys)), load)
+    new.append(rows(("b", 0, 0)), "own")
+    fail_commits(monkeypatch, 2)
+    with pytest.raises(OSError):
+        new.copy_from(old)
+    for _ in range(2):
+        new.copy_from(old)
+        assert tuples_of(new.read()) == [*tuples_of(old.read()), ("b", 0, 0)]
+    assert new.loads() == ["1", "3", "empty", "own"]
 
 
 def test_a_refresh_replaces_everything_and_needs_only_a_path_to_read(spark, rows, tmp_path):
