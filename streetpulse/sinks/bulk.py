@@ -11,13 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.sinks.append_table import AppendTable
-from streetpulse.sinks.transports import Outcome, Send, Transport
+from streetpulse.sinks.transports import PASSING_STATUSES, Outcome, Send, Transport
 
 REFUSAL_SCHEMA = "index string, document string, status bigint, error string"
 
-# HTTP statuses after which the same document may succeed: timeouts, overload and outages.
-_PASSING_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
-
 _REFUSAL_ARROW = pa.schema(
     {"index": pa.string(), "document": pa.string(), "status": pa.int64(), "error": pa.string()}
 )
@@ -29,8 +26,9 @@ class BulkPolicy:
 
     max_documents: int = 1_000
     max_bytes: int = 5 * 2**20
-    attempts: int = 5
-    first_pause_seconds: float = 0.5
+    attempts: int = 12
+    first_pause_seconds: float = 0.25
+    longest_pause_seconds: float = 30.0
 
     def requests(self, documents: Iterable[bytes]) -> Iterator[list[bytes]]:
         """Cut documents into requests. One that exceeds ``max_bytes`` by itself goes alone."""
@@ -48,7 +46,8 @@ class BulkPolicy:
     def deliver(self, send: Send, documents: list[bytes]) -> Iterator[tuple[bytes, Outcome]]:
         """Send a request, resend what failed in passing, and yield what failed for good.
 
-        An index that stays unreachable fails the task, since no document is at fault.
+        An index that stays unreachable or overloaded fails the task, since no document is at
+        fault. The load then stays incomplete and is sent again.
         """
         for attempt in range(1, self.attempts + 1):
             is_last = attempt == self.attempts
@@ -60,13 +59,16 @@ class BulkPolicy:
             else:
                 documents = []
                 for document, outcome in answered:
-                    if outcome.status in _PASSING_STATUSES and not is_last:
+                    if outcome.status in PASSING_STATUSES:
                         documents.append(document)
                     elif outcome.status >= 300:
                         yield document, outcome
                 if not documents:
                     return
-            time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+                if is_last:
+                    raise TimeoutError(f"the index is still too busy for {len(documents)} documents")
+            pause = self.first_pause_seconds * 2 ** (attempt - 1)
+            time.sleep(min(pause, self.longest_pause_seconds))
 
 
 @dataclass(frozen=True)

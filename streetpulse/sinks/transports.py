@@ -15,6 +15,9 @@ from urllib.parse import quote
 
 from pyarrow import fs
 
+# HTTP statuses after which the same request may succeed: timeouts, overload and outages.
+PASSING_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
+
 
 class Outcome(NamedTuple):
     """What the index did with one document, as an HTTP status."""
@@ -65,6 +68,7 @@ class HttpTransport:
 
     By default the cluster assigns the document ids, so a repeated task delivers its documents
     again. With ``ids_from_content`` a document's id is its hash, and the index keeps it once.
+    A request that the cluster finds too large is sent in halves.
     """
 
     url: str
@@ -82,16 +86,30 @@ class HttpTransport:
         return b'{"index":{"_id":"%s"}}' % hashlib.sha256(document).hexdigest().encode()
 
     def _send(self, address: str, documents: list[bytes]) -> list[Outcome]:
-        body = b"".join(b"%s\n%s\n" % (self._action(document), document) for document in documents)
-        headers = {"Content-Type": "application/x-ndjson", **self.headers}
-        request = urllib.request.Request(address, body, headers)
         try:
-            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-                items = [item["index"] for item in json.load(response)["items"]]
+            return self._post(address, documents)
         except urllib.error.HTTPError as refusal:
-            if refusal.code == HTTPStatus.TOO_MANY_REQUESTS or refusal.code >= 500:
+            if refusal.code in PASSING_STATUSES or refusal.code >= 500:
                 raise
-            raise RuntimeError(f"{address} refused the whole request: {refusal}") from refusal
+            if refusal.code != HTTPStatus.REQUEST_ENTITY_TOO_LARGE:
+                raise RuntimeError(f"{address} refused the whole request: {refusal}") from refusal
+            if len(documents) == 1:
+                return [Outcome(refusal.code, str(refusal))]
+        outcomes, middle = [], len(documents) // 2
+        for half in (documents[:middle], documents[middle:]):
+            try:
+                outcomes += self._send(address, half)
+            except OSError as outage:
+                # Only this half may be repeated, as the other can have arrived.
+                outcomes += [Outcome(HTTPStatus.SERVICE_UNAVAILABLE, str(outage))] * len(half)
+        return outcomes
+
+    def _post(self, address: str, documents: list[bytes]) -> list[Outcome]:
+        body = b"".join(b"%s\n%s\n" % (self._action(document), document) for document in documents)
+        headers = {"Content-Type": "application/x-ndjson", **self.headers}
+        request = urllib.request.Request(address, body, headers)
+        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+            items = [item["index"] for item in json.load(response)["items"]]
         return [
             Outcome(item["status"], json.dumps(item["error"]) if "error" in item else None)
             for item in items

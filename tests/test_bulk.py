@@ -24,17 +24,45 @@ def test_requests_are_bounded_by_count_and_bytes():
 
 
 def test_only_passing_failures_are_sent_again():
-    answers = {b"fine": [201], b"busy once": [429, 201], b"always busy": [503] * 3, b"wrong": [400]}
+    answers = {b"fine": [201], b"busy once": [429, 201], b"wrong": [400]}
     documents = list(answers)
 
     def send(request):
         return [Outcome(answers[document].pop(0)) for document in request]
 
     failed = {document: outcome.status for document, outcome in IMPATIENT.deliver(send, documents)}
-    assert failed == {b"wrong": 400, b"always busy": 503}
+    assert failed == {b"wrong": 400}
     assert not any(answers.values())
 
 
+def test_overload_is_waited_out_or_fails_the_task_but_never_loses_a_document():
+    answers = [429] * 6 + [201]
+    patient = BulkPolicy(first_pause_seconds=0)
+    assert list(patient.deliver(lambda request: [Outcome(answers.pop(0))], [b"{}"])) == []
+    assert not answers
+    with pytest.raises(TimeoutError):
+        list(IMPATIENT.deliver(lambda request: [Outcome(503)], [b"{}"]))
+
+
+def test_a_request_that_is_too_large_is_halved_and_nothing_arrives_twice(monkeypatch):
+    stored, outages = [], [b"3"]
+
+    def answer(request, timeout):
+        documents = request.data.splitlines()[1::2]
+        if sum(map(len, documents)) > 2:
+            raise urllib.error.HTTPError(request.full_url, 413, "too large", {}, None)
+        if outages and outages[0] in documents:
+            raise ConnectionError(outages.pop())
+        stored.extend(documents)
+        return io.BytesIO(json.dumps({"items": [{"index": {"status": 201}}] * len(documents)}).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    with HttpTransport("https://search.example").connect("roads", "task") as send:
+        refused = list(IMPATIENT.deliver(send, [b"1", b"2", b"huge", b"3", b"4"]))
+    assert [(document, outcome.status) for document, outcome in refused] == [(b"huge", 413)]
+    assert stored == [b"1", b"2", b"3", b"4"]
+
+
 @pytest.mark.parametrize("outages", [2, 3])
 def test_an_unreachable_index_is_retried_and_then_fails_the_task(outages):
     calls = []
@@ -90,7 +118,9 @@ def test_http_transport_speaks_the_bulk_protocol(monkeypatch):
     assert ids[0] == ids[2] != ids[1]
 
 
-@pytest.mark.parametrize(("status", "error"), [(503, OSError), (429, OSError), (403, RuntimeError)])
+@pytest.mark.parametrize(
+    ("status", "error"), [(503, OSError), (429, OSError), (408, OSError), (403, RuntimeError)]
+)
 def test_only_passing_http_errors_can_be_retried(monkeypatch, status, error):
     def refuse(request, timeout):
         raise urllib.error.HTTPError(request.full_url, status, "refused", {}, None)
