@@ -10,6 +10,8 @@ from streetpulse.sinks.indexes import search_index
 from streetpulse.sinks.transports import FolderTransport
 from streetpulse.sinks.versioned_table import refresh_table
 from streetpulse.sources.history import decoded
+from streetpulse.sources.increments import Increments
+from streetpulse.sources.tables import read_messages
 from streetpulse.workspace import new_folder
 
 
@@ -62,12 +64,10 @@ def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return table.read({"rejected"}).select("feed", "message_id", "payload", "reason")
 
 
-def document_sink(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, load: str = "history"
-) -> DataFrame:
+def document_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bulk-load every feed's documents into a folder index, and profile the fields found there.
 
-    A feed whose ``load`` is complete is skipped, so give further data a name of its own.
+    Run again with the same ``output_dir``, it sends exactly the rows that have been added since.
     """
     output = Folder(spark, output_dir or new_folder(spark, "documents"))
     transport = FolderTransport(f"{output.uri}/documents")
@@ -75,7 +75,10 @@ def document_sink(
     def index(feed: MapFeed) -> DataFrame:
         output.make(f"documents/{feed.index}")
         sink = search_index(spark, output.path, feed, transport)
-        sink.append(feed.documents(decoded(spark, data_dir, feed)), load)
+        increments = Increments(spark, output / f"increments/{feed.index}")
+        messages = read_messages(spark, data_dir, feed)
+        for load, rows in increments.pending(messages, finished=sink.refusals.loads()):
+            sink.append(feed.documents(feed.decode(rows)), load)
         stored = spark.read.text(output / f"documents/{feed.index}")
         return stored.withColumn("feed", F.lit(feed.name))
 

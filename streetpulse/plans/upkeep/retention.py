@@ -6,59 +6,102 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.feeds import INTENSITY
+from streetpulse.feeds.base import PUBLISH_ORDER
 from streetpulse.functions.times import DAY, truncated, utc_day
+from streetpulse.operators.ranking import latest
+from streetpulse.operators.skew import Groups
 from streetpulse.sinks.versioned_table import VersionedTable
 from streetpulse.sources.history import observations
 from streetpulse.sources.tables import publish_span
-from streetpulse.workspace import new_folder
+from streetpulse.workspace import cached, new_folder
 
 _SCHEMA = """
     punto_medida string, period_start timestamp, tier string, observations bigint,
-    min_value double, max_value double, mean_value double
+    min_value double, max_value double, mean_value double,
+    checksum bigint, publish_time timestamp, message_id bigint, instants array<timestamp>
 """
+_KEY = ["punto_medida", "period_start"]
+_IS_RAW = "tier = 'raw'"
 
 
 class CounterHistory:
-    """The stored history, in which a row is a ``raw`` reading or a counter's ``daily`` summary."""
+    """The stored history, in which a row is a ``raw`` reading or a counter's ``daily`` summary.
+
+    A summary keeps the ``instants`` behind it, so that a reading sent again is never counted
+    twice, and a ``checksum`` of their values. A very busy day is summarised in several rows.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         path = f"{output_dir}/counter_history"
         self.table = VersionedTable(spark, path, _SCHEMA, utc_day("period_start"))
 
+    def read(self) -> DataFrame:
+        """One row per raw reading, and per counter and summarised day."""
+        rows = self.table.read()
+        days = rows.where(f"NOT {_IS_RAW}").groupBy(*_KEY, "tier").agg(*_figures())
+        return days.union(rows.where(_IS_RAW).select(days.columns))
+
     def add(self, observed: DataFrame) -> None:
-        """Add counter observations that the history does not have yet."""
+        """Take in the new and the corrected ones of the counter observations.
+
+        A summary no longer knows its single values, so it follows a correction only if all of its
+        readings are offered again. Only the days that change are rewritten.
+        """
         readings = observed.selectExpr(
             "entity_id AS punto_medida",
             "event_time AS period_start",
             "'raw' AS tier",
             "1L AS observations",
             *(f"intensidad AS {figure}_value" for figure in ("min", "max", "mean")),
+            "xxhash64(entity_id, event_time, intensidad) AS checksum",
+            *PUBLISH_ORDER,
+            "cast(NULL AS array<timestamp>) AS instants",
         )
-        self.table.replace((), readings)
+        if not self.table.partitions:
+            self.table.replace((), readings)
+            return
+        with cached(readings):
+            stored = self.table.read(self.table.partitions_of(readings))
+            folded = stored.selectExpr(
+                "punto_medida", "explode(instants) AS period_start", "checksum AS summary"
+            )
+            outdated = _outdated_summaries(folded, readings)
+            settled = folded.join(outdated, F.expr("summary = checksum"), "left_anti")
+            news = readings.join(settled, _KEY, "left_anti")
+            news = news.join(stored.where(_IS_RAW), [*_KEY, *PUBLISH_ORDER], "left_anti")
+            if days := self.table.partitions_of(news):
+                rows = self.table.read(days)
+                kept = rows.where(f"NOT {_IS_RAW}").join(outdated, "checksum", "left_anti")
+                raw = latest(rows.where(_IS_RAW).unionByName(news), _KEY, PUBLISH_ORDER)
+                self.table.replace(days, raw.unionByName(kept))
 
     def expire(self, cutoff: Column) -> None:
-        """Fold the readings before ``cutoff`` into their day's summary.
+        """Fold the readings before ``cutoff`` into summaries of their day.
 
         Readings go and summaries come in one commit, so an interrupted run loses nothing. Only
         days that still have such readings are rewritten.
         """
-        is_old = F.col("period_start") < cutoff
-        days = self.table.partitions_of(self.table.read().where("tier = 'raw'").where(is_old))
+        is_expired = F.expr(_IS_RAW) & (F.col("period_start") < cutoff)
+        days = self.table.partitions_of(self.table.read().where(is_expired))
         if not days:
             return
         rows = self.table.read(days)
+        expired = rows.where(is_expired).withColumns(
+            {"instant": F.col("period_start"), "period_start": truncated("period_start", DAY)}
+        )
         summaries = (
-            rows.where(is_old)
-            .groupBy("punto_medida", truncated("period_start", DAY).alias("period_start"))
+            Groups(expired, _KEY)
+            .with_shard(expired)
+            .groupBy(*_KEY, "shard")
             .agg(
                 F.lit("daily").alias("tier"),
-                F.sum("observations").alias("observations"),
-                F.min("min_value").alias("min_value"),
-                F.max("max_value").alias("max_value"),
-                F.expr("sum(mean_value * observations) / sum(observations)").alias("mean_value"),
+                *_figures(),
+                F.bit_xor("checksum").alias("checksum"),
+                F.sort_array(F.collect_list("instant")).alias("instants"),
             )
+            .drop("shard")
         )
-        self.table.replace(days, summaries.unionByName(rows.where(~is_old)))
+        self.table.replace(days, rows.where(~is_expired).unionByName(summaries, allowMissingColumns=True))
 
 
 def history_retention(
@@ -70,14 +113,29 @@ def history_retention(
 ) -> DataFrame:
     """Summarise the stored counter history before ``cutoff``, by default the latest day's start.
 
-    A history that does not exist yet is first filled from the message table.
+    Every run first brings the history up to date with the message table.
     """
     history = CounterHistory(spark, output_dir or new_folder(spark, "history"))
-    if not history.table.partitions:
-        history.add(observations(spark, data_dir, INTENSITY))
+    history.add(observations(spark, data_dir, INTENSITY))
     if cutoff is None:
         _, present = publish_span(spark, data_dir, INTENSITY)
         history.expire(truncated(present, DAY))
     else:
         history.expire(F.lit(cutoff))
-    return history.table.read()
+    return history.read()
+
+
+def _figures() -> list[Column]:
+    return [
+        F.sum("observations").alias("observations"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.expr("sum(mean_value * observations) / sum(observations)").alias("mean_value"),
+    ]
+
+
+def _outdated_summaries(folded: DataFrame, readings: DataFrame) -> DataFrame:
+    """The ``checksum`` of the summaries whose readings are all offered again, but not unchanged."""
+    compared = folded.join(readings, _KEY, "left").groupBy("summary")
+    differs = F.expr("count(checksum) = count(*) AND bit_xor(checksum) <> summary AS differs")
+    return compared.agg(differs).where("differs").selectExpr("summary AS checksum")

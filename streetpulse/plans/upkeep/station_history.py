@@ -1,5 +1,7 @@
 """A station history with one row per observation, so that corrections overwrite."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,11 +56,12 @@ def observation_upsert(
     """Upsert the station messages into the stored history, in equal stretches of publish time."""
     history = StationHistory(spark, output_dir or new_folder(spark, "history"))
     first, last = publish_span(spark, data_dir, STATIONS)
-    progress = micros_between(first, "publish_time") / (micros_between(first, last) + 1)
-    stretch = F.least(F.floor(progress * loads), F.lit(loads - 1))
-    messages = spread(read_messages(spark, data_dir, STATIONS))
-    for number in range(loads):
-        history.upsert(messages.where(stretch == number))
+    length = F.floor(micros_between(first, last) / loads) + 1
+    starts = [F.timestamp_micros(F.unix_micros(first) + n * length) for n in range(loads + 1)]
+    messages, published = read_messages(spark, data_dir, STATIONS), F.col("publish_time")
+    # The bounds fold into constants, so each load's filter reaches the Parquet scan.
+    for start, end in pairwise(starts):
+        history.upsert(spread(messages.where((published >= start) & (published < end))))
     return history.table.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streetpulse import plans
 from streetpulse.feeds import FEEDS, PARKING, STATIONS, TRAFFIC
-from streetpulse.functions.times import utc_day
+from streetpulse.functions.times import DAY, HOUR, utc_day
 from streetpulse.plans.upkeep.backfill import DocumentHistory
 from streetpulse.plans.upkeep.dead_letters import still_failing
 from streetpulse.plans.upkeep.inventories import RackInventory
@@ -20,6 +20,7 @@ from streetpulse.sources.archive import archive_messages
 from streetpulse.sources.history import keyed_records
 from streetpulse.sources.tables import read_messages
 from tests.support.failures import fail_commits
+from tests.support.messages import NOON, counter, iso, messages, rack, station, write_tables
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 
 
@@ -72,6 +73,50 @@ def test_retention_survives_a_failure_and_advances_in_steps(spark, awkward, tmp_
         assert_same_rows(retain(), awkward.rows("history_retention"))
 
 
+def test_retention_takes_new_readings_once_and_follows_corrections(spark, tmp_path):
+    def reading(number, hours, value):
+        payload = counter(modified=iso(NOON + hours * HOUR), intensidad=str(value))
+        return number, NOON + DAY, None, payload
+
+    def retain(*rows):
+        data = write_tables(tmp_path / "in", intensity_messages=rows)
+        return [row[2:] for row in tuples_of(plans.history_retention(spark, data, str(tmp_path)))]
+
+    first = [reading(1, 0, 10), reading(2, 24, 1)]
+    assert retain(*first) == [("daily", 1, 10, 10, 10), ("raw", 1, 1, 1, 1)]
+    grown = [*first, reading(3, 0, 20), reading(4, 1, 40), reading(5, 24, 2), reading(6, 25, 3)]
+    today = [("raw", 1, 2, 2, 2), ("raw", 1, 3, 3, 3)]
+    assert retain(*grown) == [("daily", 2, 20, 40, 30), *today]
+
+    table = CounterHistory(spark, str(tmp_path)).table
+    version = table.version
+    assert retain(*grown) == [("daily", 2, 20, 40, 30), *today] and table.version == version
+    assert retain(reading(7, 1, 40), reading(8, 2, 60)) == [("daily", 3, 20, 60, 40), *today]
+
+
+def test_the_document_sink_takes_exactly_the_new_rows(spark, tmp_path, monkeypatch):
+    def load(rows):
+        plans.document_sink(spark, write_tables(tmp_path / "in", parking_messages=rows), str(tmp_path))
+        stored = spark.read.json(f"{tmp_path}/documents/{PARKING.index}")
+        return "".join(name for (name,) in tuples_of(stored.select("id")))
+
+    a, b, c, d = messages(rack(id=name) for name in "abcd")
+    fail_commits(monkeypatch, *range(6, 11))
+    with pytest.raises(OSError):
+        load([a, b])
+    monkeypatch.undo()
+    assert load([a, b, b]) == "abb"
+    assert load([c, a, a, b, b, d, d]) == load([a, a, b, b, c, d, d]) == "aabbcdd"
+
+
+def test_each_upsert_load_filters_in_the_scan(spark, tmp_path, monkeypatch, capsys, configure):
+    configure("spark.sql.maxMetadataStringLength", 500)
+    monkeypatch.setattr(StationHistory, "upsert", lambda self, load: load.explain())
+    plans.observation_upsert(spark, write_tables(tmp_path, station_messages=messages([station()])))
+    plan = capsys.readouterr().out
+    assert plan.count("GreaterThanOrEqual(publish_time") == plan.count("LessThan(publish_time") == 3
+
+
 def test_a_second_replay_of_dead_letters_adds_nothing(spark, awkward, tmp_path):
     for _ in range(2):
         outcomes = rows_of(plans.dead_letter_replay(spark, awkward.data_dir, str(tmp_path)))
