@@ -17,6 +17,13 @@ from streetpulse.workspace import materialise
 
 _OBSERVATION = ["feed", "entity_id", "event_time"]
 
+# What a message of each timed feed reports, as opposed to what describes its entity.
+_REPORTED = {
+    "traffic": ["estado"],
+    "intensity": ["intensidad"],
+    "stations": ["free_bikes", "empty_slots", "status"],
+}
+
 
 def delivery_health(
     spark: SparkSession, data_dir: str, *, late_after: timedelta = 2 * HOUR
@@ -87,27 +94,35 @@ def reporting_gaps(
 
 
 def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and day, the observations sent again, those whose value changed, and how late.
+    """Per feed and day, the observations sent again, those that were corrected, and how late.
 
-    The slowest correction tells how long a figure on the dashboard may still change.
+    A message corrects an observation if it reports other figures or another status than the one
+    published before it, even if a third message undoes that. The slowest correction is timed from
+    the first message to the last change, and tells how long the dashboard may still change.
     """
-    reports = union_over(
-        spark,
-        TIMED_FEEDS,
-        lambda feed: keyed_records(spark, data_dir, feed).select(
-            *_OBSERVATION, F.struct(*PUBLISH_ORDER, "value").alias("message")
-        ),
-    )
-    observed = reports.groupBy(*_OBSERVATION).agg(
-        F.min("message").alias("original"), F.max("message").alias("final")
+
+    def reports_of(feed: MapFeed) -> DataFrame:
+        message = F.struct(*PUBLISH_ORDER, F.to_json(F.struct(*_REPORTED[feed.name])).alias("report"))
+        return keyed_records(spark, data_dir, feed).select(*_OBSERVATION, message.alias("message"))
+
+    reports = materialise(union_over(spark, TIMED_FEEDS, reports_of))
+    groups = Groups(reports, _OBSERVATION)
+    reports = groups.with_totals(reports, {"final": F.max("message")})
+    outdated = F.expr("max(if(message.report <> final.report, message, NULL))")
+    observed = (
+        groups.with_totals(reports, {"last_outdated": outdated})
+        .groupBy(*_OBSERVATION)
+        .agg(
+            F.expr("min(message.message_id) <> max(message.message_id) AS sent_again"),
+            F.expr("min(message.publish_time) AS first_sent"),
+            F.expr("min(if(message > last_outdated, message.publish_time, NULL)) AS settled"),
+        )
     )
-    is_corrected = F.expr("NOT original.value <=> final.value")
-    delay_s = micros_between("original.publish_time", "final.publish_time") / 1e6
     return observed.groupBy("feed", utc_day("event_time").alias("event_day")).agg(
         F.count("*").alias("observations"),
-        F.count_if(F.expr("original.message_id <> final.message_id")).alias("sent_again"),
-        F.count_if(is_corrected).alias("corrected"),
-        F.max(F.when(is_corrected, delay_s)).alias("slowest_correction_s"),
+        F.count_if("sent_again").alias("sent_again"),
+        F.count("settled").alias("corrected"),
+        F.max(micros_between("first_sent", "settled") / 1e6).alias("slowest_correction_s"),
     )
 
 
