@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from streetpulse.feeds import STATIONS
 from streetpulse.feeds.stations import IS_COUNTED
+from streetpulse.functions.numbers import is_finite
 from streetpulse.functions.times import DAY, HOUR, LOCAL_ZONE, local_hour, period_no, truncated
 from streetpulse.operators.regression import fit_linear
 from streetpulse.sources.history import observations
@@ -13,8 +14,10 @@ from streetpulse.workspace import materialise
 
 _FEATURES = ("level_then", "usual_then", "usual", "usual_around")
 
-# No station is this large. Hours with such counts are forecast, but no forecast builds on them.
-_IMPLAUSIBLE_BIKES = 1_000
+# A station's levels are measured from its own median, in units of twice its interquartile range.
+# The inverse hyperbolic sine leaves usual levels nearly as they are and damps wild ones.
+_UNIT = "2 * (quartiles[2] - quartiles[0] + 1)"
+_SCALED = f"asinh((actual - quartiles[1]) / ({_UNIT}))"
 
 
 def station_bikes_forecast(
@@ -24,7 +27,8 @@ def station_bikes_forecast(
 
     A linear regression weighs the station's level ``hours_ahead`` earlier (``baseline``) against
     what is usual for the station then, at the target hour and around it. ``actual`` is what
-    happened, so the result shows how much the model adds.
+    happened, so the result shows how much the model adds. Each station is modelled on its own
+    scale, so stations of any size are treated alike. One without a past keeps its ``baseline``.
     """
     _, present = publish_span(spark, data_dir, STATIONS)
     test_day = truncated(present, DAY)
@@ -40,7 +44,8 @@ def station_bikes_forecast(
 
     examples = hours.dropna(subset=["known", *_FEATURES])
     model = fit_linear(examples, F.col("known"), [F.col(name) for name in _FEATURES])
-    predicted = F.greatest(F.coalesce(model, "usual", "level_then"), F.lit(0.0))
+    bikes = F.col("quartiles")[1] + F.expr(_UNIT) * F.sinh(F.coalesce(model, "usual"))
+    predicted = F.when(is_finite(bikes), F.greatest(bikes, F.lit(0.0))).otherwise(F.col("baseline"))
     return hours.where(~is_past).select(
         "id", "hour_start", "actual", "baseline", predicted.alias("predicted")
     )
@@ -52,15 +57,16 @@ def _with_features(levels: DataFrame, is_past: Column, hours_ahead: int, zone: s
     Leaving the own day out makes training rows look like forecast rows, which cannot see their
     day either. A station has one row per hour here, so these windows stay small.
     """
-    credible = F.when(F.col("actual") < _IMPLAUSIBLE_BIKES, F.col("actual"))
-    hours = levels.withColumns(
+    past = F.percentile(F.when(is_past, F.col("actual")), [0.25, 0.5, 0.75])
+    measured = levels.withColumn("quartiles", past.over(Window.partitionBy("id")))
+    hours = measured.withColumns(
         {
-            "known": F.when(is_past, credible),
+            "known": F.when(is_past, F.expr(_SCALED)),
             "hour_no": period_no("hour_start", HOUR),
             "day_no": period_no("hour_start", DAY),
             "clock": local_hour("hour_start", zone),
         }
-    ).repartition("id")
+    )
 
     def usual_within(width: int) -> Column:
         all_days = Window.partitionBy("id").orderBy("clock").rangeBetween(-width, width)
@@ -74,7 +80,7 @@ def _with_features(levels: DataFrame, is_past: Column, hours_ahead: int, zone: s
     return (
         hours.withColumns({"usual": usual_within(0), "usual_around": usual_within(2)})
         .withColumn("baseline", F.max("actual").over(then))
-        .withColumn("level_then", F.max(credible).over(then))
+        .withColumn("level_then", F.max(F.expr(_SCALED)).over(then))
         .withColumn("usual_then", F.max("usual").over(then))
         .where("baseline IS NOT NULL")
         .drop("hour_no", "day_no", "clock")

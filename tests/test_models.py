@@ -49,9 +49,8 @@ def test_bike_forecast_beats_the_last_level_without_peeking(spark, tables, tmp_p
     rows = rows_of(plans.station_bikes_forecast(spark, tables.data_dir))
     assert_same_rows(without(rows, "predicted"), expected)
     assert all(0 <= row["predicted"] < 1000 for row in rows)
-    credible = [row for row in rows if max(row["actual"], row["baseline"]) < 1000]
-    ours, theirs = (errors(credible, column, "actual") for column in ("predicted", "baseline"))
-    assert len(credible) >= 500 and fmean(ours) <= 0.7 * fmean(theirs)
+    ours, theirs = (errors(rows, column, "actual") for column in ("predicted", "baseline"))
+    assert len(rows) >= 500 and fmean(ours) <= 0.7 * fmean(theirs)
 
     def fill_up_from_noon(body):
         if instant(body["timestamp"]) >= LAST_DAY + 12 * HOUR:
@@ -67,6 +66,20 @@ def test_bike_forecast_beats_the_last_level_without_peeking(spark, tables, tmp_p
     assert_same_rows(until_four(shared), until_four(rows))
 
 
+def test_a_very_large_station_is_forecast_near_its_level(spark, tmp_path):
+    def bikes(size, hour):
+        return 10**9 if (size, hour) == (20, -30) else size + abs(hour % 24 - 12)
+
+    payloads = [
+        station(id=str(size), timestamp=iso(LAST_DAY + hour * HOUR), free_bikes=bikes(size, hour))
+        for size in (*range(10, 30), 1_200)
+        for hour in range(-72, 24)
+    ]
+    data = write_tables(tmp_path, station_messages=messages(payloads, LAST_DAY))
+    rows = rows_of(plans.station_bikes_forecast(spark, data).where("id = '1200'"))
+    assert len(rows) == 24 and max(errors(rows, "predicted", "actual")) < 7
+
+
 def test_congestion_forecast_beats_the_base_rate_without_peeking(spark, tables, tmp_path):
     truth = tables.mapping("segment_hours", "idtramo, hour_start, congestion > 0")
     rate = fmean(congested for (_, hour), congested in truth.items() if hour < LAST_DAY)
