@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from streetpulse.feeds import INTENSITY, STATIONS
 from streetpulse.feeds.stations import IS_COUNTED
 from streetpulse.functions.times import HOUR, period_no, start_of_period
+from streetpulse.operators.greedy_moves import greedy_moves
 from streetpulse.operators.matching import match_balances
 from streetpulse.operators.proximity import Within
 from streetpulse.operators.spaces import GLOBE, on_globe
@@ -24,7 +25,10 @@ _MAX_APPEAL = 4
 def station_rebalancing_plan(
     spark: SparkSession, data_dir: str, *, max_distance_m: float = 1000.0
 ) -> DataFrame:
-    """Short moves that bring open stations towards half full, until no further one is possible."""
+    """Short moves that bring open stations towards half full, until no further one is possible.
+
+    Many plans do that. Where stations crowd, the size of the blocks decides which one this is.
+    """
     usable = placed_stations(spark, data_dir).where(f"{IS_COUNTED} AND empty_slots >= 0")
     # The bikes above half of all docks, rounded down, written so that it cannot overflow.
     surplus = "-shiftright(empty_slots - free_bikes, 1)"
@@ -61,7 +65,7 @@ def station_trip_flows(
         .join(_counter_appeal(levels), ["target_id", "hour_no"], "left")
         .fillna({"appeal": 1.0})
     )
-    return match_balances(sites, max_distance_m, same=["hour_no"]).select(
+    return greedy_moves(sites, max_distance_m, same=["hour_no"]).select(
         start_of_period(F.col("hour_no"), HOUR).alias("hour_start"),
         "from_id",
         "to_id",
