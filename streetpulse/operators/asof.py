@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetpulse.functions.times import micros, micros_between, period_no
+from streetpulse.operators.skew import Groups
 
 
 def asof_join(rows: DataFrame, states: DataFrame, key: str, max_age: timedelta) -> DataFrame:
@@ -13,7 +14,9 @@ def asof_join(rows: DataFrame, states: DataFrame, key: str, max_age: timedelta)
 
     Both sides have an ``event_time``, in ``states`` unique per key. ``state`` is null if there is
     none within ``max_age``. The sides are sorted together in time slices of that length, with a
-    state entered in its own slice and the next. No pairs are formed and a hot key is divided.
+    state entered in its own slice and the next. No pairs are formed. Where a key has too many
+    ``rows`` in one slice they are dealt out, and its few states copied. ``rows`` is read twice, so
+    it should be materialised.
     """
     own_slice = period_no("event_time", max_age)
     offered = states.where(F.isnotnull(key)).select(
@@ -25,8 +28,10 @@ def asof_join(rows: DataFrame, states: DataFrame, key: str, max_age: timedelta)
     # Rows without a key match nothing, so they may go anywhere instead of to one place.
     scattered = F.when(F.isnull(key), F.xxhash64(*rows.columns)).otherwise(own_slice)
     asking = rows.withColumns({"_slice": scattered, "_asks": F.lit(True)})
+    slices = Groups(asking.where(F.isnotnull(key)), [key, "_slice"])
+    asking, offered = slices.with_shard(asking), slices.for_each_shard(offered)
     so_far = (
-        Window.partitionBy(key, "_slice")
+        Window.partitionBy(key, "_slice", "shard")
         .orderBy("event_time", F.asc_nulls_first("_asks"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -4,6 +4,8 @@ An edge is described by its middle ``x, y`` and the step ``dx, dy`` from there t
 shapes are apart if their shadows are apart on one of the axes or across one of the edges.
 """
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from streetpulse.workspace import scratch_table
 # Shadows this close touch. Positions count in whole millimetres, as they do in a lane's id.
 _TOUCH_M = 0.0005
 
-_SQUARE_SIZES_M = (256, 64, 16, 4)
+_SQUARE_SIZES_M = (256, 64, 16, 4, 1)
 _SQUARE = ["size", "square_x", "square_y"]
+_BLOCK = [*_SQUARE, "left_lot", "right_lot"]
 
 _SHAPE = {
     "x": "(edge[2] + edge[0]) / 2",
@@ -40,40 +43,61 @@ _MEETS_SQUARE = """
 def crossing_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """``left_id`` and ``right_id`` of the lines that cross, touch or overlap, each pair once.
 
-    Both inputs have ``id`` and ``line``. Only edges that share a grid square are compared, and
-    a square that would give too many pairs is divided first.
+    Both inputs have ``id`` and ``line``. Equal edges are merged, and only edges that share a grid
+    square are compared. A square that would give too many pairs is divided, and if even the
+    smallest is crowded, its edges are dealt into lots that meet in blocks of bounded size.
     """
     lines = left.selectExpr("true AS is_left", "id", "line").union(
         right.selectExpr("false AS is_left", "id", "line")
     )
-    placed = _place_edges(explode_edges(lines))
-    ours = placed.where("is_left").selectExpr(*_SQUARE, "id AS left_id", *_SHAPE)
+    either_way = F.expr("least(edge, array(edge[2], edge[3], edge[0], edge[1]))")
+    edges = scratch_table(explode_edges(lines).withColumn("edge", either_way))
+    placed = place_edges(edges.select("is_left", "edge").distinct())
+    ours = placed.where("is_left").selectExpr(*_BLOCK, "edge", *_SHAPE)
     theirs = placed.where("NOT is_left").selectExpr(
-        *_SQUARE, "id AS right_id", *(f"{name} AS {name}2" for name in _SHAPE)
+        *_BLOCK, *(f"{name} AS {name}2" for name in ("edge", *_SHAPE))
     )
-    return ours.join(theirs, _SQUARE).where(_MEETS_EDGE).select("left_id", "right_id").distinct()
+    meeting = ours.join(theirs, _BLOCK).where(_MEETS_EDGE).select("edge", "edge2").distinct()
+    left_ids = edges.where("is_left").selectExpr("edge", "id AS left_id")
+    right_ids = edges.where("NOT is_left").selectExpr("edge AS edge2", "id AS right_id")
+    lines_met = meeting.join(right_ids, "edge2").select("edge", "right_id").distinct()
+    return lines_met.join(left_ids, "edge").select("left_id", "right_id").distinct()
 
 
-def _place_edges(edges: DataFrame) -> DataFrame:
+def place_edges(edges: DataFrame) -> DataFrame:
+    """Repeat each ``edge`` for the blocks in which it meets edges of the other side."""
     limit = PAIRS_PER_CELL.of(edges.sparkSession)
     coarsest, *finer = _SQUARE_SIZES_M
     squares = with_squares(edges, "edge", coarsest, _TOUCH_M).selectExpr(
-        "* EXCEPT (edge)",
+        "*",
         f"{coarsest} AS size",
         *(f"{sql} AS {name}" for name, sql in _SHAPE.items()),
+        "0L AS left_lot",
+        "0L AS right_lot",
     )
+    sides = F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights")
     placed, settled = scratch_table(squares), []
-    for size in finer:
-        pairs = F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS pairs")
-        crowded = placed.groupBy(*_SQUARE).agg(pairs).where(f"pairs > {limit}")
+    for size in (*finer, None):
+        crowded = placed.groupBy(*_SQUARE).agg(*sides).where(f"double(lefts) * rights > {limit}")
         if crowded.isEmpty():
             break
         crowded = scratch_table(crowded)
         settled.append(placed.join(crowded, _SQUARE, "left_anti"))
-        placed = scratch_table(_divide(placed.join(crowded, _SQUARE, "left_semi"), size))
+        inside = placed.join(crowded, _SQUARE)
+        parts = _divide(inside, size) if size else _deal(inside, isqrt(limit))
+        placed = scratch_table(parts.select(placed.columns).hint("rebalance"))
     return union_all([*settled, placed])
 
 
+def _deal(placed: DataFrame, per_lot: int) -> DataFrame:
+    """Give each edge one lot of its own side, and a copy for every lot of the other."""
+    for side, is_own in (("left", "is_left"), ("right", "NOT is_left")):
+        lots = f"ceil({side}s / {per_lot})"
+        chosen = f"if({is_own}, array(pmod(xxhash64(edge), {lots})), sequence(0L, {lots} - 1))"
+        placed = placed.withColumn(f"{side}_lot", F.explode(F.expr(chosen)))
+    return placed
+
+
 def _divide(placed: DataFrame, size: int) -> DataFrame:
     """Move each edge from its square to those smaller squares in it that it passes through."""
     parts = placed
@@ -87,4 +111,4 @@ def _divide(placed: DataFrame, size: int) -> DataFrame:
         f"(square_y + .5D) * {size} AS y2",
         f"{size / 2 + _TOUCH_M}D AS reach",
     )
-    return centred.where(_MEETS_SQUARE).select(placed.columns).hint("rebalance")
+    return centred.where(_MEETS_SQUARE)

@@ -54,10 +54,16 @@ class Groups:
         """
         if not self.hot_count:
             return rows.join(lookup, self.keys, "left")
-        copies = lookup.join(self._hot, self.keys, "left").selectExpr(
+        copies = self.for_each_shard(lookup)
+        return self.with_shard(rows).join(copies, [*self.keys, "shard"], "left").drop("shard")
+
+    def for_each_shard(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row of ``lookup`` with every ``shard`` that its group has."""
+        if not self.hot_count:
+            return lookup.selectExpr("*", "0L AS shard")
+        return lookup.join(self._hot, self.keys, "left").selectExpr(
             "* EXCEPT (_shards)", "explode(coalesce(sequence(1L, _shards), array(0L))) AS shard"
         )
-        return self.with_shard(rows).join(copies, [*self.keys, "shard"], "left").drop("shard")
 
     def with_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
         """Add aggregates of each row's group to the row."""

@@ -95,7 +95,7 @@ def station_traffic_asof(
     roads = nearest.selectExpr("id", "target_id AS idtramo")
 
     readings = readings.selectExpr("entity_id AS id", "event_time", "free_bikes")
-    on_roads = Groups(readings, ["id"]).join(readings, roads)
+    on_roads = materialise(Groups(readings, ["id"]).join(readings, roads))
     states = traffic.selectExpr("entity_id AS idtramo", "event_time", "estado")
     return asof_join(on_roads, states, "idtramo", max_age).selectExpr(
         "* EXCEPT (state)", "state.event_time AS traffic_time", "state.estado"

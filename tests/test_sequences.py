@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from streetpulse.operators.asof import asof_join
 from streetpulse.operators.sequences import (
@@ -14,7 +15,7 @@ from streetpulse.operators.sequences import (
     with_ordinal,
     with_previous,
 )
-from streetpulse.settings import SLICE_SECONDS
+from streetpulse.settings import ROWS_PER_KEY, SLICE_SECONDS
 from tests.support.results import tuples_of
 
 EPOCH = datetime(1970, 1, 1)
@@ -82,7 +83,19 @@ def test_held_time_is_divided_at_midnight(spark):
     ]
 
 
-def test_asof_join_takes_the_latest_fresh_state(spark):
+def test_a_hot_key_and_hour_is_dealt_out_in_the_asof_join(spark, configure):
+    configure(ROWS_PER_KEY, 100)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    asking = spark.range(3600).selectExpr("'hot' AS key", "timestamp_seconds(id) AS event_time", "id")
+    joined = asof_join(asking, asking.where("id % 1000 = 0"), "key", 60 * MINUTE)
+    per_task = joined.where("state.id = id - id % 1000").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 3600 and max(sizes) < 1200
+
+
+@pytest.mark.parametrize("rows_per_key", [3, 1000])
+def test_asof_join_takes_the_latest_fresh_state(spark, configure, rows_per_key):
+    configure(ROWS_PER_KEY, rows_per_key)
     asking, states = [(None, EPOCH, 0), *history(1)], [(None, EPOCH, 1), *history(2)]
     expected = []
     for entity, time, _ in asking:
