@@ -69,7 +69,6 @@ def snapshot_messages(opened: DataFrame) -> DataFrame:
     return (
         elements.where("payload IS NOT NULL")
         .withColumnRenamed("fetched_at", "publish_time")
-        .withColumn("payload", unquote_fragile_numbers(F.col("payload")))
         .withColumns({"message_id": F.expr(_MESSAGE_ID), "message_key": _entity_id()})
     )
 
@@ -85,7 +84,7 @@ def _elements() -> Column:
 
 def _objects(path: KeyPath) -> Column:
     """Read as text, an object looks like a string that spells one; only then do types matter."""
-    texts = _array(path, StringType())
+    texts = F.transform(_array(path, StringType()), unquote_fragile_numbers)
     by_type = F.zip_with(
         texts,
         _array(path, VariantType()),

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+import shlex
 import signal
 import time
 from threading import Thread
@@ -18,7 +19,7 @@ from tests.support.results import assert_same_rows, rows_of, tuples_of
 
 @pytest.fixture
 def run(spark):
-    return lambda command: main(command.split(), spark)
+    return lambda command: main(shlex.split(command), spark)
 
 
 def test_list_describes_every_job(capsys):
@@ -71,7 +72,7 @@ def test_feed_and_backfill_read_json_files(spark, run, tmp_path):
 def test_a_feed_reads_its_own_layout_into_an_index_of_ones_choice(spark, run, tmp_path):
     (tmp_path / "in").mkdir()
     layout = (
-        "--format json --schema struct<ref:string,data:string> --column message_id=ref "
+        "--format json --schema 'ref string, data string' --column message_id=ref "
         "--column publish_time=now() --column payload=data"
     )
     for number, index in enumerate(["old", "new"]):

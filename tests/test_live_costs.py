@@ -33,7 +33,7 @@ PAYLOADS = {
     "intensity": lambda name, time: counter(punto_medida=name, modified=time),
 }
 
-# The feed of each job, and the rows that its result must have per entity, or in all.
+# The feed of each job, and the number of rows that its result must have.
 JOBS = {
     CongestionAlerts: ("traffic", ENTITIES),
     EmptyNearCongestion: ("stations", 0),
@@ -99,9 +99,10 @@ def costs(spark, tmp_path_factory):
 def test_thirty_batches_into_one_day_cost_about_linearly(costs, kind):
     so_far, result_rows = costs[kind].result()
     assert result_rows == JOBS[kind][1]
-    # Work in proportion to the history would make twice the batches cost four times as much.
-    for halfway, in_all in zip(so_far[BATCHES // 2 - 1], so_far[-1]):
-        assert in_all <= 2.75 * halfway
+    # Each ten batches include one compaction. Work in proportion to the history would make the
+    # third ten cost 1.65 times as much as the second.
+    for after_ten, after_twenty, after_thirty in zip(*so_far[9::10]):
+        assert after_thirty - after_twenty <= 1.25 * (after_twenty - after_ten)
 
 
 def test_updating_a_few_of_many_stations_writes_a_few_rows(spark, tmp_path):
