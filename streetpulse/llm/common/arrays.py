@@ -71,7 +71,7 @@ def positions_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def covered(firsts: np.ndarray, ends: np.ndarray, times: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """The longest intervals that lie in at least ``times`` of the given half-open ones, in order."""
+    """The longest intervals within at least ``times`` of the given half-open ones, in order."""
     firsts = np.sort(firsts)[times - 1 :]
     ends = np.sort(ends)[: len(firsts)]
     firsts, ends = firsts[firsts < ends], ends[firsts < ends]

@@ -60,7 +60,8 @@ class Item:
     def evidence_in(self, text: np.ndarray) -> Evidence | None:
         """What makes ``text`` a leak of this item, or None if it is not one."""
         rules, length = self._rules, len(self.words)
-        fewest = max(min(rules.share, rules.share_with_answer) * length, min(rules.min_common, length))
+        least_share = min(rules.share, rules.share_with_answer)
+        fewest = max(least_share * length, min(rules.min_common, length))
         if self.common_subsequence(text) < min(fewest, rules.quoted_words):
             return None
 
@@ -74,10 +75,12 @@ class Item:
         quoted = _share_a_run(text, self.words, rules.quoted_words)
         answered = _share_a_run(text, self.answer, len(self.answer))
         share = rules.share_with_answer if answered else rules.share
-        if quoted or (common >= max(share * length, fewest) and weight >= rules.weight_ratio * share):
-            return Evidence(start + int(np.isin(best, self.words).argmax()), common / length, quoted, answered)
-        return None
+        paraphrased = common >= max(share * length, fewest) and weight >= rules.weight_ratio * share
+        first_word = start + int(np.isin(best, self.words).argmax())
+        evidence = Evidence(first_word, common / length, quoted, answered)
+        return evidence if quoted or paraphrased else None
 
 
 def _share_a_run(one: np.ndarray, other: np.ndarray, words: int) -> bool:
-    return not set(ngram_hashes(one, words).tolist()).isdisjoint(ngram_hashes(other, words).tolist())
+    runs = set(ngram_hashes(one, words).tolist())
+    return not runs.isdisjoint(ngram_hashes(other, words).tolist())

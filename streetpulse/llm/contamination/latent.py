@@ -79,7 +79,8 @@ class TfIdfMatrix:
 
     def times(self, dense: np.ndarray) -> np.ndarray:
         """The product with a matrix that has a row per column."""
-        return _sum_rows(dense * self._column_idf, self._columns, self._offsets) / self.norms[:, None]
+        sums = _sum_rows(dense * self._column_idf, self._columns, self._offsets)
+        return sums / self.norms[:, None]
 
     def add_gram_product(self, totals: np.ndarray, dense: np.ndarray) -> None:
         """Add the product of this matrix's transpose, itself and ``dense`` to ``totals``."""

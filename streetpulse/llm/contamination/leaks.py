@@ -75,7 +75,9 @@ def contamination_report(
     leaks = F.sort_array(F.collect_set(F.struct(*_LEAKS.names[1:]))).alias("leaks")
     found = _find_leaks(documents, benchmark, retrieval).groupBy("row_key").agg(leaks)
     rows = documents.select("doc_id", _row_key().alias("row_key")).join(found, "row_key", "left")
-    return rows.selectExpr("doc_id", "leaks IS NOT NULL AS contaminated", "nvl(leaks, array()) AS leaks")
+    return rows.selectExpr(
+        "doc_id", "leaks IS NOT NULL AS contaminated", "nvl(leaks, array()) AS leaks"
+    )
 
 
 def drop_contaminated(
@@ -93,7 +95,9 @@ class BenchmarkIndex:
         self, items: pa.Table, texts: DataFrame, idf: np.ndarray, retrieval: Retrieval
     ) -> None:
         self._ids, self._min_cosine = items["item_id"].to_pylist(), retrieval.min_cosine
-        self._queries, answers = (Passages(items[name].combine_chunks()) for name in ("text", "answer"))
+        self._queries, answers = (
+            Passages(items[name].combine_chunks()) for name in ("text", "answer")
+        )
         self._weights = TermWeights(idf, self._queries)
         self._items = [
             Item(words, self._weights.of_words(words), answers.words_of(number), retrieval.rules)
@@ -125,7 +129,8 @@ class BenchmarkIndex:
             item = self._items[number]
             start = int(passages.first_word[passage] - self._queries.first_word[query])
             end = start + len(item.words) + len(item.answer) + PASSAGE_WORDS
-            stretches[passages.text[passage], number].append((max(start - PASSAGE_WORDS, 0), end, cosine))
+            first = max(start - PASSAGE_WORDS, 0)
+            stretches[passages.text[passage], number].append((first, end, cosine))
         return stretches
 
     def _close_pairs(self, passages: Passages) -> Iterator[tuple[int, int, float]]:

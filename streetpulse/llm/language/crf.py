@@ -17,7 +17,7 @@ _NGRAM_BYTES = (2, 3)
 
 @dataclass(frozen=True)
 class Training:
-    """Each of the ``steps`` sees a new chain of ``runs`` runs, of ``run_words`` words on average."""
+    """Each of the ``steps`` sees a new chain of ``runs`` runs of about ``run_words`` words."""
 
     steps: int = 100
     runs: int = 200
@@ -64,7 +64,7 @@ class WordFeatures:
         return np.stack([np.bincount(self._word, of[self._feature], self._count) for of in weights])
 
     def gradient(self, by_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The features that occur, and per label and feature the sum over the words that have it."""
+        """The features that occur, and per label the sums over the words that have each."""
         used, which = np.unique(self._feature, return_inverse=True)
         return used, np.stack([np.bincount(which, of[self._word]) for of in by_word])
 
@@ -77,7 +77,9 @@ class WordTagger:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> "WordTagger":
+    def fit(
+        cls, texts: pa.Array, labels: np.ndarray, training: Training = Training()
+    ) -> "WordTagger":
         """Maximise the conditional likelihood with AdaGrad. Every text must hold a letter.
 
         Each text has one label, numbered from 0. Text that switches language, with a label for
@@ -85,7 +87,7 @@ class WordTagger:
         """
         words, spellings, which = lettered_words(texts)
         offsets, text_of = words.offsets, owners(words.counts)
-        count, random = labels.max() + 1, np.random.default_rng(0)
+        count, rate, random = labels.max() + 1, training.learning_rate, np.random.default_rng(0)
         tagger = cls(np.zeros((count, 1 << _FEATURE_BITS), np.float32), np.zeros((count, count)))
         weight_squares, transition_squares = np.ones_like(tagger.weights), np.ones((count, count))
         for _ in range(training.steps):
@@ -99,12 +101,13 @@ class WordTagger:
             scores, first = features.scores(tagger.weights)[:, word], np.arange(len(chain)) == 0
             marginals, expected = posteriors(scores, tagger.transitions, first)
 
-            used, slope = features.gradient(np.stack([np.bincount(word, of) for of in truth - marginals]))
+            errors = np.stack([np.bincount(word, of) for of in truth - marginals])
+            used, slope = features.gradient(errors)
             weight_squares[:, used] += slope**2
-            tagger.weights[:, used] += training.learning_rate * slope / weight_squares[:, used] ** 0.5
+            tagger.weights[:, used] += rate * slope / weight_squares[:, used] ** 0.5
             slope = truth[:, :-1] @ truth[:, 1:].T - expected
             transition_squares += slope**2
-            tagger.transitions[:] += training.learning_rate * slope / transition_squares**0.5
+            tagger.transitions[:] += rate * slope / transition_squares**0.5
         return tagger
 
     def probabilities(self, texts: pa.Array) -> tuple[Words, np.ndarray]:

@@ -76,7 +76,8 @@ class TemplateIndex:
         text = np.searchsorted(offsets, at, "right") - 1
         later = (at - offsets[text]) // self.stride
         blocks = first_block[text] + np.stack([later, np.maximum(later - 1, 0)])
-        return np.divmod(distinct((blocks * len(self._tokens) + ranks[at]).ravel()), len(self._tokens))
+        pairs = distinct((blocks * len(self._tokens) + ranks[at]).ravel())
+        return np.divmod(pairs, len(self._tokens))
 
     def _candidates(self, ranks: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of block and template that pass the prefix, length and positional filters."""

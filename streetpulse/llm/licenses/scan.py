@@ -13,6 +13,7 @@ from streetpulse.llm.common.arrays import (
     positions_in,
     reduce_lists,
     run_offsets,
+    struct_array,
 )
 from streetpulse.llm.common.corpus import ids_and_texts
 from streetpulse.llm.common.tasks import small_batches, sum_over_texts
@@ -53,7 +54,9 @@ def scan_licenses(
     """
     documents = ids_and_texts(documents)
     index = TemplateIndex(list(templates), _rarest_first(documents, list(templates)), threshold)
-    wanted = [(split_words([phrase], ALPHANUMERIC).hashes(), label) for phrase, label in phrases.items()]
+    wanted = [
+        (split_words([phrase], ALPHANUMERIC).hashes(), label) for phrase, label in phrases.items()
+    ]
     template_labels = pa.array(list(templates.values()))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
@@ -94,8 +97,9 @@ def _scan(
 
     matches = index.matches(*ngrams_by_text(hashes, offsets, TOKEN_WORDS))
     text, block_start, template, containment = _best_blocks(*matches)
-    label, notices_by_text = template_labels.take(template), np.searchsorted(text, range(len(offsets)))
-    notices = {"label": label, "block_start": block_start, "containment": containment}
+    label = template_labels.take(template)
+    notices = struct_array(label=label, block_start=block_start, containment=containment)
+    notices_by_text = np.searchsorted(text, range(len(offsets)))
     best = reduce_lists(containment, notices_by_text, np.maximum)
     return pa.record_batch(
         {
@@ -107,7 +111,7 @@ def _scan(
             "base_labels": _joined_labels(len(batch), base),
             "labels": _joined_labels(len(batch), [*base, *zip(text.tolist(), label.to_pylist())]),
             "score": np.where(best > 0, best, _MENTION_SCORE * (n_base > 0)),
-            "notices": list_array(notices_by_text, pa.record_batch(notices).to_struct_array()),
+            "notices": list_array(notices_by_text, notices),
         }
     )
 

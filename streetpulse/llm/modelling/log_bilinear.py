@@ -56,7 +56,9 @@ class LogBilinear:
             return model
 
         per_epoch = ceil(len(contexts) / _CONTEXTS_PER_BATCH)
-        epochs = (random.permutation(len(contexts)) for _ in range(ceil(training.steps / per_epoch)))
+        epochs = (
+            random.permutation(len(contexts)) for _ in range(ceil(training.steps / per_epoch))
+        )
         batches = [batch for order in epochs for batch in np.array_split(order, per_epoch)]
         noise_levels, decay = np.log(training.noise_samples * unigram), training.l2 / per_epoch
         adam = _Adam([model.inputs, model.positions, model.outputs, model.biases])

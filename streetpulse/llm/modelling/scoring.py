@@ -107,7 +107,8 @@ class LanguageModel:
             F.expr(f"sum(if(token = {END}, 0, count + 1)) AS mass"),
             F.expr(f"sum(if(token = {END}, count, 0)) AS ends"),
         )
-        by_onset, head = counts.groupBy("onset").agg(*totals).toArrow(), commonest(counts, broadcast_tokens)
+        by_onset = counts.groupBy("onset").agg(*totals).toArrow()
+        head = commonest(counts, broadcast_tokens)
         classes = TokenClasses.choose(head, by_onset, word_classes, onset_classes)
 
         def count_ngrams(ngrams: np.ndarray, some: pa.Array) -> None:
@@ -146,7 +147,7 @@ class LanguageModel:
         )
 
     def _rare_sums(self, sums: DataFrame) -> DataFrame:
-        """A token that was rare in training can be hot in the scored texts, so the join is salted."""
+        """A token that was rare in training can be hot in other texts, so the join is salted."""
         rare = sums.select("row", F.explode("rare").alias("token"))
         counted = Groups(rare, ["token"]).join(rare, self.counts.select("token", "count"))
         logs = F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")

@@ -50,17 +50,21 @@ def count_tokens(texts: DataFrame) -> DataFrame:
             encoded = pa.array(np.concatenate([part.hashes for part in some])).dictionary_encode()
             which, onsets = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int32)
             onsets[which] = np.concatenate([part.onsets for part in some])
-            yield pa.record_batch({"token": encoded.dictionary, "onset": onsets, "count": np.bincount(which)})
+            yield pa.record_batch(
+                {"token": encoded.dictionary, "onset": onsets, "count": np.bincount(which)}
+            )
 
     partial_counts = texts.select("text").mapInArrow(count, "token bigint, onset int, count bigint")
-    return partial_counts.groupBy("token").agg(F.min("onset").alias("onset"), F.sum("count").alias("count"))
+    return partial_counts.groupBy("token").agg(
+        F.min("onset").alias("onset"), F.sum("count").alias("count")
+    )
 
 
 def commonest(counts: DataFrame, limit: int) -> pa.Table:
     """At most ``limit`` rows of ``counts``, commonest first: all from some power of two up."""
-    level = F.length(F.bin("count")).alias("level")
+    levels = counts.groupBy(F.length(F.bin("count"))).count().collect()
     least, taken = 1, 0
-    for bits, tokens in sorted(counts.select(level).groupBy("level").count().collect(), reverse=True):
+    for bits, tokens in sorted(levels, reverse=True):
         taken += tokens
         if taken > limit:
             least = 1 << bits
@@ -100,7 +104,7 @@ class TokenClasses:
         return cls(np.insert(tokens[own], 0, END), class_of_onset, masses)
 
     def ngrams(self, tokens: Tokens, n: int) -> np.ndarray:
-        """Each token's class and the ``n - 1`` before it as one number. Texts start from ``END``."""
+        """Each token's class and the ``n - 1`` before it as one number. Texts follow ``END``."""
         own = positions_in(self.words, tokens.hashes)
         classes = np.where(own < len(self.words), own, self.class_of_onset[tokens.onsets])
         numbers, earlier = classes.astype(np.int64), classes.astype(np.int64)

@@ -21,7 +21,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete trees, one per row. Node ``i`` leads to ``2i + 1``, or above its threshold ``2i + 2``."""
+    """A complete tree per row. Node i leads to 2i + 1, or above its threshold to 2i + 2."""
 
     base: float
     features: np.ndarray

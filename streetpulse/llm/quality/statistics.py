@@ -88,4 +88,5 @@ def _repeats(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     text_and_hash = (owners(counts).view(np.uint64) << 44) | (hashes >> 20)
     runs = run_offsets(np.sort(text_and_hash))
     surplus, by_text, totals = np.diff(runs) - 1, np.searchsorted(runs, offsets), counts.clip(1)
-    return reduce_lists(surplus, by_text) / totals, reduce_lists(surplus, by_text, np.maximum) / totals
+    commonest = reduce_lists(surplus, by_text, np.maximum)
+    return reduce_lists(surplus, by_text) / totals, commonest / totals

@@ -65,8 +65,7 @@ def top_k_search(
 
 
 def _in_blocks(vectors: DataFrame, per_block: int, name: str) -> tuple[DataFrame, int]:
-    named = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("terms").alias("terms"))
-    named = named.where("vec_id IS NOT NULL")
+    named = vectors.selectExpr("bigint(vec_id) AS vec_id", "terms").where("vec_id IS NOT NULL")
     blocks = max(ceil(named.count() / per_block), 1)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     usable = one_row_per_id(named, "vec_id", "terms").where("terms IS NOT NULL")
@@ -103,7 +102,8 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 def _accumulate(queries: _Postings, index: _Postings) -> np.ndarray:
     """Scatter each query term's weighted postings into dense scores, one row per query."""
-    scores = np.zeros((len(index.ids), len(queries.ids)), np.result_type(index.dtype, queries.dtype))
+    wide_enough = np.result_type(index.dtype, queries.dtype)
+    scores = np.zeros((len(index.ids), len(queries.ids)), wide_enough)
     for term in queries.by_term.keys() & index.by_term.keys():
         (asking, query_weights), (rows, weights) = queries.by_term[term], index.by_term[term]
         if 4 * len(asking) < len(queries.ids):

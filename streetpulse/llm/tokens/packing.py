@@ -58,7 +58,7 @@ class OpenWindows:
         return len(change) - 1 - int(change[::-1].argmin())
 
     def place(self, piece: Piece) -> list[Piece] | None:
-        """Put ``piece`` into a window at the best level, and hand that window over if it is full."""
+        """Put ``piece`` into a window at the best level, and hand the window over if full."""
         level = self.best_level(len(piece.ids))
         window = [*self._take(level), piece] if level else [piece]
         level += len(piece.ids)
@@ -144,7 +144,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, padded to ``capacity``, and its ``piece_lengths``."""
+    """Per ``sequence_id``: its ``ids``, padded to ``capacity``, and its ``piece_lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())

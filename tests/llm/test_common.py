@@ -17,7 +17,10 @@ TEXTS = st.lists(st.none() | st.text("aAb\0é., \n\t", max_size=60) | st.text(ma
 
 
 def same_partition(ours, theirs):
-    return len(ours) == len(theirs) and len(set(zip(ours, theirs))) == len(set(ours)) == len(set(theirs))
+    return (
+        len(ours) == len(theirs)
+        and len(set(zip(ours, theirs))) == len(set(ours)) == len(set(theirs))
+    )
 
 
 @settings(deadline=None)
@@ -32,7 +35,9 @@ def test_hashes_are_equal_exactly_for_equal_words(texts, kind):
 
 
 def test_every_byte_of_a_long_word_counts():
-    variants = ["a" * at + "b" + "a" * (40 - at) for at in range(41)] + ["a" * n for n in range(1, 42)]
+    variants = ["a" * at + "b" + "a" * (40 - at) for at in range(41)] + [
+        "a" * n for n in range(1, 42)
+    ]
     assert len(set(split_words(variants).hashes())) == len(variants)
 
 
@@ -82,7 +87,9 @@ def test_a_repeated_id_keeps_its_greatest_text_and_null_ids_stay(spark):
     assert tuples_of(kept.select("doc_id", "text")) == expected
 
 
-def test_a_hot_key_is_dealt_out_and_a_large_id_set_is_not_broadcast(spark, as_if_huge, configure, capsys):
+def test_a_hot_key_is_dealt_out_and_a_large_id_set_is_not_broadcast(
+    spark, as_if_huge, configure, capsys
+):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(3000).selectExpr("id", "if(id < 2000, 0, id) AS key")
     joined = KeySummary.of(rows, "key", {"least": F.min("id")}).join(rows, "id")

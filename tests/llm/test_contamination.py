@@ -28,9 +28,14 @@ def test_bit_parallel_subsequence_equals_the_table(item, text):
     table = np.zeros((len(item) + 1, len(text) + 1), dtype=int)
     for i, one in enumerate(item):
         for j, other in enumerate(text):
-            table[i + 1, j + 1] = table[i, j] + 1 if one == other else max(table[i, j + 1], table[i + 1, j])
+            table[i + 1, j + 1] = (
+                table[i, j] + 1 if one == other else max(table[i, j + 1], table[i + 1, j])
+            )
     words = np.array(item, dtype=np.uint64)
-    assert Item(words, np.ones(len(item)), words, LeakRules()).common_subsequence(np.array(text)) == table[-1, -1]
+    assert (
+        Item(words, np.ones(len(item)), words, LeakRules()).common_subsequence(np.array(text))
+        == table[-1, -1]
+    )
 
 
 def test_the_distributed_svd_finds_the_leading_vectors(spark, prose):
@@ -48,13 +53,19 @@ def test_the_distributed_svd_finds_the_leading_vectors(spark, prose):
     stacked = np.vstack([dense(Passages(pa.array(texts))), dense(queries)])
     basis = latent_basis(corpus, queries, weights, Decomposition(rank=20, passes=3))
     best = (np.linalg.svd(stacked, compute_uv=False)[:20] ** 2).sum()
-    assert basis.T @ basis == approx(np.eye(20), abs=1e-4) and ((stacked @ basis) ** 2).sum() > 0.9 * best
+    assert basis.T @ basis == approx(np.eye(20), abs=1e-4)
+    assert ((stacked @ basis) ** 2).sum() > 0.9 * best
 
 
 def test_sample_corpus(spark, sample, sample_table):
     items = [plain_words(row["text"]) for row in sample_table("benchmark")]
-    wholes, pieces = [b" ".join(item) for item in items], {one for item in items for one in ngrams_of(item, 8)}
-    flagged = {row["doc_id"]: row["contaminated"] for row in rows_of(benchmark_contamination(spark, sample.data_dir))}
+    wholes, pieces = (
+        [b" ".join(item) for item in items], {one for item in items for one in ngrams_of(item, 8)}
+    )
+    flagged = {
+        row["doc_id"]: row["contaminated"]
+        for row in rows_of(benchmark_contamination(spark, sample.data_dir))
+    }
     for row in sample_table("documents"):
         words = plain_words(row["text"])
         quotes = any(whole in b" ".join(words) for whole in wholes)
@@ -62,23 +73,32 @@ def test_sample_corpus(spark, sample, sample_table):
     assert sum(flagged.values()) > 10
 
 
-@pytest.mark.parametrize("retrieval", [Retrieval(), Retrieval(part_chars=40_000)], ids=["whole", "in parts"])
+@pytest.mark.parametrize(
+    "retrieval", [Retrieval(), Retrieval(part_chars=40_000)], ids=["whole", "in parts"]
+)
 def test_quotes_and_paraphrases_are_caught_and_clean_texts_are_not(spark, prose, retrieval):
     items = {n: prose.text(10 + n % 70, ["en", "de"][n % 2]) for n in range(300)}
 
     def among(passage):
-        return f"{prose.text(prose.random.randrange(40))} {passage} {prose.text(prose.random.randrange(40))}"
+        before, after = (prose.text(prose.random.randrange(40)) for _ in range(2))
+        return f"{before} {passage} {after}"
 
     def shuffled(text):
         return " ".join(prose.random.sample(text.split(), len(text.split())))
 
     planted = [(among(text.upper().replace(",", " -")), [n]) for n, text in items.items()]
-    planted += [(among(prose.edited(text, len(text.split()) // 5)), [n]) for n, text in items.items() if n % 70 > 5]
+    planted += [
+        (among(prose.edited(text, len(text.split()) // 5)), [n])
+        for n, text in items.items()
+        if n % 70 > 5
+    ]
     planted += [(among(shuffled(items[n])), []) for n in range(30, 70)]
     planted += [(prose.text(500), []) for _ in range(200)] + [(text, []) for text in ODD_TEXTS]
     planted += [(f"{items[5]} {prose.text(60_000)} {items[8]}", [5, 8])]
     documents = with_clashing_columns(frame(spark, enumerate(text for text, _ in planted)))
-    benchmark = frame(spark, [*items.items(), (5, items[5]), (900, None), (901, "th er"), (902, "")], "item_id")
+    benchmark = frame(
+        spark, [*items.items(), (5, items[5]), (900, None), (901, "th er"), (902, "")], "item_id"
+    )
     report = contamination_report(documents, with_clashing_columns(benchmark), retrieval)
     found = tuples_of(report.select("doc_id", "contaminated", "leaks.item_id"))
     assert found == [(doc_id, bool(leaked), leaked) for doc_id, (_, leaked) in enumerate(planted)]
@@ -87,7 +107,9 @@ def test_quotes_and_paraphrases_are_caught_and_clean_texts_are_not(spark, prose,
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark, prose, as_if_huge):
     words = [f"term{n}" for n in range(30)]
     loose = " ".join(word if n % 5 < 3 else "th" for n, word in enumerate(words))
-    benchmark = spark.createDataFrame([(None, " ".join(words), "forty two")], "item_id int, text string, answer string")
+    benchmark = spark.createDataFrame(
+        [(None, " ".join(words), "forty two")], "item_id int, text string, answer string"
+    )
     clean = [(None, None), (1, f"{loose}? Nobody knows."), (2, prose.text(900)), (3, ""), (3, "")]
     leaking = [(doc_id, f"{loose}? It is Forty-two.") for doc_id in (None, 2, 4, 4)]
     documents = with_clashing_columns(frame(spark, clean + leaking))
@@ -98,4 +120,6 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer(spark, prose, as_if_huge)
 def test_empty_tables(spark, prose):
     rows = {1: prose.text(30)}
     assert contamination_report(frame(spark, []), frame(spark, rows, "item_id")).collect() == []
-    assert tuples_of(contamination_report(frame(spark, rows), frame(spark, [], "item_id"))) == [(1, False, [])]
+    assert tuples_of(contamination_report(frame(spark, rows), frame(spark, [], "item_id"))) == [
+        (1, False, [])
+    ]

@@ -23,7 +23,9 @@ def all_pairs(texts: dict) -> list[tuple]:
     def similar(one, other):
         if not one or 5 * min(len(one), len(other)) < 4 * max(len(one), len(other)):
             return False
-        return Fraction(shared := len(one & other), len(one) + len(other) - shared) >= Fraction(4, 5)
+        return (
+            Fraction(shared := len(one & other), len(one) + len(other) - shared) >= Fraction(4, 5)
+        )
 
     partners = {a: [b for b in sets if a != b and similar(sets[a], sets[b])] for a in sets}
     classes = {}
@@ -97,7 +99,15 @@ def test_a_tight_hot_group_is_counted_without_comparing_its_members(spark, prose
 
 def test_one_row_of_each_class_stays_with_its_columns(spark, prose):
     text = prose.text(100)
-    rows = [(5, text), (2, prose.edited(text, 1)), (7, text), (7, text), (None, text), (8, ""), (9, None)]
+    rows = [
+        (5, text),
+        (2, prose.edited(text, 1)),
+        (7, text),
+        (7, text),
+        (None, text),
+        (8, ""),
+        (9, None),
+    ]
     documents = with_clashing_columns(frame(spark, [*rows, rows[1]]))
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

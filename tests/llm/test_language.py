@@ -19,8 +19,16 @@ LABELLED = "doc_id bigint, text string, lang string"
 def identifier(spark):
     prose = Prose(1)
     rows = [(n, prose.text(60, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 40)]
-    rows += [(None, prose.text(5000), "en"), (1, None, "fr"), (2, "123", "fr"), (3, "unlabelled", None), rows[0]]
-    return LanguageIdentifier.fit(with_clashing_columns(spark.createDataFrame(rows, LABELLED)), sample_rows=150)
+    rows += [
+        (None, prose.text(5000), "en"),
+        (1, None, "fr"),
+        (2, "123", "fr"),
+        (3, "unlabelled", None),
+        rows[0],
+    ]
+    return LanguageIdentifier.fit(
+        with_clashing_columns(spark.createDataFrame(rows, LABELLED)), sample_rows=150
+    )
 
 
 @pytest.mark.parametrize("lane", [2, 128])
@@ -42,19 +50,28 @@ def test_forward_backward_equals_the_sum_over_all_labellings(monkeypatch, lane):
 
 
 def test_switches_are_found_to_the_word(spark, identifier, prose):
-    parts = [(lang, " ".join(prose.words(n, lang))) for lang, n in (("en", 15), ("ru", 10), ("de", 40), ("es", 15))]
+    parts = [
+        (lang, " ".join(prose.words(n, lang)))
+        for lang, n in (("en", 15), ("ru", 10), ("de", 40), ("es", 15))
+    ]
     text = " ".join(part for _, part in parts)
     (row,) = rows_of(identifier.label(frame(spark, {1: text})))
-    spans = [(one["lang"], text.encode()[one["start_byte"] : one["end_byte"]].decode()) for one in row["spans"]]
+    spans = [
+        (one["lang"], text.encode()[one["start_byte"] : one["end_byte"]].decode())
+        for one in row["spans"]
+    ]
     assert spans == parts and (row["lang_pred"], row["score"]) == ("de", approx(0.5, abs=0.02))
     transitions = identifier.tagger.transitions
-    assert (transitions.argmax(axis=1) == range(4)).all() and identifier.languages == ("de", "en", "es", "ru")
+    assert (transitions.argmax(axis=1) == range(4)).all()
+    assert identifier.languages == ("de", "en", "es", "ru")
 
 
 def test_odd_rows_and_whole_texts(spark, identifier, prose):
     mostly_german = f"{prose.text(3000)} {prose.text(50_000, 'de')}"
     texts = [*ODD_TEXTS, "😀 — ½ «»", mostly_german, prose.text(20, "es").upper()]
-    rows = rows_of(identifier.label(with_clashing_columns(frame(spark, [(None, text) for text in texts * 2]))))
+    rows = rows_of(
+        identifier.label(with_clashing_columns(frame(spark, [(None, text) for text in texts * 2])))
+    )
     assert len(rows) == 2 * len(texts)
     for row in rows:
         lettered = any(char.isalpha() for char in row["text"] or "")
@@ -68,7 +85,10 @@ def test_held_out_accuracy_on_the_sample(spark, sample, sample_table):
     truth = {row["doc_id"]: row["lang"] for row in sample_table("documents")}
     rows = rows_of(document_languages(spark, sample.data_dir))
     assert len(rows) == len(truth) and all(0 <= row["score"] <= 1 for row in rows)
-    assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]) >= 0.98
+    assert (
+        np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]])
+        >= 0.98
+    )
 
 
 def test_nothing_to_learn_from(spark):

@@ -14,7 +14,9 @@ from tests.support.results import assert_same_rows, rows_of, tuples_of, without
 def test_sample_corpus(spark, sample):
     rows = rows_of(document_licenses(spark, sample.data_dir))
     assert_same_rows(without(rows, "labels", "score"), sample.rows("license_mentions"))
-    assert all(set(row["base_labels"].split(",")) <= {"", *row["labels"].split(",")} for row in rows)
+    assert all(
+        set(row["base_labels"].split(",")) <= {"", *row["labels"].split(",")} for row in rows
+    )
     assert {row["labels"] for row in rows} >= {"", "apache", "gpl", "mit", "cc-by,cc-by-nc"}
 
 
@@ -31,10 +33,15 @@ def test_the_filters_lose_no_block(spark, prose, threshold):
         for template, label in templates.items():
             wanted = set(ngrams_of(template.split(), 2))
             blocks = range(0, len(tokens), 24)
-            shares = [(Fraction(len(wanted & set(tokens[at : at + 48])), len(wanted)), -at) for at in blocks]
+            shares = [
+                (Fraction(len(wanted & set(tokens[at : at + 48])), len(wanted)), -at)
+                for at in blocks
+            ]
             share, start = max(shares, default=(0, 0))
             if share >= Fraction(str(threshold)):
-                expected.append({"label": label, "block_start": -start, "containment": approx(share)})
+                expected.append(
+                    {"label": label, "block_start": -start, "containment": approx(share)}
+                )
         assert row["notices"] == expected
     assert len(rows) == 200 and any(row["notices"] for row in rows)
 
@@ -46,16 +53,28 @@ def test_names_notices_and_odd_rows(spark, prose):
     expected = {
         "CC-BY cc_by, MIT\nLicense; ccby": (3, 0, 4, "cc-by,mit", "cc-by,mit", 0.5),
         "éMIT license and apache": (0, None, None, "", "", 0),
-        "license: under the terms of the GNU Lesser General Public License": (0, None, None, "", "lgpl", 1),
+        "license: under the terms of the GNU Lesser General Public License": (
+            0,
+            None,
+            None,
+            "",
+            "lgpl",
+            1,
+        ),
         wrapped: (0, None, None, "", "mit", approx(25 / 27)),
-        prose.text(70_000) + " Released under the MIT License.": (1, 70_003, 70_003, "mit", "mit", 1),
+        prose.text(70_000)
+        + " Released under the MIT License.": (1, 70_003, 70_003, "mit", "mit", 1),
         **dict.fromkeys(ODD_TEXTS, (0, None, None, "", "", 0)),
     }
     rows = [(None, "x"), (0, next(iter(expected))), *enumerate(expected)]
     scanned = scan_licenses(with_clashing_columns(frame(spark, rows)).coalesce(1)).drop("notices")
-    assert tuples_of(scanned) == [(doc_id, len(plain_words(text)), *expected[text]) for doc_id, text in rows]
+    assert tuples_of(scanned) == [
+        (doc_id, len(plain_words(text)), *expected[text]) for doc_id, text in rows
+    ]
 
 
 def test_empty_table_and_only_empty_texts(spark):
     assert scan_licenses(frame(spark, [])).collect() == []
-    assert tuples_of(scan_licenses(frame(spark, {1: None}))) == [(1, 0, 0, None, None, "", "", 0, [])]
+    assert tuples_of(scan_licenses(frame(spark, {1: None}))) == [
+        (1, 0, 0, None, None, "", "", 0, [])
+    ]

@@ -37,7 +37,9 @@ def test_slopes_are_the_gradient_of_the_contrastive_objective():
     random = np.random.default_rng(0)
     parameters = [random.normal(size=shape) for shape in ((5, 3), (2, 3, 3), (5, 3), 5)]
     network, contexts = LogBilinear(*parameters), random.integers(5, size=(7, 2))
-    seen, noise, levels = random.integers(4, size=(7, 5)), random.integers(9, size=(7, 5)), random.normal(size=5)
+    seen, noise, levels = (
+        random.integers(4, size=(7, 5)), random.integers(9, size=(7, 5)), random.normal(size=5)
+    )
 
     def objective():
         inputs, positions, outputs, biases = parameters
@@ -61,7 +63,9 @@ def test_both_symbols_of_the_context_are_used():
 def test_the_shares_within_each_class_add_up_to_one(model, training_texts):
     counts = Counter(word for text in training_texts for word in words_of(text))
     classes = model.scorer.classes
-    masses = np.bincount(classes_of(model, b" ".join(counts).decode()), [*counts.values(), len(training_texts)])
+    masses = np.bincount(
+        classes_of(model, b" ".join(counts).decode()), [*counts.values(), len(training_texts)]
+    )
     masses += np.bincount(classes_of(model, b" ".join(counts).decode()))
     masses[len(classes.words) :] += 1
     assert masses == approx(classes.masses) and len(model.scorer.common_tokens) <= 200
@@ -70,18 +74,28 @@ def test_the_shares_within_each_class_add_up_to_one(model, training_texts):
 def test_scores_equal_a_sum_token_by_token(spark, model, training_texts, prose, as_if_huge):
     counts = Counter(word for text in training_texts for word in [*words_of(text), END])
     rare = min((word for word in counts if word != END), key=counts.get).decode()
-    texts = [*ODD_TEXTS, prose.text(20_000, "de"), prose.text(30, "es"), f"{rare} " * 500, training_texts[0]]
+    texts = [
+        *ODD_TEXTS,
+        prose.text(20_000, "de"),
+        prose.text(30, "es"),
+        f"{rare} " * 500,
+        training_texts[0],
+    ]
     rows = [*enumerate(texts), (None, texts[-1]), (0, "same id")]
 
     def expected(doc_id, text):
         tokens, classes = [*words_of(text), END], [END, END, *classes_of(model, text)]
         logs = model.scorer.network.log_probabilities(np.array([classes[:-2], classes[1:-1]]).T)
-        chances = np.exp(logs[range(len(tokens)), classes[2:]]) / model.scorer.classes.masses[classes[2:]]
+        chances = (
+            np.exp(logs[range(len(tokens)), classes[2:]]) / model.scorer.classes.masses[classes[2:]]
+        )
         return {
             "doc_id": doc_id,
             "n_tokens": len(tokens),
             "n_known": sum(token in counts for token in tokens),
-            "base_score": sum(log10((counts[one] + 1) / (counts.total() + len(counts) + 1)) for one in tokens),
+            "base_score": sum(
+                log10((counts[one] + 1) / (counts.total() + len(counts) + 1)) for one in tokens
+            ),
             "score": sum(log10((counts[one] + 1) * chance) for one, chance in zip(tokens, chances)),
         }
 
@@ -92,11 +106,15 @@ def test_scores_equal_a_sum_token_by_token(spark, model, training_texts, prose,
 def test_the_model_beats_the_baseline_on_held_out_documents(spark, sample):
     rows = rows_of(language_model_scores(spark, sample.data_dir))
     assert_same_rows(without(rows, "score"), sample.rows("unigram_scores"))
-    gains = [(row["score"] - row["base_score"]) / row["n_tokens"] for row in rows if row["held_out"]]
+    gains = [
+        (row["score"] - row["base_score"]) / row["n_tokens"] for row in rows if row["held_out"]
+    ]
     assert np.mean(gains) > 0.2 and np.mean(np.array(gains) > 0) > 0.9
 
 
 def test_empty_table(spark):
     model = LanguageModel.fit(frame(spark, []))
     assert model.score(frame(spark, [])).collect() == []
-    assert tuples_of(model.score(frame(spark, {1: "a b"}))) == [(1, 3, 0, 0, approx(3 * log10(0.5), abs=0.3))]
+    assert tuples_of(model.score(frame(spark, {1: "a b"}))) == [
+        (1, 3, 0, 0, approx(3 * log10(0.5), abs=0.3))
+    ]

@@ -19,14 +19,23 @@ def check(texts: dict, rows: list[dict]) -> dict:
     for doc_id in sorted(texts):
         words, row = words_of(texts[doc_id]), results[doc_id]
         own_passages, own_ngrams = (list(map(hash, ngrams_of(words, n))) for n in (50, 5))
-        exact = {at + n for at, one in enumerate(own_passages) if one in passages for n in range(50)}
+        exact = {
+            at + n for at, one in enumerate(own_passages) if one in passages for n in range(50)
+        }
         seen = np.cumsum([0, *(ngram in ngrams for ngram in own_ngrams)])
-        near = {at + n for at in range(len(own_passages)) if seen[at + 46] - seen[at] >= 36 for n in range(50)}
+        near = {
+            at + n
+            for at in range(len(own_passages))
+            if seen[at + 46] - seen[at] >= 36
+            for n in range(50)
+        }
         cut = [one["first_word"] + n for one in row["passages"] for n in range(one["n_words"])]
         removed[doc_id] = set(cut)
         assert cut == sorted(removed[doc_id]) and exact <= removed[doc_id] <= near
         assert all(one["source_id"] < doc_id for one in row["passages"])
-        assert words_of(row["text"]) == [word for at, word in enumerate(words) if at not in removed[doc_id]]
+        assert words_of(row["text"]) == [
+            word for at, word in enumerate(words) if at not in removed[doc_id]
+        ]
         assert cut or row["text"] == texts[doc_id]
         passages.update(own_passages)
         ngrams.update(own_ngrams)
@@ -104,12 +113,26 @@ def test_planted_passages(spark, prose, as_if_huge):
 
 def test_cuts_keep_spacing_columns_and_rows_without_an_id(spark, prose):
     passage = prose.text(60, "de")
-    rows = [(1, passage), (2, passage), (3, f"Ä  b\n{passage}\n\nc"), (4, f" d\t{passage} "), (None, passage)]
+    rows = [
+        (1, passage),
+        (2, passage),
+        (3, f"Ä  b\n{passage}\n\nc"),
+        (4, f" d\t{passage} "),
+        (None, passage),
+    ]
     documents = with_clashing_columns(frame(spark, [*rows, rows[0], rows[2]]))
     cut = cut_repeated_passages(documents, report_as="cuts")
     assert cut.columns == [*documents.columns, "cuts"]
-    assert tuples_of(cut.select("doc_id", "text")) == [rows[4], rows[0], (2, ""), (3, "Ä  b\nc"), (4, " d")]
-    assert tuples_of(cut.select("row", "passages", "`a.b c`").distinct()) == [("row", "passages", "a.b c")]
+    assert tuples_of(cut.select("doc_id", "text")) == [
+        rows[4],
+        rows[0],
+        (2, ""),
+        (3, "Ä  b\nc"),
+        (4, " d"),
+    ]
+    assert tuples_of(cut.select("row", "passages", "`a.b c`").distinct()) == [
+        ("row", "passages", "a.b c")
+    ]
 
 
 def test_empty_table(spark):

@@ -15,15 +15,27 @@ COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_ch
 
 
 def documents_of(rows) -> pa.Table:
-    records = [{"doc_id": doc_id, "text": text, "n_chars": len(text or "")} for doc_id, text in rows]
+    records = [
+        {"doc_id": doc_id, "text": text, "n_chars": len(text or "")} for doc_id, text in rows
+    ]
     return pa.Table.from_pylist(records, pa.schema(COLUMNS | dict.fromkeys(CLASHING, pa.string())))
 
 
 def write_folder(folder, rows, labels, items) -> str:
     tables = {
         "documents": documents_of(rows),
-        "labels": pa.table({"doc_id": pa.array(labels, pa.int64()), "quality": pa.array(labels.values(), pa.int32())}),
-        "benchmark": pa.table({"item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, pa.string())}),
+        "labels": pa.table(
+            {
+                "doc_id": pa.array(labels, pa.int64()),
+                "quality": pa.array(labels.values(), pa.int32()),
+            }
+        ),
+        "benchmark": pa.table(
+            {
+                "item_id": pa.array(range(len(items)), pa.int64()),
+                "text": pa.array(items, pa.string()),
+            }
+        ),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

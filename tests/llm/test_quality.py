@@ -17,7 +17,10 @@ LABELS = "doc_id bigint, quality int"
 
 
 def test_statistics_of_a_known_text():
-    found = {name: values[0] for name, values in document_statistics(pa.array(["Go go$\n12 go.\nGo go$"])).items()}
+    found = {
+        name: values[0]
+        for name, values in document_statistics(pa.array(["Go go$\n12 go.\nGo go$"])).items()
+    }
     expected = {
         "upper_bytes": 2 / 20,
         "digit_bytes": 2 / 20,
@@ -49,9 +52,15 @@ def test_trees_learn_an_interaction_and_the_flat_arrays_follow_each_path():
     def leaf(tree, row, node=0):
         if node >= forest.features.shape[1]:
             return forest.leaves[tree, node - forest.features.shape[1]]
-        return leaf(tree, row, 2 * node + 1 + (row[forest.features[tree, node]] > forest.thresholds[tree, node]))
-
-    margins = np.array([forest.base + sum(leaf(tree, row) for tree in range(30)) for row in rows[3000:3050]])
+        return leaf(
+            tree,
+            row,
+            2 * node + 1 + (row[forest.features[tree, node]] > forest.thresholds[tree, node]),
+        )
+
+    margins = np.array(
+        [forest.base + sum(leaf(tree, row) for tree in range(30)) for row in rows[3000:3050]]
+    )
     assert chances[:50] == approx(1 / (1 + np.exp(-margins)))
 
 
@@ -72,16 +81,31 @@ def test_odd_rows_and_junk_after_a_clean_beginning(spark, prose):
         return " ".join(f"{word.upper()}$$$" for word in prose.words(words))
 
     texts = [junk(50 + n) if n % 3 == 0 else prose.text(50 + n) for n in range(150)]
-    labels = [(n, int(n % 3 > 0)) for n in range(150)] + [(None, 1), (3, None), (3, 1), (999, 0), (150, 0)]
+    labels = [(n, int(n % 3 > 0)) for n in range(150)] + [
+        (None, 1),
+        (3, None),
+        (3, 1),
+        (999, 0),
+        (150, 0),
+    ]
     documents = with_clashing_columns(frame(spark, [*enumerate(texts + ODD_TEXTS), (1, texts[1])]))
-    classifier = QualityClassifier.fit(documents, spark.createDataFrame(labels, LABELS), sample_rows=100)
+    classifier = QualityClassifier.fit(
+        documents, spark.createDataFrame(labels, LABELS), sample_rows=100
+    )
     assert all(0 <= score <= 1 for (score,) in documents.select(classifier.score()).collect())
 
     good, long = prose.text(90), prose.text(80_000)
-    rows = [(None, good), (1, good), (1, good), (2, long), (3, f"{prose.text(3000)} {junk(60_000)}")]
+    rows = [
+        (None, good),
+        (1, good),
+        (1, good),
+        (2, long),
+        (3, f"{prose.text(3000)} {junk(60_000)}"),
+    ]
     given = with_clashing_columns(frame(spark, rows))
     accepted = classifier.accepted(given)
-    assert accepted.columns == given.columns and tuples_of(accepted.select("doc_id", "text")) == rows[:4]
+    assert accepted.columns == given.columns
+    assert tuples_of(accepted.select("doc_id", "text")) == rows[:4]
 
 
 def test_without_a_bad_example_everything_is_accepted(spark):

@@ -14,30 +14,52 @@ from tests.support.results import assert_same_rows, rows_of, tuples_of
 
 def vectors_of(spark, rows):
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
-    return with_clashing_columns(table.select("vec_id", quantise(F.col("embedding")).alias("terms")))
+    return with_clashing_columns(
+        table.select("vec_id", quantise(F.col("embedding")).alias("terms"))
+    )
 
 
 def best_of_all_pairs(vectors: dict, queries, k=5):
     weights = {name: [math.floor(256 * x) for x in vector] for name, vector in vectors.items()}
     best = []
     for query in queries:
-        scored = [(-sum(map(int.__mul__, weights[query], weights[other])), other) for other in weights if other != query]
-        best += [(query, rank, other, -score) for rank, (score, other) in enumerate(sorted(scored)[:k], 1)]
+        scored = [
+            (-sum(map(int.__mul__, weights[query], weights[other])), other)
+            for other in weights
+            if other != query
+        ]
+        best += [
+            (query, rank, other, -score)
+            for rank, (score, other) in enumerate(sorted(scored)[:k], 1)
+        ]
     return sorted(best)
 
 
 def test_sample_embeddings(spark, sample):
-    assert_same_rows(rows_of(nearest_embeddings(spark, sample.data_dir)), sample.rows("nearest_embeddings"))
+    assert_same_rows(
+        rows_of(nearest_embeddings(spark, sample.data_dir)), sample.rows("nearest_embeddings")
+    )
 
 
 @pytest.mark.parametrize("per_block", [40, 10_000])
 def test_ties_sparse_and_unusable_vectors(spark, per_block):
     draw = random.Random(0)
     usable = [[draw.uniform(-1, 1) * (draw.random() < 0.1) for _ in range(30)] for _ in range(150)]
-    usable += [[0.5, -0.25, 1e-9, -1e-9]] * 80 + [[], [0.0] * 30, [-3.0] * 40, [4e6, 3e6], [-4e6, 2e6]]
+    usable += [[0.5, -0.25, 1e-9, -1e-9]] * 80 + [
+        [],
+        [0.0] * 30,
+        [-3.0] * 40,
+        [4e6, 3e6],
+        [-4e6, 2e6],
+    ]
     vectors = dict(zip(draw.sample(range(-500, 500), len(usable)), usable))
     unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0], [-math.inf], [1e300]]
-    rows = [*vectors.items(), *enumerate(unusable, 1000), (None, [9.0]), next(iter(vectors.items()))]
+    rows = [
+        *vectors.items(),
+        *enumerate(unusable, 1000),
+        (None, [9.0]),
+        next(iter(vectors.items())),
+    ]
     table = vectors_of(spark, rows)
     found = top_k_search(table, table, queries_per_block=per_block, candidates_per_block=per_block)
     assert tuples_of(found) == best_of_all_pairs(vectors, vectors)
