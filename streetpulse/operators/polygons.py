@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetpulse.operators.skew import Groups
 from streetpulse.workspace import scratch_table
 
 # A cell is a power of four degrees wide, so that few grids are in use. The finest is about 100 m.
@@ -51,7 +52,10 @@ class OutlineGrid:
 
     @classmethod
     def of(cls, areas: DataFrame) -> Self:
-        """Lay out the distinct outlines of ``usable_areas``. An outline closes itself."""
+        """Lay out the distinct outlines of ``usable_areas``. An outline closes itself.
+
+        One with an ordinate that is not finite, or so large that sums overflow, holds no point.
+        """
         cores = areas.sparkSession.sparkContext.defaultParallelism
         outlines = areas.select("outline_id", "outline").distinct().repartition(cores)
         boxed = outlines.selectExpr(
@@ -73,13 +77,18 @@ class OutlineGrid:
         return cls(cells, tuple(cells.agg(F.collect_set("size")).first()[0]))
 
     def locate(self, points: DataFrame) -> DataFrame:
-        """Repeat each row with ``lat`` and ``lon`` for every ``outline_id`` that holds it."""
+        """Repeat each row with ``lat`` and ``lon`` for every ``outline_id`` that holds it.
+
+        A town-wide outline has few cells, so crowded ones are dealt out. ``points`` is read twice.
+        """
         sizes = F.lit(list(self.sizes)).cast("array<double>")
-        placed = points.withColumn("size", F.explode(sizes)).selectExpr(
+        placed = points.dropna(subset=["lat", "lon"]).withColumn("size", F.explode(sizes))
+        placed = placed.selectExpr(
             "*", "floor(lat / size) AS cell_y", "floor(lon / size) AS cell_x"
         )
         # Repeated edges compress so well that the table's size says little about a broadcast.
-        candidates = placed.join(self.cells.hint("merge"), ["size", "cell_y", "cell_x"])
+        cells = Groups(placed, ["size", "cell_y", "cell_x"])
+        candidates = cells.join(placed, self.cells.hint("merge"))
         in_box = "lon BETWEEN west AND east AND lat BETWEEN south AND north"
         return candidates.where(f"{in_box} AND {_INSIDE}").select("outline_id", *points.columns)
 

@@ -90,7 +90,7 @@ def area_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     measures = ["racks", "plazas", "stations", "free_bikes"]
     sums = [F.try_sum(name).alias(name) for name in measures]
-    spots = racks.union(stations).groupBy("lat", "lon").agg(*sums)
+    spots = materialise(racks.union(stations).groupBy("lat", "lon").agg(*sums))
     supply = materialise(OutlineGrid.of(areas).locate(spots).groupBy("outline_id").agg(*sums))
     supplied = areas.join(supply, "outline_id", "left").fillna(0, measures)
     return supplied.select("area_id", "area_name", *measures)

@@ -1,6 +1,7 @@
 """The feed jobs: from a subscription to an index, with a quarantine and a console tap."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +48,11 @@ class FeedJob(StreamJob):
         rejects = self.feed.rejects(decoded)
         self.quarantine.append(rejects.withColumn("payload", F.col("payload").cast("string")), load)
         documents = self.feed.documents(decoded)
-        for sink in (*self.taps, self.index):
-            sink.append(documents, load)
+        # A console only looks at a few rows. Any other tap would repeat the reprojection.
+        is_shared = any(type(tap) is not ConsoleTap for tap in self.taps)
+        with cached(documents) if is_shared else nullcontext():
+            for sink in (*self.taps, self.index):
+                sink.append(documents, load)
 
     def result(self) -> DataFrame:
         return self.index.read()
