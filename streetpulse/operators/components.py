@@ -27,9 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     passes, chunk_rows = [], ROWS_PER_KEY.of(links.sparkSession)
     while links.count() > chunk_rows:
-        roots = scratch_table(_best_roots(_collapsed(links.repartitionByRange("dst", "src"), len(passes))))
+        collapsed = _collapsed(links.repartitionByRange("dst", "src"), len(passes))
+        roots = scratch_table(_best_roots(collapsed))
         passes.append(roots.select("node", "component"))
-        links = scratch_table(roots.selectExpr("explode(others) AS src", "component AS dst").distinct())
+        between_roots = roots.selectExpr("explode(others) AS src", "component AS dst")
+        links = scratch_table(between_roots.distinct())
     last = _collapsed(links.coalesce(1), len(passes))
     passes.append(scratch_table(last.selectExpr("node", "root AS component")))
 

@@ -75,8 +75,9 @@ def _certain_moves(sites: DataFrame, reach: float, block: int) -> DataFrame:
     """The pairs that are ``best`` for both ends, and those that the leading block can settle."""
     mutual = sites.groupBy("region", "best").count().where("count = 2").select("region", "best.*")
     sided = sites.withColumn("gives", F.col("balance") > 0)
-    leading = top_per_group(sided, ["region", "gives"], ["best"], block // 2).select("region", "id", "place")
-    marked = scratch_table(sided.join(leading, ["region", "id"], "left").drop("best"))
+    leading = top_per_group(sided, ["region", "gives"], ["best"], block // 2)
+    places = leading.select("region", "id", "place")
+    marked = scratch_table(sided.join(places, ["region", "id"], "left").drop("best"))
     # Leading givers meet only the other takers, and leading takers only the other givers.
     across = marked.withColumn("region", F.expr("struct(region, gives = (place IS NULL) AS side)"))
     outside = _best_pairs(across, reach, block).selectExpr("region.region", "id", "best AS outside")
@@ -93,15 +94,19 @@ def _after(sites: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _best_pairs(sites: DataFrame, reach: float, block: int) -> DataFrame:
-    """The ``best`` pair of each site that has any. In a cell, lots of the two sides meet in turn."""
+    """The ``best`` pair of each site that has any. In a cell, the two sides meet in lots."""
     size, cell = 2 * reach, ["region", "_cell"]
     sites = sites.select("region", "id", "at", "balance", "appeal")
-    givers = sites.where("balance > 0").withColumn("_cell", F.transform("at", lambda x: F.floor(x / size)))
+    home = F.transform("at", lambda ordinate: F.floor(ordinate / size))
+    givers = sites.where("balance > 0").withColumn("_cell", home)
     takers = sites.where("balance < 0").withColumn("to", F.col("at"))
     placed = givers.unionByName(GLOBE.cover(takers, size, reach + 0.001).drop("to"))
     sides = {"giving": "balance > 0", "taking": "balance < 0"}
-    lots = (F.expr(f"ceil(count_if({is_of}) / {block // 2}) AS {side}") for side, is_of in sides.items())
-    dealt = placed.join(scratch_table(placed.groupBy(cell).agg(*lots).where("giving * taking > 0")), cell)
+    lots = (
+        F.expr(f"ceil(count_if({is_of}) / {block // 2}) AS {side}") for side, is_of in sides.items()
+    )
+    cells = scratch_table(placed.groupBy(cell).agg(*lots).where("giving * taking > 0"))
+    dealt = placed.join(cells, cell)
     for side, is_of in sides.items():
         chosen = f"if({is_of}, array(pmod(xxhash64(id), {side})), sequence(0L, {side} - 1))"
         dealt = dealt.withColumn(side, F.explode(F.expr(chosen)))
@@ -142,7 +147,9 @@ class _Pairs:
         giver, taker, gap = givers[rows], takers[columns], gaps[rows, columns]
         cost = gap / np.sqrt(appeal[giver] * appeal[taker])
         order = np.argsort(cost, kind="stable")
-        self.giver, self.taker, self._gap, self._cost = (of[order] for of in (giver, taker, gap, cost))
+        self.giver, self.taker, self._gap, self._cost = (
+            of[order] for of in (giver, taker, gap, cost)
+        )
 
     def rows(self, pairs: np.ndarray, amounts: np.ndarray) -> pa.Table:
         return pa.table(
@@ -162,9 +169,12 @@ class _Pairs:
         A site's balance is in doubt once the turn of its best pair ``outside`` the block has come,
         and so is that of every site it would trade with afterwards.
         """
-        ids, left, doubt = self.sites["id"].to_pylist(), abs(self.balance), np.zeros(len(self.sites), bool)
+        ids, left = self.sites["id"].to_pylist(), abs(self.balance)
+        doubt = np.zeros(len(ids), dtype=bool)
         outside = self.sites["outside"].to_pylist() if "outside" in self.sites.column_names else []
-        limits = {site: [pair[name] for name in _PAIR_ORDER] for site, pair in enumerate(outside) if pair}
+        limits = {
+            site: [pair[name] for name in _PAIR_ORDER] for site, pair in enumerate(outside) if pair
+        }
         made = []
         for chunk in np.array_split(np.arange(len(self.giver)), len(self.giver) // 256 + 1):
             ends = np.stack([self.giver[chunk], self.taker[chunk]])

@@ -102,7 +102,9 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def reports_of(feed: MapFeed) -> DataFrame:
-        message = F.struct(*PUBLISH_ORDER, F.to_json(F.struct(*_REPORTED[feed.name])).alias("report"))
+        message = F.struct(
+            *PUBLISH_ORDER, F.to_json(F.struct(*_REPORTED[feed.name])).alias("report")
+        )
         return keyed_records(spark, data_dir, feed).select(*_OBSERVATION, message.alias("message"))
 
     reports = materialise(union_over(spark, TIMED_FEEDS, reports_of))

@@ -101,7 +101,9 @@ class CounterHistory:
             )
             .drop("shard")
         )
-        self.table.replace(days, rows.where(~is_expired).unionByName(summaries, allowMissingColumns=True))
+        self.table.replace(
+            days, rows.where(~is_expired).unionByName(summaries, allowMissingColumns=True)
+        )
 
 
 def history_retention(

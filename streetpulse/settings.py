@@ -28,5 +28,6 @@ SLICE_SECONDS = Setting("spark.streetpulse.sliceSeconds", 300)
 # A grid cell that would give more candidate pairs than this is subdivided first.
 PAIRS_PER_CELL = Setting("spark.streetpulse.pairsPerCell", 250_000)
 
-# The number of sites that are matched against each other in one block.
+# The number of sites that are matched against each other in one block. Trip flows are the same for
+# any value. Where stations crowd, it decides which of the complete rebalancing plans is found.
 SITES_PER_BLOCK = Setting("spark.streetpulse.sitesPerBlock", 2_000)

@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streetpulse.sinks.folders import Folder
@@ -40,8 +41,8 @@ class AppendTable:
         if not (missing := sorted(set(other.loads()) - set(self.loads()))):
             return
         draft = f"_drafts/{uuid.uuid4().hex}"
-        rows = other.read(with_load=True)
-        rows.where(rows["load"].isin(missing)).write.partitionBy("load").parquet(self.folder / draft)
+        rows = other.read(with_load=True).where(F.col("load").isin(missing))
+        rows.write.partitionBy("load").parquet(self.folder / draft)
         for name in (_LOAD_PREFIX + load for load in missing):
             self.folder.make(f"{draft}/{name}")
             self.folder.publish(f"{draft}/{name}", name)

@@ -66,7 +66,7 @@ class BulkPolicy:
                 if not documents:
                     return
                 if is_last:
-                    raise TimeoutError(f"the index is still too busy for {len(documents)} documents")
+                    raise TimeoutError(f"the index stays too busy for {len(documents)} documents")
             pause = self.first_pause_seconds * 2 ** (attempt - 1)
             time.sleep(min(pause, self.longest_pause_seconds))
 

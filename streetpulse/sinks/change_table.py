@@ -56,8 +56,8 @@ class ChangeTable:
 
     def near(self, rows: DataFrame, reach: Span | None = None) -> DataFrame:
         """At least the stored rows whose place meets the ``reach``, or the place, of ``rows``."""
-        runs = self._runs.partitions
-        stretches = _stretches(rows, *(self._place if reach is None else _ends(reach))) if runs else []
+        runs, span = self._runs.partitions, _ends(self._place if reach is None else reach)
+        stretches = _stretches(rows, *span) if runs else []
         return self._combined(self._scan(runs, stretches)).select(self.columns)
 
     def holds(self, load: str) -> bool:
@@ -118,7 +118,7 @@ def key_place(*key: str) -> Column:
 
 
 def net_rows(changes: DataFrame) -> DataFrame:
-    """The ``combine`` for rows that are added with ``weight`` 1 and withdrawn with ``weight`` -1."""
+    """The ``combine`` for rows that are added with ``weight`` 1 and withdrawn with -1."""
     values = changes.drop("weight", "version").columns
     net = changes.groupBy(*values).agg(F.sum("weight").alias("weight"), newest_version())
     return net.where("weight != 0")

@@ -97,7 +97,7 @@ class VersionedTable:
     def put(
         self, name: str, writer: DataFrameWriter, replacing: Collection[str], load: str | None
     ) -> None:
-        """In one step, drop the partitions ``replacing`` and let ``writer`` make one of that name."""
+        """In one step, drop the partitions ``replacing`` and let ``writer`` make ``name``."""
         before, draft = self._manifest, f"data/{uuid.uuid4().hex}"
         writer.parquet(self.folder / f"{draft}/{_PART}={name}")
         self._commit(before, draft, replacing, load)

@@ -33,7 +33,8 @@ class Increments:
             self._listed.append(new, f"increment-{len(loads):06d}")
         for number, load in enumerate(self._listed.loads()):
             if load not in finished:
-                yield load, self._rows_of(load, spread(messages, "_metadata.row_index"), number == 0)
+                rows = spread(messages, "_metadata.row_index")
+                yield load, self._rows_of(load, rows, is_first=number == 0)
 
     def _rows_of(self, load: str, messages: DataFrame, is_first: bool) -> DataFrame:
         """A repeat has at least the tasks of the attempt before it, so they replace its output."""

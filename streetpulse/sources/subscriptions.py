@@ -52,13 +52,17 @@ class Subscription:
         """The stream of ``message_id``, ``publish_time``, ``message_key`` and ``payload``."""
         if self.format == "kafka":
             reader = spark.readStream.format("kafka").option("subscribe", self.location)
-            return broker_messages(reader.options(**self.options).load(), KAFKA_COLUMNS | dict(self.columns))
+            return broker_messages(
+                reader.options(**self.options).load(), KAFKA_COLUMNS | dict(self.columns)
+            )
         if self.format == "text":
             records = _line_messages(self.files(spark, "value string"))
         elif self.format in _FILE_FORMATS:
             records = self.files(spark, self.schema or MESSAGE_SCHEMA)
         else:
-            records = spark.readStream.load(self.location or None, self.format, self.schema, **self.options)
+            records = spark.readStream.load(
+                self.location or None, self.format, self.schema, **self.options
+            )
         return broker_messages(records, self.columns) if self.columns else records
 
     def files(self, spark: SparkSession, schema: str) -> DataFrame:
@@ -73,10 +77,17 @@ class Subscription:
 def broker_messages(records: DataFrame, columns: Mapping[str, str] = KAFKA_COLUMNS) -> DataFrame:
     """Messages from a connector's rows. Columns that are not mapped keep their own name."""
     key = "message_key" if "message_key" in records.columns else "NULL"
-    usual = {"message_id": "message_id", "publish_time": "publish_time", "message_key": key, "payload": "payload"}
+    usual = {
+        "message_id": "message_id",
+        "publish_time": "publish_time",
+        "message_key": key,
+        "payload": "payload",
+    }
     if unknown := columns.keys() - usual.keys():
         raise ValueError(f"a message has no column {', '.join(sorted(unknown))}")
-    mapped = records.select(*(F.expr(sql).alias(name) for name, sql in {**usual, **columns}.items()))
+    mapped = records.select(
+        *(F.expr(sql).alias(name) for name, sql in {**usual, **columns}.items())
+    )
     return mapped.selectExpr(
         "bigint(message_id) AS message_id",
         "timestamp(publish_time) AS publish_time",

@@ -21,7 +21,8 @@ _REPORT = ["entity_id", "event_time", "publish_time", "message_id", "congested"]
 # ``is_second`` says that a report agrees with the one before it.
 _REPORT_SCHEMA = """
     entity_id string, event_time timestamp, publish_time timestamp, message_id bigint,
-    congested boolean, previous struct<event_time: timestamp, congested: boolean, is_second: boolean>
+    congested boolean,
+    previous struct<event_time: timestamp, congested: boolean, is_second: boolean>
 """
 _LATEST_SCHEMA = "entity_id string, event_time timestamp, congested boolean, is_second boolean"
 _ALERT_SCHEMA = "entity_id string, raised_at timestamp, cleared_at timestamp, weight bigint"
@@ -45,10 +46,14 @@ class CongestionAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self.max_delay = max_delay
-        self.reports = self.table("reports", _REPORT_SCHEMA, F.unix_seconds("event_time"), _rewritten)
+        self.reports = self.table(
+            "reports", _REPORT_SCHEMA, F.unix_seconds("event_time"), _rewritten
+        )
         self.latest = self.table("latest", _LATEST_SCHEMA, key_place("entity_id"), _newest)
         cleared = F.coalesce(F.unix_seconds("cleared_at"), F.lit(_END_OF_TIME))
-        self.alerts = self.table("alerts", _ALERT_SCHEMA, (F.unix_seconds("raised_at"), cleared), net_rows)
+        self.alerts = self.table(
+            "alerts", _ALERT_SCHEMA, (F.unix_seconds("raised_at"), cleared), net_rows
+        )
         self._onwards = F.unix_seconds("since"), F.lit(_END_OF_TIME)
 
     def process(self, batch: DataFrame, load: str) -> None:
@@ -88,7 +93,8 @@ class CongestionAlerts(StreamJob):
         # These reports settle the alarm whatever it was. The others leave it as it is.
         settling = reports.where("is_second AND (NOT congested OR previous.is_second)")
         signals = settling.selectExpr("entity_id", "event_time", "congested AS alarm")
-        open_then = undecided.where("raised_at < since").selectExpr("entity_id", "raised_at", "true")
+        raised = undecided.where("raised_at < since")
+        open_then = raised.selectExpr("entity_id", "raised_at", "true")
         spells = runs(signals.union(open_then), ["alarm"]).where("alarm")
         withdrawn = undecided.selectExpr("entity_id", "raised_at", "cleared_at", "-1L AS weight")
         return withdrawn.union(spells.selectExpr("entity_id", "first_time", "next_time", "1L"))

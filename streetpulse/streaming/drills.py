@@ -95,7 +95,9 @@ def migration_drill(
     while_stopped()
     new = FeedJob(old.spark, replace(feed, index=target), old.output_dir)
     new.drain(stream)
-    return union_all(job.result().withColumn("index_name", F.lit(job.feed.index)) for job in (old, new))
+    return union_all(
+        job.result().withColumn("index_name", F.lit(job.feed.index)) for job in (old, new)
+    )
 
 
 def _drain_through_failure(job: FeedJob, stream: DataFrame) -> DataFrame:

@@ -52,7 +52,9 @@ class StreamJob(ABC):
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> ChangeTable:
         """Open one of the job's own tables."""
-        return ChangeTable(self.spark, f"{self.output_dir}/{self.name}/{name}", schema, place, combine)
+        return ChangeTable(
+            self.spark, f"{self.output_dir}/{self.name}/{name}", schema, place, combine
+        )
 
     @abstractmethod
     def process(self, batch: DataFrame, load: str) -> None:

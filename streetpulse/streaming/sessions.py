@@ -38,7 +38,9 @@ class EmptySessions(StreamJob):
         self.max_gap = max_gap
         self.reports = self.table("reports", _REPORT_SCHEMA, F.unix_seconds("event_time"))
         reach = shifted("first_time", -max_gap), shifted("last_time", max_gap)
-        self.sessions = self.table("sessions", _SESSION_SCHEMA, tuple(map(F.unix_seconds, reach)), net_rows)
+        self.sessions = self.table(
+            "sessions", _SESSION_SCHEMA, tuple(map(F.unix_seconds, reach)), net_rows
+        )
 
     def process(self, batch: DataFrame, load: str) -> None:
         columns = self.reports.columns

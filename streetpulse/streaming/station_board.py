@@ -19,7 +19,8 @@ _BOARD_SCHEMA = """
 # Beside each sum stands the number of stations in it, which tells a sum of nothing from zero.
 _CELL_SCHEMA = """
     cell_y bigint, cell_x bigint, stations bigint,
-    free_bikes decimal(38), free_bikes_known bigint, empty_slots decimal(38), empty_slots_known bigint
+    free_bikes decimal(38), free_bikes_known bigint,
+    empty_slots decimal(38), empty_slots_known bigint
 """
 _MEASURES = ("free_bikes", "empty_slots")
 
@@ -46,7 +47,7 @@ class StationBoard(StreamJob):
 
 
 class LiveGrid(StationBoard):
-    """Totals the board per map cell. A station's old record leaves its cell as the new one enters."""
+    """Totals the board per map cell. A station's old record leaves as its new one enters."""
 
     name = "stream_live_grid"
 
@@ -69,7 +70,10 @@ class LiveGrid(StationBoard):
             self.board.append(arrived, load)
 
     def result(self) -> DataFrame:
-        sums = (f"if({name}_known > 0, try_cast({name} AS bigint), NULL) AS {name}" for name in _MEASURES)
+        sums = (
+            f"if({name}_known > 0, try_cast({name} AS bigint), NULL) AS {name}"
+            for name in _MEASURES
+        )
         return self.cells.read().selectExpr("cell_y", "cell_x", "stations", *sums)
 
     def _shares(self, stations: DataFrame, sign: int) -> DataFrame:

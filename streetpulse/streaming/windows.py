@@ -57,7 +57,9 @@ class CounterWindows(StreamJob):
         self.max_delay = max_delay
         instant, start = F.unix_seconds("event_time"), F.unix_seconds("window_start")
         self.readings = self.table("readings", _COUNTER_READING_SCHEMA, instant, last_published)
-        self.windows = self.table("windows", _COUNTER_WINDOW_SCHEMA, start, _combine_counter_windows)
+        self.windows = self.table(
+            "windows", _COUNTER_WINDOW_SCHEMA, start, _combine_counter_windows
+        )
         self.not_on_time = AppendTable(
             spark, f"{self.output_dir}/{self.name}/not_on_time", _COUNTER_READING_SCHEMA
         )
@@ -87,9 +89,10 @@ class CounterWindows(StreamJob):
         known = self.readings.near(arrived).select(*_READING, F.col("value").alias("known"))
         with cached(arrived.join(known, _READING, "left").select("*", start)) as compared:
             corrected = compared.where("value != known").select(_WINDOW)
-            reach = tuple(map(F.unix_seconds, ("window_start", shifted("window_start", self.width))))
-            stored = self.readings.near(corrected, reach).select("*", start)
-            redone = stored.unionByName(compared.drop("known")).join(corrected, _WINDOW, "left_semi")
+            end = shifted("window_start", self.width)
+            reach = F.unix_seconds("window_start"), F.unix_seconds(end)
+            readings = self.readings.near(corrected, reach).union(arrived).select("*", start)
+            redone = readings.join(corrected, _WINDOW, "left_semi")
             added = compared.where("known IS NULL").join(corrected, _WINDOW, "left_anti")
             whole, part = (
                 window_summary(rows, ["entity_id"], self.width).withColumn("is_whole", F.lit(flag))
@@ -114,7 +117,9 @@ class SlidingAvailability(StreamJob):
         self.window = time_window(width, slide)
         instant, start = F.unix_seconds("event_time"), F.unix_seconds("window_start")
         self.readings = self.table("readings", _STATION_READING_SCHEMA, instant)
-        self.windows = self.table("windows", _STATION_WINDOW_SCHEMA, start, _combine_station_windows)
+        self.windows = self.table(
+            "windows", _STATION_WINDOW_SCHEMA, start, _combine_station_windows
+        )
 
     def process(self, batch: DataFrame, load: str) -> None:
         columns = self.readings.columns

@@ -54,7 +54,9 @@ def test_a_request_that_is_too_large_is_halved_and_nothing_arrives_twice(monkeyp
         if outages and outages[0] in documents:
             raise ConnectionError(outages.pop())
         stored.extend(documents)
-        return io.BytesIO(json.dumps({"items": [{"index": {"status": 201}}] * len(documents)}).encode())
+        return io.BytesIO(
+            json.dumps({"items": [{"index": {"status": 201}}] * len(documents)}).encode()
+        )
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     with HttpTransport("https://search.example").connect("roads", "task") as send:

@@ -77,9 +77,13 @@ def test_a_feed_reads_its_own_layout_into_an_index_of_ones_choice(spark, run, tm
     )
     for number, index in enumerate(["old", "new"]):
         (tmp_path / "in" / index).write_text(json.dumps({"ref": str(number), "data": rack()}))
-        run(f"feed parking --subscription {tmp_path}/in {layout} --output {tmp_path} --index {index} --drain")
+        places = f"--subscription {tmp_path}/in --output {tmp_path} --index {index}"
+        run(f"feed parking {layout} {places} --drain")
         run(f"copy-index parking old new --output {tmp_path}")
-    stored = {index.name: spark.read.parquet(str(index)).count() for index in (tmp_path / "indexes").iterdir()}
+    stored = {
+        index.name: spark.read.parquet(str(index)).count()
+        for index in (tmp_path / "indexes").iterdir()
+    }
     assert stored == {"old": 1, "new": 2}
 
 

@@ -21,12 +21,20 @@ CASES = [
 
 def test_corrections_are_timed_by_their_last_change(spark, tmp_path, configure):
     rows = [
-        (day * 10**6 - after, NOON + timedelta(day, after), None, station(timestamp=iso(NOON + timedelta(day)), **changes))
+        (
+            day * 10**6 - after,
+            NOON + timedelta(day, after),
+            None,
+            station(timestamp=iso(NOON + timedelta(day)), **changes),
+        )
         for day, (sent, _) in enumerate(CASES)
         for after, changes in sent.items()
     ]
     data = write_tables(tmp_path, station_messages=rows * 2)
-    expected = [("stations", date(2024, 10, 25 + day), 1, *figures) for day, (_, figures) in enumerate(CASES)]
+    expected = [
+        ("stations", date(2024, 10, 25 + day), 1, *figures)
+        for day, (_, figures) in enumerate(CASES)
+    ]
     assert tuples_of(plans.correction_audit(spark, data)) == expected
     configure(ROWS_PER_KEY, 2)
     assert tuples_of(plans.correction_audit(spark, data)) == expected

@@ -55,7 +55,9 @@ def rows_not_skipped(files, stretches) -> int:
     for file in files:
         places = pq.read_table(file, columns=["first_place", "last_place"], partitioning=None)
         firsts, lasts = places.to_pydict().values()
-        if firsts and (stretches is None or any(a <= max(lasts) and min(firsts) <= b for a, b in stretches)):
+        if firsts and (
+            stretches is None or any(a <= max(lasts) and min(firsts) <= b for a, b in stretches)
+        ):
             total += len(firsts)
     return total
 
@@ -86,7 +88,9 @@ def costs(spark, tmp_path_factory):
             time = NOON + number * STEP
             payloads = (PAYLOADS[feed](str(name), iso(time)) for name in range(ENTITIES))
             rows = messages(payloads, time, number * ENTITIES)
-            job.process(batch_of(session, folder / f"{number}.parquet", feed, rows), f"load-{number}")
+            job.process(
+                batch_of(session, folder / f"{number}.parquet", feed, rows), f"load-{number}"
+            )
             so_far.append((read[job.name], rows_written(folder / "out")))
         return so_far, job.result().count()
 
@@ -110,7 +114,8 @@ def test_updating_a_few_of_many_stations_writes_a_few_rows(spark, tmp_path):
 
     def report(load, count, time, bikes):
         payloads = (
-            station(id=str(n), latitude=n / 1000, timestamp=iso(time), free_bikes=bikes) for n in range(count)
+            station(id=str(n), latitude=n / 1000, timestamp=iso(time), free_bikes=bikes)
+            for n in range(count)
         )
         before = rows_written(job.output_dir)
         job.process(batch_of(spark, tmp_path / load, "stations", messages(payloads)), load)
@@ -126,7 +131,9 @@ def test_a_lookup_with_stray_places_reads_only_their_pages(spark, tmp_path, conf
     configure("spark.sql.adaptive.enabled", False)
     table = ChangeTable(spark, str(tmp_path), "id bigint", F.col("id"))
     table.append(spark.range(1_000_000).coalesce(1), "history")
-    wanted = spark.range(994_000, 1_000_000).union(spark.sql(f"VALUES (7L), ({-(2**62)}L), ({2**62}L)"))
+    wanted = spark.range(994_000, 1_000_000).union(
+        spark.sql(f"VALUES (7L), ({-(2**62)}L), ({2**62}L)")
+    )
     found = table.near(wanted)
     assert len(found.collect()) == 6_001
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
@@ -136,7 +143,13 @@ def test_a_lookup_with_stray_places_reads_only_their_pages(spark, tmp_path, conf
 def test_tiers_keep_few_runs_and_loads_can_be_repeated_or_interrupted(spark, tmp_path, monkeypatch):
     def open_table():
         schema = "key bigint, load bigint"
-        return ChangeTable(spark, str(tmp_path), schema, F.col("key"), lambda rows: latest(rows, ["key"], ["version"]))
+        return ChangeTable(
+            spark,
+            str(tmp_path),
+            schema,
+            F.col("key"),
+            lambda rows: latest(rows, ["key"], ["version"]),
+        )
 
     def offer(last):
         rows = spark.range(last + 1).selectExpr("id AS key", f"{last} AS load")

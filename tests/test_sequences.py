@@ -86,7 +86,9 @@ def test_held_time_is_divided_at_midnight(spark):
 def test_a_hot_key_and_hour_is_dealt_out_in_the_asof_join(spark, configure):
     configure(ROWS_PER_KEY, 100)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    asking = spark.range(3600).selectExpr("'hot' AS key", "timestamp_seconds(id) AS event_time", "id")
+    asking = spark.range(3600).selectExpr(
+        "'hot' AS key", "timestamp_seconds(id) AS event_time", "id"
+    )
     joined = asof_join(asking, asking.where("id % 1000 = 0"), "key", 60 * MINUTE)
     per_task = joined.where("state.id = id - id % 1000").groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in per_task.collect()]

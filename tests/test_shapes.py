@@ -39,14 +39,20 @@ def test_lines_meet_by_crossing_touching_or_overlapping(spark):
 
 def test_a_crowded_smallest_square_is_compared_in_bounded_blocks(spark, configure):
     configure(PAIRS_PER_CELL, 400)
-    lanes = lines(spark, {f"{n:03}": [(0.1, 0.1 + n / 500), (0.9, 0.1 + n / 500)] for n in range(200)})
-    stubs = {f"{n:03}": [(0.2 + n / 500, 0.05), (0.2 + n / 500, 0.101 + n % 3 / 500)] for n in range(200)}
+    lanes = lines(
+        spark, {f"{n:03}": [(0.1, 0.1 + n / 500), (0.9, 0.1 + n / 500)] for n in range(200)}
+    )
+    stubs = {
+        f"{n:03}": [(0.2 + n / 500, 0.05), (0.2 + n / 500, 0.101 + n % 3 / 500)] for n in range(200)
+    }
     roads = lines(spark, stubs | {"reversed": stubs["000"][::-1]})
     expected = [(f"{lane:03}", f"{n:03}") for lane in range(3) for n in range(200) if lane <= n % 3]
     assert tuples_of(crossing_pairs(lanes, roads)) == sorted([*expected, ("000", "reversed")])
 
     sides = lanes.selectExpr("true AS is_left", "line").union(roads.selectExpr("false", "line"))
-    blocks = place_edges(explode_edges(sides)).groupBy("square_x", "square_y", "left_lot", "right_lot")
+    blocks = place_edges(explode_edges(sides)).groupBy(
+        "square_x", "square_y", "left_lot", "right_lot"
+    )
     assert max(row["count"] for row in blocks.count().collect()) < 80
 
 

@@ -170,14 +170,25 @@ def test_elements_keep_their_numbers_and_ids_and_forged_endings_are_set_aside(sp
     ]
     whole = f"[{', '.join(elements)}, 1e5]"
     # These bodies are damaged on purpose.
-    forged = ['[{"a":1}],"k":1', '[{"a":1}],"k":[]', '[{"a":1}]}}', '[],"value":[{}]', "[{1e5: 1}]", '[{"a":01e5}]']
+    forged = [
+        '[{"a":1}],"k":1',
+        '[{"a":1}],"k":[]',
+        '[{"a":1}]}}',
+        '[],"value":[{}]',
+        "[{1e5: 1}]",
+        '[{"a":01e5}]',
+    ]
     bodies = [(1, whole), (1 + 2**40, whole), (-1, whole), *enumerate(forged, 10)]
     rows = [(number, "traffic", NOON, 200, body) for number, body in bodies]
     splitter = SnapshotSplitter(spark)
     split = splitter.drain(snapshot_stream(spark, write_tables(tmp_path, api_snapshots=rows)))
 
-    found = [payload for _, _, payload in tuples_of(split.select("snapshot_id", "element_no", "payload"))]
-    ours, theirs = ([json.loads(text, parse_float=Decimal) for text in of] for of in (found, elements * 3))
+    found = [
+        payload for _, _, payload in tuples_of(split.select("snapshot_id", "element_no", "payload"))
+    ]
+    ours, theirs = (
+        [json.loads(text, parse_float=Decimal) for text in of] for of in (found, elements * 3)
+    )
     assert ours == theirs
     assert splitter.messages[TRAFFIC].read().select("message_id").distinct().count() == 6
     assert tuples_of(splitter.unusable.read().select("reason")) == [("bad_body",)] * len(forged)
@@ -186,7 +197,9 @@ def test_elements_keep_their_numbers_and_ids_and_forged_endings_are_set_aside(sp
 def test_a_line_with_a_forged_ending_is_bad_geometry(spark, inbox):
     job = FeedJob(spark, TRAFFIC)
     tails = [',"k":1', ',"k":[]', "}}"]
-    job.drain(inbox.send(*((NOON, traffic(coordinates=f"[[700000,4000000]]{tail}")) for tail in tails)))
+    job.drain(
+        inbox.send(*((NOON, traffic(coordinates=f"[[700000,4000000]]{tail}")) for tail in tails))
+    )
     assert tuples_of(job.quarantine.read().select("reason")) == [("bad_geometry",)] * 3
 
 
@@ -201,7 +214,11 @@ def test_a_later_line_of_a_text_file_corrects_an_earlier_one(spark, tmp_path, co
 
 
 def test_a_source_without_files_is_read_through_a_column_mapping(spark, tmp_path):
-    columns = {"message_id": "value", "publish_time": "timestamp", "payload": f"if(value % 3 = 0, '{rack()}', '')"}
+    columns = {
+        "message_id": "value",
+        "publish_time": "timestamp",
+        "payload": f"if(value % 3 = 0, '{rack()}', '')",
+    }
     connector = Subscription("", "rate-micro-batch", {"rowsPerBatch": "3"}, columns)
     outcomes = run_from_connector(spark, PARKING, connector, str(tmp_path))
     epoch = datetime(1970, 1, 1)
@@ -222,18 +239,29 @@ def test_the_restart_drill_stores_each_delivery_once(spark, inbox):
 
 def test_a_migrated_feed_keeps_its_documents_and_its_progress(spark, inbox, tmp_path):
     stream, output = inbox.send((NOON, station())), tmp_path / "out"
-    stored = migration_drill(STATIONS, stream, "old", "new", lambda: inbox.send((NOON, station())), str(output))
-    assert tuples_of(stored.select("index_name", "message_id")) == [("new", 0), ("new", 1), ("old", 0)]
+    stored = migration_drill(
+        STATIONS, stream, "old", "new", lambda: inbox.send((NOON, station())), str(output)
+    )
+    assert tuples_of(stored.select("index_name", "message_id")) == [
+        ("new", 0),
+        ("new", 1),
+        ("old", 0),
+    ]
     assert not (output / "indexes" / STATIONS.index).exists()
 
 
 def test_throughput_counts_a_feed_that_trails_another_by_weeks(spark, inbox, tmp_path):
     job, ahead = FeedThroughput(spark), Inbox(spark, tmp_path / "ahead")
-    stream = combined({STATIONS: inbox.stream, LANES: ahead.send((NOON + timedelta(days=40), "{}"))})
+    stream = combined(
+        {STATIONS: inbox.stream, LANES: ahead.send((NOON + timedelta(days=40), "{}"))}
+    )
     for _ in range(2):
         job.drain(stream)
         inbox.send(*[(NOON, "x")] * 50)
-    assert tuples_of(job.drain(stream).drop("window_start")) == [("lanes", 1, 2, 2), ("stations", 100, 100, 1)]
+    assert tuples_of(job.drain(stream).drop("window_start")) == [
+        ("lanes", 1, 2, 2),
+        ("stations", 100, 100, 1),
+    ]
 
 
 def test_alerts_span_days_and_silences_and_follow_corrections(spark, inbox, tmp_path):

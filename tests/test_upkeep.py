@@ -96,7 +96,9 @@ def test_retention_takes_new_readings_once_and_follows_corrections(spark, tmp_pa
 
 def test_the_document_sink_takes_exactly_the_new_rows(spark, tmp_path, monkeypatch):
     def load(rows):
-        plans.document_sink(spark, write_tables(tmp_path / "in", parking_messages=rows), str(tmp_path))
+        plans.document_sink(
+            spark, write_tables(tmp_path / "in", parking_messages=rows), str(tmp_path)
+        )
         stored = spark.read.json(f"{tmp_path}/documents/{PARKING.index}")
         return "".join(name for (name,) in tuples_of(stored.select("id")))
 
