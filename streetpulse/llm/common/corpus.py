@@ -81,10 +81,15 @@ class KeySummary:
     def of(
         cls, rows: DataFrame, key: str, aggregates: Mapping[str, Column], having: str = "true"
     ) -> "KeySummary":
-        """Store the ``aggregates`` of the keys that satisfy ``having``, and note the hot ones."""
+        """The ``aggregates`` of the keys that satisfy ``having``."""
         named = (column.alias(name) for name, column in aggregates.items())
         summary = rows.groupBy(key).agg(F.count("*").alias("key_rows"), *named).where(having)
-        salts = F.ceil(F.col("key_rows") / ROWS_PER_KEY.of(rows.sparkSession))
+        return cls.stored(summary, key)
+
+    @classmethod
+    def stored(cls, summary: DataFrame, key: str) -> "KeySummary":
+        """Store a table that has one row per key and ``key_rows``, and note the hot keys."""
+        salts = F.ceil(F.col("key_rows") / ROWS_PER_KEY.of(summary.sparkSession))
         table = scratch_table(summary.withColumn("salts", salts))
         hot = table.where("salts > 1").select(key, "salts")
         if not (hot_count := hot.count()):

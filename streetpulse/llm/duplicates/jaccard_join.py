@@ -71,9 +71,10 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     schema = "doc_id bigint, bytes int, fingerprint binary, buckets array<bigint>"
     sketches = scratch_table(documents.mapInArrow(partial(_sketch, similarity=similarity), schema))
     worded = sketches.where("bytes > 0")
-    texts = KeySummary.of(worded, "fingerprint", {"text_id": F.min("doc_id")})
+    first = {"text_id": F.min("doc_id"), "bytes": F.max("bytes"), "buckets": F.first("buckets")}
+    texts = KeySummary.of(worded, "fingerprint", first)
 
-    candidates = scratch_table(_candidates(worded, texts.table, similarity))
+    candidates = scratch_table(_candidates(texts.table, similarity))
     contents = IdSet(candidates.select("text_id")).keep(documents).toDF("text_id", "text")
     candidates = _with_cliques(candidates, contents, similarity)
     verified = _tile_links(candidates, contents, similarity)
@@ -115,23 +116,21 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         )
 
 
-def _candidates(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts that share a bucket: their pivot in every band, and the ``groups`` they are in.
 
     A text's ``load`` is the share of a block that it takes up.
     """
     load = F.greatest(F.col("bytes") / similarity.block_bytes, F.lit(1 / similarity.block_texts))
-    copies = texts.selectExpr("text_id", "key_rows AS copies")
-    firsts = sketches.withColumnRenamed("doc_id", "text_id").join(copies, "text_id")
-    entries = firsts.select("text_id", F.posexplode("buckets").alias("band", "bucket"))
+    entries = texts.select("text_id", F.posexplode("buckets").alias("band", "bucket"))
     buckets = KeySummary.of(entries, "bucket", {"pivot": F.min("text_id")}, "key_rows > 1")
     by_band = F.map_from_entries(F.collect_list(F.struct("band", "pivot"))).alias("by_band")
     met = buckets.join(entries, "text_id").groupBy("text_id").agg(by_band)
     bands = F.sequence(F.lit(0), F.lit(similarity.banding.bands - 1))
     pivots = F.transform(bands, lambda band: F.coalesce(F.col("by_band")[band], "text_id"))
-    return met.join(firsts, "text_id").select(
+    return met.join(texts, "text_id").select(
         "text_id",
-        "copies",
+        F.col("key_rows").alias("copies"),
         load.cast("decimal(8, 5)").alias("load"),
         pivots.alias("pivots"),
         F.array_distinct(F.map_values("by_band")).alias("groups"),
@@ -160,7 +159,7 @@ def _with_cliques(candidates: DataFrame, contents: DataFrame, similarity: Simila
     centre = F.arrow_udf(centres, "binary")(F.collect_list(F.when(F.col("drawn"), F.col("text"))))
     centred = KeySummary.of(homes, "pivot", {"centre": centre}).join(homes, "text_id")
     close = partial(_close_to_centre, similarity=similarity)
-    cliques = centred.mapInArrow(close, "text_id bigint, clique bigint")
+    cliques = scratch_table(centred.mapInArrow(close, "text_id bigint, clique bigint"))
     return scratch_table(candidates.join(cliques, "text_id", "left"))
 
 
@@ -196,20 +195,14 @@ def _clique_links(candidates: DataFrame) -> DataFrame:
 def _tile_links(candidates: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal each group into blocks, and verify every two blocks unless both are of one clique."""
     members = candidates.withColumn("pivot", F.explode("groups")).drop("groups")
-    main = KeySummary.of(members, "pivot", {"main": F.mode("clique", deterministic=True)})
-    inner = F.coalesce(F.col("clique") == F.col("main"), F.lit(False))
-    members = main.join(members, "text_id").withColumn("inner", inner).drop("key_rows", "main")
-    blocks = {
-        "outer_blocks": F.expr("int(ceil(sum(if(inner, 0, load))))"),
-        "inner_blocks": F.expr("int(ceil(sum(if(inner, load, 0))))"),
-    }
-    groups = KeySummary.of(members, "pivot", blocks, "outer_blocks > 0")
+    groups = KeySummary.stored(_block_counts(members).where("outer_blocks > 0"), "pivot")
     block = """int(if(inner, outer_blocks + pmod(xxhash64(text_id), inner_blocks),
                              pmod(xxhash64(text_id), outer_blocks))) AS block"""
     partners = "explode(sequence(0, outer_blocks + if(inner, 0, inner_blocks) - 1)) AS partner"
     tile = "pivot", "low", "high"
     return (
         groups.join(members, "text_id")
+        .withColumn("inner", F.expr("coalesce(clique = main, false)"))
         .join(contents, "text_id")
         .selectExpr("pivot", "text_id", "copies", "clique", "pivots", "text", block, partners)
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
@@ -219,6 +212,18 @@ def _tile_links(candidates: DataFrame, contents: DataFrame, similarity: Similari
     )
 
 
+def _block_counts(members: DataFrame) -> DataFrame:
+    """Per group: its ``main`` clique, and the blocks for the texts inside and outside of that."""
+    parts = members.groupBy("pivot", "clique").agg(F.sum("load").alias("load"), F.count("*").alias("n"))
+    inner_load = "nvl(max(nvl2(clique, load, NULL)), 0)"
+    return parts.groupBy("pivot").agg(
+        F.expr("sum(n) AS key_rows"),
+        F.expr("max_by(clique, nvl2(clique, load, NULL)) AS main"),
+        F.expr(f"int(ceil({inner_load})) AS inner_blocks"),
+        F.expr(f"int(ceil(sum(load) - {inner_load})) AS outer_blocks"),
+    )
+
+
 def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     tiles = sorted_groups(batches, ["pivot", "low", "high"])
     verified = (_verify_tile(tile, similarity) for tile in tiles)
