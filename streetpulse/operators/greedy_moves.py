@@ -4,7 +4,7 @@ All pairs of a giver and a taker within reach are ordered by cost, giver and tak
 moves what its two ends have left. Sites can only affect each other within a *region*, a connected
 stretch of occupied ground, so a region that fits a block is settled by one task.
 
-A larger region is worked off in rounds. A pair that is the best remaining one for both of its ends
+A larger region is worked off in passes. A pair that is the best remaining one for both of its ends
 is certain to move. Besides those, a block of the sites with the cheapest pairs is played through
 for as long as no site outside could interfere, which shortens long chains of such steps.
 """

@@ -7,14 +7,15 @@ slices, at most two per slice, while the other rows stay in their slice. The res
 input is read once, and there is no join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streetpulse.functions.times import DAY, micros, micros_between, period_no
-from streetpulse.settings import SLICE_SECONDS
+from streetpulse.operators.skew import Groups
+from streetpulse.settings import ROWS_PER_KEY, SLICE_SECONDS
 
 
 def with_previous(rows: DataFrame, *columns: str) -> DataFrame:
@@ -45,6 +46,25 @@ def with_ordinal(rows: DataFrame, name: str, time: str = "event_time") -> DataFr
     )
 
 
+def with_lags(rows: DataFrame, entities: Groups, column: str, lags: Mapping[str, int]) -> DataFrame:
+    """Add ``column`` of the rows so many places before, or for negative ``lags`` after.
+
+    One shuffle does it unless some of the ``entities`` are hot. Then rows are numbered, and go to
+    blocks that overlap by the largest lag.
+    """
+
+    def lagged(*block: str) -> dict[str, Column]:
+        in_order = Window.partitionBy("entity_id", *block).orderBy("event_time")
+        return {name: F.lag(column, lag).over(in_order) for name, lag in lags.items()}
+
+    if not entities.hot_count:
+        return rows.withColumns(lagged())
+    size, reach = ROWS_PER_KEY.of(rows.sparkSession), max(map(abs, lags.values()))
+    first, own, last = (F.floor((F.col("_no") + step) / size) for step in (-reach, 0, reach))
+    dealt = with_ordinal(rows, "_no").withColumn("_block", F.explode(F.sequence(first, last)))
+    return dealt.withColumns(lagged("_block")).where(F.col("_block") == own).drop("_no", "_block")
+
+
 def runs(rows: DataFrame, columns: Sequence[str], max_gap: timedelta | None = None) -> DataFrame:
     """The longest sequences of consecutive rows that agree in ``columns``, null equal to null.
 

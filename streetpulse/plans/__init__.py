@@ -12,6 +12,7 @@ from streetpulse.plans.counters.levels import (
     counter_daily_peaks,
     intensity_hourly_trend,
 )
+from streetpulse.plans.counters.passages import counter_passages
 from streetpulse.plans.counters.surroundings import (
     congestion_cycling_correlation,
     counter_lane_match,
@@ -29,6 +30,8 @@ from streetpulse.plans.dashboard.layers import (
     status_labels,
     time_rollup,
 )
+from streetpulse.plans.dashboard.tiles import map_tile_export
+from streetpulse.plans.lanes.coverage import road_lane_coverage
 from streetpulse.plans.lanes.inventory import (
     lane_inventory,
     lane_length_by_cell,
@@ -62,12 +65,14 @@ from streetpulse.plans.stations.availability import (
 from streetpulse.plans.stations.forecast import station_bikes_forecast
 from streetpulse.plans.stations.moves import station_rebalancing_plan, station_trip_flows
 from streetpulse.plans.stations.profiles import station_occupancy_profile, station_usage_clusters
+from streetpulse.plans.stations.sites import station_site_plan
 from streetpulse.plans.stations.surroundings import (
     nearest_stations_with_bikes,
     racks_near_stations,
     station_traffic_asof,
 )
 from streetpulse.plans.stations.versions import station_attribute_history
+from streetpulse.plans.traffic.closures import closure_detours
 from streetpulse.plans.traffic.forecast import congestion_forecast
 from streetpulse.plans.traffic.jams import congestion_clusters
 from streetpulse.plans.traffic.status import (
@@ -91,6 +96,7 @@ __all__ = [
     "bike_lanes",
     "bike_parking",
     "bike_stations",
+    "closure_detours",
     "congested_segments",
     "congestion_clusters",
     "congestion_cycling_correlation",
@@ -102,6 +108,7 @@ __all__ = [
     "counter_gap_fill",
     "counter_lane_match",
     "counter_outliers",
+    "counter_passages",
     "current_state",
     "dead_letter_replay",
     "delivery_health",
@@ -119,6 +126,7 @@ __all__ = [
     "lane_road_crossings",
     "map_layer",
     "map_point_sample",
+    "map_tile_export",
     "nearest_stations_with_bikes",
     "observation_upsert",
     "quarantine",
@@ -129,6 +137,7 @@ __all__ = [
     "reporting_gaps",
     "reproject_lines",
     "reproject_points",
+    "road_lane_coverage",
     "schema_drift",
     "simplify_lines",
     "snapshot_reconcile",
@@ -136,6 +145,7 @@ __all__ = [
     "station_bikes_forecast",
     "station_occupancy_profile",
     "station_rebalancing_plan",
+    "station_site_plan",
     "station_stockouts",
     "station_traffic_asof",
     "station_trip_flows",

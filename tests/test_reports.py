@@ -21,6 +21,7 @@ LOW_LIMITS = [
     *((ROWS_PER_KEY, 40, name) for name in ("counter_outliers", "station_traffic_asof")),
     *((ROWS_PER_KEY, 30, name) for name in ("congestion_clusters", "rack_hotspots")),
     *((PAIRS_PER_CELL, 144, name) for name in ("nearest_stations_with_bikes", "rack_hotspots")),
+    *((ROWS_PER_KEY, 7, name) for name in ("counter_passages", "area_supply")),
     (PAIRS_PER_CELL, 4, "lane_road_crossings"),
     *((SLICE_SECONDS, 20_000, name) for name in ("station_attribute_history", "station_stockouts")),
 ]

@@ -11,10 +11,12 @@ from streetpulse.operators.asof import asof_join
 from streetpulse.operators.sequences import (
     held_by_day,
     runs,
+    with_lags,
     with_next,
     with_ordinal,
     with_previous,
 )
+from streetpulse.operators.skew import Groups
 from streetpulse.settings import ROWS_PER_KEY, SLICE_SECONDS
 from tests.support.results import tuples_of
 
@@ -83,6 +85,22 @@ def test_held_time_is_divided_at_midnight(spark):
     ]
 
 
+def test_no_task_gets_most_of_a_chatty_entity(spark, configure):
+    configure(ROWS_PER_KEY, 500)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(30_000).selectExpr(
+        "'hot' AS entity_id", "timestamp_seconds(id) AS event_time", "id"
+    )
+    lagged = with_lags(rows, Groups(rows, ["entity_id"]), "id", {"earlier": 2, "later": -1})
+    in_order = {
+        29_999: with_previous(rows, "id").where("previous.id = id - 1"),
+        29_997: lagged.where("earlier = id - 2 AND later = id + 1"),
+    }
+    for expected, right in in_order.items():
+        sizes = [size for _, size in right.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == expected and max(sizes) < 10_000
+
+
 def test_a_hot_key_and_hour_is_dealt_out_in_the_asof_join(spark, configure):
     configure(ROWS_PER_KEY, 100)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
