@@ -65,7 +65,8 @@ def top_k_search(
 
 
 def _in_blocks(vectors: DataFrame, per_block: int, name: str) -> tuple[DataFrame, int]:
-    named = vectors.selectExpr("bigint(vec_id) AS vec_id", "terms").where("vec_id IS NOT NULL")
+    # Fresh aliases let one table be on both sides.
+    named = vectors.selectExpr("bigint(vec_id) AS vec_id", "terms AS terms").dropna(subset="vec_id")
     blocks = max(ceil(named.count() / per_block), 1)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     usable = one_row_per_id(named, "vec_id", "terms").where("terms IS NOT NULL")
