@@ -80,9 +80,10 @@ def intersection_sizes(sets: list[np.ndarray], left: slice, right: slice) -> np.
     ngrams = np.concatenate(sets)
     holders = np.repeat(np.arange(len(sets), dtype=np.int32), [len(one) for one in sets])
     shared = np.zeros((len(sets), len(sets)), dtype=np.int32)
-    rounds = ceil(len(ngrams) / _NGRAMS_PER_SORT)
-    turns = ngrams.astype(np.uint32) % rounds
-    for turn in range(rounds):
+    # The n-grams are sorted a share at a time, to bound the memory.
+    shares = ceil(len(ngrams) / _NGRAMS_PER_SORT)
+    turns = ngrams.astype(np.uint32) % shares
+    for turn in range(shares):
         chosen = np.flatnonzero(turns == turn)
         chosen = chosen[np.argsort(ngrams[chosen])]
         runs, held_by = run_offsets(ngrams[chosen]), holders[chosen]
