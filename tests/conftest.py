@@ -12,16 +12,13 @@ from streetpulse.settings import Setting
 from tests.support.awkward import write_awkward_tables
 from tests.support.results import SqlTables
 
-# Thousands of tiny queries never repay the JVM's optimising compiler.
-_SHORT_LIVED_CODE = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     # A zone with a half-hour offset and daylight saving shows up any reliance on the session's.
     config = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": _SHORT_LIVED_CODE,
+        # Leaving out checksum files halves the file operations of the many tiny writes.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
