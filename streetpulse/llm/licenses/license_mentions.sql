@@ -9,7 +9,7 @@ WITH phrases(phrase, label) AS (
 ), places AS (
     SELECT doc_id, label, unnest(list_filter(
         range(len(words)), lambda i: words[i + 1:i + len(phrase)] = phrase)) AS place
-    FROM split, phrases
+    FROM split JOIN phrases ON list_has_all(words, phrase)
 )
 SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word,
     max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
