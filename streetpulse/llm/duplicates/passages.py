@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetpulse.llm.common.arrays import binary_array, odd_multipliers, ranges
+from streetpulse.functions.evaluation import evaluated_once
+from streetpulse.llm.common.arrays import binary_array, mix, odd_multipliers
 from streetpulse.llm.common.corpus import (
     IdSet,
     KeySummary,
@@ -94,9 +95,10 @@ def cut_repeated_passages(
     packed = touched.keep(documents).select(
         "doc_id", text_or_empty().alias("text"), F.struct("*").alias("row")
     )
-    shortened = F.arrow_udf(_without_passages, "string")("text", "passages")
-    row = F.col("row").withField("text", shortened).withField(report_as, F.col("passages"))
-    cut = packed.join(found, "doc_id").select(row.alias("row")).select("row.*")
+    shorter = F.arrow_udf(_without_passages, "string")("text", "passages")
+    shortened = evaluated_once(packed.join(found, "doc_id").withColumn("text", shorter), "text")
+    row = F.col("row").withField("text", F.col("text")).withField(report_as, F.col("passages"))
+    cut = shortened.select(row.alias("row")).select("row.*")
     return touched.drop(documents).withColumn(report_as, F.array().cast(PASSAGES_TYPE)).union(cut)
 
 
@@ -171,7 +173,9 @@ def _checked(documents: DataFrame, candidates: DataFrame, match: PassageMatch) -
     )
     listed = F.collect_list(F.struct("source_id", "first", "end", "shift", "excerpt"))
     by_document = excerpts.repartition("doc_id").groupBy("doc_id").agg(listed.alias("candidates"))
-    complete = by_document.join(words_of(candidates.select("doc_id").distinct()), "doc_id")
+    # A broadcast here would chain two Python steps in one task, and so double the workers.
+    own_words = words_of(candidates.select("doc_id").distinct()).hint("merge")
+    complete = by_document.join(own_words, "doc_id")
     schema = "doc_id bigint, first bigint, end bigint, value bigint, verified boolean"
     return complete.mapInArrow(partial(_verify, match=match), schema)
 

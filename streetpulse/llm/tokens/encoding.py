@@ -17,9 +17,9 @@ from streetpulse.llm.common.words import Words, split_words
 ID_TYPE = np.dtype("<u4")
 
 # The texts of one call to ``encode`` should be about this large.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 300_000
 _TEXTS_PER_CALL = 4_096
 
 # A tokenizer that is set up like this drops white space, and no token of it spans white space or
