@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.operators.skew import MAX_BROADCAST_KEYS
@@ -13,6 +13,9 @@ from streetpulse.workspace import scratch_table
 # A set of ids is broadcast up to this size, and joined through a shuffle beyond it.
 BROADCAST_IDS = Setting("spark.streetpulse.llm.broadcastIds", 2_000_000)
 
+# Dealing out rows in smaller shares than this would gain nothing.
+_SMALLEST_SHARE = 128
+
 
 def text_or_empty() -> Column:
     """The ``text`` column, with null read as empty and broken UTF-8 as replacement characters."""
@@ -31,6 +34,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: struct[name] for name in names})
 
 
+def fair_share(spark: SparkSession, rows: int) -> int:
+    """The rows that each task of a shuffle gets if all get the same."""
+    return max(rows // int(spark.conf.get("spark.sql.shuffle.partitions")), _SMALLEST_SHARE)
+
+
 class IdSet:
     """The values of a one-column table, stored, to pick rows of large tables by."""
 
@@ -62,7 +70,9 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
         return rows
     repeated, whole = IdSet(repeats), F.struct("*")
     packed = repeated.keep(rows, key).select(key, content, whole.alias("row"))
-    chosen = packed.groupBy(key).agg(F.max_by("row", F.struct(content, F.to_json("row"))).alias("row"))
+    chosen = packed.groupBy(key).agg(
+        F.max_by("row", F.struct(content, F.to_json("row"))).alias("row")
+    )
     return repeated.drop(rows, key).union(chosen.select("row.*"))
 
 
@@ -70,7 +80,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 class KeySummary:
     """One row per key of a large table, which can be joined back however hot a key is.
 
-    ``table`` holds the key, its number of rows as ``key_rows``, and any further columns.
+    ``table`` holds the key, its number of rows as ``key_rows``, and any further columns. A key is
+    hot if it has more rows than one task's fair share, or than the session's limit per key.
     """
 
     key: str
@@ -89,12 +100,14 @@ class KeySummary:
     @classmethod
     def stored(cls, summary: DataFrame, key: str) -> "KeySummary":
         """Store a table that has one row per key and ``key_rows``, and note the hot keys."""
-        salts = F.ceil(F.col("key_rows") / ROWS_PER_KEY.of(summary.sparkSession))
-        table = scratch_table(summary.withColumn("salts", salts))
-        hot = table.where("salts > 1").select(key, "salts")
-        if not (hot_count := hot.count()):
+        spark, table = summary.sparkSession, scratch_table(summary)
+        rows, most = table.selectExpr("nvl(sum(key_rows), 0)", "nvl(max(key_rows), 0)").first()
+        limit = min(fair_share(spark, rows), ROWS_PER_KEY.of(spark))
+        if most <= limit:
             return cls(key, table, None)
-        return cls(key, table, F.broadcast(hot) if hot_count <= MAX_BROADCAST_KEYS else hot)
+        table = table.withColumn("salts", F.ceil(F.col("key_rows") / limit))
+        hot = table.where("salts > 1").select(key, "salts")
+        return cls(key, table, F.broadcast(hot) if hot.count() <= MAX_BROADCAST_KEYS else hot)
 
     def extended(self, more: DataFrame, on: str, how: str = "inner") -> "KeySummary":
         """The summary with the columns of ``more``, which has at most one row per key."""
@@ -103,7 +116,7 @@ class KeySummary:
     def join(self, rows: DataFrame, *salt_by: str) -> DataFrame:
         """Inner-join ``rows`` with the table, dealing each hot key's rows out by ``salt_by``."""
         if self.hot_keys is None:
-            return rows.join(self.table.drop("salts"), self.key)
+            return rows.join(self.table, self.key)
         salt = F.pmod(F.xxhash64(*salt_by), F.coalesce("salts", F.lit(1)))
         salted = rows.join(self.hot_keys, self.key, "left").withColumn("salt", salt)
         copies = self.table.selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
