@@ -23,8 +23,9 @@ _TASKS_PER_SUM = 256
 
 
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a text column into runs of about ``size`` bytes. No text is ever cut."""
-    starts = offsets_of(pc.binary_length(column).fill_null(0).to_numpy() + 16)[:-1]
+    """Cut a column into runs of about ``size`` bytes, or list items. No value is ever cut."""
+    measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    starts = offsets_of(measure(column).fill_null(0).to_numpy() + 16)[:-1]
     return (slice(*ends) for ends in pairwise(run_offsets(starts // size).tolist()))
 
 

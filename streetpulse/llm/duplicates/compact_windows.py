@@ -11,9 +11,8 @@ A passage has a fixed number of words here and is named by its first one, its *s
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from streetpulse.llm.common.arrays import covered, ranges, run_offsets
+from streetpulse.llm.common.arrays import covered, offsets_of, ranges, run_offsets
 
 # Equal hashes are ordered by a scattering of their positions, which keeps the tree of a
 # repetitive text shallow. The multiplier is 2^32 divided by the golden ratio.
@@ -56,7 +55,9 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.n
     three count within the text. The trees of all texts grow together, a level at a time.
     """
     positions = ranges(0, np.diff(offsets)).view(np.uint64)
-    keys = np.append((hashes & ~_LOW_HALF) | (positions * np.uint64(_SCATTER) & _LOW_HALF), _LOW_HALF)
+    keys = np.append(
+        (hashes & ~_LOW_HALF) | (positions * np.uint64(_SCATTER) & _LOW_HALF), _LOW_HALF
+    )
     text, high = np.arange(len(offsets) - 1), np.diff(offsets)
     low, levels = np.zeros_like(high), [np.zeros((4, 0), dtype=np.int64)]
     while (wide := high - low >= width).any():
@@ -104,31 +105,55 @@ class GroupedIntervals:
         return np.searchsorted(first, self._end) > np.searchsorted(end, self._first, "right")
 
 
-def verified_runs(
-    ngrams: np.ndarray, first: int, end: int, excerpt: np.ndarray, shift: int, match: PassageMatch
-) -> tuple[np.ndarray, np.ndarray]:
-    """The runs of starts whose passages are near those ``shift`` n-grams on in ``excerpt``.
-
-    Each run is trimmed to begin and end with n-grams of the excerpt, so that words that merely
-    stand next to a repeat are not taken for part of it.
-    """
-    last_ngram, own = match.width - 1, ngrams[first : end + match.width - 1]
-    known = np.sort(excerpt)
-    shared = first + np.flatnonzero(np.searchsorted(known, own) < np.searchsorted(known, own, "right"))
-    if len(excerpt) < match.width or not len(shared) or shared[-1] - shared[0] < last_ngram:
-        return shared[:0], shared[:0]
-
-    mine, theirs = (sliding_window_view(of, match.width) for of in (ngrams, excerpt))
-    similar = []
-    for at in range(first, end, _PASSAGES_AT_ONCE):
-        starts = np.arange(at, min(at + _PASSAGES_AT_ONCE, end))
-        facing = np.clip(starts + shift, 0, len(theirs) - 1)
-        similar.append(starts[_jaccard(mine[starts], theirs[facing]) >= match.threshold - 1e-12])
-    starts = np.concatenate(similar)
-    runs = run_offsets(starts - np.arange(len(starts)))
-    firsts = shared[np.searchsorted(shared, starts[runs[:-1]])]
-    ends = shared[np.searchsorted(shared, starts[runs[1:] - 1] + match.width) - 1] - last_ngram + 1
-    return firsts[firsts < ends], ends[firsts < ends]
+class Verifier:
+    """Compares the passages of one text, given as its ``ngrams``, with those of other texts."""
+
+    def __init__(self, ngrams: np.ndarray, match: PassageMatch) -> None:
+        self._ngrams, self._width, self._threshold = ngrams, match.width, match.threshold - 1e-12
+        # N-grams that did not occur shortly before are surely distinct within a passage.
+        order, fresh = np.argsort(ngrams, kind="stable"), np.ones(len(ngrams), dtype=bool)
+        fresh[order[1:]] = (np.diff(ngrams[order]) != 0) | (np.diff(order) >= match.width)
+        self._least_shared = self._threshold * self._per_passage(fresh)
+
+    def runs(self, first: int, end: int, excerpt: np.ndarray, shift: int) -> np.ndarray:
+        """First and end of the runs of starts that are near those ``shift`` on in ``excerpt``.
+
+        Each run is trimmed to begin and end with n-grams of the excerpt, so that words that merely
+        stand next to a repeat are not taken for part of it.
+        """
+        own = self._ngrams[first : end + self._width - 1]
+        if own.tobytes() == excerpt[max(first + shift, 0) :][: len(own)].tobytes():
+            return np.array([[first], [end]])
+        if len(excerpt) < self._width:
+            return np.zeros((2, 0), dtype=np.int64)
+
+        ordered = np.sort(excerpt)
+        known = ordered.take(ordered.searchsorted(own), mode="clip") == own
+        starts = first + np.flatnonzero(self._per_passage(known) >= self._least_shared[first:end])
+        if not len(starts):
+            return np.zeros((2, 0), dtype=np.int64)
+        lots = (
+            starts[at : at + _PASSAGES_AT_ONCE] for at in range(0, len(starts), _PASSAGES_AT_ONCE)
+        )
+        starts = np.concatenate([self._similar(lot, excerpt, shift) for lot in lots])
+
+        runs, shared = run_offsets(starts - np.arange(len(starts))), first + np.flatnonzero(known)
+        firsts = shared[shared.searchsorted(starts[runs[:-1]])]
+        lasts = shared[shared.searchsorted(starts[runs[1:] - 1] + self._width) - 1] - (
+            self._width - 1
+        )
+        return np.stack([firsts, lasts + 1])[:, firsts <= lasts]
+
+    def _similar(self, starts: np.ndarray, excerpt: np.ndarray, shift: int) -> np.ndarray:
+        facing, steps = (
+            np.clip(starts + shift, 0, len(excerpt) - self._width), np.arange(self._width)
+        )
+        mine, theirs = self._ngrams[starts[:, None] + steps], excerpt[facing[:, None] + steps]
+        return starts[_jaccard(mine, theirs) >= self._threshold]
+
+    def _per_passage(self, flags: np.ndarray) -> np.ndarray:
+        so_far = offsets_of(flags)
+        return so_far[self._width :] - so_far[: -self._width]
 
 
 def _jaccard(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:

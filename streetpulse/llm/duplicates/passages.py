@@ -34,10 +34,10 @@ from streetpulse.llm.common.words import ngram_hashes, ngrams_by_text, split_wor
 from streetpulse.llm.duplicates.compact_windows import (
     GroupedIntervals,
     PassageMatch,
+    Verifier,
     compact_windows,
     pack_windows,
     unpack_windows,
-    verified_runs,
 )
 from streetpulse.workspace import scratch_table
 
@@ -66,7 +66,9 @@ def repeated_passages(documents: DataFrame, match: PassageMatch = PassageMatch()
     candidates = scratch_table(_candidates(documents, match))
     checked = scratch_table(_checked(documents, candidates, match))
 
-    unsettled = checked.where("NOT verified").selectExpr("doc_id", "first", "end", "value AS passage")
+    unsettled = checked.where("NOT verified").selectExpr(
+        "doc_id", "first", "end", "value AS passage"
+    )
     firsts = KeySummary.of(unsettled, "passage", {"source_id": F.min("doc_id")}, "key_rows > 1")
     exact = firsts.join(unsettled, "doc_id", "first").where("doc_id != source_id")
     near = checked.where("verified").withColumnRenamed("value", "source_id")
@@ -117,7 +119,9 @@ def _candidates(documents: DataFrame, match: PassageMatch) -> DataFrame:
     sources = sources.extended(origins.agg(F.min("window").alias("origin")), "signature")
     later = shared.where("doc_id != source_id").drop("source_id")
     pairs = F.collect_list(F.struct("window", "source_id", "origin")).alias("pairs")
-    paired = sources.join(later, "doc_id", "window").repartition("doc_id").groupBy("doc_id").agg(pairs)
+    paired = (
+        sources.join(later, "doc_id", "window").repartition("doc_id").groupBy("doc_id").agg(pairs)
+    )
     schema = "doc_id bigint, source_id bigint, shift bigint, first bigint, end bigint"
     return paired.mapInArrow(partial(_join_intervals, match=match), schema)
 
@@ -138,7 +142,7 @@ def _join_intervals(
     batches: Iterator[pa.RecordBatch], match: PassageMatch
 ) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "source_id", "shift", "first", "end"]
-    for batch in batches:
+    for batch in (batch[rows] for batch in batches for rows in slices(batch["pairs"], 1 << 16)):
         doc = np.repeat(batch["doc_id"].to_numpy(), batch["pairs"].value_lengths().to_numpy())
         window, source, origin = (field.to_numpy() for field in batch["pairs"].flatten().flatten())
         root, first, end = unpack_windows(window)
@@ -148,7 +152,9 @@ def _join_intervals(
         by_source = GroupedIntervals([doc, source], first, end)
         worth = by_source.meets(match.agreeing) | by_document.meets(match.hashes)
         aligned = [doc[worth], source[worth], shift[worth]]
-        yield pa.record_batch([*GroupedIntervals(aligned, first[worth], end[worth]).joined()], names)
+        yield pa.record_batch(
+            [*GroupedIntervals(aligned, first[worth], end[worth]).joined()], names
+        )
         doc, first, end = by_document.joined(match.hashes)
         yield pa.record_batch([doc, doc, np.zeros_like(doc), first, end], names)
 
@@ -164,11 +170,19 @@ def _checked(documents: DataFrame, candidates: DataFrame, match: PassageMatch) -
     source_words = words_of(sources.table.select("source_id")).toDF("source_id", "words")
     begin = f"greatest(first + shift - {_SLACK_WORDS}, 0)"
     length = f"greatest(end + shift - {begin}, 1) + {match.words - 1 + _SLACK_WORDS}"
-    excerpt = f"substring(words, int({begin} * {_WORD.itemsize} + 1), int(({length}) * {_WORD.itemsize}))"
+    size = _WORD.itemsize
+    excerpt = f"substring(words, int({begin} * {size} + 1), int(({length}) * {size}))"
     excerpts = (
         sources.extended(source_words, "source_id")
         .join(cited, "doc_id")
-        .selectExpr("doc_id", "source_id", f"shift - {begin} AS shift", "first", "end", f"{excerpt} AS excerpt")
+        .selectExpr(
+            "doc_id",
+            "source_id",
+            f"shift - {begin} AS shift",
+            "first",
+            "end",
+            f"{excerpt} AS excerpt",
+        )
         .unionByName(candidates.where("source_id = doc_id"), allowMissingColumns=True)
     )
     listed = F.collect_list(F.struct("source_id", "first", "end", "shift", "excerpt"))
@@ -189,7 +203,9 @@ def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verify(batches: Iterator[pa.RecordBatch], match: PassageMatch) -> Iterator[pa.RecordBatch]:
     for batch in (batch[rows] for batch in batches for rows in slices(batch["words"])):
-        found = [_verify_document(row["words"], row["candidates"], match) for row in batch.to_pylist()]
+        found = [
+            _verify_document(row["words"], row["candidates"], match) for row in batch.to_pylist()
+        ]
         doc = np.repeat(batch["doc_id"].to_numpy(), [runs.shape[1] for runs in found])
         first, end, value, verified = np.concatenate(found, axis=1)
         columns = [doc, first, end, value, verified.astype(bool)]
@@ -199,24 +215,30 @@ def _verify(batches: Iterator[pa.RecordBatch], match: PassageMatch) -> Iterator[
 def _verify_document(word_bytes: bytes, candidates: list[dict], match: PassageMatch) -> np.ndarray:
     """The rows ``first``, ``end``, ``value`` and ``verified``. Earlier sources are tried first."""
     words = np.frombuffer(word_bytes, _WORD)
-    ngrams = ngram_hashes(words, match.ngram_words)
+    verifier = Verifier(ngram_hashes(words, match.ngram_words), match)
     unverified, runs = np.ones(len(words), dtype=bool), [np.zeros((4, 0), dtype=np.int64)]
     for candidate in sorted(candidates, key=itemgetter("source_id", "first", "end", "shift")):
         source_id, first, end, shift, excerpt = candidate.values()
-        starts = first + np.flatnonzero(unverified[first:end])
-        if not len(starts):
+        if not unverified[first:end].any():
             continue
         if excerpt is None:
-            wholes = ngram_hashes(words[first : end + match.words - 1], match.words).view(np.int64)
-            runs.append(np.broadcast_arrays(starts, starts + 1, wholes[starts - first], 0))
+            starts = first + np.flatnonzero(unverified[first:end])
+            wholes = _passage_hashes(words[first : end + match.words - 1], match.words)
+            runs.append([starts, starts + 1, wholes[starts - first], np.zeros_like(starts)])
             continue
         theirs = ngram_hashes(np.frombuffer(excerpt, _WORD), match.ngram_words)
-        firsts, ends = verified_runs(ngrams, first, end, theirs, shift, match)
-        unverified[ranges(firsts, ends - firsts)] = False
-        runs.append(np.broadcast_arrays(firsts, ends, source_id, 1))
+        for run_first, run_end in verifier.runs(first, end, theirs, shift).T.tolist():
+            unverified[run_first:run_end] = False
+            runs.append([[run_first], [run_end], [source_id], [1]])
     return np.concatenate(runs, axis=1)
 
 
+def _passage_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A multilinear hash of every ``length`` consecutive words."""
+    spread = mix(words.astype(np.uint64))
+    return np.convolve(spread, odd_multipliers(length), "valid").view(np.int64)
+
+
 def _passages(runs: list[dict], words: int) -> list[dict]:
     """Turn ordered runs of starts into stretches of words that do not overlap."""
     passages, reached = [], 0
@@ -226,7 +248,9 @@ def _passages(runs: list[dict], words: int) -> list[dict]:
             continue
         if passages and first == reached and passages[-1]["source_id"] == run["source_id"]:
             first = passages.pop()["first_word"]
-        passages.append({"first_word": first, "n_words": end - first, "source_id": run["source_id"]})
+        passages.append(
+            {"first_word": first, "n_words": end - first, "source_id": run["source_id"]}
+        )
         reached = end
     return passages
 
