@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from streetpulse.feeds import LANES, TRAFFIC
 from streetpulse.feeds.traffic import with_line
 from streetpulse.functions.lines import line_length
-from streetpulse.operators.edges import explode_edges
+from streetpulse.operators.edges import explode_edges, with_squares
 from streetpulse.operators.proximity import Within
 from streetpulse.operators.spaces import GRID_EDGES
 from streetpulse.operators.unions import union_all
@@ -28,20 +28,19 @@ def road_lane_coverage(spark: SparkSession, data_dir: str, *, reach_m: float = 2
         with_line(current(spark, data_dir, TRAFFIC)).selectExpr("entity_id AS idtramo", "line"),
         current(spark, data_dir, LANES).select("line"),
     )
-    lane_edges = explode_edges(lanes, "to").selectExpr(
-        "to", "xxhash64(to) AS target_id", "true AS is_lane"
-    )
+    lane_edges = explode_edges(lanes)
     undecided, parts = explode_edges(roads).withColumn("times", F.lit(1)), []
     for longest_m in _PIECE_LENGTHS_M:
         search = Within(reach_m + longest_m / 2, GRID_EDGES)
-        nearest = search.nearest(_pieces(undecided, longest_m), lane_edges)
+        nearest = search.nearest(_pieces(undecided, longest_m), _as_targets(lane_edges))
         ends = (GRID_EDGES.gap(end) for end in ("edge", "slice(edge, 3, 2)"))
         is_whole = (F.greatest(*ends) <= reach_m).alias("is_whole")
         judged = materialise(nearest.select("idtramo", "edge", "metres", "times", is_whole))
         parts.append(judged.where("is_whole"))
         undecided = judged.where("NOT is_whole")
+        lane_edges = materialise(_parts_around(lane_edges, undecided, reach_m))
     steps = _pieces(undecided, _STEP_M).drop("id")
-    parts.append(Within(reach_m, GRID_EDGES).kinds(steps, lane_edges, "is_lane"))
+    parts.append(Within(reach_m, GRID_EDGES).kinds(steps, _as_targets(lane_edges), "is_lane"))
 
     lengths = union_all(part.selectExpr("idtramo", "metres * times AS metres") for part in parts)
     covered = lengths.groupBy("idtramo").agg(F.sum("metres").alias("metres"))
@@ -51,8 +50,30 @@ def road_lane_coverage(spark: SparkSession, data_dir: str, *, reach_m: float = 2
     )
 
 
+def _as_targets(lane_edges: DataFrame) -> DataFrame:
+    return lane_edges.selectExpr("edge AS to", "xxhash64(edge) AS target_id", "true AS is_lane")
+
+
+def _parts_around(lane_edges: DataFrame, pieces: DataFrame, reach_m: float) -> DataFrame:
+    """At least those parts of the lanes that are within reach of ``pieces``."""
+    size = _PIECE_LENGTHS_M[0]
+    squares = with_squares(pieces, "edge", size, reach_m + size / 2).select("square_x", "square_y")
+    parts = _cut(lane_edges, size).selectExpr(
+        "edge", f"floor(at[0] / {size}D) AS square_x", f"floor(at[1] / {size}D) AS square_y"
+    )
+    return parts.join(squares.distinct(), squares.columns, "left_semi").select("edge")
+
+
 def _pieces(edges: DataFrame, longest_m: float) -> DataFrame:
-    """Equal parts of each ``edge``, with length, middle and the ``times`` their road runs there."""
+    """The distinct parts of the roads' edges, and the ``times`` that its road runs along each."""
+    key = "idtramo", "edge", "at"
+    parts = _cut(edges, longest_m, "idtramo", "times").groupBy(*key)
+    merged = parts.agg(F.min("metres").alias("metres"), F.sum("times").alias("times"))
+    return materialise(merged.withColumn("id", F.struct(*key)))
+
+
+def _cut(edges: DataFrame, longest_m: float, *keep: str) -> DataFrame:
+    """Equal parts of each ``edge``, with their length in ``metres`` and their middle ``at``."""
     length = "hypot(edge[2] - edge[0], edge[3] - edge[1])"
 
     def point(part: str) -> str:
@@ -60,14 +81,9 @@ def _pieces(edges: DataFrame, longest_m: float) -> DataFrame:
         return ", ".join(f"edge[{i}] + (edge[{i + 2}] - edge[{i}]) * {share}" for i in (0, 1))
 
     counted = edges.selectExpr("*", f"ceil({length} / {longest_m}D) AS parts").where("parts > 0")
-    shaped = counted.selectExpr("*", "explode(sequence(0, parts - 1)) AS part").selectExpr(
-        "idtramo",
-        "times",
+    return counted.selectExpr("*", "explode(sequence(0, parts - 1)) AS part").selectExpr(
+        *keep,
         f"{length} / parts AS metres",
         f"array({point('part + .5D')}) AS at",
         f"array({point('part')}, {point('part + 1')}) AS edge",
     )
-    merged = shaped.groupBy("idtramo", "edge", "at").agg(
-        F.min("metres").alias("metres"), F.sum("times").alias("times")
-    )
-    return materialise(merged.withColumn("id", F.struct("idtramo", "edge", "at")))
