@@ -22,6 +22,17 @@ _VALUES_PER_PART = 1 << 14
 _TASKS_PER_SUM = 256
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Spark's default suits short rows. With documents it costs each task some hundred megabytes
+    outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 4 * SLICE_BYTES)
+
+
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column into runs of about ``size`` bytes, or list items. No value is ever cut."""
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
@@ -47,7 +58,9 @@ def over_texts(
     return F.arrow_udf(sliced, returns)
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """One batch per group of rows that arrive sorted by ``keys``. Groups must be bounded.
 
     For many tiny groups this is far cheaper than ``applyInArrow``, which sends each on its own.

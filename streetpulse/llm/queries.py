@@ -7,6 +7,7 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetpulse.llm.common.tasks import limit_arrow_batches
 from streetpulse.llm.contamination.leaks import contamination_report
 from streetpulse.llm.duplicates.jaccard_join import jaccard_join
 from streetpulse.llm.duplicates.passages import cut_repeated_passages
@@ -26,7 +27,8 @@ END_ID = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder."""
+    """One table of the folder, in a session made ready for long texts."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -97,7 +99,9 @@ def packed_sequences(
     documents = read_corpus_table(spark, data_dir, "documents")
     pieces = pack_documents(documents, TextEncoder(tokenizer_file, END_ID))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def token_file_listing(
