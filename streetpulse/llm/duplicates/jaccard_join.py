@@ -24,7 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.llm.common.arrays import binary_array, list_array, mix, reduce_lists
-from streetpulse.llm.common.corpus import IdSet, KeySummary, ids_and_texts, one_row_per_id
+from streetpulse.llm.common.corpus import (
+    IdSet,
+    KeySummary,
+    fair_share,
+    ids_and_texts,
+    one_row_per_id,
+)
 from streetpulse.llm.common.tasks import small_batches, sorted_groups
 from streetpulse.llm.duplicates.minhash import Banding, intersection_sizes, ngram_sets, word_ngrams
 from streetpulse.operators.components import connected_components, smallest_connected
@@ -41,7 +47,7 @@ class Similarity:
     """When two texts are linked, how surely a link is found, and how much one tile holds.
 
     ``recall`` is the chance of finding a pair right at the ``threshold``; it is higher above. A
-    tile compares two blocks, each of about ``block_bytes`` of text and ``block_texts`` at most.
+    tile compares two blocks, each with at most about ``block_texts`` texts and ``block_bytes``.
     """
 
     ngram_words: int = 5
@@ -74,7 +80,7 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     first = {"text_id": F.min("doc_id"), "bytes": F.max("bytes"), "buckets": F.first("buckets")}
     texts = KeySummary.of(worded, "fingerprint", first)
 
-    candidates = scratch_table(_candidates(texts.table, similarity))
+    candidates = _with_loads(scratch_table(_candidates(texts.table, similarity)), similarity)
     contents = IdSet(candidates.select("text_id")).keep(documents).toDF("text_id", "text")
     candidates = _with_cliques(candidates, contents, similarity)
     verified = _tile_links(candidates, contents, similarity)
@@ -117,11 +123,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
 
 
 def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that share a bucket: their pivot in every band, and the ``groups`` they are in.
-
-    A text's ``load`` is the share of a block that it takes up.
-    """
-    load = F.greatest(F.col("bytes") / similarity.block_bytes, F.lit(1 / similarity.block_texts))
+    """The texts that share a bucket: their pivot in every band, and the ``groups`` they are in."""
     entries = texts.select("text_id", F.posexplode("buckets").alias("band", "bucket"))
     buckets = KeySummary.of(entries, "bucket", {"pivot": F.min("text_id")}, "key_rows > 1")
     by_band = F.map_from_entries(F.collect_list(F.struct("band", "pivot"))).alias("by_band")
@@ -131,12 +133,19 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return met.join(texts, "text_id").select(
         "text_id",
         F.col("key_rows").alias("copies"),
-        load.cast("decimal(8, 5)").alias("load"),
+        "bytes",
         pivots.alias("pivots"),
         F.array_distinct(F.map_values("by_band")).alias("groups"),
     )
 
 
+def _with_loads(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``load``, a text's share of a block. Blocks shrink rather than leave tasks idle."""
+    texts = min(similarity.block_texts, fair_share(candidates.sparkSession, candidates.count()))
+    load = F.greatest(F.col("bytes") / similarity.block_bytes, F.lit(1 / texts))
+    return candidates.withColumn("load", load.cast("decimal(18, 8)"))
+
+
 def _with_cliques(candidates: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Add ``clique``: a text's largest group, if it lies within half the distance of its centre.
 
@@ -214,7 +223,9 @@ def _tile_links(candidates: DataFrame, contents: DataFrame, similarity: Similari
 
 def _block_counts(members: DataFrame) -> DataFrame:
     """Per group: its ``main`` clique, and the blocks for the texts inside and outside of that."""
-    parts = members.groupBy("pivot", "clique").agg(F.sum("load").alias("load"), F.count("*").alias("n"))
+    parts = members.groupBy("pivot", "clique").agg(
+        F.sum("load").alias("load"), F.count("*").alias("n")
+    )
     inner_load = "nvl(max(nvl2(clique, load, NULL)), 0)"
     return parts.groupBy("pivot").agg(
         F.expr("sum(n) AS key_rows"),
