@@ -12,15 +12,16 @@ from streetpulse.llm.common.arrays import GOLDEN, mix, offsets_of, owners, range
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
-def _alphabet(byte_class: bytes) -> bytes:
-    return bytes(bool(re.fullmatch(byte_class, bytes([byte]))) for byte in range(256))
+def byte_class(pattern: bytes) -> bytes:
+    """A table for ``bytes.translate`` that gives 1 for the bytes that match, and otherwise 0."""
+    return bytes(bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256))
 
 
 # The bytes that make up a word. Characters beyond ASCII always do, and a line feed never does.
-NON_SPACE = _alphabet(rb"[^\x20\x09-\x0D]")
-ALPHANUMERIC = _alphabet(rb"[0-9A-Za-z\x80-\xFF]")
-ALPHABETIC = _alphabet(rb"[A-Za-z\x80-\xFF]")
-WHOLE_LINES = _alphabet(rb"[^\r\n]")
+NON_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
+ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
+ALPHABETIC = byte_class(rb"[A-Za-z\x80-\xFF]")
+WHOLE_LINES = byte_class(rb"[^\r\n]")
 
 
 @dataclass(frozen=True)

@@ -2,17 +2,18 @@
 
 import json
 import os
+from collections.abc import Iterable
 from dataclasses import replace
 from functools import cached_property
-from itertools import chain, repeat
+from itertools import batched, chain, compress, count, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from streetpulse.llm.common.arrays import offsets_of, ranges
-from streetpulse.llm.common.words import Words, split_words
+from streetpulse.llm.common.arrays import offsets_of, ranges, reduce_lists
+from streetpulse.llm.common.words import Words, byte_class, split_words
 
 ID_TYPE = np.dtype("<u4")
 
@@ -20,7 +21,11 @@ ID_TYPE = np.dtype("<u4")
 BATCH_BYTES = 1 << 20
 
 _CACHED_WORDS = 300_000
-_TEXTS_PER_CALL = 4_096
+_TEXTS_PER_CALL = 128
+_WORDS_PER_LINE = 64
+
+_MARKS = '.,;:!?#$%&*"()'
+_IS_MARK = byte_class(f"[{_MARKS}]".encode())
 
 # A tokenizer that is set up like this drops white space, and no token of it spans white space or
 # joins a letter to a punctuation mark.
@@ -70,6 +75,13 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        vocabulary, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+        ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends
+
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lists = []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
@@ -93,15 +105,33 @@ class TextEncoder:
             self._forget()
         words = spellings.to_numpy(zero_copy_only=False)
         entries = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
-        missing = np.flatnonzero(entries < 0)
-        new_words = words[missing].tolist()
-        ids, offsets = self._tokenize(new_words)
-        entries[missing] = len(self._known) + np.arange(len(missing))
-        self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
-        self._known.update(zip(new_words, entries[missing].tolist()))
+        new_words = words[entries < 0].tolist()
+        self._learn(new_words)
+        entries[entries < 0] = [self._known[word] for word in new_words]
         return entries
 
+    def _learn(self, words: list[str]) -> None:
+        """Words of letters are tokenized a line at a time, which halves their cost.
+
+        Each has at least one word end, so a line with as many ends as words divides at its ends.
+        """
+        lines = list(batched(filter(str.isalpha, words), _WORDS_PER_LINE))
+        ids, offsets = self._tokenize([" ".join(line) for line in lines])
+        regular = reduce_lists(self._ends_word[ids], offsets) == [len(line) for line in lines]
+        ids = ids[np.repeat(regular, np.diff(offsets))]
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        self._remember(chain.from_iterable(compress(lines, regular)), ids, ends)
+
+        others = [word for word in words if not word.isalpha()]
+        others += chain.from_iterable(compress(lines, ~regular))
+        ids, offsets = self._tokenize(others)
+        self._remember(others, ids, offsets[1:])
+
+    def _remember(self, words: Iterable[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self._known.update(zip(words, count(len(self._known))))
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
+        self._ids = np.concatenate([self._ids, ids])
+
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids, self._offsets = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
@@ -113,20 +143,23 @@ def _is_wordwise(definition: dict) -> bool:
         (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
         and steps[:1] == [_WORDWISE_SPLIT]
         and all(step["type"] == "ByteLevel" for step in steps[1:])
+        and bool(definition["model"].get("end_of_word_suffix"))
         and not definition["model"].get("dropout")
         and not any(
-            token["single_word"] or set(token["content"]) & set(" \t\n\v\f\r.,")
+            token["single_word"] or set(token["content"]) & set(" \t\n\v\f\r" + _MARKS)
             for token in definition["added_tokens"]
         )
     )
 
 
 def _with_marks_apart(words: Words) -> Words:
-    """Make a closing period or comma after a to z a word of its own, for fewer distinct words."""
+    """Cut words where a mark follows a Latin letter, which leaves far fewer distinct ones."""
     data = np.frombuffer(words.data, np.uint8)
-    last, before = data[words.ends - 1], data[words.ends - 2]
-    marked = ((last == ord(".")) | (last == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
-    at = np.flatnonzero(marked)
-    cuts = words.ends[at] - 1
-    starts, ends = np.insert(words.starts, at + 1, cuts), np.insert(words.ends, at, cuts)
+    marks = np.flatnonzero(np.frombuffer(words.data.translate(_IS_MARK), bool))
+    last = data[marks - 1] | 0x20
+    # In UTF-8 all that follows 0xC3 is a letter, but for the signs of multiplication and division.
+    accented = (data[marks - 2] == 0xC3) & (last != 0xB7)
+    cuts = marks[((last >= ord("a")) & (last <= ord("z"))) | accented]
+    at = np.searchsorted(words.starts, cuts)
+    starts, ends = np.insert(words.starts, at, cuts), np.insert(words.ends, at - 1, cuts)
     return replace(words, starts=starts, ends=ends)

@@ -16,11 +16,17 @@ from streetpulse.llm.tokens import encoding
 from streetpulse.llm.tokens.encoding import TextEncoder
 from streetpulse.llm.tokens.files import read_token_files, write_token_files
 from streetpulse.llm.tokens.frame_of_reference import PackedValues, encode
-from streetpulse.llm.tokens.packing import OpenWindows, Piece, assemble_sequences, pack, pack_documents
+from streetpulse.llm.tokens.packing import (
+    OpenWindows,
+    Piece,
+    assemble_sequences,
+    pack,
+    pack_documents,
+)
 from tests.llm.corpora import ODD_TEXTS, frame, token_ids, with_clashing_columns
 from tests.support.results import rows_of, tuples_of
 
-FRAGMENTS = [*"aZs'.,! \n\t1Σé́ \u0085\x1c", "'re", "<|endoftext|>"]
+FRAGMENTS = [*"aZs'.,! \n\t1Σé́ \u0085\x1c", *"İÉ×÷(#<", "'re", "<|endoftext|>"]
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
@@ -67,7 +73,9 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 
     for size in draw.choices(range(1, 21), k=600):
         choices = [level for level in [0, *levels] if level + size <= 20]
-        best = min(choices, key=lambda level: (sum(n * n for n in after(level, size).values()), -level))
+        best = min(
+            choices, key=lambda level: (sum(n * n for n in after(level, size).values()), -level)
+        )
         assert windows.best_level(size) == best
         assert bool(windows.place(Piece(0, size, 0, np.zeros(size)))) == (best + size == 20)
         levels = after(best, size)
@@ -77,7 +85,12 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 def test_closing_loses_no_id_and_leaves_one_window_short(sizes, open_windows):
     documents = [Piece(n, size, 0, np.arange(size)) for n, size in enumerate(sizes)]
     windows = list(pack(documents, 32, open_windows))
-    placed = [(one.doc_id, one.start + n, at) for window in windows for one in window for n, at in enumerate(one.ids)]
+    placed = [
+        (one.doc_id, one.start + n, at)
+        for window in windows
+        for one in window
+        for n, at in enumerate(one.ids)
+    ]
     assert sorted(placed) == [(n, at, at) for n, size in enumerate(sizes) for at in range(size)]
     fills = [sum(len(one.ids) for one in window) for window in windows]
     assert all(0 < fill <= 32 for fill in fills)
@@ -86,14 +99,17 @@ def test_closing_loses_no_id_and_leaves_one_window_short(sizes, open_windows):
 
 def test_packed_sample_is_gapless_and_nearly_full(spark, sample, sample_table):
     documents = sample_table("documents")
-    ids = dict(zip((row["doc_id"] for row in documents), token_ids(row["text"] for row in documents)))
+    ids = dict(
+        zip((row["doc_id"] for row in documents), token_ids(row["text"] for row in documents))
+    )
     pieces = rows_of(packed_sequences(spark, sample.data_dir))
     for owner, place in (("doc_id", "start"), ("sequence_id", "offset")):
         filled = Counter()
         for piece in sorted(pieces, key=lambda piece: piece[place]):
             assert piece[place] == filled[piece[owner]]
             filled[piece[owner]] += piece["length"]
-    assert max(filled.values()) == 4096 and filled.total() == sum(map(len, ids.values())) > 0.99 * 4096 * len(filled)
+    assert max(filled.values()) == 4096
+    assert filled.total() == sum(map(len, ids.values())) > 0.99 * 4096 * len(filled)
     for piece in pieces:
         own = ids[piece["doc_id"]]
         assert piece["doc_tokens"] == len(own)
@@ -102,18 +118,29 @@ def test_packed_sample_is_gapless_and_nearly_full(spark, sample, sample_table):
 
 def test_odd_rows_are_packed_whole_and_the_same_in_any_order(spark, encoder, odd_rows):
     def packed(rows):
-        return pack_documents(with_clashing_columns(frame(spark, rows)).coalesce(1), encoder, capacity=256)
+        return pack_documents(
+            with_clashing_columns(frame(spark, rows)).coalesce(1), encoder, capacity=256
+        )
 
     pieces = packed(odd_rows)
     assert tuples_of(pieces) == tuples_of(packed(odd_rows[::-1]))
     found, sequences = Counter(), defaultdict(bytes)
     for piece in sorted(rows_of(pieces), key=lambda piece: piece["offset"]):
-        found.update((piece["doc_id"], *pair) for pair in enumerate(np.frombuffer(piece["ids"], "<u4"), piece["start"]))
+        found.update(
+            (piece["doc_id"], *pair)
+            for pair in enumerate(np.frombuffer(piece["ids"], "<u4"), piece["start"])
+        )
         sequences[piece["sequence_id"]] += piece["ids"]
     lists = token_ids(text for _, text in odd_rows)
-    assert found == Counter((doc_id, *pair) for (doc_id, _), own in zip(odd_rows, lists) for pair in enumerate(own))
-    assembled = {row["sequence_id"]: row["ids"] for row in rows_of(assemble_sequences(pieces, 256, pad_id=7))}
-    assert assembled == {name: (ids + as_bytes([7] * 256))[:1024] for name, ids in sequences.items()}
+    assert found == Counter(
+        (doc_id, *pair) for (doc_id, _), own in zip(odd_rows, lists) for pair in enumerate(own)
+    )
+    assembled = {
+        row["sequence_id"]: row["ids"] for row in rows_of(assemble_sequences(pieces, 256, pad_id=7))
+    }
+    assert assembled == {
+        name: (ids + as_bytes([7] * 256))[:1024] for name, ids in sequences.items()
+    }
 
 
 @settings(deadline=None)
@@ -135,11 +162,14 @@ def test_outliers_do_not_widen_their_block():
     values = (1_000_000 + np.arange(256_000) % 16).astype(np.uint32)
     values[::50] = 2**32 - 1
     patched = encode(values)
-    assert len(patched) < 0.75 * len(values) and len(encode(values, percentile=100)) > 4 * len(values)
+    assert len(patched) < 0.75 * len(values)
+    assert len(encode(values, percentile=100)) > 4 * len(values)
     assert (PackedValues(patched).read(0, len(values)) == values).all()
 
 
-def test_files_hold_odd_rows_in_order_and_ignore_strays(spark, encoder, odd_rows, tmp_path, configure):
+def test_files_hold_odd_rows_in_order_and_ignore_strays(
+    spark, encoder, odd_rows, tmp_path, configure
+):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     documents = with_clashing_columns(frame(spark, odd_rows))
     write_token_files(documents, encoder, str(tmp_path), tokens_per_file=2_000)
@@ -150,7 +180,10 @@ def test_files_hold_odd_rows_in_order_and_ignore_strays(spark, encoder, odd_rows
     ordered = sorted(odd_rows, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
     lists = token_ids(text for _, text in ordered)
     starts = accumulate(map(len, lists), initial=0)
-    expected = [(start, doc_id, len(own), as_bytes(own)) for start, (doc_id, _), own in zip(starts, ordered, lists)]
+    expected = [
+        (start, doc_id, len(own), as_bytes(own))
+        for start, (doc_id, _), own in zip(starts, ordered, lists)
+    ]
     stored = read_token_files(spark, str(tmp_path)).select("start", "doc_id", "n_tokens", "ids")
     assert tuples_of(stored) == expected
 
@@ -165,7 +198,10 @@ def test_sample_listing(spark, sample, sample_table):
     documents = sorted(sample_table("documents"), key=lambda row: row["doc_id"])
     lists = token_ids(row["text"] for row in documents)
     starts = accumulate(map(len, lists), initial=0)
-    expected = [(row["doc_id"], at, len(own), zlib.crc32(as_bytes(own))) for row, at, own in zip(documents, starts, lists)]
+    expected = [
+        (row["doc_id"], at, len(own), zlib.crc32(as_bytes(own)))
+        for row, at, own in zip(documents, starts, lists)
+    ]
     assert tuples_of(token_file_listing(spark, sample.data_dir)) == expected
 
 
