@@ -70,6 +70,14 @@ def positions_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return found.fill_null(len(keys)).to_numpy()
 
 
+def recurring(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each of the well-mixed ``hashes`` stands more than once in its list."""
+    keys = hashes + owners(np.diff(offsets)).view(np.uint64)
+    ordered = np.sort(keys)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    return positions_in(repeated, keys) < len(repeated)
+
+
 def covered(firsts: np.ndarray, ends: np.ndarray, times: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The longest intervals within at least ``times`` of the given half-open ones, in order."""
     firsts = np.sort(firsts)[times - 1 :]

@@ -115,6 +115,16 @@ class Verifier:
         fresh[order[1:]] = (np.diff(ngrams[order]) != 0) | (np.diff(order) >= match.width)
         self._least_shared = self._threshold * self._per_passage(fresh)
 
+    def differing(self, first: int, end: int, excerpt: np.ndarray, shift: int) -> np.ndarray:
+        """For each start, whether its passage is not the one ``shift`` on in ``excerpt``."""
+        own, before = self._ngrams[first : end + self._width - 1], max(-first - shift, 0)
+        facing = excerpt[first + shift + before :][: len(own[before:])]
+        if own.tobytes() == facing.tobytes():
+            return np.zeros(end - first, dtype=bool)
+        faced, unequal = slice(before, before + len(facing)), np.ones(len(own), dtype=bool)
+        unequal[faced] = own[faced] != facing
+        return self._per_passage(unequal) > 0
+
     def runs(self, first: int, end: int, excerpt: np.ndarray, shift: int) -> np.ndarray:
         """First and end of the runs of starts that are near those ``shift`` on in ``excerpt``.
 
@@ -122,8 +132,6 @@ class Verifier:
         stand next to a repeat are not taken for part of it.
         """
         own = self._ngrams[first : end + self._width - 1]
-        if own.tobytes() == excerpt[max(first + shift, 0) :][: len(own)].tobytes():
-            return np.array([[first], [end]])
         if len(excerpt) < self._width:
             return np.zeros((2, 0), dtype=np.int64)
 

@@ -7,8 +7,9 @@
    have some source, they become candidates.
 3. Candidates are verified against the source's words. Only word hashes travel, and of a source
    only the excerpt in question.
-4. A passage made of common phrases can have each signature from a different, unrelated source.
-   What is left of those is settled exactly, by the hash of the whole passage.
+4. A passage made of common phrases can have each signature from a different, unrelated source, or
+   from another place in the right one. What is left of those is settled exactly, by the hash of the
+   whole passage.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.functions.evaluation import evaluated_once
-from streetpulse.llm.common.arrays import binary_array, mix, odd_multipliers
+from streetpulse.llm.common.arrays import binary_array, mix, odd_multipliers, recurring
 from streetpulse.llm.common.corpus import (
     IdSet,
     KeySummary,
@@ -55,8 +56,7 @@ def repeated_passages(documents: DataFrame, match: PassageMatch = PassageMatch()
     and the ``source_id`` of a document that it repeats. Words are separated by ASCII white space,
     A to Z read as lower case. Repeats within one document are left alone.
 
-    An exact repeat is found unless each of its min-hash n-grams also stands earlier in the first
-    document that holds it. With the default hashes, a lone passage right at the threshold is
+    Every exact repeat is found. With the default hashes, a lone passage right at the threshold is
     found with a chance of 97 %; longer and closer ones more surely.
 
     Null, empty and short texts have no passages. Rows that share an id are one document, with the
@@ -107,20 +107,25 @@ def cut_repeated_passages(
 def _candidates(documents: DataFrame, match: PassageMatch) -> DataFrame:
     """Starts ``first`` to ``end`` that may repeat those ``shift`` words on in ``source_id``.
 
-    Where the source is the document itself, the row marks starts whose every signature has some
-    earlier source. The windows are computed twice, which costs less than storing them.
+    Where the source is the document itself, the row marks starts that no signature leads to: each
+    has an earlier source, or ``recurs`` in the document and so may lead to another place in it.
+    The windows are computed twice, which costs less than storing them.
     """
-    schema = "signature bigint, doc_id bigint, window bigint"
+    schema = "signature bigint, doc_id bigint, window bigint, recurs boolean"
     windows = documents.mapInArrow(partial(_windows, match=match), schema)
     sources = KeySummary.of(windows, "signature", {"source_id": F.min("doc_id")}, "key_rows > 1")
     shared = scratch_table(sources.join(windows, "doc_id", "window").drop("key_rows"))
 
-    origins = shared.where("doc_id = source_id").groupBy("signature")
-    sources = sources.extended(origins.agg(F.min("window").alias("origin")), "signature")
-    later = shared.where("doc_id != source_id").drop("source_id")
-    pairs = F.collect_list(F.struct("window", "source_id", "origin")).alias("pairs")
+    in_source = shared.where("doc_id = source_id").groupBy("signature")
+    origins = in_source.agg(F.min("window").alias("origin"), F.count("*").alias("source_rows"))
+    later = shared.where("doc_id != source_id OR recurs").drop("source_id", "recurs")
     paired = (
-        sources.join(later, "doc_id", "window").repartition("doc_id").groupBy("doc_id").agg(pairs)
+        sources.extended(origins, "signature")
+        .join(later, "doc_id", "window")
+        .where("source_rows < key_rows")
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("window", "source_id", "origin")).alias("pairs"))
     )
     schema = "doc_id bigint, source_id bigint, shift bigint, first bigint, end bigint"
     return paired.mapInArrow(partial(_join_intervals, match=match), schema)
@@ -130,12 +135,18 @@ def _windows(batches: Iterator[pa.RecordBatch], match: PassageMatch) -> Iterator
     for batch in small_batches(batches):
         words, ids = split_words(batch["text"]), batch["doc_id"].to_numpy()
         ngrams, offsets = ngrams_by_text(words.hashes(), words.offsets, match.ngram_words)
+        recurs = recurring(ngrams, offsets)
         for order in odd_multipliers(match.hashes):
             hashes = ngrams * order
             text, root, first, end = compact_windows(hashes, offsets, match.width)
-            signature = hashes[offsets[text] + root].view(np.int64)
-            window = pack_windows(root, first, end)
-            yield pa.record_batch({"signature": signature, "doc_id": ids[text], "window": window})
+            yield pa.record_batch(
+                {
+                    "signature": hashes[offsets[text] + root].view(np.int64),
+                    "doc_id": ids[text],
+                    "window": pack_windows(root, first, end),
+                    "recurs": recurs[offsets[text] + root],
+                }
+            )
 
 
 def _join_intervals(
@@ -151,6 +162,7 @@ def _join_intervals(
         by_document = GroupedIntervals([doc], first, end)
         by_source = GroupedIntervals([doc, source], first, end)
         worth = by_source.meets(match.agreeing) | by_document.meets(match.hashes)
+        worth &= source != doc
         aligned = [doc[worth], source[worth], shift[worth]]
         yield pa.record_batch(
             [*GroupedIntervals(aligned, first[worth], end[worth]).joined()], names
@@ -213,21 +225,28 @@ def _verify(batches: Iterator[pa.RecordBatch], match: PassageMatch) -> Iterator[
 
 
 def _verify_document(word_bytes: bytes, candidates: list[dict], match: PassageMatch) -> np.ndarray:
-    """The rows ``first``, ``end``, ``value`` and ``verified``. Earlier sources are tried first."""
+    """The rows ``first``, ``end``, ``value`` and ``verified``. Earlier sources are tried first.
+
+    A passage that is only near its source is hashed too, since it may be the first of its kind.
+    """
     words = np.frombuffer(word_bytes, _WORD)
     verifier = Verifier(ngram_hashes(words, match.ngram_words), match)
     unverified, runs = np.ones(len(words), dtype=bool), [np.zeros((4, 0), dtype=np.int64)]
+    unequalled = unverified.copy()
     for candidate in sorted(candidates, key=itemgetter("source_id", "first", "end", "shift")):
         source_id, first, end, shift, excerpt = candidate.values()
-        if not unverified[first:end].any():
+        if not (unequalled if excerpt is None else unverified)[first:end].any():
             continue
         if excerpt is None:
-            starts = first + np.flatnonzero(unverified[first:end])
+            starts = first + np.flatnonzero(unequalled[first:end])
             wholes = _passage_hashes(words[first : end + match.words - 1], match.words)
             runs.append([starts, starts + 1, wholes[starts - first], np.zeros_like(starts)])
             continue
         theirs = ngram_hashes(np.frombuffer(excerpt, _WORD), match.ngram_words)
-        for run_first, run_end in verifier.runs(first, end, theirs, shift).T.tolist():
+        differs = verifier.differing(first, end, theirs, shift)
+        unequalled[first:end] &= differs
+        near = verifier.runs(first, end, theirs, shift).T if differs.any() else [(first, end)]
+        for run_first, run_end in near:
             unverified[run_first:run_end] = False
             runs.append([[run_first], [run_end], [source_id], [1]])
     return np.concatenate(runs, axis=1)

@@ -111,6 +111,27 @@ def test_planted_passages(spark, prose, as_if_huge):
     assert [len(removed[doc_id]) for doc_id in hot_ids] == [0] + [70] * 119
 
 
+def test_exact_repeats_are_found_where_phrases_recur_in_the_source(spark, prose):
+    texts = []
+    for _ in range(40):
+        # The source first has the passage's phrases one by one, and then the passage.
+        words = prose.words(55)
+        phrases = [" ".join(words[at : at + 9] + prose.words(60, "de")) for at in range(0, 55, 5)]
+        texts += [" ".join([*phrases, *words]), " ".join([*prose.words(20, "es"), *words])]
+    for _ in range(150):
+        # A few lines in a random order, of which later texts quote some 50 words.
+        lines = [prose.words(prose.random.randint(6, 20)) for _ in range(3)]
+        words = sum(prose.random.choices(lines, k=20), [])
+        starts = prose.random.sample(range(len(words) - 52), 3)
+        texts += [" ".join(words), *(" ".join(words[at : at + 52]) for at in starts)]
+    for _ in range(150):
+        # Texts that shuffle the same lines are near each other as well as partly equal.
+        lines = [prose.words(prose.random.randint(6, 20)) for _ in range(3)]
+        texts += [" ".join(sum(prose.random.choices(lines, k=12), [])) for _ in range(4)]
+    texts = dict(enumerate(texts))
+    check(texts, rows_of(cut_repeated_passages(frame(spark, texts))))
+
+
 def test_cuts_keep_spacing_columns_and_rows_without_an_id(spark, prose):
     passage = prose.text(60, "de")
     rows = [
