@@ -5,22 +5,23 @@
    *pivot*, and the buckets of one pivot form a group. Similar texts share most pivots, so a text
    travels to a few groups rather than to every band.
 3. In a large group, the texts very close to a common centre form a *clique*. Jaccard distance is a
-   metric, so they are all linked to each other, which is counted without comparing them.
+   metric, so they are all linked to each other, which is counted without comparing them. Where
+   only classes are wanted, a link to the group's most central text, its *hub*, is enough.
 4. All other candidates are verified on their full n-gram sets, in tiles of bounded size. A pair
    belongs to the group of the first band in which it meets, so it is counted once. A tile gives
    one row per linked text, never the pairs.
 5. Connected components turn the links into classes.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.llm.common.arrays import binary_array, list_array, mix, reduce_lists
@@ -73,6 +74,33 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     wordless text is linked to nothing. Rows that share an id are one document, with the greatest
     of their texts. Rows with a null id take no part, and an empty table gives no rows.
     """
+    return _join(documents, similarity, _with_cliques)
+
+
+def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The ``doc_id`` and ``class_id`` that ``jaccard_join`` gives, without counting the links.
+
+    The near copies of one original are compared with it and not with each other, so their cost
+    stays linear however far they are apart.
+    """
+    return _join(documents, similarity, _with_stars).drop("n_links")
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Keep of each class the document with the smallest id, once and with all its columns.
+
+    Rows with a null id stay.
+    """
+    later = duplicate_classes(documents, similarity).where("doc_id != class_id").select("doc_id")
+    return IdSet(later).drop(one_row_per_id(documents))
+
+
+def _join(
+    documents: DataFrame,
+    similarity: Similarity,
+    settle: Callable[[DataFrame, DataFrame, Similarity], DataFrame],
+) -> DataFrame:
+    """Texts to which ``settle`` gives the same ``clique`` count as linked and are not compared."""
     documents = one_row_per_id(ids_and_texts(documents).where("doc_id IS NOT NULL"))
     schema = "doc_id bigint, bytes int, fingerprint binary, buckets array<bigint>"
     sketches = scratch_table(documents.mapInArrow(partial(_sketch, similarity=similarity), schema))
@@ -82,7 +110,7 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
 
     candidates = _with_loads(scratch_table(_candidates(texts.table, similarity)), similarity)
     contents = IdSet(candidates.select("text_id")).keep(documents).toDF("text_id", "text")
-    candidates = _with_cliques(candidates, contents, similarity)
+    candidates = settle(candidates, contents, similarity)
     verified = _tile_links(candidates, contents, similarity)
     links = scratch_table(verified.unionByName(_clique_links(candidates)))
 
@@ -95,15 +123,6 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     return linked.union(sketches.where("bytes = 0").selectExpr("doc_id", "doc_id", "0L"))
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep of each class the document with the smallest id, once and with all its columns.
-
-    Rows with a null id stay.
-    """
-    later = jaccard_join(documents, similarity).where("doc_id != class_id").select("doc_id")
-    return IdSet(later).drop(one_row_per_id(documents))
-
-
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """A 128-bit fingerprint and the band hashes. ``bytes`` is 0 for a text without words."""
     banding = similarity.banding
@@ -123,17 +142,22 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
 
 
 def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that share a bucket: their pivot in every band, and the ``groups`` they are in."""
+    """The texts that share a bucket: their pivot in every band, and the ``groups`` they are in.
+
+    ``company`` is the total size of a text's shared buckets, which is greatest for an original.
+    """
     entries = texts.select("text_id", F.posexplode("buckets").alias("band", "bucket"))
     buckets = KeySummary.of(entries, "bucket", {"pivot": F.min("text_id")}, "key_rows > 1")
     by_band = F.map_from_entries(F.collect_list(F.struct("band", "pivot"))).alias("by_band")
-    met = buckets.join(entries, "text_id").groupBy("text_id").agg(by_band)
+    company = F.sum("key_rows").alias("company")
+    met = buckets.join(entries, "text_id").groupBy("text_id").agg(by_band, company)
     bands = F.sequence(F.lit(0), F.lit(similarity.banding.bands - 1))
     pivots = F.transform(bands, lambda band: F.coalesce(F.col("by_band")[band], "text_id"))
     return met.join(texts, "text_id").select(
         "text_id",
         F.col("key_rows").alias("copies"),
         "bytes",
+        "company",
         pivots.alias("pivots"),
         F.array_distinct(F.map_values("by_band")).alias("groups"),
     )
@@ -152,46 +176,80 @@ def _with_cliques(candidates: DataFrame, contents: DataFrame, similarity: Simila
     The centre is the n-grams that most of a few members hold. Any centre would give the same
     links; a good one saves more comparisons.
     """
-    members = candidates.select("text_id", "load", F.explode("groups").alias("pivot"))
-    large = KeySummary.of(members, "pivot", {"blocks": F.sum("load")}, "blocks > 1")
-    if large.table.isEmpty():
+    if (homes := _homes(candidates)) is None:
         return candidates.withColumn("clique", F.lit(None).cast("bigint"))
+    drawn = F.pmod(F.xxhash64("text_id"), "key_rows") < _TEXTS_PER_CENTRE
+    homes = homes.select("text_id", F.col("pivot").alias("clique"), drawn.alias("drawn"))
+    homes = scratch_table(homes.join(contents, "text_id"))
+    centre = _centre(F.collect_list(F.when(F.col("drawn"), F.col("text"))), similarity)
+    centred = KeySummary.of(homes, "clique", {"centre": centre}).join(homes, "text_id")
+    halfway = replace(similarity, threshold=(1 + similarity.threshold) / 2)
+    return _with_close_members(candidates, centred, halfway)
 
-    def centres(samples: pa.Array) -> pa.Array:
-        return pa.array([_centre(texts.values, similarity) for texts in samples], pa.binary())
 
+def _with_stars(candidates: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``clique``: the hub of a text's largest group, if the two are linked.
+
+    The texts of one hub are surely of one class, but not all linked to each other.
+    """
+    if (homes := _homes(candidates)) is None:
+        return candidates.withColumn("clique", F.lit(None).cast("bigint"))
+    homes = scratch_table(homes.selectExpr("text_id", "hub AS clique").join(contents, "text_id"))
+    hubs = KeySummary.of(homes, "clique", {})
+    hub_texts = IdSet(hubs.table.select("clique")).keep(contents, "text_id")
+    centres = hub_texts.select("text_id", _centre(F.array("text"), similarity))
+    hubs = hubs.extended(scratch_table(centres.toDF("clique", "centre")), "clique")
+    return _with_close_members(candidates, hubs.join(homes, "text_id"), similarity)
+
+
+def _homes(candidates: DataFrame) -> DataFrame | None:
+    """Each text's largest group, with its ``hub``, among those that exceed a block, if any do."""
+    members = candidates.select("text_id", "load", "company", F.explode("groups").alias("pivot"))
+    totals = {"blocks": F.sum("load"), "hub": F.max_by("text_id", F.struct("company", "text_id"))}
+    large = KeySummary.of(members, "pivot", totals, "blocks > 1")
+    if large.table.isEmpty():
+        return None
     largest_first = [F.desc("key_rows"), "pivot"]
-    homes = top_per_group(large.join(members, "text_id"), ["text_id"], largest_first, 1)
-    drawn = F.pmod(F.xxhash64("text_id"), "key_rows") < _TEXTS_PER_CENTRE
-    homes = homes.select("text_id", "pivot", drawn.alias("drawn"))
-    homes = scratch_table(homes.join(contents, "text_id"))
-    centre = F.arrow_udf(centres, "binary")(F.collect_list(F.when(F.col("drawn"), F.col("text"))))
-    centred = KeySummary.of(homes, "pivot", {"centre": centre}).join(homes, "text_id")
+    return top_per_group(large.join(members, "text_id"), ["text_id"], largest_first, 1)
+
+
+def _centre(samples: Column, similarity: Similarity) -> Column:
+    """The n-grams that more than half of a list of texts hold, as bytes."""
+
+    def centre(texts: pa.Array) -> bytes:
+        if not len(texts):
+            return b""
+        held = np.concatenate(ngram_sets(texts, similarity.ngram_words))
+        ngrams, holders = np.unique(held, return_counts=True)
+        return ngrams[2 * holders > len(texts)].tobytes()
+
+    def centres(lists: pa.Array) -> pa.Array:
+        return pa.array([centre(texts.values) for texts in lists], pa.binary())
+
+    return F.arrow_udf(centres, "binary")(samples)
+
+
+def _with_close_members(
+    candidates: DataFrame, centred: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Give the texts that are similar to their ``centre`` the ``clique`` proposed for them."""
     close = partial(_close_to_centre, similarity=similarity)
     cliques = scratch_table(centred.mapInArrow(close, "text_id bigint, clique bigint"))
     return scratch_table(candidates.join(cliques, "text_id", "left"))
 
 
-def _centre(texts: pa.Array, similarity: Similarity) -> bytes:
-    if not len(texts):
-        return b""
-    held = np.concatenate(ngram_sets(texts, similarity.ngram_words))
-    ngrams, holders = np.unique(held, return_counts=True)
-    return ngrams[2 * holders > len(texts)].tobytes()
-
-
 def _close_to_centre(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
     def is_close(ngrams: np.ndarray, centre_bytes: bytes) -> bool:
         centre = np.frombuffer(centre_bytes, np.uint64)
         shared = len(np.intersect1d(ngrams, centre, assume_unique=True))
-        return shared / (len(ngrams) + len(centre) - shared) >= (1 + similarity.threshold) / 2
+        return shared / (len(ngrams) + len(centre) - shared) >= similarity.threshold
 
     for batch in small_batches(batches):
         sets = ngram_sets(batch["text"], similarity.ngram_words)
         close = list(map(is_close, sets, batch["centre"].to_pylist()))
-        yield pa.record_batch({"text_id": batch["text_id"], "clique": batch["pivot"]}).filter(close)
+        yield batch.select(["text_id", "clique"]).filter(close)
 
 
 def _clique_links(candidates: DataFrame) -> DataFrame:

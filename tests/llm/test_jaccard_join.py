@@ -7,7 +7,12 @@ import pyarrow as pa
 import pytest
 
 from streetpulse.llm.duplicates import jaccard_join as module
-from streetpulse.llm.duplicates.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
+from streetpulse.llm.duplicates.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    duplicate_classes,
+    jaccard_join,
+)
 from streetpulse.llm.duplicates.minhash import Banding, intersection_sizes, word_ngrams
 from streetpulse.llm.queries import near_duplicate_classes
 from tests.llm.corpora import ODD_TEXTS, frame, ngrams_of, with_clashing_columns, words_of
@@ -97,6 +102,27 @@ def test_a_tight_hot_group_is_counted_without_comparing_its_members(spark, prose
     assert tuples_of(joined) == [(n, 0, 599) for n in range(600)]
 
 
+def test_classes_alone_are_those_of_all_pairs(spark, tangled, as_if_huge):
+    documents = with_clashing_columns(frame(spark, tangled))
+    classes = duplicate_classes(documents, Similarity(block_texts=16, block_bytes=100_000))
+    assert tuples_of(classes) == [row[:2] for row in all_pairs(tangled)]
+
+
+def test_a_loose_hot_group_is_classed_without_comparing_its_members(spark, prose, monkeypatch):
+    def refuse(tile, similarity):
+        raise AssertionError("a tile was compared")
+
+    def with_own_ending(n: int) -> str:
+        return " ".join([base, *(f"ending{n}-{place}" for place in range(30))])
+
+    monkeypatch.setattr(module, "_verify_tile", refuse)
+    base = prose.text(200)
+    texts = {n: with_own_ending(n) for n in range(600)} | {300: base}
+    assert all_pairs({n: texts[n] for n in (0, 1, 300)}) == [(0, 0, 1), (1, 0, 1), (300, 0, 2)]
+    classes = duplicate_classes(frame(spark, texts), Similarity(block_texts=64))
+    assert tuples_of(classes) == [(n, 0) for n in range(600)]
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark, prose):
     text = prose.text(100)
     rows = [
