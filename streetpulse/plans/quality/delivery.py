@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streetpulse.feeds import TIMED_FEEDS, MapFeed
 from streetpulse.feeds.base import PUBLISH_ORDER
+from streetpulse.functions.evaluation import evaluated_once
 from streetpulse.functions.times import HOUR, micros, micros_between, period_no, truncated, utc_day
 from streetpulse.operators.skew import Groups, spread
 from streetpulse.operators.unions import union_over
@@ -130,16 +131,10 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that stand in landed responses but never arrived as valid messages."""
-    elements = snapshot_messages(open_snapshots(spread(read_snapshots(spark, data_dir))))
-
-    def landed(feed: MapFeed) -> DataFrame:
-        records = feed.keyed_records(feed.decode(elements.where(F.col("feed") == feed.name)))
-        return records.select(*_OBSERVATION, "snapshot_id", "element_no", "value")
-
     arrived = union_over(
         spark, TIMED_FEEDS, lambda feed: keyed_records(spark, data_dir, feed).select(_OBSERVATION)
     )
-    in_responses = union_over(spark, TIMED_FEEDS, landed)
+    in_responses = _landed_observations(read_snapshots(spark, data_dir))
     offered = in_responses.groupBy(*_OBSERVATION).agg(
         F.count_distinct("snapshot_id").alias("snapshots"),
         F.min(F.struct("snapshot_id", "element_no", "value")).alias("first"),
@@ -147,3 +142,19 @@ def snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return offered.join(arrived.distinct(), _OBSERVATION, "left_anti").select(
         *_OBSERVATION, "snapshots", "first.snapshot_id", "first.value"
     )
+
+
+def _landed_observations(snapshots: DataFrame) -> DataFrame:
+    """The valid elements of the timed feeds, in one scan: each feed decodes only its own rows."""
+    timed = snapshots.where(F.col("feed").isin([feed.name for feed in TIMED_FEEDS]))
+    place = ["snapshot_id", "element_no"]
+    rows = snapshot_messages(open_snapshots(spread(timed))).selectExpr(
+        *place, "feed AS source", "payload AS element", "NULL AS record"
+    )
+    for feed in TIMED_FEEDS:
+        own = F.when(F.col("source") == feed.name, F.col("element"))
+        record = F.when(F.isnull("reason"), F.struct(*_OBSERVATION, "value"))
+        rows = feed.with_fields(feed.decode(rows.withColumn("payload", own))).select(
+            *place, "source", "element", F.coalesce("record", record).alias("record")
+        )
+    return evaluated_once(rows, "record").select(*place, "record.*").dropna(subset=_OBSERVATION)

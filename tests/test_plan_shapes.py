@@ -50,6 +50,11 @@ def test_no_shuffle_gathers_an_entitys_whole_history(spark, sample, plan_of, job
     assert plan.count("FileScan") == 1
 
 
+def test_responses_are_reconciled_in_one_scan(spark, sample, plan_of):
+    plan = plan_of(plans.snapshot_reconcile(spark, sample.data_dir))
+    assert plan.count("FileScan parquet [snapshot_id") == 1
+
+
 @pytest.mark.parametrize(
     ("master", "setting", "expected"),
     [
