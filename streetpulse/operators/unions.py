@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from streetpulse.parallel import Item, side_by_side
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``parts``, matched by column name."""
-    return reduce(lambda first, second: first.unionByName(second), parts)
+def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all ``parts``, matched by column name. On request, missing columns are null."""
+    return reduce(lambda first, second: first.unionByName(second, fill_missing), parts)
 
 
 def union_over(

@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.feeds import FEEDS, INTENSITY, LANES, PARKING, STATIONS, TRAFFIC, MapFeed
-from streetpulse.operators.unions import union_over
+from streetpulse.feeds.base import without_valid_payloads
+from streetpulse.operators.unions import union_all, union_over
+from streetpulse.parallel import side_by_side
 from streetpulse.sinks.folders import Folder
 from streetpulse.sinks.indexes import search_index
 from streetpulse.sinks.transports import FolderTransport
-from streetpulse.sinks.versioned_table import refresh_table
+from streetpulse.sinks.versioned_table import read_table, refresh_table
 from streetpulse.sources.history import decoded
 from streetpulse.sources.increments import Increments
 from streetpulse.sources.tables import read_messages
 from streetpulse.workspace import new_folder
 
+_ENVELOPE = ("message_id", "publish_time", "message_key")
+
 
 def traffic_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A document per valid traffic delivery: the numeric status and the road in degrees."""
@@ -45,25 +49,33 @@ def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Sort all deliveries into valid and rejected, and return the rejects with their reason.
 
     One pass writes both, envelopes included, as the partitions ``valid`` and ``rejected`` of the
-    table ``sorted_deliveries``.
+    table ``sorted_deliveries``. A reject keeps its payload. A valid delivery is stored parsed, in
+    a column named after its feed, so that ``valid_deliveries`` need not parse it again.
     """
 
     def judged(feed: MapFeed) -> DataFrame:
-        return decoded(spark, data_dir, feed).selectExpr(
+        messages = without_valid_payloads(decoded(spark, data_dir, feed))
+        parsed = F.struct("body", *(conversion.name for conversion in feed.conversions()))
+        return messages.withColumn(feed.name, F.when(F.isnull("reason"), parsed)).selectExpr(
             f"'{feed.name}' AS feed",
-            "message_id",
-            "publish_time",
-            "message_key",
+            *_ENVELOPE,
             "payload",
             "reason",
             "if(reason IS NULL, 'valid', 'rejected') AS outcome",
+            feed.name,
         )
 
-    deliveries = union_over(spark, FEEDS, judged)
+    deliveries = union_all(side_by_side(spark, judged, FEEDS), fill_missing=True)
     table = refresh_table(deliveries, output_dir, "sorted_deliveries", divided_by="outcome")
     return table.read({"rejected"}).select("feed", "message_id", "payload", "reason")
 
 
+def valid_deliveries(spark: SparkSession, output_dir: str, feed: MapFeed) -> DataFrame:
+    """The deliveries that ``quarantine`` let pass, ready for the feed's documents or records."""
+    valid = read_table(spark, f"{output_dir}/sorted_deliveries", {"valid"})
+    return valid.where(F.col("feed") == feed.name).select(*_ENVELOPE, "reason", f"{feed.name}.*")
+
+
 def document_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bulk-load every feed's documents into a folder index, and profile the fields found there.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from streetpulse import plans
 from streetpulse.feeds import FEEDS, PARKING, STATIONS, TRAFFIC
 from streetpulse.functions.times import DAY, HOUR, utc_day
+from streetpulse.plans.records.documents import valid_deliveries
 from streetpulse.plans.upkeep.backfill import DocumentHistory
 from streetpulse.plans.upkeep.dead_letters import still_failing
 from streetpulse.plans.upkeep.inventories import RackInventory
@@ -157,6 +158,13 @@ def test_backfill_replaces_the_days_it_is_given_and_no_others(spark, awkward, tm
 def test_quarantine_delivers_the_valid_rows_separately(spark, awkward, tmp_path):
     plans.quarantine(spark, awkward.data_dir, str(tmp_path))
     valid = read_table(spark, f"{tmp_path}/sorted_deliveries", {"valid"})
-    columns = ["feed", "message_id", "publish_time", "payload"]
+    columns = ["feed", "message_id", "publish_time"]
     expected = awkward.rows("valid_deliveries", ", ".join(columns))
     assert_same_rows(rows_of(valid.select(columns)), expected)
+    assert valid.where("payload IS NOT NULL").isEmpty()
+
+    for feed in FEEDS:
+        stored = valid_deliveries(spark, str(tmp_path), feed)
+        parsed = feed.decode(read_messages(spark, awkward.data_dir, feed))
+        dated = (rows.withColumn("ingested_at", F.col("publish_time")) for rows in (stored, parsed))
+        assert_same_rows(*(rows_of(feed.documents(rows)) for rows in dated))
