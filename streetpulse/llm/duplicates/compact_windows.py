@@ -9,6 +9,7 @@ A passage has a fixed number of words here and is named by its first one, its *s
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -110,54 +111,66 @@ class Verifier:
 
     def __init__(self, ngrams: np.ndarray, match: PassageMatch) -> None:
         self._ngrams, self._width, self._threshold = ngrams, match.width, match.threshold - 1e-12
-        # N-grams that did not occur shortly before are surely distinct within a passage.
-        order, fresh = np.argsort(ngrams, kind="stable"), np.ones(len(ngrams), dtype=bool)
-        fresh[order[1:]] = (np.diff(ngrams[order]) != 0) | (np.diff(order) >= match.width)
-        self._least_shared = self._threshold * self._per_passage(fresh)
-
-    def differing(self, first: int, end: int, excerpt: np.ndarray, shift: int) -> np.ndarray:
-        """For each start, whether its passage is not the one ``shift`` on in ``excerpt``."""
-        own, before = self._ngrams[first : end + self._width - 1], max(-first - shift, 0)
-        facing = excerpt[first + shift + before :][: len(own[before:])]
-        if own.tobytes() == facing.tobytes():
-            return np.zeros(end - first, dtype=bool)
-        faced, unequal = slice(before, before + len(facing)), np.ones(len(own), dtype=bool)
-        unequal[faced] = own[faced] != facing
-        return self._per_passage(unequal) > 0
 
-    def runs(self, first: int, end: int, excerpt: np.ndarray, shift: int) -> np.ndarray:
-        """First and end of the runs of starts that are near those ``shift`` on in ``excerpt``.
+    def compare(
+        self, first: int, end: int, excerpt: np.ndarray, shift: int
+    ) -> tuple[np.ndarray, list[list[int]]]:
+        """Hold the starts from ``first`` to ``end`` against those ``shift`` on in ``excerpt``.
 
-        Each run is trimmed to begin and end with n-grams of the excerpt, so that words that merely
-        stand next to a repeat are not taken for part of it.
+        Gives whether each passage differs from the one it faces, and the first and end of the runs
+        of starts that are near theirs. Only passages that two bounds leave open are sorted.
         """
-        own = self._ngrams[first : end + self._width - 1]
+        span, before = slice(first, end + self._width - 1), max(-first - shift, 0)
+        own = self._ngrams[span]
+        facing = excerpt[first + shift + before :][: len(own[before:])]
+        if own.tobytes() == facing.tobytes():
+            return np.zeros(end - first, dtype=bool), [[first, end]]
         if len(excerpt) < self._width:
-            return np.zeros((2, 0), dtype=np.int64)
-
-        ordered = np.sort(excerpt)
-        known = ordered.take(ordered.searchsorted(own), mode="clip") == own
-        starts = first + np.flatnonzero(self._per_passage(known) >= self._least_shared[first:end])
-        if not len(starts):
-            return np.zeros((2, 0), dtype=np.int64)
-        lots = (
-            starts[at : at + _PASSAGES_AT_ONCE] for at in range(0, len(starts), _PASSAGES_AT_ONCE)
-        )
-        starts = np.concatenate([self._similar(lot, excerpt, shift) for lot in lots])
-
-        runs, shared = run_offsets(starts - np.arange(len(starts))), first + np.flatnonzero(known)
+            return np.ones(end - first, dtype=bool), []
+
+        faced, equal = slice(before, before + len(facing)), np.zeros(len(own), dtype=bool)
+        equal[faced] = own[faced] == facing
+        known, others, ordered = equal.copy(), own[~equal], np.sort(excerpt)
+        known[~equal] = ordered.take(ordered.searchsorted(others), mode="clip") == others
+        near = self._per_passage(known) >= self._least_shared[first:end]
+        if not near.any():
+            return ~near, []
+
+        # Each place at which two passages differ adds at most two n-grams that are not shared.
+        unequal, shared = self._per_passage(~equal), self._per_passage(equal & self._fresh[span])
+        undecided = np.flatnonzero(near & (shared <= self._threshold * (shared + 2 * unequal)))
+        for at in range(0, len(undecided), _PASSAGES_AT_ONCE):
+            lot = undecided[at : at + _PASSAGES_AT_ONCE]
+            near[lot] = self._similar(first + lot, excerpt, shift)
+        return unequal > 0, (first + self._trimmed_runs(near, known)).tolist()
+
+    @cached_property
+    def _fresh(self) -> np.ndarray:
+        """The n-grams that did not occur shortly before, and so are distinct within a passage."""
+        order, fresh = np.argsort(self._ngrams, kind="stable"), np.ones(len(self._ngrams), bool)
+        fresh[order[1:]] = (np.diff(self._ngrams[order]) != 0) | (np.diff(order) >= self._width)
+        return fresh
+
+    @cached_property
+    def _least_shared(self) -> np.ndarray:
+        return self._threshold * self._per_passage(self._fresh)
+
+    def _trimmed_runs(self, near: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Runs of ``near`` starts, each made to begin and end with ``known`` n-grams.
+
+        Words that merely stand next to a repeat are thus not taken for part of it.
+        """
+        starts, shared = near.nonzero()[0], known.nonzero()[0]
+        runs = run_offsets(starts - np.arange(len(starts)))
         firsts = shared[shared.searchsorted(starts[runs[:-1]])]
-        lasts = shared[shared.searchsorted(starts[runs[1:] - 1] + self._width) - 1] - (
-            self._width - 1
-        )
-        return np.stack([firsts, lasts + 1])[:, firsts <= lasts]
+        last_ngrams = shared[shared.searchsorted(starts[runs[1:] - 1] + self._width) - 1]
+        ends = last_ngrams - self._width + 2
+        return np.array([firsts, ends]).T[firsts < ends]
 
     def _similar(self, starts: np.ndarray, excerpt: np.ndarray, shift: int) -> np.ndarray:
-        facing, steps = (
-            np.clip(starts + shift, 0, len(excerpt) - self._width), np.arange(self._width)
-        )
+        facing, steps = (starts + shift).clip(0, len(excerpt) - self._width), np.arange(self._width)
         mine, theirs = self._ngrams[starts[:, None] + steps], excerpt[facing[:, None] + steps]
-        return starts[_jaccard(mine, theirs) >= self._threshold]
+        return _jaccard(mine, theirs) >= self._threshold
 
     def _per_passage(self, flags: np.ndarray) -> np.ndarray:
         so_far = offsets_of(flags)
@@ -171,11 +184,8 @@ def _jaccard(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         rows.sort(axis=1)
         return 1 + (rows[:, 1:] != rows[:, :-1]).sum(axis=1)
 
-    jaccard, differ = np.ones(len(mine)), (mine != theirs).any(axis=1)
-    mine, theirs = mine[differ], theirs[differ]
-    union = sizes(np.hstack([mine, theirs]))
-    jaccard[differ] = (sizes(mine) + sizes(theirs) - union) / union
-    return jaccard
+    union = sizes(np.concatenate([mine, theirs], axis=1))
+    return (sizes(mine) + sizes(theirs) - union) / union
 
 
 def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:

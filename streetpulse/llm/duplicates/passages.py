@@ -243,9 +243,8 @@ def _verify_document(word_bytes: bytes, candidates: list[dict], match: PassageMa
             runs.append([starts, starts + 1, wholes[starts - first], np.zeros_like(starts)])
             continue
         theirs = ngram_hashes(np.frombuffer(excerpt, _WORD), match.ngram_words)
-        differs = verifier.differing(first, end, theirs, shift)
+        differs, near = verifier.compare(first, end, theirs, shift)
         unequalled[first:end] &= differs
-        near = verifier.runs(first, end, theirs, shift).T if differs.any() else [(first, end)]
         for run_first, run_end in near:
             unverified[run_first:run_end] = False
             runs.append([[run_first], [run_end], [source_id], [1]])

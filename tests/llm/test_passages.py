@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from streetpulse.llm.common.arrays import mix, offsets_of
-from streetpulse.llm.duplicates.compact_windows import compact_windows
+from streetpulse.llm.duplicates.compact_windows import PassageMatch, Verifier, compact_windows
 from streetpulse.llm.duplicates.passages import cut_repeated_passages
 from streetpulse.llm.queries import texts_without_repeats
 from tests.llm.corpora import ODD_TEXTS, frame, ngrams_of, with_clashing_columns, words_of
@@ -65,6 +65,24 @@ def test_windows_stay_few_also_for_one_repeated_word():
         assert windows.shape[1] < 2.2 * 100_000 / 46
 
 
+@settings(deadline=None, max_examples=300)
+@given(*[st.lists(st.integers(1, 6), min_size=6, max_size=30)] * 2, st.integers(-8, 8))
+def test_bounds_never_change_the_outcome_of_a_comparison(own, other, shift):
+    def facing(start: int) -> list[int]:
+        return excerpt[min(max(start + shift, 0), len(excerpt) - 6) :][:6]
+
+    # The excerpt holds every n-gram somewhere, so no run is trimmed.
+    excerpt, starts = [*other, *range(1, 7)], range(len(own) - 5)
+    verifier = Verifier(np.array(own), PassageMatch(words=6, ngram_words=1, threshold=0.5))
+    differs, runs = verifier.compare(0, len(starts), np.array(excerpt), shift)
+    sets = [(set(own[at : at + 6]), set(facing(at))) for at in starts]
+    near = [at for at, (a, b) in enumerate(sets) if 2 * len(a & b) >= len(a | b)]
+    assert [at for first, end in runs for at in range(first, end)] == near
+    assert differs.tolist() == [
+        at + shift < 0 or own[at : at + 6] != excerpt[at + shift :][:6] for at in starts
+    ]
+
+
 def test_sample_corpus(spark, sample, sample_table):
     texts = {row["doc_id"]: row["text"] for row in sample_table("documents")}
     rows = rows_of(texts_without_repeats(spark, sample.data_dir))
