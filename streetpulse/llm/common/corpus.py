@@ -110,7 +110,7 @@ class KeySummary:
         return cls(key, table, F.broadcast(hot) if hot.count() <= MAX_BROADCAST_KEYS else hot)
 
     def extended(self, more: DataFrame, on: str, how: str = "inner") -> "KeySummary":
-        """The summary with the columns of ``more``, which has at most one row per key."""
+        """The summary with the columns of ``more``, once for each of a key's rows there."""
         return replace(self, table=self.table.join(more, on, how))
 
     def join(self, rows: DataFrame, *salt_by: str) -> DataFrame:

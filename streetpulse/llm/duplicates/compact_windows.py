@@ -15,6 +15,9 @@ import numpy as np
 
 from streetpulse.llm.common.arrays import covered, offsets_of, ranges, run_offsets
 
+# Word hashes travel in this type.
+WORD = np.dtype(np.uint32)
+
 # Equal hashes are ordered by a scattering of their positions, which keeps the tree of a
 # repetitive text shallow. The multiplier is 2^32 divided by the golden ratio.
 _SCATTER = 0x9E3779B9
@@ -144,6 +147,18 @@ class Verifier:
             near[lot] = self._similar(first + lot, excerpt, shift)
         return unequal > 0, (first + self._trimmed_runs(near, known)).tolist()
 
+    def possible_starts(self, known: np.ndarray) -> np.ndarray:
+        """The starts that ``compare`` could accept if no other text has more than ``known``.
+
+        The text may be part of a longer one, so no run is trimmed where it meets an end.
+        """
+        near = self._per_passage(known) >= self._least_shared
+        if not near.any():
+            return near.nonzero()[0]
+        runs = self._trimmed_runs(np.r_[True, near, True], np.r_[True, known, True])
+        first, end = (runs.T - 1).clip(0, len(near))
+        return ranges(first, end - first)
+
     @cached_property
     def _fresh(self) -> np.ndarray:
         """The n-grams that did not occur shortly before, and so are distinct within a passage."""

@@ -1,8 +1,8 @@
 """Finding and cutting passages that an earlier document already holds, exactly or nearly.
 
 1. Every document's compact windows are shuffled on their min-hash, the *signature*. A window is
-   paired only with the first one of its signature, so a passage in a million documents gives a
-   million rows and not their square.
+   paired with the first one of its signature to begin with, so a passage in a million documents
+   gives a million rows and not their square.
 2. A document's windows are joined on their intervals. Where enough of them name one source, or all
    have some source, they become candidates.
 3. Candidates are verified against the source's words. Only word hashes travel, and of a source
@@ -10,10 +10,12 @@
 4. A passage made of common phrases can have each signature from a different, unrelated source, or
    from another place in the right one. What is left of those is settled exactly, by the hash of the
    whole passage.
+5. Passages that are still open go on to the other holders, at all of their places, until each is
+   verified or has none left (see ``holders``).
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from operator import itemgetter
 
 import numpy as np
@@ -33,6 +35,7 @@ from streetpulse.llm.common.corpus import (
 from streetpulse.llm.common.tasks import slices, small_batches
 from streetpulse.llm.common.words import ngram_hashes, ngrams_by_text, split_words
 from streetpulse.llm.duplicates.compact_windows import (
+    WORD,
     GroupedIntervals,
     PassageMatch,
     Verifier,
@@ -40,11 +43,11 @@ from streetpulse.llm.duplicates.compact_windows import (
     pack_windows,
     unpack_windows,
 )
+from streetpulse.llm.duplicates.holders import runs_from_other_holders
 from streetpulse.workspace import scratch_table
 
 PASSAGES_TYPE = "array<struct<first_word: bigint, n_words: bigint, source_id: bigint>>"
 
-_WORD = np.dtype(np.uint32)
 # An excerpt reaches this many words further each way, for passages with words added or left out.
 _SLACK_WORDS = 5
 
@@ -57,13 +60,15 @@ def repeated_passages(documents: DataFrame, match: PassageMatch = PassageMatch()
     A to Z read as lower case. Repeats within one document are left alone.
 
     Every exact repeat is found. With the default hashes, a lone passage right at the threshold is
-    found with a chance of 97 %; longer and closer ones more surely.
+    found with a chance of 97 %; longer and closer ones more surely. Other documents that hold
+    parts or looser variants of it do not lower that chance.
 
     Null, empty and short texts have no passages. Rows that share an id are one document, with the
     greatest of their texts. Rows with a null id take no part.
     """
     documents = one_row_per_id(ids_and_texts(documents).where("doc_id IS NOT NULL"))
-    candidates = scratch_table(_candidates(documents, match))
+    sources, shared = _shared_windows(documents, match)
+    candidates = scratch_table(_candidates(sources, shared, match))
     checked = scratch_table(_checked(documents, candidates, match))
 
     unsettled = checked.where("NOT verified").selectExpr(
@@ -71,9 +76,17 @@ def repeated_passages(documents: DataFrame, match: PassageMatch = PassageMatch()
     )
     firsts = KeySummary.of(unsettled, "passage", {"source_id": F.min("doc_id")}, "key_rows > 1")
     exact = firsts.join(unsettled, "doc_id", "first").where("doc_id != source_id")
-    near = checked.where("verified").withColumnRenamed("value", "source_id")
+    near = _verified_runs(checked)
+    settled = scratch_table(near.union(exact.select(*near.columns)))
+
+    def verified(more: DataFrame) -> DataFrame:
+        return _verified_runs(_checked(documents, more, match))
+
+    others = runs_from_other_holders(
+        shared, settled, partial(_words_of, documents), verified, match
+    )
     runs = F.sort_array(F.collect_list(F.struct("first", "end", "source_id"))).alias("runs")
-    by_document = near.unionByName(exact, allowMissingColumns=True).groupBy("doc_id").agg(runs)
+    by_document = reduce(DataFrame.union, others, settled).groupBy("doc_id").agg(runs)
 
     def as_passages(lists: pa.Array) -> pa.Array:
         return pa.array([_passages(own.as_py(), match.words) for own in lists])
@@ -104,18 +117,23 @@ def cut_repeated_passages(
     return touched.drop(documents).withColumn(report_as, F.array().cast(PASSAGES_TYPE)).union(cut)
 
 
-def _candidates(documents: DataFrame, match: PassageMatch) -> DataFrame:
-    """Starts ``first`` to ``end`` that may repeat those ``shift`` words on in ``source_id``.
+def _shared_windows(documents: DataFrame, match: PassageMatch) -> tuple[KeySummary, DataFrame]:
+    """The signatures that recur, with their first holder as ``source_id``, and their windows.
 
-    Where the source is the document itself, the row marks starts that no signature leads to: each
-    has an earlier source, or ``recurs`` in the document and so may lead to another place in it.
     The windows are computed twice, which costs less than storing them.
     """
     schema = "signature bigint, doc_id bigint, window bigint, recurs boolean"
     windows = documents.mapInArrow(partial(_windows, match=match), schema)
     sources = KeySummary.of(windows, "signature", {"source_id": F.min("doc_id")}, "key_rows > 1")
-    shared = scratch_table(sources.join(windows, "doc_id", "window").drop("key_rows"))
+    return sources, scratch_table(sources.join(windows, "doc_id", "window").drop("key_rows"))
+
+
+def _candidates(sources: KeySummary, shared: DataFrame, match: PassageMatch) -> DataFrame:
+    """Starts ``first`` to ``end`` that may repeat those ``shift`` words on in ``source_id``.
 
+    Where the source is the document itself, the row marks starts that no signature leads to: each
+    has an earlier source, or ``recurs`` in the document and so may lead to another place in it.
+    """
     in_source = shared.where("doc_id = source_id").groupBy("signature")
     origins = in_source.agg(F.min("window").alias("origin"), F.count("*").alias("source_rows"))
     later = shared.where("doc_id != source_id OR recurs").drop("source_id", "recurs")
@@ -173,16 +191,12 @@ def _join_intervals(
 
 def _checked(documents: DataFrame, candidates: DataFrame, match: PassageMatch) -> DataFrame:
     """Runs of starts. ``value`` is the source of a ``verified`` run, or else a passage's hash."""
-
-    def words_of(ids: DataFrame) -> DataFrame:
-        return IdSet(ids).keep(documents).mapInArrow(_word_hashes, "doc_id bigint, words binary")
-
     cited = candidates.where("source_id != doc_id")
     sources = KeySummary.of(cited, "source_id", {})
-    source_words = words_of(sources.table.select("source_id")).toDF("source_id", "words")
+    source_words = _words_of(documents, sources.table.select("source_id")).toDF("source_id", "words")
     begin = f"greatest(first + shift - {_SLACK_WORDS}, 0)"
     length = f"greatest(end + shift - {begin}, 1) + {match.words - 1 + _SLACK_WORDS}"
-    size = _WORD.itemsize
+    size = WORD.itemsize
     excerpt = f"substring(words, int({begin} * {size} + 1), int(({length}) * {size}))"
     excerpts = (
         sources.extended(source_words, "source_id")
@@ -200,16 +214,24 @@ def _checked(documents: DataFrame, candidates: DataFrame, match: PassageMatch) -
     listed = F.collect_list(F.struct("source_id", "first", "end", "shift", "excerpt"))
     by_document = excerpts.repartition("doc_id").groupBy("doc_id").agg(listed.alias("candidates"))
     # A broadcast here would chain two Python steps in one task, and so double the workers.
-    own_words = words_of(candidates.select("doc_id").distinct()).hint("merge")
+    own_words = _words_of(documents, candidates.select("doc_id").distinct()).hint("merge")
     complete = by_document.join(own_words, "doc_id")
     schema = "doc_id bigint, first bigint, end bigint, value bigint, verified boolean"
     return complete.mapInArrow(partial(_verify, match=match), schema)
 
 
+def _verified_runs(checked: DataFrame) -> DataFrame:
+    return checked.where("verified").selectExpr("doc_id", "first", "end", "value AS source_id")
+
+
+def _words_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    return IdSet(ids).keep(documents).mapInArrow(_word_hashes, "doc_id bigint, words binary")
+
+
 def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = split_words(batch["text"])
-        hashes = binary_array(words.offsets, words.hashes().astype(_WORD))
+        hashes = binary_array(words.offsets, words.hashes().astype(WORD))
         yield pa.record_batch({"doc_id": batch["doc_id"], "words": hashes})
 
 
@@ -229,12 +251,13 @@ def _verify_document(word_bytes: bytes, candidates: list[dict], match: PassageMa
 
     A passage that is only near its source is hashed too, since it may be the first of its kind.
     """
-    words = np.frombuffer(word_bytes, _WORD)
+    words = np.frombuffer(word_bytes, WORD)
     verifier = Verifier(ngram_hashes(words, match.ngram_words), match)
     unverified, runs = np.ones(len(words), dtype=bool), [np.zeros((4, 0), dtype=np.int64)]
     unequalled = unverified.copy()
     for candidate in sorted(candidates, key=itemgetter("source_id", "first", "end", "shift")):
         source_id, first, end, shift, excerpt = candidate.values()
+        end = min(end, len(words) - match.words + 1)
         if not (unequalled if excerpt is None else unverified)[first:end].any():
             continue
         if excerpt is None:
@@ -242,12 +265,13 @@ def _verify_document(word_bytes: bytes, candidates: list[dict], match: PassageMa
             wholes = _passage_hashes(words[first : end + match.words - 1], match.words)
             runs.append([starts, starts + 1, wholes[starts - first], np.zeros_like(starts)])
             continue
-        theirs = ngram_hashes(np.frombuffer(excerpt, _WORD), match.ngram_words)
+        theirs = ngram_hashes(np.frombuffer(excerpt, WORD), match.ngram_words)
         differs, near = verifier.compare(first, end, theirs, shift)
         unequalled[first:end] &= differs
         for run_first, run_end in near:
-            unverified[run_first:run_end] = False
-            runs.append([[run_first], [run_end], [source_id], [1]])
+            if unverified[run_first:run_end].any():
+                unverified[run_first:run_end] = False
+                runs.append([[run_first], [run_end], [source_id], [1]])
     return np.concatenate(runs, axis=1)
 
 

@@ -150,6 +150,40 @@ def test_exact_repeats_are_found_where_phrases_recur_in_the_source(spark, prose)
     check(texts, rows_of(cut_repeated_passages(frame(spark, texts))))
 
 
+def test_near_repeats_are_found_behind_other_holders(spark, prose, as_if_huge):
+    def among(words: list[str]) -> str:
+        return " ".join([*prose.words(30, "es"), f"{len(texts)}a", *words, f"{len(texts)}b"])
+
+    def changed(words: list[str], *places: int) -> list[str]:
+        return [f"{len(texts)}c" if at in places else word for at, word in enumerate(words)]
+
+    texts, copies = [], []
+    for case in range(60):
+        words = prose.words(60)
+        parts = [words[at : at + 25] for at in range(0, 40, 5)]
+        # Before the passage stand its parts, many looser variants, or its parts in the same text.
+        if case % 3 == 0:
+            for part in parts:
+                texts.append(among(part))
+        if case % 3 == 1:
+            for _ in range(40):
+                texts.append(among(changed(words, 18, 42)))
+        texts.append(" ".join(map(among, [*parts, words] if case % 3 == 2 else [words])))
+        copies.append(len(texts))
+        texts.append(among(changed(words, 30)))
+
+    texts = dict(enumerate(texts))
+    pairs = {doc_id: texts[doc_id] for copy in copies for doc_id in (copy - 1, copy)}
+    alone, crowded = (
+        check(some, rows_of(cut_repeated_passages(frame(spark, some)))) for some in (pairs, texts)
+    )
+    lost = [copy for copy in copies if not alone[copy] <= crowded[copy]]
+    assert not lost, f"other holders hid {len(lost)} of {len(copies)} near repeats"
+    # Too few min-hashes agree for about 3 % of the passages that are right at the threshold.
+    for kind in range(3):
+        assert sum(len(crowded[copy]) >= 50 for copy in copies[kind::3]) >= 18
+
+
 def test_cuts_keep_spacing_columns_and_rows_without_an_id(spark, prose):
     passage = prose.text(60, "de")
     rows = [
