@@ -5,7 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from streetpulse.llm.common.words import ngram_hashes
+from streetpulse.llm.common.arrays import owners, positions_in, ranges, run_offsets
+from streetpulse.llm.common.words import ngram_hashes, ngrams_by_text
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,35 @@ class Item:
         return evidence if quoted or paraphrased else None
 
 
+class QuoteIndex:
+    """Every run of ``length`` words of the items, which are given as word hashes and offsets."""
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, length: int) -> None:
+        runs, offsets = ngrams_by_text(words, offsets, length)
+        item, place = owners(np.diff(offsets)), ranges(0, np.diff(offsets))
+        order = np.argsort(runs, kind="stable")
+        order = order[run_offsets(runs[order], item[order])[:-1]]
+        self._length, self._item, self._place = length, item[order], place[order]
+        self._offsets = run_offsets(runs[order])
+        self._runs = runs[order][self._offsets[:-1]]
+
+    def quotes(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The rows text, word in the text, item and word in the item of runs that both hold.
+
+        Of the runs that put an item at the same place in a text, only the first is given.
+        """
+        runs, offsets = ngrams_by_text(words, offsets, self._length)
+        found = positions_in(self._runs, runs)
+        hits = np.flatnonzero(found < len(self._runs))
+        first, end = self._offsets[found[hits]], self._offsets[found[hits] + 1]
+        hits, entries = np.repeat(hits, end - first), ranges(first, end - first)
+        text = np.searchsorted(offsets, hits, "right") - 1
+        word, item, place = hits - offsets[text], self._item[entries], self._place[entries]
+        keys = np.stack([word - place, item, text])
+        order = np.lexsort(keys)
+        return np.stack([text, word, item, place])[:, order[run_offsets(*keys[:, order])[:-1]]]
+
+
 def _share_a_run(one: np.ndarray, other: np.ndarray, words: int) -> bool:
     runs = set(ngram_hashes(one, words).tolist())
     return not runs.isdisjoint(ngram_hashes(other, words).tolist())

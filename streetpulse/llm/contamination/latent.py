@@ -39,6 +39,11 @@ class Passages:
         """The word hashes of one text."""
         return self.words[self.offsets[text] : self.offsets[text + 1]]
 
+    def holding(self, texts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """For a word of each text, the passage that holds it and most of what follows."""
+        first, end = (np.searchsorted(self.text, texts, side) for side in ("left", "right"))
+        return np.minimum(first + words // _STRIDE, end - 1)
+
 
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     """The smoothed IDF of every term over all passages of ``texts``; 0 for an empty place."""

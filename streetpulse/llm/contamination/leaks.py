@@ -2,12 +2,14 @@
 
 Three passes over the corpus, none of which shuffles text: count the terms, find the latent space,
 and compare every passage there with every passage of the benchmark. Around a close passage, the
-words themselves decide. A large benchmark is taken in parts, each with a space of its own.
+words themselves decide. A short quote need not bring its passage close, so quotes are also looked
+up by their hashes. A large benchmark is taken in parts, each with a space of its own.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from streetpulse.llm.common.corpus import IdSet, text_or_empty
 from streetpulse.llm.common.tasks import broadcast_model, small_batches
-from streetpulse.llm.contamination.evidence import Item, LeakRules
+from streetpulse.llm.contamination.evidence import Item, LeakRules, QuoteIndex
 from streetpulse.llm.contamination.latent import (
     PASSAGE_WORDS,
     Decomposition,
@@ -49,7 +51,8 @@ class Retrieval:
     """How leaks are looked for. One part of the benchmark holds about ``part_chars`` characters.
 
     A passage is a candidate from ``min_cosine`` up. A short item cannot fill a passage, so for it
-    the limit is lowered by the ratio of their norms.
+    the limit is lowered by the ratio of their norms. A run of ``rules.quoted_words`` words of an
+    item is a candidate whatever its cosine.
     """
 
     min_cosine: float = 0.35
@@ -64,7 +67,7 @@ def contamination_report(
     """One row per input row: ``doc_id``, whether it is ``contaminated``, and its ``leaks``.
 
     ``benchmark`` has an integer ``item_id``, a ``text`` and optionally an ``answer``. Case and
-    ASCII punctuation are ignored. Each leak names the item, the ``cosine`` that retrieved it, its
+    ASCII punctuation are ignored. Each leak names the item, its best passage's ``cosine``, its
     ``first_word`` (from 0), the ``lcs_share`` of the item's words that stand there in order, and
     whether a long run is ``quoted`` and the ``answer_found``.
 
@@ -103,6 +106,9 @@ class BenchmarkIndex:
             Item(words, self._weights.of_words(words), answers.words_of(number), retrieval.rules)
             for number, words in enumerate(map(self._queries.words_of, range(len(items))))
         ]
+        self._quotes = QuoteIndex(
+            self._queries.words, self._queries.offsets, retrieval.rules.quoted_words
+        )
         self._basis = latent_basis(texts, self._queries, self._weights, retrieval.decomposition)
         matrix = TfIdfMatrix(self._queries, self._weights)
         placed = matrix.times(self._basis)
@@ -122,20 +128,32 @@ class BenchmarkIndex:
         return pa.RecordBatch.from_pylist(rows, _LEAKS)
 
     def _stretches(self, passages: Passages) -> dict[tuple[int, int], list[tuple]]:
-        """Per text and item, the words where the item would stand by each close passage."""
-        stretches = defaultdict(list)
-        for passage, query, cosine in self._close_pairs(passages):
-            number = self._queries.text[query]
+        """Per text and item, the words where the item would stand by each close passage or quote."""
+        matrix, stretches = TfIdfMatrix(passages, self._weights), defaultdict(list)
+        placed = matrix.times(self._basis)
+        close = (
+            (passage, query, passages.first_word[passage] - self._queries.first_word[query], cosine)
+            for passage, query, cosine in self._close_pairs(matrix, placed)
+        )
+        for passage, query, start, cosine in chain(close, self._quoting_pairs(passages, placed)):
+            number, start = self._queries.text[query], int(start)
             item = self._items[number]
-            start = int(passages.first_word[passage] - self._queries.first_word[query])
             end = start + len(item.words) + len(item.answer) + PASSAGE_WORDS
             first = max(start - PASSAGE_WORDS, 0)
             stretches[passages.text[passage], number].append((first, end, cosine))
         return stretches
 
-    def _close_pairs(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        matrix = TfIdfMatrix(passages, self._weights)
-        placed, queries = matrix.times(self._basis), len(self._query_norms)
+    def _quoting_pairs(self, passages: Passages, placed: np.ndarray) -> Iterator[tuple]:
+        """Per quote: its passage and query, the word where the item would start, and the cosine."""
+        text, word, item, place = self._quotes.quotes(passages.words, passages.offsets)
+        passage, query = passages.holding(text, word), self._queries.holding(item, place)
+        for one, other, start in zip(passage, query, word - place):
+            yield one, other, start, float(placed[one] @ self._directions[:, other])
+
+    def _close_pairs(
+        self, matrix: TfIdfMatrix, placed: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        queries = len(self._query_norms)
         step = max(_COSINES_AT_ONCE // queries, 1)
         for at in range(0, len(placed), step):
             cosines, norms = placed[at : at + step] @ self._directions, matrix.norms[at : at + step]

@@ -104,6 +104,30 @@ def test_quotes_and_paraphrases_are_caught_and_clean_texts_are_not(spark, prose,
     assert found == [(doc_id, bool(leaked), leaked) for doc_id, (_, leaked) in enumerate(planted)]
 
 
+def test_partial_quotes_at_every_offset_equal_brute_force(spark, prose):
+    items, texts, holders = [prose.words(48) for _ in range(300)], [], {}
+    for length in (12, 13, 14, 16):
+        for first in range(48 - length + 1):
+            for before in range(32):
+                quote = prose.random.choice(items)[first : first + length]
+                texts.append([*prose.words(before, "de"), *quote, *prose.words(first, "de")])
+    for item_id, item in enumerate(items):
+        for run in ngrams_of(item, 13):
+            holders.setdefault(run, set()).add(item_id)
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for run in ngrams_of(text, 13)
+        for item_id in holders.get(run, ())
+    }
+    report = contamination_report(
+        frame(spark, enumerate(map(" ".join, texts))),
+        frame(spark, enumerate(map(" ".join, items)), "item_id"),
+    )
+    found = set(tuples_of(report.selectExpr("doc_id", "explode(leaks.item_id)")))
+    assert found == expected, f"{len(expected - found)} of {len(expected)} quotes were missed"
+
+
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark, prose, as_if_huge):
     words = [f"term{n}" for n in range(30)]
     loose = " ".join(word if n % 5 < 3 else "th" for n, word in enumerate(words))
