@@ -103,3 +103,10 @@ def binary_array(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
     byte_offsets = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
     buffers = [None, byte_offsets, pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def unpacked(column: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of the lists in a ``binary_array``."""
+    values = column.to_pylist()
+    lengths = np.array([len(value) for value in values], dtype=np.int64) // dtype.itemsize
+    return np.frombuffer(b"".join(values), dtype), offsets_of(lengths)

@@ -13,11 +13,14 @@ from functools import cached_property
 
 import numpy as np
 
-from streetpulse.llm.common.arrays import covered, offsets_of, ranges, run_offsets
+from streetpulse.llm.common.arrays import covered, ranges, run_offsets
 
 # Word hashes travel in this type.
 WORD = np.dtype(np.uint32)
 
+# An excerpt reaches this many words further each way, for passages with words added or left out.
+SLACK_WORDS = 5
+
 # Equal hashes are ordered by a scattering of their positions, which keeps the tree of a
 # repetitive text shallow. The multiplier is 2^32 divided by the golden ratio.
 _SCATTER = 0x9E3779B9
@@ -51,6 +54,11 @@ class PassageMatch:
         """The number of n-grams in a passage."""
         return self.words - self.ngram_words + 1
 
+    @property
+    def margin(self) -> int:
+        """How far a comparison reaches past its starts, or an edit there would look like an end."""
+        return self.width - int(self.threshold * self.width)
+
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
     """The rows ``text``, ``root``, ``first`` and ``end`` of the windows of many texts.
@@ -135,7 +143,8 @@ class Verifier:
         equal[faced] = own[faced] == facing
         known, others, ordered = equal.copy(), own[~equal], np.sort(excerpt)
         known[~equal] = ordered.take(ordered.searchsorted(others), mode="clip") == others
-        near = self._per_passage(known) >= self._least_shared[first:end]
+        smallest = self._width - np.count_nonzero(ordered[1:] == ordered[:-1])
+        near = self._per_passage(known) >= self._least_shared(self._sizes[first:end], smallest)
         if not near.any():
             return ~near, []
 
@@ -144,21 +153,34 @@ class Verifier:
         undecided = np.flatnonzero(near & (shared <= self._threshold * (shared + 2 * unequal)))
         for at in range(0, len(undecided), _PASSAGES_AT_ONCE):
             lot = undecided[at : at + _PASSAGES_AT_ONCE]
-            near[lot] = self._similar(first + lot, excerpt, shift)
+            repeats = smallest < self._width or not self._fresh[span].all()
+            near[lot] = self._similar(first + lot, excerpt, shift, repeats)
         return unequal > 0, (first + self._trimmed_runs(near, known)).tolist()
 
-    def possible_starts(self, known: np.ndarray) -> np.ndarray:
-        """The starts that ``compare`` could accept if no other text has more than ``known``.
+    def could_be_near(self, known: np.ndarray, smallest: np.ndarray | int = 0) -> np.ndarray:
+        """Whether each passage has enough ``known`` n-grams for a set of ``smallest`` or more."""
+        return self._per_passage(known) >= self._least_shared(self._sizes, smallest)
 
-        The text may be part of a longer one, so no run is trimmed where it meets an end.
-        """
-        near = self._per_passage(known) >= self._least_shared
+    def possible_starts(self, known: np.ndarray, smallest: np.ndarray | int = 0) -> np.ndarray:
+        """The starts that ``compare`` could accept if the other text has no more than ``known``."""
+        near = self.could_be_near(known, smallest)
         if not near.any():
             return near.nonzero()[0]
-        runs = self._trimmed_runs(np.r_[True, near, True], np.r_[True, known, True])
-        first, end = (runs.T - 1).clip(0, len(near))
+        first, end = self._trimmed_runs(near, known).T
         return ranges(first, end - first)
 
+    def possible_for_each(self, known: np.ndarray, smallest: np.ndarray) -> np.ndarray:
+        """``possible_starts`` for many other texts at once, as a row of flags for each."""
+        so_far = np.zeros((len(known), known.shape[1] + 1), dtype=np.int64)
+        np.cumsum(known, axis=1, out=so_far[:, 1:])
+        shared = so_far[:, self._width :] - so_far[:, : -self._width]
+        near, possible = np.zeros((2, *known.shape), dtype=bool)
+        near[:, : shared.shape[1]] = shared >= self._least_shared(self._sizes, smallest[:, None])
+        if near.any():
+            first, end = self._trimmed_runs(near.ravel(), known.ravel()).T
+            possible.ravel()[ranges(first, end - first)] = True
+        return possible[:, : shared.shape[1]]
+
     @cached_property
     def _fresh(self) -> np.ndarray:
         """The n-grams that did not occur shortly before, and so are distinct within a passage."""
@@ -167,8 +189,14 @@ class Verifier:
         return fresh
 
     @cached_property
-    def _least_shared(self) -> np.ndarray:
-        return self._threshold * self._per_passage(self._fresh)
+    def _sizes(self) -> np.ndarray:
+        """Each passage has at least this many distinct n-grams."""
+        return self._per_passage(self._fresh)
+
+    def _least_shared(self, mine: np.ndarray, theirs: np.ndarray | int) -> np.ndarray:
+        """The n-grams that near sets of at least these sizes have in common."""
+        union = np.maximum(mine, (mine + theirs) / (1 + self._threshold))
+        return self._threshold * np.maximum(union, 1)
 
     def _trimmed_runs(self, near: np.ndarray, known: np.ndarray) -> np.ndarray:
         """Runs of ``near`` starts, each made to begin and end with ``known`` n-grams.
@@ -182,14 +210,26 @@ class Verifier:
         ends = last_ngrams - self._width + 2
         return np.array([firsts, ends]).T[firsts < ends]
 
-    def _similar(self, starts: np.ndarray, excerpt: np.ndarray, shift: int) -> np.ndarray:
+    def _similar(
+        self, starts: np.ndarray, excerpt: np.ndarray, shift: int, repeats: bool
+    ) -> np.ndarray:
+        """Without ``repeats`` on either side, an n-gram's one place tells whether it is shared."""
         facing, steps = (starts + shift).clip(0, len(excerpt) - self._width), np.arange(self._width)
-        mine, theirs = self._ngrams[starts[:, None] + steps], excerpt[facing[:, None] + steps]
-        return _jaccard(mine, theirs) >= self._threshold
+        if repeats:
+            mine, theirs = self._ngrams[starts[:, None] + steps], excerpt[facing[:, None] + steps]
+            return _jaccard(mine, theirs) >= self._threshold
+        own, order = self._ngrams[starts[0] : starts[-1] + self._width], excerpt.argsort()
+        places = order.take(excerpt[order].searchsorted(own), mode="clip")
+        places[excerpt[places] != own] = -1
+        ahead = places[starts[:, None] - starts[0] + steps] - facing[:, None]
+        shared = ((ahead >= 0) & (ahead < self._width)).sum(axis=1)
+        return shared / (2 * self._width - shared) >= self._threshold
 
     def _per_passage(self, flags: np.ndarray) -> np.ndarray:
-        so_far = offsets_of(flags)
-        return so_far[self._width :] - so_far[: -self._width]
+        so_far = flags.cumsum()
+        counts = so_far[self._width - 1 :].copy()
+        counts[1:] -= so_far[: -self._width]
+        return counts
 
 
 def _jaccard(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:

@@ -3,7 +3,8 @@
 Pairing such a passage with every holder would cost the square of a common line's count. But a
 source can lack only a few of a passage's n-grams, so it must hold one of the rarest few, the
 *probes*. That prefix filter (Bayardo, Ma and Srikant, 2007) loses no source, and a common line amid
-new text gets no probe that leads to the line's other holders.
+new text gets no probe that leads to the line's other holders. A probe is paired with its holders
+only if they are few. Otherwise they are searched through an index (see ``crowds``).
 """
 
 from collections.abc import Callable, Iterator
@@ -18,65 +19,63 @@ from pyspark.sql import functions as F
 from streetpulse.llm.common.arrays import (
     binary_array,
     covered,
+    distinct,
     offsets_of,
     owners,
     ranges,
     run_offsets,
+    unpacked,
 )
 from streetpulse.llm.common.corpus import IdSet, KeySummary
 from streetpulse.llm.common.tasks import slices
 from streetpulse.llm.common.words import ngram_hashes, ngrams_by_text
 from streetpulse.llm.duplicates.compact_windows import (
+    SLACK_WORDS,
     WORD,
     GroupedIntervals,
     PassageMatch,
     Verifier,
     unpack_windows,
 )
+from streetpulse.llm.duplicates.crowds import sources_in_crowds
 from streetpulse.workspace import scratch_table
 
-# A probe meets about this many holders at first, and this many times more in each further pass.
-_GROWTH = 16
+_FEW_HOLDERS = 16
 _STARTS_AT_ONCE = 4_096
 _PLACES_PER_CANDIDATE = 256
+_PROBE = ["doc_id", "stretch", "probe", "largest", "place", "first", "end"]
 
 
-def runs_from_other_holders(
+def candidates_among_other_holders(
     shared: DataFrame,
     settled: DataFrame,
     words_of: Callable[[DataFrame], DataFrame],
-    verified: Callable[[DataFrame], DataFrame],
     match: PassageMatch,
-) -> Iterator[DataFrame]:
-    """Tables of runs like the ``settled`` ones, until each start has a source or no holder left.
+) -> DataFrame:
+    """Candidates that give a source to each open start for which any holder is one.
 
-    ``shared`` has the windows whose signature recurs. ``words_of`` gives the word hashes for a
-    table of ids, and ``verified`` the runs for a table of candidates.
+    ``shared`` has the windows whose signature recurs, and ``settled`` the runs found so far.
+    ``words_of`` gives the word hashes for a table of ids.
     """
     stretches = scratch_table(_stretches(shared, settled, words_of, match))
     schema = "ngram bigint, doc_id bigint, first int, place int, smallest int, open boolean"
     ngrams = stretches.mapInArrow(partial(_ngrams, match=match), schema)
     probes = scratch_table(_probes(stretches, ngrams, match))
-    if probes.isEmpty():
-        return
-
-    keys = f"explode(if(smallest < {match.width}, array(ngram, ~ngram), array(ngram))) AS probe"
-    held = ngrams.selectExpr(keys, "doc_id AS source_id", "place AS origin", "smallest")
-    held = scratch_table(IdSet(probes.select("probe").distinct()).keep(held, "probe"))
-    counts = KeySummary.of(held, "probe", {})
-    turn = "pmod(xxhash64(source_id, origin), key_rows) AS turn"
-    holders = counts.join(held, "source_id", "origin").selectExpr(*held.columns, turn)
-    holders, tried = scratch_table(holders), 0
-    while not (untried := counts.table.where(F.col("key_rows") > tried)).isEmpty():
-        probes = scratch_table(IdSet(untried.select("probe")).keep(probes, "probe"))
-        if probes.isEmpty():
-            return
-        reach = max(tried, 1) * _GROWTH
-        due = holders.where(F.col("turn").between(tried, reach - 1))
-        found = scratch_table(verified(scratch_table(_candidates(probes, due, match))))
-        yield found
-        settled = settled.union(found)
-        probes, tried = _unsettled(probes, settled, match), reach
+
+    held = scratch_table(_holders(probes, ngrams, match))
+    counts = scratch_table(held.groupBy("probe").count())
+    few, many = (
+        IdSet(counts.where(f"count {compared} {_FEW_HOLDERS}").select("probe"))
+        for compared in ("<=", ">")
+    )
+    searched = sources_in_crowds(
+        many.keep(probes, "probe").withColumnRenamed("largest", "set_size"),
+        many.keep(held, "probe").withColumnRenamed("smallest", "set_size"),
+        stretches,
+        match,
+    )
+    paired = _pairs(few.keep(probes, "probe"), few.keep(held, "probe"))
+    return scratch_table(_candidates(paired, searched, probes, match))
 
 
 def _listed(rows: DataFrame, name: str, *fields: str) -> DataFrame:
@@ -99,7 +98,7 @@ def _stretches(
     """The ``words`` from ``first`` on of open passages and of those that share their signatures.
 
     A start is ``open`` if enough of its signatures have earlier holders, and a word of its passage
-    lies outside the settled ones.
+    lies outside the settled ones. A stretch reaches as far past its passages as a comparison does.
     """
     later = _listed(shared.where("doc_id != source_id"), "windows", "window", "signature")
     later = later.join(_listed(settled, "runs", "first", "end"), "doc_id", "left")
@@ -145,7 +144,7 @@ def _cut_stretches(
     batches: Iterator[pa.RecordBatch], match: PassageMatch
 ) -> Iterator[pa.RecordBatch]:
     for batch in (batch[rows] for batch in batches for rows in slices(batch["words"])):
-        words, offsets = _unpacked(batch["words"], WORD)
+        words, offsets = unpacked(batch["words"], WORD)
         row, first, end = _flattened(batch["open"])
         is_open = np.zeros(len(words), dtype=np.uint8)
         is_open[ranges(offsets[row] + first, end - first)] = 1
@@ -153,7 +152,9 @@ def _cut_stretches(
         row, window = _flattened(batch["windows"])
         windows = GroupedIntervals([row], *unpack_windows(window)[1:])
         row, first, end = windows.joined(match.agreeing)
-        row, first, end = GroupedIntervals([row], first, end + match.words - 1).joined()
+        beyond = match.margin + SLACK_WORDS
+        end = np.minimum(end + match.words - 1 + beyond, np.diff(offsets)[row])
+        row, first, end = GroupedIntervals([row], (first - beyond).clip(0), end).joined()
         taken, cuts = ranges(offsets[row] + first, end - first), offsets_of(end - first)
         yield pa.record_batch(
             {
@@ -165,21 +166,18 @@ def _cut_stretches(
         )
 
 
-def _unpacked(column: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    values = column.to_pylist()
-    lengths = np.array([len(value) for value in values]) // dtype.itemsize
-    return np.frombuffer(b"".join(values), dtype), offsets_of(lengths)
-
-
 def _ngrams(batches: Iterator[pa.RecordBatch], match: PassageMatch) -> Iterator[pa.RecordBatch]:
-    """Of the passages around each n-gram: the ``smallest`` set size, and if any is ``open``."""
+    """The ``smallest`` set around each n-gram, and if an ``open`` passage is within the margin."""
     for batch in (batch[rows] for batch in batches for rows in slices(batch["words"], 1 << 18)):
-        words, word_offsets = _unpacked(batch["words"], WORD)
+        words, word_offsets = unpacked(batch["words"], WORD)
         ngrams, offsets = ngrams_by_text(words, word_offsets, match.ngram_words)
         row, step = owners(np.diff(offsets)), ranges(0, np.diff(offsets))
-        starts = _unpacked(batch["open"], np.dtype(bool))[0][word_offsets[row] + step]
+        starts = unpacked(batch["open"], np.dtype(bool))[0][word_offsets[row] + step].nonzero()[0]
         first, sizes = batch["first"].to_numpy()[row], _set_sizes(ngrams, match.width)
         sizes[step + match.width > np.diff(offsets)[row]] = match.width
+        low, high = covered(starts - match.margin, starts + match.width + match.margin)
+        low, high, in_reach = low.clip(0), high.clip(0, len(ngrams)), np.zeros(len(ngrams), bool)
+        in_reach[ranges(low, high - low)] = True
         yield pa.record_batch(
             {
                 "ngram": ngrams.view(np.int64),
@@ -187,7 +185,7 @@ def _ngrams(batches: Iterator[pa.RecordBatch], match: PassageMatch) -> Iterator[
                 "first": first.astype(np.int32),
                 "place": (first + step).astype(np.int32),
                 "smallest": _looking_back(sizes, match.width).min(axis=0),
-                "open": _looking_back(starts, match.width).any(axis=0),
+                "open": in_reach,
             }
         )
 
@@ -208,15 +206,16 @@ def _looking_back(values: np.ndarray, width: int) -> np.ndarray:
 
 def _probes(stretches: DataFrame, ngrams: DataFrame, match: PassageMatch) -> DataFrame:
     """The ``probe`` at ``place`` stands for the open starts from ``first`` to ``end``."""
-    counts = KeySummary.of(ngrams, "ngram", {"source_id": F.min("doc_id")}, "key_rows > 1")
+    summary = {"source_id": F.min("doc_id"), "looped": F.min("smallest") < match.width}
+    counts = KeySummary.of(ngrams, "ngram", summary, "key_rows > 1")
     known = (
         counts.join(ngrams.where("open"), "doc_id", "place")
         .where("source_id < doc_id")
         .repartition("doc_id")
         .groupBy("doc_id", "first")
-        .agg(F.collect_list(F.struct("place", "key_rows")).alias("known"))
+        .agg(F.collect_list(F.struct("place", "key_rows", "looped")).alias("known"))
     )
-    schema = "doc_id bigint, probe bigint, largest bigint, place bigint, first bigint, end bigint"
+    schema = ", ".join(f"{name} bigint" for name in _PROBE)
     complete = known.join(stretches.hint("merge"), ["doc_id", "first"])
     return complete.mapInArrow(partial(_choose_probes, match=match), schema)
 
@@ -225,32 +224,63 @@ def _choose_probes(
     batches: Iterator[pa.RecordBatch], match: PassageMatch
 ) -> Iterator[pa.RecordBatch]:
     for batch in (batch[rows] for batch in batches for rows in slices(batch["words"], 1 << 18)):
-        words, offsets = _unpacked(batch["words"], WORD)
-        is_open = _unpacked(batch["open"], np.dtype(bool))[0]
+        words, offsets = unpacked(batch["words"], WORD)
+        is_open = unpacked(batch["open"], np.dtype(bool))[0]
         ids, firsts = batch["doc_id"].to_numpy(), batch["first"].to_numpy()
-        row, place, count = _flattened(batch["known"])
-        counts, found = np.zeros(len(words), dtype=np.int64), [np.zeros((6, 0), dtype=np.int64)]
-        counts[offsets[row] + place - firsts[row]] = count
+        row, place, count, in_loop = _flattened(batch["known"])
+        counts, found = np.zeros(len(words), dtype=np.int64), [np.zeros((7, 0), dtype=np.int64)]
+        known, looped = offsets[row] + place - firsts[row], np.zeros(len(words), dtype=bool)
+        counts[known], looped[known] = count, in_loop
+        all_ngrams = ngram_hashes(words, match.ngram_words)
         for doc_id, first, low, high in zip(ids, firsts, offsets, offsets[1:]):
-            ngrams = ngram_hashes(words[low:high], match.ngram_words)
-            own = counts[low : low + len(ngrams)]
-            starts = Verifier(ngrams, match).possible_starts(own > 0)
+            span = slice(low, high - match.ngram_words + 1)
+            ngrams, own = all_ngrams[span], counts[span]
+            verifier = Verifier(ngrams, match)
+            smallest = np.where(verifier.could_be_near(looped[span]), 0, match.width)
+            starts = verifier.possible_starts(own > 0, smallest)
             starts = starts[is_open[low + starts]]
+            if not len(starts):
+                continue
+            limits = _count_limits(verifier, own, starts, match)
             for at in range(0, len(starts), _STARTS_AT_ONCE):
-                chosen = np.stack(_rarest_ngrams(ngrams, own, starts[at:][:_STARTS_AT_ONCE], match))
-                found.append([np.full_like(chosen[0], doc_id), *chosen[:2], *(first + chosen[2:])])
-        columns = np.concatenate(found, axis=1)
-        yield pa.record_batch([*columns], ["doc_id", "probe", "largest", "place", "first", "end"])
+                lot = starts[at : at + _STARTS_AT_ONCE]
+                chosen = np.stack(_rarest_ngrams(ngrams, own, looped[span], lot, limits[lot], match))
+                names = np.full_like(chosen[:2], [[doc_id], [first]])
+                found.append([*names, *chosen[:2], *(first + chosen[2:])])
+        yield pa.record_batch([*np.concatenate(found, axis=1)], _PROBE)
+
+
+def _count_limits(
+    verifier: Verifier, counts: np.ndarray, starts: np.ndarray, match: PassageMatch
+) -> np.ndarray:
+    """At each of the ``starts``, a count such that commoner n-grams alone make no repeat.
+
+    That holds for sources that do not repeat themselves.
+    """
+    limit = _FEW_HOLDERS
+    limits = np.full(len(counts), limit)
+    while len(starts) and (common := counts > limit).any():
+        possible = np.zeros(len(counts), dtype=bool)
+        possible[verifier.possible_starts(common, match.width)] = True
+        starts, limit = starts[possible[starts]], 2 * counts[common].min()
+        limits[starts] = limit
+    return limits
 
 
 def _rarest_ngrams(
-    ngrams: np.ndarray, counts: np.ndarray, starts: np.ndarray, match: PassageMatch
+    ngrams: np.ndarray,
+    counts: np.ndarray,
+    looped: np.ndarray,
+    starts: np.ndarray,
+    limits: np.ndarray,
+    match: PassageMatch,
 ) -> tuple[np.ndarray, ...]:
     """The columns ``probe``, ``largest``, ``place``, ``first`` and ``end`` for the ``starts``.
 
     ``counts`` is 0 for an n-gram without an earlier holder. A source that lacks all rarer n-grams
-    can only be near if its set has at most ``largest``. Where that takes a source that repeats
-    itself, the probe is inverted, so that it meets no others.
+    can only be near if its set has at most ``largest``. Inverted probes meet the sources that
+    repeat themselves, whose n-grams are ``looped``. The other sources hold an n-gram with a count
+    within the start's limit, so commoner probes give way to such n-grams in the margins.
     """
     order, rarity = np.lexsort([ngrams, counts]), np.empty(len(ngrams), dtype=np.int64)
     rarity[order] = owners(np.diff(run_offsets(ngrams[order])))
@@ -259,39 +289,70 @@ def _rarest_ngrams(
     places, rank = ordered & 0xFFFFFFFF, np.cumsum(np.diff(ordered >> 32, prepend=-1) > 0, axis=1)
 
     size, threshold = rank[:, -1:], match.threshold - 1e-12
-    most_shared, keys = size - rank + 1, ngrams.view(np.int64)[places]
-    largest = (most_shared / threshold + most_shared - size).clip(0, match.width).astype(np.int64)
-    keys = np.where(largest == match.width, keys, ~keys)
-    chosen = (most_shared >= threshold * size) & (counts[places] > 0)
-    probes, served = [keys[chosen], largest[chosen], places[chosen]], starts[chosen.nonzero()[0]]
+    most_shared = size - rank + 1
+    row, column = ((most_shared >= threshold * size) & (counts[places] > 0)).nonzero()
+    places, most_shared = places[row, column], most_shared[row, column]
+    largest = (most_shared / threshold + most_shared - size[row, 0]).astype(np.int64)
+    largest, rare = np.minimum(largest, match.width), counts[places] <= limits[row]
+    plain = largest == match.width
+
+    spared = distinct(row[plain & ~rare])
+    steps = np.arange(match.margin)
+    beside = starts[spared, None] + np.concatenate([-1 - steps, match.width + steps])
+    beside = beside.clip(0, len(ngrams) - 1)
+    instead = (counts[beside] > 0) & (counts[beside] <= limits[spared, None])
+    plain_places = np.concatenate([places[plain & rare], beside[instead]])
+    plain_rows = np.concatenate([row[plain & rare], spared[instead.nonzero()[0]]])
+    row, largest, places = [values[looped[places]] for values in (row, largest, places)]
+    served = starts[np.concatenate([row, plain_rows])]
+    probes = [
+        np.concatenate([~ngrams[places], ngrams[plain_places]]).view(np.int64),
+        np.concatenate([largest, np.full(len(plain_places), match.width)]),
+        np.concatenate([places, plain_places]),
+    ]
     return GroupedIntervals(probes, served, served + 1).joined()
 
 
-def _candidates(probes: DataFrame, holders: DataFrame, match: PassageMatch) -> DataFrame:
-    """A candidate reaches past its open starts, or an edit there would look like a repeat's end."""
-    margin = match.width - int(match.threshold * match.width)
+def _holders(probes: DataFrame, ngrams: DataFrame, match: PassageMatch) -> DataFrame:
+    """The places of each ``probe`` with an id and a set small enough for any passage that asks."""
+    key = f"if(smallest < {match.width}, ~ngram, ngram) AS probe"
+    held = ngrams.selectExpr(key, "doc_id", "first AS stretch", "place", "smallest")
+    asked = KeySummary.of(probes, "probe", {"last": F.max("doc_id"), "largest": F.max("largest")})
+    return (
+        asked.join(IdSet(asked.table.select("probe")).keep(held, "probe"), "doc_id", "place")
+        .where("doc_id < last AND smallest <= largest")
+        .select(*held.columns)
+    )
+
+
+def _pairs(probes: DataFrame, held: DataFrame) -> DataFrame:
+    holders = held.selectExpr("probe", "doc_id AS source_id", "place AS origin", "smallest")
     return (
         KeySummary.of(probes, "probe", {})
         .extended(holders, "probe")
         .join(probes, "doc_id", "place")
         .where("source_id < doc_id AND smallest <= largest")
-        .withColumn("shift", F.col("origin") - F.col("place"))
-        .groupBy("doc_id", "source_id", "shift", F.expr(f"place DIV {_PLACES_PER_CANDIDATE}"))
-        .agg(
-            F.expr(f"greatest(min(first) - {margin}, 0) AS first"),
-            F.expr(f"max(end) + {margin} AS end"),
-        )
-        .select("doc_id", "source_id", "shift", "first", "end")
     )
 
 
-def _unsettled(probes: DataFrame, settled: DataFrame, match: PassageMatch) -> DataFrame:
-    """The probes of passages with a word outside the ``settled`` ones."""
-    tail = match.words - 1
-    reached = f"""aggregate(sort_array(runs), first,
-        (word, run) -> if(run.first <= word, greatest(word, run.end + {tail}), word))"""
+def _candidates(
+    paired: DataFrame, searched: DataFrame, probes: DataFrame, match: PassageMatch
+) -> DataFrame:
+    """One candidate for each way to align a section of a text with a source.
+
+    A search stops at its first sources, so these are held against all probed starts of the section.
+    """
+    section = F.expr(f"place DIV {_PLACES_PER_CANDIDATE}").alias("section")
+    aligned = ["doc_id", "source_id", (F.col("origin") - F.col("place")).alias("shift"), section]
+    reach = [
+        F.expr(f"greatest(min(first) - {match.margin}, 0) AS first"),
+        F.expr(f"max(end) + {match.margin} AS end"),
+    ]
+    sections = probes.groupBy("doc_id", section).agg(*reach)
     return (
-        probes.join(_listed(settled, "runs", "first", "end"), "doc_id", "left")
-        .where(f"runs IS NULL OR {reached} < end + {tail}")
-        .drop("runs")
+        searched.select(*aligned)
+        .distinct()
+        .join(sections, ["doc_id", "section"])
+        .unionByName(paired.groupBy(*aligned).agg(*reach))
+        .select("doc_id", "source_id", "shift", "first", "end")
     )

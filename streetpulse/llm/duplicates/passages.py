@@ -15,8 +15,7 @@
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
-from operator import itemgetter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetpulse.functions.evaluation import evaluated_once
-from streetpulse.llm.common.arrays import binary_array, mix, odd_multipliers, recurring
+from streetpulse.llm.common.arrays import (
+    binary_array,
+    mix,
+    odd_multipliers,
+    offsets_of,
+    owners,
+    recurring,
+    unpacked,
+)
 from streetpulse.llm.common.corpus import (
     IdSet,
     KeySummary,
@@ -35,6 +42,7 @@ from streetpulse.llm.common.corpus import (
 from streetpulse.llm.common.tasks import slices, small_batches
 from streetpulse.llm.common.words import ngram_hashes, ngrams_by_text, split_words
 from streetpulse.llm.duplicates.compact_windows import (
+    SLACK_WORDS,
     WORD,
     GroupedIntervals,
     PassageMatch,
@@ -43,14 +51,11 @@ from streetpulse.llm.duplicates.compact_windows import (
     pack_windows,
     unpack_windows,
 )
-from streetpulse.llm.duplicates.holders import runs_from_other_holders
+from streetpulse.llm.duplicates.holders import candidates_among_other_holders
 from streetpulse.workspace import scratch_table
 
 PASSAGES_TYPE = "array<struct<first_word: bigint, n_words: bigint, source_id: bigint>>"
 
-# An excerpt reaches this many words further each way, for passages with words added or left out.
-_SLACK_WORDS = 5
-
 
 def repeated_passages(documents: DataFrame, match: PassageMatch = PassageMatch()) -> DataFrame:
     """``doc_id`` and ``passages`` for the documents that repeat one with a smaller id.
@@ -79,14 +84,11 @@ def repeated_passages(documents: DataFrame, match: PassageMatch = PassageMatch()
     near = _verified_runs(checked)
     settled = scratch_table(near.union(exact.select(*near.columns)))
 
-    def verified(more: DataFrame) -> DataFrame:
-        return _verified_runs(_checked(documents, more, match))
-
-    others = runs_from_other_holders(
-        shared, settled, partial(_words_of, documents), verified, match
-    )
+    more = candidates_among_other_holders(shared, settled, partial(_words_of, documents), match)
+    if not more.isEmpty():
+        settled = settled.union(scratch_table(_verified_runs(_checked(documents, more, match))))
     runs = F.sort_array(F.collect_list(F.struct("first", "end", "source_id"))).alias("runs")
-    by_document = reduce(DataFrame.union, others, settled).groupBy("doc_id").agg(runs)
+    by_document = settled.groupBy("doc_id").agg(runs)
 
     def as_passages(lists: pa.Array) -> pa.Array:
         return pa.array([_passages(own.as_py(), match.words) for own in lists])
@@ -194,8 +196,8 @@ def _checked(documents: DataFrame, candidates: DataFrame, match: PassageMatch) -
     cited = candidates.where("source_id != doc_id")
     sources = KeySummary.of(cited, "source_id", {})
     source_words = _words_of(documents, sources.table.select("source_id")).toDF("source_id", "words")
-    begin = f"greatest(first + shift - {_SLACK_WORDS}, 0)"
-    length = f"greatest(end + shift - {begin}, 1) + {match.words - 1 + _SLACK_WORDS}"
+    begin = f"greatest(first + shift - {SLACK_WORDS}, 0)"
+    length = f"greatest(end + shift - {begin}, 1) + {match.words - 1 + SLACK_WORDS}"
     size = WORD.itemsize
     excerpt = f"substring(words, int({begin} * {size} + 1), int(({length}) * {size}))"
     excerpts = (
@@ -236,17 +238,31 @@ def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], match: PassageMatch) -> Iterator[pa.RecordBatch]:
+    multipliers = odd_multipliers(match.words)
     for batch in (batch[rows] for batch in batches for rows in slices(batch["words"])):
-        found = [
-            _verify_document(row["words"], row["candidates"], match) for row in batch.to_pylist()
-        ]
+        documents = zip(batch["words"].to_pylist(), _in_order(batch["candidates"], match))
+        found = [_verify_document(words, own, multipliers, match) for words, own in documents]
         doc = np.repeat(batch["doc_id"].to_numpy(), [runs.shape[1] for runs in found])
         first, end, value, verified = np.concatenate(found, axis=1)
         columns = [doc, first, end, value, verified.astype(bool)]
         yield pa.record_batch(columns, ["doc_id", "first", "end", "value", "verified"])
 
 
-def _verify_document(word_bytes: bytes, candidates: list[dict], match: PassageMatch) -> np.ndarray:
+def _in_order(candidates: pa.Array, match: PassageMatch) -> Iterator[list[tuple]]:
+    """Each document's candidates by source and place, with the n-grams of their excerpts."""
+    *fields, excerpts = candidates.flatten().flatten()
+    fields, counts = [field.to_numpy() for field in fields], candidates.value_lengths().to_numpy()
+    ngrams, offsets = ngrams_by_text(*unpacked(excerpts.fill_null(b""), WORD), match.ngram_words)
+    cited = excerpts.is_valid().to_numpy(zero_copy_only=False)
+    rows = np.column_stack([*fields, cited, offsets[:-1], offsets[1:]])
+    rows = rows[np.lexsort([*fields[::-1], owners(counts)])]
+    for own in np.split(rows, offsets_of(counts)[1:-1]):
+        yield [(*row, ngrams[low:high] if some else None) for *row, some, low, high in own.tolist()]
+
+
+def _verify_document(
+    word_bytes: bytes, candidates: list[tuple], multipliers: np.ndarray, match: PassageMatch
+) -> np.ndarray:
     """The rows ``first``, ``end``, ``value`` and ``verified``. Earlier sources are tried first.
 
     A passage that is only near its source is hashed too, since it may be the first of its kind.
@@ -255,18 +271,16 @@ def _verify_document(word_bytes: bytes, candidates: list[dict], match: PassageMa
     verifier = Verifier(ngram_hashes(words, match.ngram_words), match)
     unverified, runs = np.ones(len(words), dtype=bool), [np.zeros((4, 0), dtype=np.int64)]
     unequalled = unverified.copy()
-    for candidate in sorted(candidates, key=itemgetter("source_id", "first", "end", "shift")):
-        source_id, first, end, shift, excerpt = candidate.values()
+    for source_id, first, end, shift, excerpt in candidates:
         end = min(end, len(words) - match.words + 1)
         if not (unequalled if excerpt is None else unverified)[first:end].any():
             continue
         if excerpt is None:
             starts = first + np.flatnonzero(unequalled[first:end])
-            wholes = _passage_hashes(words[first : end + match.words - 1], match.words)
+            wholes = _passage_hashes(words[first : end + match.words - 1], multipliers)
             runs.append([starts, starts + 1, wholes[starts - first], np.zeros_like(starts)])
             continue
-        theirs = ngram_hashes(np.frombuffer(excerpt, WORD), match.ngram_words)
-        differs, near = verifier.compare(first, end, theirs, shift)
+        differs, near = verifier.compare(first, end, excerpt, shift)
         unequalled[first:end] &= differs
         for run_first, run_end in near:
             if unverified[run_first:run_end].any():
@@ -275,10 +289,9 @@ def _verify_document(word_bytes: bytes, candidates: list[dict], match: PassageMa
     return np.concatenate(runs, axis=1)
 
 
-def _passage_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """A multilinear hash of every ``length`` consecutive words."""
-    spread = mix(words.astype(np.uint64))
-    return np.convolve(spread, odd_multipliers(length), "valid").view(np.int64)
+def _passage_hashes(words: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """A multilinear hash of every run of as many words as there are ``multipliers``."""
+    return np.convolve(mix(words.astype(np.uint64)), multipliers, "valid").view(np.int64)
 
 
 def _passages(runs: list[dict], words: int) -> list[dict]:

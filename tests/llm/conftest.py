@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from streetpulse.llm.common.corpus import BROADCAST_IDS
+from streetpulse.llm.duplicates import passages
 from streetpulse.settings import ROWS_PER_KEY
 from tests.llm.corpora import Prose
 
@@ -22,6 +23,19 @@ def as_if_huge(configure) -> None:
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of candidate passages in each table that is joined with its sources' words."""
+    counts, checked = [], passages._checked
+
+    def counted(documents, candidates, match):
+        counts.append(candidates.count())
+        return checked(documents, candidates, match)
+
+    monkeypatch.setattr(passages, "_checked", counted)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def sample_table(sample):
     return lambda name: pq.read_table(f"{sample.data_dir}/{name}.parquet").to_pylist()

@@ -1,13 +1,19 @@
 """Passage deduplication against sliding a window over every word."""
 
+from itertools import combinations
+
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from streetpulse.llm.common.arrays import mix, offsets_of
-from streetpulse.llm.duplicates.compact_windows import PassageMatch, Verifier, compact_windows
+from streetpulse.llm.common.words import ngram_hashes
+from streetpulse.llm.duplicates.compact_windows import WORD, PassageMatch, Verifier, compact_windows
+from streetpulse.llm.duplicates.crowds import Crowd
 from streetpulse.llm.duplicates.passages import cut_repeated_passages
 from streetpulse.llm.queries import texts_without_repeats
+from streetpulse.settings import ROWS_PER_KEY
 from tests.llm.corpora import ODD_TEXTS, frame, ngrams_of, with_clashing_columns, words_of
 from tests.support.results import rows_of, tuples_of
 
@@ -184,6 +190,71 @@ def test_near_repeats_are_found_behind_other_holders(spark, prose, as_if_huge):
         assert sum(len(crowded[copy]) >= 50 for copy in copies[kind::3]) >= 18
 
 
+def test_near_copies_are_not_all_paired_with_each_other(spark, prose, compared):
+    # Made-up copies, each with three words left out and three replaced.
+    original, texts = prose.words(150), {}
+    for doc_id in range(400):
+        words = original.copy()
+        for edit in range(3):
+            del words[prose.random.randrange(len(words))]
+            words[prose.random.randrange(len(words))] = f"{doc_id}x{edit}"
+        texts[doc_id] = " ".join(words)
+    removed = check(texts, rows_of(cut_repeated_passages(frame(spark, texts))))
+    assert sum(map(bool, removed.values())) > 200
+    assert sum(compared[1:]) < 20 * len(texts)
+
+
+def test_places_of_a_repeated_word_are_not_all_paired(spark, prose, as_if_huge, compared):
+    # Made-up junk. The short texts are the first holders, so the long ones need a further one.
+    texts = [f"{prose.text(50)} {'again ' * 5}" for _ in range(3)]
+    texts += ["again " * 400 + f"{n}x " + "again " * 60 for n in range(10)]
+    line = prose.text(30)
+    texts += [f"{prose.text(30)} {line} {n}a" for n in range(3)]
+    texts += [f"{line} " * 40 + f"{n}y {line} {line}" for n in range(30)]
+    texts = dict(enumerate(texts))
+    check(texts, rows_of(cut_repeated_passages(frame(spark, texts))))
+    assert sum(compared[1:]) < 20 * len(texts)
+
+
+def test_a_crowd_settles_the_same_starts_as_trying_every_holder():
+    def variant(edits: int) -> np.ndarray:
+        words = np.arange(120, dtype=WORD)
+        words[random.choice(np.r_[0:58:3, 65:120:3], edits)] += 1_000
+        return words
+
+    random, match, settled = np.random.default_rng(1), PassageMatch(), 0
+    texts = [variant(random.integers(2, 9)) for _ in range(200)]
+    ngrams = [ngram_hashes(words, match.ngram_words) for words in texts]
+    holders = [
+        {"doc_id": doc_id, "place": 60, "lead": 60, "set_size": 46, "words": words.tobytes()}
+        for doc_id, words in enumerate(texts)
+    ]
+    crowd, starts = Crowd(pa.RecordBatch.from_pylist(holders), match), set(range(15, 61))
+    for doc_id, words in enumerate(texts):
+        verifier = Verifier(ngrams[doc_id], match)
+        runs = [run for other in ngrams[:doc_id] for run in verifier.compare(5, 71, other, 0)[1]]
+        expected = starts & {at for run in runs for at in range(*run)}
+        found = crowd.search(doc_id, words.tobytes(), 60, 15, 61, 46)
+        assert starts & {at for source in found for at in range(*source[2:4])} == expected
+        settled += len(expected)
+    assert 0 < settled < len(texts) * len(starts)
+
+
+def test_the_few_sources_in_a_crowd_of_many_blocks_are_found(spark, prose, configure):
+    def changed(*places: int) -> str:
+        return " ".join(f"other{at}" if at in places else word for at, word in enumerate(words))
+
+    configure(ROWS_PER_KEY, 2)
+    words, places = prose.words(50), range(5, 46, 5)
+    # Any two of these differ in at least two words, and the last texts in one from some of them.
+    texts = [changed(*chosen) for chosen in combinations(places, 4)]
+    copies = range(len(texts), len(texts) + 20)
+    texts += [changed(*chosen) for chosen in prose.random.sample([*combinations(places, 5)], 20)]
+    texts = dict(enumerate(texts))
+    removed = check(texts, rows_of(cut_repeated_passages(frame(spark, texts))))
+    assert {doc_id: len(cut) for doc_id, cut in removed.items() if cut} == dict.fromkeys(copies, 50)
+
+
 def test_cuts_keep_spacing_columns_and_rows_without_an_id(spark, prose):
     passage = prose.text(60, "de")
     rows = [
