@@ -244,7 +244,8 @@ def _choose_probes(
             limits = _count_limits(verifier, own, starts, match)
             for at in range(0, len(starts), _STARTS_AT_ONCE):
                 lot = starts[at : at + _STARTS_AT_ONCE]
-                chosen = np.stack(_rarest_ngrams(ngrams, own, looped[span], lot, limits[lot], match))
+                rarest = _rarest_ngrams(ngrams, own, looped[span], lot, limits[lot], match)
+                chosen = np.stack(rarest)
                 names = np.full_like(chosen[:2], [[doc_id], [first]])
                 found.append([*names, *chosen[:2], *(first + chosen[2:])])
         yield pa.record_batch([*np.concatenate(found, axis=1)], _PROBE)

@@ -62,6 +62,22 @@ def test_every_stage_takes_effect_and_clean_documents_reach_the_sequences(spark,
     assert packed == dict(zip(expected, token_ids(expected.values())))
 
 
+def test_cutting_does_not_pair_all_documents_that_vary_one_passage(spark, prose, compared):
+    # Made-up documents, each with its own text and a loose quote of one passage.
+    passage, rows = prose.words(150), []
+    for doc_id in range(400):
+        words = passage.copy()
+        for edit in range(3):
+            del words[prose.random.randrange(len(words))]
+            words[prose.random.randrange(len(words))] = f"{doc_id}x{edit}"
+        rows.append((doc_id, " ".join([*prose.words(60, "es"), *words])))
+    cut = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(documents_of(rows)), "unused")
+    left = dict(tuples_of(cut.select("doc_id", "text")))
+    assert left[0] == rows[0][1]
+    assert sum(left[doc_id] != text for doc_id, text in rows) > 200
+    assert sum(compared[1:]) < 20 * len(rows)
+
+
 def test_cutting_updates_the_length_and_drops_only_what_it_empties(spark):
     passage = Prose().text(70)
     rows = [(None, passage), (1, passage), (2, f"é {passage}"), (3, passage), (4, ""), (5, None)]
